@@ -1,0 +1,24 @@
+"""Choosing the smoother by the length of the series."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from halfstar.storage.scratch import small_frame
+from halfstar.trends.loess import loess
+from halfstar.trends.series import CURVE_SCHEMA, Points
+from halfstar.trends.spline import penalised_spline
+
+# From this many points on, the spline takes over from local regression.
+SPLINE_FROM_POINTS = 1000
+
+
+def smooth(points: Points) -> DataFrame:
+    """Each series' curve and band, with the `smoother` that made it: 'loess' or 'spline'."""
+    short = [name for name, extent in points.extents.items() if extent.n < SPLINE_FROM_POINTS]
+    long = [name for name in points.extents if name not in short]
+    curves = small_frame(points.frame.sparkSession, [], f"{CURVE_SCHEMA}, smoother string")
+    for label, smoother, names in (("loess", loess, short), ("spline", penalised_spline, long)):
+        if names:
+            curve = smoother(points.only(names))
+            curves = curves.unionByName(curve.withColumn("smoother", F.lit(label)))
+    return curves
