@@ -14,6 +14,9 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 # Share of the rows that is inspected to find hot keys. It affects balance only, never a result.
 HOT_KEY_SAMPLE = 0.01
 
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 8
+
 
 def lookup(rows: DataFrame, *tables: SizedTable, how: str = "left") -> DataFrame:
     """Join each table to the rows by its key.
@@ -65,7 +68,8 @@ def _salted_join(rows: DataFrame, table: SizedTable, hot_hashes: list[int], how:
     if not hot_hashes:
         return rows.join(table.frame, list(table.key), how)
     is_hot = F.xxhash64(*table.key).isin(hot_hashes)
-    n_salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1).cast("long")
+    n_hot_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    n_salts = F.when(is_hot, n_hot_salts).otherwise(1).cast("long")
     # Equal keys must hash alike on both sides, so they need the same types.
     same_types = {name: F.col(name).try_cast(rows.schema[name].dataType) for name in table.key}
     copies = table.frame.withColumns(same_types).withColumn(

@@ -7,6 +7,8 @@ and repeated ratings of a pair within a stratum stay on the same side.
 
 import math
 from bisect import bisect_left
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate, groupby, pairwise
 
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.ordering import OrderStatistics
-from halfstar.storage.scratch import small_frame
+from halfstar.storage.scratch import small_frame, to_scratch
 
 QUARTILES = tuple(Fraction(quarter, 4) for quarter in range(5))
 
@@ -61,7 +63,7 @@ def lottery_ticket(seed: int) -> Column:
 
 def fold_of(n_folds: int, seed: int) -> Column:
     """A fold number from 0, the same for all ratings of one user and item."""
-    return F.conv(F.substring(lottery_ticket(seed), 1, 8), 16, 10).cast("long") % n_folds
+    return _leading_digits(lottery_ticket(seed), 8) % n_folds
 
 
 def draw_stratified(ratings: DataFrame, share: Fraction, seed: int) -> DataFrame:
@@ -69,35 +71,67 @@ def draw_stratified(ratings: DataFrame, share: Fraction, seed: int) -> DataFrame
 
     Rows that hold the same ticket as the last one drawn are drawn too.
     """
-    if not 0 < share <= 1:
-        raise ValueError(f"share must be above 0 and at most 1, not {share}")
-    stratum = stratum_of(F.col("rating"), quartile_breaks(ratings))
-    entrants = ratings.withColumns({"stratum": stratum, "ticket": lottery_ticket(seed)})
-    last_drawn = _per_stratum(_last_tickets_drawn(entrants, share))
-    return entrants.withColumn("held_out", F.col("ticket") <= last_drawn).drop("ticket")
+    return Lottery.enter(ratings, seed).draw(share)
 
 
-def _last_tickets_drawn(entrants: DataFrame, share: Fraction) -> dict[int, str]:
-    """The ticket that fills each stratum's quota, found without sorting or shuffling the rows.
+@dataclass(frozen=True)
+class Lottery:
+    """Rows stored with the `bucket` of their ticket, from which a sample can be drawn.
 
-    A histogram of fixed size shows in which bucket the quota runs out; only that one is ranked.
+    Drawing neither sorts nor shuffles the rows. A histogram of fixed size shows in which bucket each
+    stratum's quota runs out, and only the tickets in that bucket are worked out again and ranked.
     """
-    entrants = entrants.withColumn("bucket", F.substring("ticket", 1, BUCKET_DIGITS))
+
+    entrants: DataFrame
+    seed: int
+
+    @classmethod
+    def enter(cls, ratings: DataFrame, seed: int) -> "Lottery":
+        bucket = _leading_digits(lottery_ticket(seed), BUCKET_DIGITS).cast("short")
+        return cls(to_scratch(ratings.withColumn("bucket", bucket)), seed)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.entrants.drop("bucket")
+
+    def among(self, condition: Column) -> "Lottery":
+        return replace(self, entrants=self.entrants.where(condition))
+
+    def draw(self, share: Fraction) -> DataFrame:
+        if not 0 < share <= 1:
+            raise ValueError(f"share must be above 0 and at most 1, not {share}")
+        stratum = stratum_of(F.col("rating"), quartile_breaks(self.entrants))
+        entrants = self.entrants.withColumn("stratum", stratum)
+        deciding_buckets, ranks = _where_quotas_run_out(entrants, share)
+        deciding_bucket, ticket = _per_stratum(deciding_buckets), lottery_ticket(self.seed)
+
+        is_finalist = F.col("bucket") == deciding_bucket
+        finalists = entrants.where(is_finalist).withColumn("ticket", ticket)
+        last_drawn = OrderStatistics(finalists, "stratum", "ticket").at(ranks)
+        last_ticket = _per_stratum({row.stratum: row.ticket for row in last_drawn})
+        drawn = F.when(is_finalist, ticket <= last_ticket).otherwise(F.col("bucket") < deciding_bucket)
+        return entrants.withColumn("held_out", drawn).drop("bucket")
+
+
+def _where_quotas_run_out(entrants: DataFrame, share: Fraction) -> tuple[dict[int, int], list[int]]:
+    """Each stratum's deciding bucket, and its last drawn row's rank among all such buckets' rows."""
     histogram = sorted(entrants.groupBy("stratum", "bucket").count().collect())
-    deciding_buckets, ranks, n_deciding = {}, [], 0
+    deciding_buckets, ranks, n_finalists = {}, [], 0
     for stratum, cells in groupby(histogram, key=lambda cell: cell[0]):
         _, buckets, sizes = zip(*cells, strict=True)
         before = list(accumulate(sizes, initial=0))
         quota = math.ceil(before[-1] * share)
         deciding = bisect_left(before, quota) - 1
         deciding_buckets[stratum] = buckets[deciding]
-        ranks.append(n_deciding + quota - before[deciding])
-        n_deciding += sizes[deciding]
-    finalists = entrants.where(F.col("bucket") == _per_stratum(deciding_buckets))
-    last_drawn = OrderStatistics(finalists, "stratum", "ticket").at(ranks)
-    return {row.stratum: row.ticket for row in last_drawn}
+        ranks.append(n_finalists + quota - before[deciding])
+        n_finalists += sizes[deciding]
+    return deciding_buckets, ranks
+
+
+def _leading_digits(ticket: Column, n_digits: int) -> Column:
+    return F.conv(F.substring(ticket, 1, n_digits), 16, 10).cast("long")
 
 
-def _per_stratum(values: dict[int, str]) -> Column:
+def _per_stratum(values: Mapping[int, int | str]) -> Column:
     choices = [F.when(F.col("stratum") == stratum, value) for stratum, value in values.items()]
-    return F.coalesce(*choices, F.lit(""))
+    return F.coalesce(*choices, F.lit(None))

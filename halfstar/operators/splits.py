@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
-from halfstar.operators.sampling import draw_stratified
-from halfstar.storage.scratch import materialize, to_scratch
+from halfstar.operators.sampling import Lottery
+from halfstar.storage.scratch import materialize
 
 HOLDOUT_SHARE, HOLDOUT_SEED = Fraction(1, 10), 1
 TEST_SHARE, TEST_SEED = Fraction(1, 2), 2
@@ -24,7 +24,7 @@ def split_holdout(
     A drawn row whose user or item has no undrawn row could not be scored. It goes back to 'dev' and
     is marked `returned`.
     """
-    drawn = _draw_and_find_cold(ratings, share, seed)
+    drawn = _draw_and_find_cold(Lottery.enter(ratings, seed), share)
     set_name = F.when(F.col("held_out") & ~F.col("cold"), "validation").otherwise("dev")
     returned = F.col("cold").alias("returned")
     return drawn.select(*ratings.columns, set_name.alias("set_name"), returned)
@@ -37,16 +37,15 @@ def split_train_test(
 
     A drawn row whose user or item is missing from 'train' is labelled 'discarded'.
     """
-    drawn = _draw_and_find_cold(ratings, share, seed)
-    set_name = F.when(F.col("cold"), "discarded").when(F.col("held_out"), "test").otherwise("train")
-    return drawn.select(*ratings.columns, set_name.alias("set_name"))
+    return _label_train_test(Lottery.enter(ratings, seed), share).select(*ratings.columns, "set_name")
 
 
 def label_modelling_sets(ratings: DataFrame) -> DataFrame:
     """Hold out 'validation', then divide the rest into 'train', 'test' and 'discarded'."""
-    labelled = to_scratch(split_holdout(ratings).drop("returned"))
-    dev = labelled.where(F.col("set_name") == "dev").drop("set_name")
-    return split_train_test(dev).unionByName(labelled.where(F.col("set_name") == "validation"))
+    lottery = Lottery.enter(split_holdout(ratings).drop("returned"), TEST_SEED)
+    is_dev = F.col("set_name") == "dev"
+    halves = _label_train_test(lottery.among(is_dev), TEST_SHARE).select(*lottery.rows.columns)
+    return halves.unionByName(lottery.rows.where(~is_dev))
 
 
 def mark_known(rows: DataFrame, seen: DataFrame) -> DataFrame:
@@ -66,12 +65,17 @@ def cold_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return cold.select(*rows.columns, reason.alias("reason"))
 
 
-def _draw_and_find_cold(ratings: DataFrame, share: Fraction, seed: int) -> DataFrame:
+def _label_train_test(lottery: Lottery, share: Fraction) -> DataFrame:
+    set_name = F.when(F.col("cold"), "discarded").when(F.col("held_out"), "test").otherwise("train")
+    return _draw_and_find_cold(lottery, share).withColumn("set_name", set_name)
+
+
+def _draw_and_find_cold(lottery: Lottery, share: Fraction) -> DataFrame:
     """Draw a sample, and mark as `cold` the rows of users and items that were drawn entirely.
 
     Those are far fewer than the known ones, so they are the cheaper set to join.
     """
-    drawn = draw_stratified(ratings, share, seed)
+    drawn = lottery.draw(share)
     stranded = _per_user_and_item(drawn, F.bool_and("held_out").alias("entirely")).where("entirely")
     flagged = _flag_members(drawn, stranded, "cold")
     return flagged.withColumn("cold", F.col("cold_user") | F.col("cold_item"))
