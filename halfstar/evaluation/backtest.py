@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.numeric import shrunk_mean
 from halfstar.models.bias import DEFAULT_LAM
 from halfstar.operators.joins import lookup
-from halfstar.storage.scratch import SizedTable, materialize, small_frame, to_scratch
+from halfstar.operators.profiles import rating_sums
+from halfstar.storage.scratch import SizedTable, materialize, small_frame
 
 
 def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
@@ -15,9 +16,7 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     Both are taken over the `n_warm` rows whose user and item occur in an earlier year.
     """
     dated = ratings.withColumn("year", F.year("day"))
-    item_years = to_scratch(
-        dated.groupBy("item_id", "year").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    )
+    item_years = rating_sums(dated, ["item_id", "year"]).frame
     history = _history_per_year(item_years)
     items = _item_effects(item_years, history, lam)
     users = _user_effects(dated, items, lam)

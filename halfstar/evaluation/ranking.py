@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.bias import DEFAULT_LAM, ITEM, fit_bias_model
+from halfstar.operators.cleaning import PAIR
 from halfstar.operators.joins import lookup
 from halfstar.operators.profiles import rank_by
 from halfstar.recommend.unseen import LIST_LENGTH, first_unseen
@@ -28,18 +29,18 @@ def compare_rankers(
     A film is relevant to a user who likes it in `later` and has not rated it in `ratings`. The
     means run over the `n_users` users of `ratings` who have a relevant film.
     """
-    pair = ["user_id", "item_id"]
-    liked = later.where(F.col("rating") >= LIKED_RATING).select(*pair).distinct()
+    liked = later.where(F.col("rating") >= LIKED_RATING).select(*PAIR).distinct()
     likers = materialize(liked.select("user_id").distinct(), "user_id")
-    seen = to_scratch(lookup(ratings, likers, how="left_semi").select(*pair).distinct())
-    relevant = to_scratch(liked.join(seen, pair, "left_anti"))
-    users = to_scratch(_count_per_user(seen, "n").join(_count_per_user(relevant, "n_relevant"), "user_id"))
+    seen = to_scratch(lookup(ratings, likers, how="left_semi").select(*PAIR).distinct())
+    relevant = to_scratch(liked.join(seen, PAIR, "left_anti"))
+    n_seen, n_relevant = _count_per_user(seen, "n"), _count_per_user(relevant, "n_relevant")
+    users = to_scratch(n_seen.join(n_relevant, "user_id"))
 
     items = fit_bias_model(ratings, lam, [ITEM]).tables[ITEM].frame
     measures = []
     for ranker, score in RANKERS.items():
         ranking = rank_by(items, score, "item_id", "rank").select("item_id", "rank")
-        hits = first_unseen(users, seen, ranking, k).join(relevant, pair, "left_semi")
+        hits = first_unseen(users, seen, ranking, k).join(relevant, PAIR, "left_semi")
         measures.append(_mean_measures(users, hits, k).select(F.lit(ranker).alias("ranker"), "*"))
     return reduce(DataFrame.unionByName, measures)
 

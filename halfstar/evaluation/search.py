@@ -20,7 +20,7 @@ from halfstar.models.bias import global_mean
 from halfstar.models.frequency import FrequencyScale, with_day_count
 from halfstar.operators.joins import cluster_by, lookup
 from halfstar.operators.sampling import fold_of
-from halfstar.storage.scratch import SizedTable, materialize, small_frame
+from halfstar.storage.scratch import SizedTable, materialize, scratch_scope, small_frame
 
 LAMBDA_GRID = numeric_grid(0, 10, 0.25)
 N_FOLDS, FOLD_SEED = 5, 3
@@ -58,6 +58,7 @@ def score_candidates(
     return _score_groups(train, test, candidates, []).get((), Scores(0, [None] * len(candidates)))
 
 
+@scratch_scope()
 def cross_validate(
     ratings: DataFrame,
     candidates: Sequence[Candidate],
@@ -77,7 +78,6 @@ def cross_validate(
     train = train.where("fold != own_fold").withColumn("centred", centred)
     test = folded.frame.withColumnRenamed("own_fold", "fold").withColumn("centred", centred)
     folds = _score_groups(train, test, candidates, ["fold"]).values()
-    folded.discard()
     errors = [[fold.rmse[index] for fold in folds] for index in range(len(candidates))]
     return [
         (statistics.fmean(own) if own else None, statistics.stdev(own) if len(own) > 1 else None)
@@ -112,6 +112,7 @@ def _score_groups(
     return scores
 
 
+@scratch_scope()
 def _score_in_one_pass(
     train: DataFrame, test: DataFrame, candidates: Sequence[Candidate], by: list[str]
 ) -> list[tuple]:
@@ -123,20 +124,15 @@ def _score_in_one_pass(
     lams = [candidate.lam_user for candidate in candidates]
     users, residuals = _fit_effects(by_user, [*by, "user_id"], "b_u", residuals, lams)
     scored = lookup(test, items, users, how="inner")
-    tables = [items, users]
 
     lams = [candidate.lam_day for candidate in candidates]
     if any(lam is not None for lam in lams):
         by_day = lookup(train, items, users, how="inner")
         days, residuals = _fit_effects(by_day, [*by, "day"], "b_t", residuals, lams)
         scored = lookup(scored, days)
-        tables.append(days)
 
     errors = vector_of(f"sqrt(sum(pow({residual}, 2)) / count(*))" for residual in residuals)
-    rows = scored.groupBy(*by).agg(F.count("*"), errors.alias("rmse")).collect()
-    for table in tables:
-        table.discard()
-    return rows
+    return scored.groupBy(*by).agg(F.count("*"), errors.alias("rmse")).collect()
 
 
 def _item_sums(train: DataFrame, by: list[str], with_frequency: bool) -> SizedTable:

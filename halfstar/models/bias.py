@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.numeric import shrunk_mean
 from halfstar.operators.entities import stack_entities
 from halfstar.operators.joins import lookup
+from halfstar.operators.profiles import rating_sums
 from halfstar.storage.scratch import SizedTable, materialize
 
 # The shrinkage used wherever it is not tuned.
@@ -113,12 +114,10 @@ def fit_bias_model(
     if lam < 0:
         raise ValueError(f"lam must not be negative, but is {lam}")
     first, *later = effects
-    # The first effect's plain sums give the overall mean too, which saves a scan.
-    sums = ratings.groupBy(*first.key).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    stored = materialize(sums, *first.key, mean=F.sum("total") / F.sum("n"))
-    mu = stored.stats["mean"] if mu is None else mu
+    sums = rating_sums(ratings, first.key)
+    mu = sums.stats["mu"] if mu is None else mu
     value = shrunk_mean(F.col("total") - F.col("n") * mu, F.col("n"), lam)
-    model = BiasModel(mu, float(lam), {first: stored.select("n", value.alias(first.column))})
+    model = BiasModel(mu, float(lam), {first: sums.select("n", value.alias(first.column))})
     for effect in later:
         model = model.extend(ratings, effect)
     return model

@@ -16,8 +16,7 @@ from halfstar.models.bias import (
     fit_bias_model,
 )
 from halfstar.operators.joins import lookup
-from halfstar.operators.profiles import row_counts
-from halfstar.storage.scratch import materialize
+from halfstar.operators.profiles import rating_sums, row_counts
 
 # What an item's mean log frequency is divided by before it scales the item's effect.
 FREQUENCY_DIVISOR = -1000
@@ -48,19 +47,11 @@ def fit_frequency_model(ratings: DataFrame, scale: FrequencyScale = DEFAULT_SCAL
 
     The item table also holds `avg_log_freq`.
     """
-    sums = (
-        with_day_count(ratings)
-        .groupBy("item_id")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("rating").alias("total"),
-            F.avg(log_frequency("day_count", scale.log_base)).alias("avg_log_freq"),
-        )
-    )
-    stored = materialize(sums, "item_id", mean=F.sum("total") / F.sum("n"))
-    mu = stored.stats["mean"]
+    avg_log_freq = F.avg(log_frequency("day_count", scale.log_base)).alias("avg_log_freq")
+    sums = rating_sums(with_day_count(ratings), ITEM.key, avg_log_freq)
+    mu = sums.stats["mu"]
     b_i = F.try_divide(F.col("total") / F.col("n") - mu, 1 + F.col("avg_log_freq") / scale.divisor)
-    items = stored.select("n", "avg_log_freq", b_i.alias(ITEM.column))
+    items = sums.select("n", "avg_log_freq", b_i.alias(ITEM.column))
     return BiasModel(mu, 0.0, {ITEM: items}).extend(ratings, USER)
 
 

@@ -49,7 +49,7 @@ def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def audit_catalogue(movies: DataFrame, allowed_genres: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per `item_id` and `issue`, with the number of raw rating rows that it affects."""
-    counts = ratings.dropna(subset="item_id").groupBy("item_id").agg(F.count("*").alias("n_ratings"))
+    counts = ratings.groupBy("item_id").agg(F.count("*").alias("n_ratings")).dropna()
     items = (
         _mark_repeated_titles(movies)
         .withColumn("listed", F.lit(True))

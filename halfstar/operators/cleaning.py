@@ -7,6 +7,7 @@ from halfstar.functions.dates import nearest_day
 from halfstar.functions.numeric import is_finite, numeric_grid
 
 RATING_FIELDS = ("user_id", "item_id", "rating", "ts")
+PAIR = ["user_id", "item_id"]
 
 # The stars that a user can give. Other finite values are reported by the audit but still modelled.
 RATING_SCALE = numeric_grid(0.5, 5, 0.5)

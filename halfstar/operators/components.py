@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.entities import stack_entities
 from halfstar.operators.joins import lookup
-from halfstar.storage.scratch import SizedTable, materialize, materialized, to_scratch
+from halfstar.storage.scratch import SizedTable, materialize, to_scratch
 
 # An attraction holds the degree's binary magnitude above this many bits of hash.
 _HASH_BITS = 56
@@ -70,10 +70,13 @@ def _choose_merges(edges: DataFrame) -> SizedTable:
     """Per linked `vertex`, the vertex that it merges `into`."""
     ends = F.array("vertex", "neighbour")
     touching = edges.select(ends.alias("ends")).withColumn("vertex", F.explode("ends"))
-    with materialized(_attractions(touching), "vertex") as attractions:
-        offers = lookup(touching, attractions).withColumn("chooser", F.explode("ends"))
-        chosen = offers.groupBy("chooser").agg(_most_attractive().alias("into"))
-        return materialize(chosen.withColumnRenamed("chooser", "vertex"), "vertex")
+    offers = lookup(touching, materialize(_attractions(touching), "vertex"))
+    chosen = (
+        offers.withColumn("chooser", F.explode("ends"))
+        .groupBy("chooser")
+        .agg(_most_attractive().alias("into"))
+    )
+    return materialize(chosen.withColumnRenamed("chooser", "vertex"), "vertex")
 
 
 def _attractions(links: DataFrame) -> DataFrame:

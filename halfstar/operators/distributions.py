@@ -77,9 +77,9 @@ def activity_by_period(sketches: DataFrame) -> DataFrame:
 
     A month may come more than once, so sketches of later deliveries can simply be added.
     """
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    month, year = F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")
     return (
-        sketches.withColumn("period", F.explode(periods))
+        sketches.withColumn("period", F.explode(F.array(month, year, F.lit("all"))))
         .groupBy("period")
         .agg(
             F.sum("n_ratings").alias("n_ratings"),

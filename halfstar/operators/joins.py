@@ -52,6 +52,16 @@ def cluster_by(rows: DataFrame, *key: str) -> DataFrame:
     return hashed.hint("rebalance", "_cluster").drop("_cluster")
 
 
+def sort_locally_by(rows: DataFrame, *key: str) -> DataFrame:
+    """The layout for a table that will be aggregated by the key many times."""
+    return cluster_by(rows, *key).sortWithinPartitions(*key)
+
+
+def spread_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Use every shuffle partition, for rows that take far more work than their size suggests."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

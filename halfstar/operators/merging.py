@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.cleaning import PAIR
 from halfstar.operators.joins import lookup
-from halfstar.storage.scratch import SizedTable
+from halfstar.storage.scratch import SizedTable, materialize
 
 
 def touched_rows(stored: DataFrame, delivery: SizedTable) -> DataFrame:
@@ -18,6 +19,16 @@ def with_stored(delivery: SizedTable, stored: DataFrame) -> DataFrame:
     return delivery.frame.join(held, list(delivery.key), "left")
 
 
+def superseding_events(events: DataFrame, current: DataFrame) -> DataFrame:
+    """Each pair's newest event, if it beats the pair's current rating, which comes as `stored`.
+
+    In the same second the greater event id wins. A rating without one loses to any event.
+    """
+    newest = materialize(greatest_by(events, PAIR, "ts", "event_id", "rating"), *PAIR)
+    is_newer = "stored IS NULL OR (ts, event_id) > (stored.ts, stored.event_id)"
+    return with_stored(newest, current).where(is_newer)
+
+
 def added_to_stored(increments: SizedTable, stored: DataFrame) -> DataFrame:
     """The new totals of the increments' keys: each column plus the stored one of its name."""
     columns = increments.frame.columns
@@ -32,6 +43,6 @@ def sum_by(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def greatest_by(rows: DataFrame, key: list[str], *values: str) -> DataFrame:
-    """Per key, the values of the row that sorts last by them. Hot keys shrink before the shuffle."""
+    """Per key, the values of the row that sorts last by them, reduced before the shuffle."""
     greatest = F.max(F.struct(*values)).alias("greatest")
     return rows.groupBy(*key).agg(greatest).select(*key, "greatest.*")

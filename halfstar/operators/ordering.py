@@ -63,10 +63,10 @@ class OrderStatistics:
 
     def __init__(self, rows: DataFrame, *columns: str):
         counts = rows.groupBy(*columns).agg(F.count("*").alias("n"))
-        self._smallest = counts.orderBy(*columns).limit(MAX_LOCAL_VALUES + 1).collect()
-        if len(self._smallest) <= MAX_LOCAL_VALUES:
+        self._local = sorted(counts.take(MAX_LOCAL_VALUES + 1))
+        if len(self._local) <= MAX_LOCAL_VALUES:
             self._cumulated = None
-            self.n_rows = sum(row.n for row in self._smallest)
+            self.n_rows = sum(row.n for row in self._local)
         else:
             self._cumulated = running_total(counts, columns, "n", "last_rank")
             self.n_rows = self._cumulated.agg(F.sum("n")).first()[0]
@@ -74,7 +74,7 @@ class OrderStatistics:
     def at(self, ranks: Sequence[int]) -> list[Row]:
         """The values at the given ranks, which count from 1."""
         if self._cumulated is None:
-            values = self._smallest
+            values = self._local
             last_ranks = list(accumulate(row.n for row in values))
         else:
             last = F.col("last_rank")

@@ -52,37 +52,52 @@ def screen_predictors(rows: DataFrame, predictors: Sequence[str], outcome: str)
 
 def correlate(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """The `pearson` and `spearman` correlation of every two variables, `name_a` and `name_b`."""
+
+    def cosine(x: str, y: str) -> Column:
+        return F.expr(f"try_divide(sum({x} * {y}), sqrt(sum({x} * {x}) * sum({y} * {y})))")
+
     pairs = [
         F.struct(
             F.lit(a).alias("name_a"),
             F.lit(b).alias("name_b"),
-            pearson(a, b).alias("pearson"),
-            pearson(f"{a}_rank", f"{b}_rank").alias("spearman"),
+            cosine(f"{a}_value", f"{b}_value").alias("pearson"),
+            cosine(f"{a}_rank", f"{b}_rank").alias("spearman"),
         )
         for a, b in combinations(sorted(variables), 2)
     ]
-    return _one_row_each(with_mean_ranks(rows, variables), pairs)
+    return _one_row_each(_with_centred_values_and_ranks(rows, variables), pairs)
 
 
-def with_mean_ranks(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Add `<variable>_rank`, where equal values share their mean rank.
+def _with_centred_values_and_ranks(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Add `<variable>_value` and `<variable>_rank`, each less its mean. Ties share their mean rank.
 
-    Only the distinct values are sorted; the rows then look their ranks up.
+    Only the distinct values are sorted; the rows then look theirs up.
     """
-    counts = _value_counts(rows, variables)
-    cumulated = running_total(counts, ["value"], "n", "last", by=["predictor"])
-    ranks = materialize(
-        cumulated.withColumn("rank", F.col("last") - (F.col("n") - 1) / 2),
-        **{name: F.count_if(F.col("predictor") == name) for name in variables},
+    is_own = {name: F.col("predictor") == name for name in variables}
+    counts = materialize(
+        _value_counts(rows, variables),
+        **{
+            name: F.struct(
+                F.count_if(own).alias("n_distinct"),
+                F.sum(F.when(own, F.col("n"))).alias("n"),
+                F.sum(F.when(own, F.col("value").cast("double") * F.col("n"))).alias("total"),
+            )
+            for name, own in is_own.items()
+        },
     )
+    cumulated = to_scratch(running_total(counts.frame, ["value"], "n", "last", by=["predictor"]))
+
+    def centred(name: str) -> SizedTable:
+        n_distinct, n, total = counts.stats[name]
+        mean = F.lit(total / n) if n_distinct > 1 else F.col("value")
+        frame = cumulated.where(is_own[name]).select(
+            F.col("value").cast(rows.schema[name].dataType).alias(name),
+            (F.col("value").cast("double") - mean).alias(f"{name}_value"),
+            (F.col("last") - (F.col("n") + n) / 2).alias(f"{name}_rank"),
+        )
+        return SizedTable(frame, (name,), {"n_rows": n_distinct})
 
-    def ranks_of(name: str) -> SizedTable:
-        value = F.col("value").cast(rows.schema[name].dataType).alias(name)
-        own = ranks.frame.where(F.col("predictor") == name)
-        frame = own.select(value, F.col("rank").alias(f"{name}_rank"))
-        return SizedTable(frame, (name,), {"n_rows": ranks.stats[name]})
-
-    return lookup(rows, *map(ranks_of, variables))
+    return lookup(rows, *map(centred, variables))
 
 
 def _value_counts(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:

@@ -44,17 +44,27 @@ def mean_ratings(ratings: DataFrame, key: Sequence[str], *extra: Column) -> Data
     )
 
 
+def rating_sums(ratings: DataFrame, key: Sequence[str], *extra: Column) -> SizedTable:
+    """Per key: `n`, the ratings' `total` and any further aggregates.
+
+    The overall mean comes with them as the statistic `mu`, without a scan of its own.
+    """
+    sums = F.count("*").alias("n"), F.sum("rating").alias("total"), *extra
+    return materialize(ratings.groupBy(*key).agg(*sums), *key, mu=F.expr("sum(total) / sum(n)"))
+
+
 def rank_by(
     rows: DataFrame, score: str, key: str, name: str = "position", by: Sequence[str] = ()
 ) -> DataFrame:
     """Number all rows from 1, highest score first. Ties go to the smaller key."""
-    return number_rows(rows, [comparable(score).desc(), key], name, by)
+    rounded = rows.withColumn("_score", comparable(score))
+    return number_rows(rounded, [F.desc("_score"), key], name, by).drop("_score")
 
 
 def profile_entities(ratings: DataFrame) -> DataFrame:
     """Every item, user and day with its count, mean and rank; days also with `log_freq`."""
-    means = stack_entities({kind: mean_ratings(ratings, [key]) for kind, key in ENTITY_KEYS.items()})
-    ranked = rank_by(means, "avg_rating", "entity", by=["kind"])
+    means = {kind: mean_ratings(ratings, [key]) for kind, key in ENTITY_KEYS.items()}
+    ranked = rank_by(stack_entities(means), "avg_rating", "entity", by=["kind"])
     return ranked.withColumn("log_freq", F.when(F.col("kind") == "day", log_frequency("n")))
 
 
@@ -75,12 +85,9 @@ def profile_user_days(ratings: DataFrame) -> DataFrame:
 
 def shrunk_item_means(ratings: DataFrame, lam: float) -> DataFrame:
     """Per item: `n`, `avg_rating`, and `shrunk_rating`, which adds `lam` average ratings."""
-    items = materialize(
-        mean_ratings(ratings, ["item_id"], F.sum("rating").alias("total")),
-        mu=F.sum("total") / F.sum("n"),
-    )
-    shrunk = shrunk_mean(F.col("total"), F.col("n"), lam, prior=items.stats["mu"])
-    return items.frame.select("item_id", "n", "avg_rating", shrunk.alias("shrunk_rating"))
+    items, n, total = rating_sums(ratings, ["item_id"]), F.col("n"), F.col("total")
+    shrunk = shrunk_mean(total, n, lam, prior=items.stats["mu"]).alias("shrunk_rating")
+    return items.frame.select("item_id", n, (total / n).alias("avg_rating"), shrunk)
 
 
 def best_per_genre(ratings: DataFrame, movies: DataFrame, k: int, lam: float) -> DataFrame:

@@ -78,8 +78,8 @@ def draw_stratified(ratings: DataFrame, share: Fraction, seed: int) -> DataFrame
 class Lottery:
     """Rows stored with the `bucket` of their ticket, from which a sample can be drawn.
 
-    Drawing neither sorts nor shuffles the rows. A histogram of fixed size shows in which bucket each
-    stratum's quota runs out, and only the tickets in that bucket are worked out again and ranked.
+    Drawing neither sorts nor shuffles the rows. A histogram of fixed size shows in which bucket
+    each stratum's quota runs out, and only that bucket's tickets are worked out again and ranked.
     """
 
     entrants: DataFrame
@@ -109,12 +109,13 @@ class Lottery:
         finalists = entrants.where(is_finalist).withColumn("ticket", ticket)
         last_drawn = OrderStatistics(finalists, "stratum", "ticket").at(ranks)
         last_ticket = _per_stratum({row.stratum: row.ticket for row in last_drawn})
-        drawn = F.when(is_finalist, ticket <= last_ticket).otherwise(F.col("bucket") < deciding_bucket)
+        is_ahead = F.col("bucket") < deciding_bucket
+        drawn = F.when(is_finalist, ticket <= last_ticket).otherwise(is_ahead)
         return entrants.withColumn("held_out", drawn).drop("bucket")
 
 
 def _where_quotas_run_out(entrants: DataFrame, share: Fraction) -> tuple[dict[int, int], list[int]]:
-    """Each stratum's deciding bucket, and its last drawn row's rank among all such buckets' rows."""
+    """Each stratum's deciding bucket, and the rank of its last drawn row among all finalists."""
     histogram = sorted(entrants.groupBy("stratum", "bucket").count().collect())
     deciding_buckets, ranks, n_finalists = {}, [], 0
     for stratum, cells in groupby(histogram, key=lambda cell: cell[0]):

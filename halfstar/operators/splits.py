@@ -37,7 +37,8 @@ def split_train_test(
 
     A drawn row whose user or item is missing from 'train' is labelled 'discarded'.
     """
-    return _label_train_test(Lottery.enter(ratings, seed), share).select(*ratings.columns, "set_name")
+    labelled = _label_train_test(Lottery.enter(ratings, seed), share)
+    return labelled.select(*ratings.columns, "set_name")
 
 
 def label_modelling_sets(ratings: DataFrame) -> DataFrame:
@@ -73,12 +74,13 @@ def _label_train_test(lottery: Lottery, share: Fraction) -> DataFrame:
 def _draw_and_find_cold(lottery: Lottery, share: Fraction) -> DataFrame:
     """Draw a sample, and mark as `cold` the rows of users and items that were drawn entirely.
 
-    Those are far fewer than the known ones, so they are the cheaper set to join.
+    Those ids are far fewer than the known ones, and only the drawn rows need to be joined to them.
     """
-    drawn = lottery.draw(share)
-    stranded = _per_user_and_item(drawn, F.bool_and("held_out").alias("entirely")).where("entirely")
-    flagged = _flag_members(drawn, stranded, "cold")
-    return flagged.withColumn("cold", F.col("cold_user") | F.col("cold_item"))
+    rows = lottery.draw(share)
+    stranded = _per_user_and_item(rows, F.bool_and("held_out").alias("entirely")).where("entirely")
+    drawn = _flag_members(rows.where("held_out"), stranded, "cold")
+    drawn = drawn.selectExpr(*rows.columns, "cold_user OR cold_item AS cold")
+    return rows.where("NOT held_out").withColumn("cold", F.lit(False)).unionByName(drawn)
 
 
 def _per_user_and_item(rows: DataFrame, aggregate: Column) -> DataFrame:
@@ -88,10 +90,10 @@ def _per_user_and_item(rows: DataFrame, aggregate: Column) -> DataFrame:
 
 def _flag_members(rows: DataFrame, members: DataFrame, prefix: str) -> DataFrame:
     """Add `<prefix>_user` and `<prefix>_item`: whether `members` has a row with that id."""
-    stored = materialize(members.select("user_id", "item_id"))
-    flags = {f"{prefix}_user": "user_id", f"{prefix}_item": "item_id"}
+    flags = {"user_id": f"{prefix}_user", "item_id": f"{prefix}_item"}
+    stored = materialize(members.select(*flags), **{key: F.count(key) for key in flags})
     tables = [
-        stored.where(F.isnotnull(key)).keyed_by(key).select(F.lit(True).alias(flag))
-        for flag, key in flags.items()
+        stored.where(F.isnotnull(key), stored.stats[key]).keyed_by(key).select(F.lit(1).alias(flag))
+        for key, flag in flags.items()
     ]
-    return lookup(rows, *tables).withColumns({flag: F.isnotnull(flag) for flag in flags})
+    return lookup(rows, *tables).withColumns({flag: F.isnotnull(flag) for flag in flags.values()})

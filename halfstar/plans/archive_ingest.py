@@ -1,9 +1,9 @@
 """From a folder of zipped exports to a catalogue and a table of ratings with title, genres and day.
 
-The output folder has two parts. `loads` gains a version whenever new archives turn up, holding their
-parsed lines, what was set aside, and the list of files dealt with. Those lists are what keeps an
-archive from being loaded twice. `tables` is then rebuilt from all loads, because a new catalogue
-line also renames the ratings that came before it.
+The output folder has two parts. `loads` gains a version whenever new archives turn up, holding
+their parsed lines and the list of files dealt with. Those lists are what keeps an archive from
+being loaded twice. `tables` is then rebuilt from all loads, because a new catalogue line also
+renames the ratings that came before it.
 """
 
 from dataclasses import dataclass
@@ -24,7 +24,7 @@ from halfstar.sources.text import (
 )
 from halfstar.sources.zip_members import MOVIES_MEMBER, RATINGS_MEMBER
 from halfstar.storage.folders import Folder
-from halfstar.storage.scratch import SizedTable, materialize
+from halfstar.storage.scratch import SizedTable, materialize, scratch_scope
 from halfstar.storage.versions import Versions, read_versions
 
 _LINE_SCHEMA = "archive_id long, member string, line_no long, line string, status string"
@@ -63,6 +63,7 @@ def ingest_archives(archive_dir: str, output: Folder) -> IngestedArchives:
     return IngestedArchives(tables.publish_once(tag, lambda folder: _write_tables(loads, folder)))
 
 
+@scratch_scope()
 def _load_new_files(archive_dir: str, loads: Versions) -> None:
     spark = loads.folder.spark
     files = materialize(
@@ -110,8 +111,9 @@ def _write_tables(loads: Versions, folder: Folder) -> None:
     catalogue = (folder / "catalogue").write(
         newest_entries(accepted(movie_lines), "archive_id", "member", "line_no")
     )
-    ratings = with_film(with_day(accepted(rating_lines)), catalogue, "title", "genres")
-    (folder / "ratings").write(ratings.select("archive_id", *RATING_FIELDS, "day", "title", "genres"))
+    ratings = with_day(accepted(rating_lines).select("archive_id", *RATING_FIELDS))
+    enriched = with_film(ratings, catalogue, "title", "genres")
+    (folder / "ratings").write(enriched.select(*ratings.columns, "title", "genres"))
 
     bad_lines = [
         rejected(lines).selectExpr("archive_id", "member", "line_no", "line", "status AS reason")

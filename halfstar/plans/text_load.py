@@ -17,7 +17,7 @@ from halfstar.sources.text import (
     rejected,
 )
 from halfstar.storage.folders import Folder
-from halfstar.storage.scratch import materialized
+from halfstar.storage.scratch import scratch_scope, to_scratch
 from halfstar.storage.versions import Versions
 
 
@@ -32,8 +32,10 @@ def load_movie_lines(lines: DataFrame, output: Folder) -> DataFrame:
     return _publish(parse_movie_lines(lines), output, "movies")
 
 
+@scratch_scope()
 def _publish(parsed: DataFrame, output: Folder, name: str) -> DataFrame:
-    with materialized(forget_accepted_text(parsed)) as stored, Versions(output).publish() as version:
-        loaded = (version / name).write(accepted(stored.frame).drop("line", "status"))
-        quarantined = (version / "quarantine").write(rejected(stored.frame))
+    parsed = to_scratch(forget_accepted_text(parsed))
+    with Versions(output).publish() as version:
+        loaded = (version / name).write(accepted(parsed).drop("line", "status"))
+        quarantined = (version / "quarantine").write(rejected(parsed))
     return loaded.withColumn("status", F.lit("ok")).unionByName(quarantined.drop("line"))

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.catalogue import newest_entries
-from halfstar.operators.cleaning import fingerprint, unusable, usable
-from halfstar.operators.merging import greatest_by, with_stored
+from halfstar.operators.cleaning import PAIR, fingerprint, unusable, usable
+from halfstar.operators.merging import greatest_by, superseding_events, with_stored
 from halfstar.sources.tables import FEED_SCHEMA, LINE_SCHEMA, MOVIE_SCHEMA, RATING_SCHEMA
 from halfstar.sources.text import accepted, forget_accepted_text, parse_movie_lines, rejected
 from halfstar.storage.folders import Folder
 from halfstar.storage.incremental import AppendTable, KeyedTable
-from halfstar.storage.scratch import materialized, to_scratch
-
-_PAIR = ["user_id", "item_id"]
+from halfstar.storage.scratch import materialize, scratch_scope, to_scratch
 
 
 class CurrentRatings:
@@ -28,24 +26,23 @@ class CurrentRatings:
 
     def __init__(self, folder: Folder):
         schema = f"{RATING_SCHEMA}, event_id long, outcome string"
-        self.table = KeyedTable(folder / "ratings", schema, _PAIR)
-        self.quarantine = KeyedTable(folder / "quarantine", f"{FEED_SCHEMA}, reason string", ["event_id"])
+        self.table = KeyedTable(folder / "ratings", schema, PAIR)
+        self.quarantine = KeyedTable(
+            folder / "quarantine", f"{FEED_SCHEMA}, reason string", ["event_id"]
+        )
 
     def load(self, ratings: DataFrame) -> None:
         """Start over from a raw log. Of a pair's ratings in the same second, the highest counts."""
-        newest = greatest_by(usable(ratings), _PAIR, "ts", "rating")
+        newest = greatest_by(usable(ratings), PAIR, "ts", "rating")
         self.table.replace(newest.selectExpr("*", "bigint(NULL) AS event_id", "'kept' AS outcome"))
 
+    @scratch_scope()
     def merge(self, feed: DataFrame) -> None:
-        """Apply events, in any batches and order. In the same second, the later event id wins."""
+        """Apply events. Neither their order nor their division into batches matters."""
         self.quarantine.upsert(unusable(feed).distinct())
-        newest = greatest_by(usable(feed), _PAIR, "ts", "event_id", "rating")
-        # A null event id sorts first, so an event beats a rating from the log in the same second.
-        wins = F.expr("stored IS NULL OR (ts, event_id) > (stored.ts, stored.event_id)")
+        changes = superseding_events(usable(feed), self.table.read())
         outcome = F.when(F.col("stored.outcome") != "inserted", "updated").otherwise("inserted")
-        with materialized(newest, *_PAIR) as delivery:
-            changes = with_stored(delivery, self.table.read()).where(wins)
-            self.table.upsert(changes.withColumn("outcome", outcome))
+        self.table.upsert(changes.withColumn("outcome", outcome))
 
 
 class Catalogue:
@@ -66,13 +63,11 @@ class Catalogue:
         outcome = F.when(F.isnull("stored"), "inserted").when(
             F.expr("NOT (title <=> stored.title AND genres <=> stored.genres)"), "updated"
         )
-        with (
-            materialized(forget_accepted_text(parse_movie_lines(lines))) as parsed,
-            materialized(newest_entries(accepted(parsed.frame), "line_id"), "item_id") as delivery,
-        ):
-            self.quarantine.append(rejected(parsed.frame), tag=fingerprint(parsed.frame))
-            compared = with_stored(delivery, self.table.read()).withColumn("outcome", outcome)
-            changes = to_scratch(compared.where(F.isnotnull("outcome")).drop("stored"))
+        parsed = to_scratch(forget_accepted_text(parse_movie_lines(lines)))
+        self.quarantine.append(rejected(parsed), tag=fingerprint(parsed))
+        delivery = materialize(newest_entries(accepted(parsed), "line_id"), "item_id")
+        compared = with_stored(delivery, self.table.read()).withColumn("outcome", outcome)
+        changes = to_scratch(compared.where(F.isnotnull("outcome")).drop("stored"))
         self.table.upsert(changes)
         merged = self.table.read().join(changes.select("item_id", "outcome"), "item_id", "left")
         return merged.fillna({"outcome": "kept"})

@@ -40,7 +40,7 @@ FROM misses GROUP BY method, population
 
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the error depends on the user's and the film's number of ratings, cold starts included."""
+    """The error by how many ratings the user and the film had, cold starts included."""
     model = fit_bias_model(usable_ratings(spark, data_dir))
     return errors.errors_by_support(model, usable_probe(spark, data_dir))
 

@@ -11,7 +11,7 @@ def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usable_probe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings gathered apart from the log, on which models fitted on the log are judged."""
+    """Ratings gathered apart from the log, on which models fitted on the log are tested."""
     return usable(read_table(spark, data_dir, "probe_ratings"))
 
 

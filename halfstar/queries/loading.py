@@ -53,14 +53,16 @@ _WITHOUT_CR = "if(ends_with(line, chr(13)), line[:-2], line)"
 
 
 def _number_sql(field: str, digits: str = "[0-9]{1,18}", data_type: str = "BIGINT") -> str:
-    return f"if(regexp_full_match({field}, ' *-?{digits} *'), try_cast({field} AS {data_type}), NULL)"
+    well_formed = f"regexp_full_match({field}, ' *-?{digits} *')"
+    return f"if({well_formed}, try_cast({field} AS {data_type}), NULL)"
 
 
 _DECIMAL = "[0-9]{1,18}([.][0-9]+)?"
 
 RATING_TEXT_LOAD_SQL = f"""
 WITH cut AS (
-    SELECT line_id, string_split({_WITHOUT_CR}, '::') AS pieces, if(len(pieces) = 4, pieces, NULL) AS f
+    SELECT line_id, string_split({_WITHOUT_CR}, '::') AS pieces,
+           if(len(pieces) = 4, pieces, NULL) AS f
     FROM rating_lines),
 parsed AS (
     SELECT line_id, f, {_number_sql("f[1]")} AS user_id, {_number_sql("f[2]")} AS item_id,

@@ -127,11 +127,11 @@ def cold_probe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COLD_PROBE_ROWS_SQL = f"""
 WITH {sql.USED},
-judged AS (
+marked AS (
     SELECT *, (user_id IN (SELECT user_id FROM used)) IS TRUE AS known_user,
            (item_id IN (SELECT item_id FROM used)) IS TRUE AS known_item
     FROM probe_ratings)
 SELECT probe_id, user_id, item_id, title, genres,
        CASE WHEN known_item THEN 'user' WHEN known_user THEN 'item' ELSE 'both' END AS reason
-FROM judged LEFT JOIN movies USING (item_id) WHERE NOT (known_user AND known_item)
+FROM marked LEFT JOIN movies USING (item_id) WHERE NOT (known_user AND known_item)
 """

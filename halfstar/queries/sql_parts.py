@@ -46,7 +46,7 @@ def effects(lam: float | str, source: str = "used", prefix: str = "", mean_of: s
 
 
 def predictions(source: str = "probe") -> str:
-    """`predicted`: the source's rows with their effects and `pred`; `scored`: those that have one."""
+    """`predicted`: the source's rows with effects and `pred`; `scored`: those that have one."""
     return f"""predicted AS (
     SELECT {source}.*, mu, b_i, b_u, b_t, items.n AS item_n, users.n AS user_n,
            mu + b_i + b_u + coalesce(b_t, 0) AS pred
@@ -64,8 +64,8 @@ RESIDUALS = """residuals AS (
 def separate_fits(settings: str, train: str, test: str) -> str:
     """`errors`: each setting with `n` and `rmse` of a fit of its own.
 
-    `settings` has `lam_item`, `lam_user` and `lam_day`. `train` and `test` are FROM clauses that pair
-    `settings` with rating rows.
+    `settings` has `lam_item`, `lam_user` and `lam_day`. `train` and `test` are FROM clauses that
+    pair `settings` with rating rows.
     """
     return f"""settings AS MATERIALIZED (SELECT row_number() OVER () AS fit, * FROM ({settings})),
 fit_rows AS (SELECT * FROM {train}),
@@ -101,7 +101,8 @@ def frequency_effects(source: str = "used", scales: str = "VALUES (10000, -1000)
 freq_items AS (
     SELECT log_base, divisor, item_id, mu, count(*) AS n, avg(log(log_base, day_count)) AS f,
            avg(rating - mu) / (1 + f / divisor) AS b_i
-    FROM freq_rows, ({scales}) AS scales(log_base, divisor) GROUP BY log_base, divisor, item_id, mu),
+    FROM freq_rows, ({scales}) AS scales(log_base, divisor)
+    GROUP BY log_base, divisor, item_id, mu),
 freq_users AS (
     SELECT log_base, divisor, user_id, count(*) AS n, avg(rating - mu - b_i) AS b_u
     FROM {source} JOIN freq_items USING (item_id) GROUP BY log_base, divisor, user_id)"""

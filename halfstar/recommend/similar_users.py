@@ -1,11 +1,12 @@
 """Pairs of users who rated largely the same films, by locality-sensitive hashing.
 
-In each band, a hash deals a user's films into four bins and keeps the least of each. Users who agree
-on all four share a bucket and become a candidate pair, which is then checked exactly. As a film
-fills at most one bin, having only a blockbuster in common does not bring users together.
+Users with exactly the same films are searched for as one, through their leader. In each band, a
+hash deals a leader's films into four bins and keeps the least of each. Leaders who agree on all
+four share a bucket and become a candidate pair, which is then checked exactly. As a film fills at
+most one bin, having only a blockbuster in common does not bring users together.
 
-A pair with a Jaccard similarity of 3/5 meets in a given band with a chance of at least 9%, and so in
-one of 48 bands with a chance of 99%. A lower threshold needs more bands for the same recall.
+A pair with a Jaccard similarity of 3/5 meets in a given band with a chance of at least 9%, and so
+in one of 48 bands with a chance of 99%. A lower threshold needs more bands for the same recall.
 """
 
 from fractions import Fraction
@@ -13,16 +14,20 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup
+from halfstar.operators.cleaning import PAIR
+from halfstar.operators.joins import lookup, spread_by
 from halfstar.storage.scratch import SizedTable, materialize, to_scratch
 
 MIN_ITEMS = 10
 MIN_JACCARD = Fraction(3, 5)
 N_BANDS, BINS_PER_BAND = 48, 4
 
-# About the most items that one row holds of a user's set, and users that one task takes of a bucket.
+# Sets of items, buckets and groups of identical users are handled in pieces of about this size.
 PIECE_SIZE = 1000
 
+# A set of items is identified by its size and two independent 64-bit digests.
+_SET_ID = ("n", "digest_1", "digest_2")
+
 
 def similar_user_pairs(
     ratings: DataFrame,
@@ -32,23 +37,48 @@ def similar_user_pairs(
     piece_size: int = PIECE_SIZE,
 ) -> DataFrame:
     """`user_a` < `user_b` with their exact `n_common` and `jaccard`. A few pairs may be missed."""
-    pieces = _set_pieces(ratings, min_items, piece_size)
+    leaders, followers = _group_identical_users(ratings, min_items, piece_size)
+    pieces = _set_pieces(ratings, leaders, piece_size)
     candidates = _candidates(to_scratch(_buckets(pieces.frame, n_bands)), min_jaccard, piece_size)
     union = F.col("n_a") + F.col("n_b") - F.col("n_common")
-    return (
-        _count_common(candidates, pieces)
+    similar = (
+        _count_common(to_scratch(candidates), pieces)
         .where(_at_least(F.col("n_common"), min_jaccard, union))
         .select("user_a", "user_b", "n_common", (F.col("n_common") / union).alias("jaccard"))
     )
+    identical = leaders.frame.where("n_users > 1").selectExpr(
+        "leader AS user_a", "leader AS user_b", "n AS n_common", "1D AS jaccard"
+    )
+    return _for_all_followers(to_scratch(similar.unionByName(identical)), leaders, followers)
+
+
+def _group_identical_users(
+    ratings: DataFrame, min_items: int, piece_size: int
+) -> tuple[SizedTable, SizedTable]:
+    """One `leader` per large enough set of items, and all its `users` in `n_groups` arrays."""
+    digests = [F.expr(f"bit_xor(xxhash64({seed}, item_id)) AS digest_{seed}") for seed in (1, 2)]
+    rated = ratings.select(*PAIR).distinct()
+    sets = rated.groupBy("user_id").agg(F.count("*").alias("n"), *digests)
+    sets = to_scratch(sets.where(F.col("n") >= min_items))
+    leaders = sets.groupBy(*_SET_ID).agg(
+        F.min("user_id").alias("leader"),
+        F.count("*").alias("n_users"),
+        F.ceil(F.count("*") / piece_size).alias("n_groups"),
+    )
+    leaders = materialize(leaders, *_SET_ID)
+    followers = (
+        lookup(sets, leaders)
+        .groupBy("leader", F.expr("pmod(xxhash64(user_id), n_groups) AS group"))
+        .agg(F.collect_list("user_id").alias("users"))
+    )
+    return leaders.keyed_by("leader"), materialize(followers, "leader", "group")
 
 
-def _set_pieces(ratings: DataFrame, min_items: int, piece_size: int) -> SizedTable:
-    """Each large enough set of `n` items, hashed into `n_pieces` arrays: a power of two of them."""
-    n_pieces = F.expr(f"shiftleft(1L, int(greatest(0, ceil(log2(n / {piece_size})))))")
-    sizes = ratings.groupBy("user_id").agg(F.count_distinct("item_id").alias("n"))
-    sizes = sizes.where(F.col("n") >= min_items).withColumn("n_pieces", n_pieces)
+def _set_pieces(ratings: DataFrame, leaders: SizedTable, piece_size: int) -> SizedTable:
+    """Each leader's `n` items, hashed into `n_pieces` arrays: a power of two of them."""
+    n_pieces = F.expr(f"shiftleft(1L, int(greatest(0, ceil(log2(n / {piece_size}))))) AS n_pieces")
     pieces = (
-        lookup(ratings, materialize(sizes, "user_id"), how="inner")
+        lookup(ratings, leaders.select("n", n_pieces).rename_key("user_id"), how="inner")
         .groupBy("user_id", "n", "n_pieces", F.expr("pmod(xxhash64(item_id), n_pieces) AS piece"))
         .agg(F.collect_set("item_id").alias("items"))
     )
@@ -62,7 +92,8 @@ def _buckets(pieces: DataFrame, n_bands: int) -> DataFrame:
         for index in range(BINS_PER_BAND)
     )
     return (
-        pieces.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        spread_by(pieces, "user_id", "piece")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
         .withColumn("item_id", F.explode("items"))
         .withColumn("hashed", F.xxhash64("band", "item_id"))
         .groupBy("user_id", "n", "n_pieces", "band")
@@ -93,7 +124,7 @@ def _candidates(buckets: DataFrame, min_jaccard: Fraction, piece_size: int) -> D
     meeting = ["bucket", "group_a", "group_b"]
     return (
         side("a", "b")
-        .join(side("b", "a"), meeting)
+        .join(side("b", "a").hint("merge"), meeting)
         .where(F.col("user_a") < F.col("user_b"))
         .where(_at_least(F.least("n_a", "n_b"), min_jaccard, F.greatest("n_a", "n_b")))
         .drop(*meeting)
@@ -110,8 +141,28 @@ def _count_common(candidates: DataFrame, pieces: SizedTable) -> DataFrame:
         pieces.select(F.col("items").alias(f"items_{s}")).rename_key(f"user_{s}", f"piece_{s}")
         for s in "ab"
     ]
-    n_common = F.sum(F.size(F.array_intersect("items_a", "items_b"))).alias("n_common")
-    return lookup(paired, *sides, how="inner").groupBy("user_a", "user_b", "n_a", "n_b").agg(n_common)
+    return (
+        lookup(paired, *sides, how="inner")
+        .groupBy("user_a", "user_b", "n_a", "n_b")
+        .agg(F.sum(F.size(F.array_intersect("items_a", "items_b"))).alias("n_common"))
+    )
+
+
+def _for_all_followers(pairs: DataFrame, leaders: SizedTable, followers: SizedTable) -> DataFrame:
+    """Turn each pair of leaders into the pairs of the users whom they stand for."""
+    pairs = pairs.selectExpr("*", "user_a = user_b AS identical")
+    for side in ("user_a", "user_b"):
+        sized = lookup(pairs, leaders.select("n_groups").rename_key(side))
+        grouped = sized.selectExpr("*", "explode(sequence(0L, n_groups - 1)) AS group")
+        spread = spread_by(grouped, "user_a", "user_b", "group")
+        filled = lookup(spread, followers.rename_key(side, "group"))
+        pairs = filled.withColumn(side, F.explode("users")).select(*pairs.columns)
+    return pairs.where("user_a < user_b OR NOT identical").selectExpr(
+        "least(user_a, user_b) AS user_a",
+        "greatest(user_a, user_b) AS user_b",
+        "n_common",
+        "jaccard",
+    )
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:

@@ -1,4 +1,4 @@
-"""A Spark session with settings that suit these jobs. The library works in any other session too."""
+"""A Spark session with settings that suit these jobs. The library works in any other too."""
 
 from collections.abc import Mapping
 

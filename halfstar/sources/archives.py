@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.text import MAX_DIGITS
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, spread_by
 from halfstar.sources import zip_members
 from halfstar.storage.folders import Folder
 from halfstar.storage.scratch import materialize, small_frame, to_scratch
@@ -45,7 +45,7 @@ def export_archives(archives: DataFrame, folder: Folder) -> None:
     """Write a table of uploads out as files named `<archive_id>.zip`, from the executors."""
     file_system, path = folder.hadoop()
     file_system.mkdirs(path)
-    uri = file_system.makeQualified(path).toUri().toASCIIString()
+    uri = file_system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def write_files(uploads: Iterator[Row]) -> None:
         target, root = FileSystem.from_uri(uri)
@@ -63,7 +63,7 @@ class UnpackedArchives:
         blocks = archives.select("archive_id", "content").mapInArrow(
             zip_members.unpack, from_arrow_schema(zip_members.BLOCK_SCHEMA)
         )
-        self._blocks = to_scratch(blocks.repartition("archive_id", "member", "first_line_no"))
+        self._blocks = to_scratch(spread_by(blocks, "archive_id", "member", "first_line_no"))
 
     def unreadable(self) -> DataFrame:
         """`archive_id` and `problem` of the archives that gave no lines for being damaged."""

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.storage.folders import Folder
 
 RATING_SCHEMA = "user_id long, item_id long, rating double, ts long"
-FEED_SCHEMA = f"event_id long, {RATING_SCHEMA}, received_at timestamp_ntz"
+EVENT_SCHEMA = f"event_id long, {RATING_SCHEMA}"
+FEED_SCHEMA = f"{EVENT_SCHEMA}, received_at timestamp_ntz"
 MOVIE_SCHEMA = "item_id long, title string, genres string"
 LINE_SCHEMA = "line_id long, line string"
 

@@ -1,7 +1,8 @@
 """Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`.
 
-A written table cuts lineage, survives the loss of any executor, and can be scanned column by column.
-Its size is measured while it is written, which is what later allows or forbids broadcasting it.
+A written table cuts lineage, survives the loss of any executor, and can be scanned by column. Its
+size is measured while it is written, which is what later allows or forbids broadcasting it. It is
+deleted at the end of the enclosing `scratch_scope`, or else when the application ends.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -28,6 +30,7 @@ _WORD_BYTES = 8
 _OVERHEAD_WORDS = 3
 
 _scratch_roots: dict[tuple[str, str], str] = {}
+_written_in_scope: ContextVar[list[Folder]] = ContextVar("written_in_scope")
 
 
 @dataclass(frozen=True)
@@ -54,9 +57,10 @@ class SizedTable:
         """The key and the given columns. Texts and arrays among them may not grow."""
         return replace(self, frame=self.frame.select(*self.key, *columns))
 
-    def where(self, condition: Column) -> SizedTable:
-        """Some of the rows. The recorded size stays, as an upper bound."""
-        return replace(self, frame=self.frame.where(condition))
+    def where(self, condition: Column, n_rows: int | None = None) -> SizedTable:
+        """Some of the rows. Unless their number is given, the old size stays as an upper bound."""
+        stats = self.stats if n_rows is None else {**self.stats, "n_rows": n_rows}
+        return replace(self, frame=self.frame.where(condition), stats=stats)
 
     def keyed_by(self, *key: str) -> SizedTable:
         """The same table, to be looked up by other columns that are unique too."""
@@ -69,8 +73,7 @@ class SizedTable:
     def discard(self) -> None:
         """Free the space early if `materialize` wrote this table; other tables are left alone."""
         if self.scratch is not None:
-            file_system, path = self.scratch.hadoop()
-            file_system.delete(path, True)
+            _delete_scratch(self.scratch)
 
 
 def to_scratch(rows: DataFrame) -> DataFrame:
@@ -87,13 +90,16 @@ def materialize(rows: DataFrame, *key: str, **stats: Column) -> SizedTable:
 
 
 @contextmanager
-def materialized(rows: DataFrame, *key: str, **stats: Column) -> Iterator[SizedTable]:
-    """Like `materialize`, for a table that is needed only inside a `with` block."""
-    table = materialize(rows, *key, **stats)
+def scratch_scope() -> Iterator[None]:
+    """Delete the scratch tables that a block or a decorated function writes, when it ends."""
+    written: list[Folder] = []
+    token = _written_in_scope.set(written)
     try:
-        yield table
+        yield
     finally:
-        table.discard()
+        _written_in_scope.reset(token)
+        for folder in written:
+            _delete_scratch(folder)
 
 
 def measure(rows: DataFrame, *key: str, **stats: Column) -> SizedTable:
@@ -137,7 +143,14 @@ def _new_scratch_folder(spark: SparkSession) -> Folder:
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
         _scratch_roots[run] = root.path
-    return Folder(spark, _scratch_roots[run]) / uuid.uuid4().hex
+    folder = Folder(spark, _scratch_roots[run]) / uuid.uuid4().hex
+    _written_in_scope.get([]).append(folder)
+    return folder
+
+
+def _delete_scratch(folder: Folder) -> None:
+    file_system, path = folder.hadoop()
+    file_system.delete(path, True)
 
 
 def _aggregates(rows: DataFrame, stats: Mapping[str, Column]) -> list[Column]:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.storage.folders import Folder
-from halfstar.storage.scratch import small_frame
+from halfstar.storage.scratch import scratch_scope, small_frame
 
 COMPLETE_MARKER = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v(\d+)(?:-(.+))?")
@@ -63,11 +63,14 @@ class Versions:
         folder.write_json(COMPLETE_MARKER, {})
 
     def publish_once(self, tag: str, write: Callable[[Folder], object]) -> Folder:
-        """Publish what `write` writes, unless the current version already carries this tag."""
+        """Publish what `write` writes, unless the current version already carries this tag.
+
+        The scratch tables that `write` needs on the way are deleted afterwards.
+        """
         latest = self.latest()
         if tag and latest is not None and latest.tag == tag:
             return latest.folder
-        with self.publish(tag) as folder:
+        with scratch_scope(), self.publish(tag) as folder:
             write(folder)
         return folder
 

@@ -6,17 +6,15 @@ from pyspark.sql import functions as F
 from halfstar.functions.numeric import shrunk_mean
 from halfstar.models.bias import DEFAULT_LAM, ITEM, USER
 from halfstar.models.store import load_pinned_model
-from halfstar.operators.cleaning import usable
+from halfstar.operators.cleaning import PAIR, usable
 from halfstar.operators.joins import lookup
-from halfstar.operators.merging import added_to_stored, greatest_by, sum_by, with_stored
-from halfstar.sources.tables import RATING_SCHEMA
+from halfstar.operators.merging import added_to_stored, sum_by, superseding_events
+from halfstar.sources.tables import EVENT_SCHEMA
 from halfstar.storage.folders import Folder
 from halfstar.storage.incremental import KeyedTable
-from halfstar.storage.scratch import materialized
+from halfstar.storage.scratch import materialize, to_scratch
 from halfstar.streaming.job import FeedJob
 
-_PAIR = ["user_id", "item_id"]
-
 
 class ItemEffects(FeedJob):
     """Item effects over each user's current rating of each film; a replaced one stops counting.
@@ -28,23 +26,22 @@ class ItemEffects(FeedJob):
     def __init__(self, output: Folder, lam: float = DEFAULT_LAM):
         super().__init__(output)
         self.lam = lam
-        self.ratings = KeyedTable(output / "ratings", f"{RATING_SCHEMA}, event_id long", _PAIR)
-        self.sums = KeyedTable(output / "item_sums", "item_id long, n long, total double", ["item_id"])
+        self.ratings = KeyedTable(output / "ratings", EVENT_SCHEMA, PAIR)
+        self.sums = KeyedTable(output / "sums", "item_id long, n long, total double", ["item_id"])
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         # A redelivered event is never newer than the current rating, so no ids need remembering.
         return usable(deliveries)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        is_newer = F.expr("stored IS NULL OR (ts, event_id) > (stored.ts, stored.event_id)")
-        with (
-            materialized(greatest_by(batch, _PAIR, "ts", "event_id", "rating"), *_PAIR) as arrived,
-            materialized(with_stored(arrived, self.ratings.read()).where(is_newer)) as changes,
-            materialized(self._increments(changes.frame), "item_id") as increments,
-        ):
-            # The sums go first: until the ratings change, a repeated batch finds the same changes.
-            self.sums.upsert(added_to_stored(increments, self.sums.read()), tag)
-            self.ratings.upsert(changes.frame, tag)
+        changes = to_scratch(superseding_events(batch, self.ratings.read()))
+        differences = changes.selectExpr(
+            "item_id", "if(stored IS NULL, 1, 0) AS n", "rating - nvl(stored.rating, 0) AS total"
+        )
+        increments = materialize(sum_by(differences, "item_id"), "item_id")
+        # The sums go first: until the ratings change, a repeated batch finds the same changes.
+        self.sums.upsert(added_to_stored(increments, self.sums.read()), tag)
+        self.ratings.upsert(changes, tag)
 
     def read(self) -> DataFrame:
         sums, n, total = self.sums.read(), F.col("n"), F.col("total")
@@ -52,13 +49,6 @@ class ItemEffects(FeedJob):
         b_i = shrunk_mean(total - n * mu, n, self.lam)
         return sums.select("item_id", n, (total / n).alias("avg_rating"), b_i.alias("b_i"))
 
-    @staticmethod
-    def _increments(changes: DataFrame) -> DataFrame:
-        differences = changes.selectExpr(
-            "item_id", "if(stored IS NULL, 1, 0) AS n", "rating - nvl(stored.rating, 0) AS total"
-        )
-        return sum_by(differences, "item_id")
-
 
 class UserEffects(FeedJob):
     """User effects that start from a saved model's. Its mean and item effects stay as they are."""
@@ -79,8 +69,9 @@ class UserEffects(FeedJob):
             "user_id", F.lit(0).alias("n_old"), F.lit(1).alias("n_new"), residual.alias("total")
         )
         b_u = shrunk_mean(F.col("total"), F.col("n_old") + F.col("n_new"), self.model.lam)
-        with materialized(sum_by(events, "user_id"), "user_id") as increments:
-            self.users.upsert(added_to_stored(increments, self.users.read()).withColumn("b_u", b_u), tag)
+        increments = materialize(sum_by(events, "user_id"), "user_id")
+        totals = added_to_stored(increments, self.users.read())
+        self.users.upsert(totals.withColumn("b_u", b_u), tag)
 
     def read(self) -> DataFrame:
         """The users who have events. The table `users` also holds all the others."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_datetime
 from halfstar.operators.cleaning import unusable, usable
 from halfstar.operators.joins import lookup
-from halfstar.sources.tables import FEED_SCHEMA, RATING_SCHEMA
+from halfstar.sources.tables import EVENT_SCHEMA, FEED_SCHEMA
 from halfstar.storage.folders import Folder
 from halfstar.storage.incremental import AppendTable
 from halfstar.storage.scratch import measure
@@ -23,7 +23,7 @@ class RatingIngest(FeedJob):
         self.films = measure(movies.select("item_id", "title", "genres"), "item_id")
         self.events = AppendTable(
             output / "events",
-            f"event_id long, {RATING_SCHEMA}, day date, title string, genres string, late boolean",
+            f"{EVENT_SCHEMA}, day date, title string, genres string, late boolean",
         )
         self.quarantine = AppendTable(output / "quarantine", f"{FEED_SCHEMA}, reason string")
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from halfstar.operators.cleaning import usable
 from halfstar.sources.tables import FEED_SCHEMA
 from halfstar.storage.folders import Folder
-from halfstar.storage.scratch import materialized
+from halfstar.storage.scratch import materialize, scratch_scope
 
 FILES_PER_BATCH = 64
 REPLAY_BATCHES = 3
@@ -81,12 +81,12 @@ class FeedJob(ABC):
         feed.repartition(n_batches * files_per_batch).write.parquet(inbox, mode="append")
         return self.catch_up(inbox, files_per_batch)
 
+    @scratch_scope()
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch updates the streaming state exactly once, however often it is read then.
         # It is read through the job's session because the stream's own has adaptive planning off.
-        with materialized(batch) as stored:
-            rows = Folder(self.spark, stored.scratch.path).read(batch.schema)
-            self.apply(rows, f"batch-{batch_id}")
+        stored = Folder(self.spark, materialize(batch).scratch.path)
+        self.apply(stored.read(batch.schema), f"batch-{batch_id}")
 
 
 @contextmanager

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from halfstar.models.store import load_pinned_model
 from halfstar.operators.merging import added_to_stored
-from halfstar.sources.tables import RATING_SCHEMA
+from halfstar.sources.tables import EVENT_SCHEMA
 from halfstar.storage.folders import Folder
 from halfstar.storage.incremental import AppendTable, KeyedTable
-from halfstar.storage.scratch import materialized
+from halfstar.storage.scratch import materialize, to_scratch
 from halfstar.streaming.job import FeedJob
 
 
@@ -18,9 +18,7 @@ class ErrorMonitor(FeedJob):
     def __init__(self, output: Folder, model_folder: Folder):
         super().__init__(output)
         self.model = load_pinned_model(model_folder, output / "pinned_model")
-        self.predictions = AppendTable(
-            output / "predictions", f"event_id long, {RATING_SCHEMA}, pred double"
-        )
+        self.predictions = AppendTable(output / "predictions", f"{EVENT_SCHEMA}, pred double")
         self.days = KeyedTable(
             output / "daily_errors",
             "received_date date, n_scored long, n_cold long, errors double, squares double",
@@ -28,12 +26,10 @@ class ErrorMonitor(FeedJob):
         )
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        with (
-            materialized(self.model.predict(batch)) as predicted,
-            materialized(self._daily_sums(predicted.frame), "received_date") as increments,
-        ):
-            self.predictions.append(predicted.frame.where(F.isnotnull("pred")), tag)
-            self.days.upsert(added_to_stored(increments, self.days.read()), tag)
+        predicted = to_scratch(self.model.predict(batch))
+        increments = materialize(_daily_sums(predicted), "received_date")
+        self.predictions.append(predicted.where(F.isnotnull("pred")), tag)
+        self.days.upsert(added_to_stored(increments, self.days.read()), tag)
 
     def read(self) -> DataFrame:
         return self.days.read().select(
@@ -44,12 +40,12 @@ class ErrorMonitor(FeedJob):
             F.sqrt(F.try_divide("squares", "n_scored")).alias("rmse"),
         )
 
-    @staticmethod
-    def _daily_sums(predicted: DataFrame) -> DataFrame:
-        error = F.col("pred") - F.col("rating")
-        return predicted.groupBy(F.col("received_at").cast("date").alias("received_date")).agg(
-            F.count("pred").alias("n_scored"),
-            F.count_if(F.isnull("pred")).alias("n_cold"),
-            F.sum(error).alias("errors"),
-            F.sum(error * error).alias("squares"),
-        )
+
+def _daily_sums(predicted: DataFrame) -> DataFrame:
+    error = F.col("pred") - F.col("rating")
+    return predicted.groupBy(F.col("received_at").cast("date").alias("received_date")).agg(
+        F.count("pred").alias("n_scored"),
+        F.count_if(F.isnull("pred")).alias("n_cold"),
+        F.sum(error).alias("errors"),
+        F.sum(error * error).alias("squares"),
+    )

@@ -9,7 +9,7 @@ from halfstar.operators.profiles import mean_ratings
 from halfstar.sources.tables import RATING_SCHEMA
 from halfstar.storage.folders import Folder
 from halfstar.storage.incremental import AppendTable, KeyedTable
-from halfstar.storage.scratch import materialized
+from halfstar.storage.scratch import materialize
 from halfstar.streaming.job import FeedJob
 
 # The longest pause, in seconds, that does not end a sitting.
@@ -17,11 +17,7 @@ SESSION_GAP = 1800
 
 
 class RatingSessions(FeedJob):
-    """Rebuilds the sessions of the users in each batch, since a late event can join any two.
-
-    Time is cut into slots as long as the gap. Events of one slot always share a session, so only a
-    user's occupied slots are put in order, and the calendar bounds those however much the user rates.
-    """
+    """Rebuilds the sessions of the users in each batch, since a late event can join any two."""
 
     def __init__(self, output: Folder, gap: int = SESSION_GAP):
         super().__init__(output)
@@ -35,27 +31,30 @@ class RatingSessions(FeedJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         self.events.append(batch, tag)
-        with materialized(batch.select("user_id").distinct(), "user_id") as users:
-            events = touched_rows(self.events.read(), users)
-            events = events.withColumn("slot", F.floor(F.col("ts") / self.gap))
-            with materialized(self._session_starts(events), "user_id", "slot") as starts:
-                sessions = mean_ratings(
-                    lookup(events, starts),
-                    ["user_id", "start_ts"],
-                    F.max("ts").alias("end_ts"),
-                    F.count_distinct("item_id").alias("n_items"),
-                )
-                self.sessions.upsert(sessions, tag)
+        users = materialize(batch.select("user_id").distinct(), "user_id")
+        self.sessions.upsert(sessions_of(touched_rows(self.events.read(), users), self.gap), tag)
 
     def read(self) -> DataFrame:
         return self.sessions.read()
 
-    def _session_starts(self, events: DataFrame) -> DataFrame:
-        """Per user and occupied slot: when its session started."""
-        slots = events.groupBy("user_id", "slot").agg(
-            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-        )
-        in_order = Window.partitionBy("user_id").orderBy("slot")
-        continues = F.col("first_ts") - F.lag("last_ts").over(in_order) <= self.gap
-        opened = slots.withColumn("opening", F.when(continues, None).otherwise(F.col("first_ts")))
-        return opened.select("user_id", "slot", F.max("opening").over(in_order).alias("start_ts"))
+
+def sessions_of(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Per user and session: `start_ts`, `end_ts`, `n`, `n_items` and `avg_rating`.
+
+    Time is cut into slots as long as the gap. Ratings in one slot always share a session, so only a
+    user's occupied slots are put in order. The calendar bounds those, however much the user rates.
+    """
+    slotted = ratings.withColumn("slot", F.floor(F.col("ts") / gap))
+    slots = slotted.groupBy("user_id", "slot").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    continues = F.col("first_ts") - F.lag("last_ts").over(in_order) <= gap
+    opened = slots.withColumn("opening", F.when(continues, None).otherwise(F.col("first_ts")))
+    starts = opened.select("user_id", "slot", F.max("opening").over(in_order).alias("start_ts"))
+    return mean_ratings(
+        lookup(slotted, materialize(starts, "user_id", "slot")),
+        ["user_id", "start_ts"],
+        F.max("ts").alias("end_ts"),
+        F.count_distinct("item_id").alias("n_items"),
+    )

@@ -1,7 +1,7 @@
 """The series of points that the smoothers take."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
@@ -47,33 +47,38 @@ class Points:
     @classmethod
     def of(cls, series: Mapping[str, DataFrame]) -> "Points":
         """Gather series whose rows have distinct integers `x` and numbers `y`."""
-        named = (rows.select(F.lit(name).alias("series"), "x", "y") for name, rows in series.items())
+        named = (own.select(F.lit(name).alias("series"), "x", "y") for name, own in series.items())
         ranked = number_rows(reduce(DataFrame.unionByName, named), ["x"], "rank", by=["series"])
         measured = ranked.groupBy("series").agg(F.count("*"), F.min("x"), F.max("x"), F.avg("y"))
-        points = cls(ranked, {name: Extent(*rest) for name, *rest in sorted(measured.collect())})
-        starts = {name: (extent.lo,) for name, extent in points.extents.items()}
+        extents = {name: Extent(*rest) for name, *rest in sorted(measured.collect())}
+        starts = {name: (extent.lo,) for name, extent in extents.items()}
         offset = F.coalesce(F.try_subtract("x", "lo"), F.col("x").cast("double") - F.col("lo"))
-        frame = points.with_settings(starts, "lo long").withColumn("offset", offset)
-        return replace(points, frame=frame.select("series", "rank", "offset", "y"))
+        frame = with_settings(ranked, starts, "lo long").withColumn("offset", offset)
+        return cls(frame.select("series", "rank", "offset", "y"), extents)
 
     def only(self, names: list[str]) -> "Points":
         frame = self.frame.where(F.col("series").isin(names))
         return Points(frame, {name: self.extents[name] for name in names})
 
-    def with_settings(self, settings: Mapping[str, tuple], schema: str) -> DataFrame:
-        """The points of the named series, each with its series' one row of settings."""
-        rows = [(name, *values) for name, values in settings.items()]
-        table = small_frame(self.frame.sparkSession, rows, f"series string, {schema}")
-        return self.frame.join(F.broadcast(table), "series")
-
     def offsets_at(self, ranks: Mapping[str, list[int]]) -> dict[str, np.ndarray]:
         """Per series, the offsets of the points with the given ranks."""
-        wanted = self.with_settings({name: (own,) for name, own in ranks.items()}, "ranks array<long>")
-        rows = wanted.where(F.array_contains("ranks", F.col("rank"))).select("series", "rank", "offset")
-        found = {(name, rank): offset for name, rank, offset in rows.collect()}
+        settings = {name: (own,) for name, own in ranks.items()}
+        wanted = (
+            with_settings(self.frame, settings, "ranks array<long>")
+            .where(F.array_contains("ranks", F.col("rank")))
+            .select("series", "rank", "offset")
+        )
+        found = {(name, rank): offset for name, rank, offset in wanted.collect()}
         return {name: np.array([found[name, rank] for rank in own]) for name, own in ranks.items()}
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, tuple], schema: str) -> DataFrame:
+    """The rows of the named series, each with its series' one row of settings."""
+    named = [(name, *values) for name, values in settings.items()]
+    table = small_frame(rows.sparkSession, named, f"series string, {schema}")
+    return rows.join(F.broadcast(table), "series")
+
+
 def rating_series(ratings: DataFrame) -> dict[str, DataFrame]:
     """Mean rating over 'item' id, 'user' id and 'day', and the log 'frequency' over day."""
     means = {kind: mean_ratings(ratings, [key]) for kind, key in ENTITY_KEYS.items()}

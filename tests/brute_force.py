@@ -67,7 +67,8 @@ def archive_ratings(data_dir):
             if re.fullmatch(whole, item):
                 films[int(item)] = (title, genres)
         elif found := rating_line.fullmatch(line):
-            ratings.append((archive_id, int(found[1]), int(found[2]), float(found[3]), int(found[4])))
+            user, item, rating, seconds = found.groups()
+            ratings.append((archive_id, int(user), int(item), float(rating), int(seconds)))
     return [(*row, *films.get(row[2], (None, None))) for row in ratings]
 
 

@@ -85,7 +85,8 @@ def ratings(rng):
 
 
 def feed(rng, log):
-    events = [random_rating(rng) for _ in range(300)] + [(u, i, 1.5, ts) for u, i, _, ts in log[:30]]
+    events = [random_rating(rng) for _ in range(300)]
+    events += [(u, i, 1.5, ts) for u, i, _, ts in log[:30]]
     delays = [-5, 0, DAY, DAY + 0.001, 400 * DAY]
     rows = [
         (number, *event, datetime(1970, 1, 1) + timedelta(0, (event[3] or 0) + rng.choice(delays)))

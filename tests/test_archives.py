@@ -83,7 +83,8 @@ def test_each_archive_is_loaded_once_across_reruns_and_stops(spark, tmp_path, ou
         assert read_published(spark, f"{output.path}/tables", "ratings").count() == 1
 
     loaded = ingest_archives(str(inbox), output)
-    assert rows_of(loaded.ratings(), "archive_id", "user_id", "title") == [(1, 1, "New"), (3, 2, None)]
+    ratings = rows_of(loaded.ratings(), "archive_id", "user_id", "title")
+    assert ratings == [(1, 1, "New"), (3, 2, None)]
     assert rows_of(loaded.catalogue()) == [(10, "New", "B")]
     assert rows_of(loaded.quarantine(), "archive_id", "file_name", "line", "reason") == [
         (1, None, "broken", "field_count"),

@@ -52,7 +52,11 @@ def predictions_of(model, rows):
     "lam, effects, predictions",
     [
         (0, [0, 0, 1, 0, -1, 0, -1 / 2, 1 / 2], [5 / 2, 3, 5]),
-        (1, [1 / 72, -1 / 72, 2 / 3, 0, -2 / 3, 1 / 9, -1 / 3, 2 / 9], [211 / 72, 229 / 72, 79 / 18]),
+        (
+            1,
+            [1 / 72, -1 / 72, 2 / 3, 0, -2 / 3, 1 / 9, -1 / 3, 2 / 9],
+            [211 / 72, 229 / 72, 79 / 18],
+        ),
     ],
 )
 def test_effects_and_predictions(train, test, lam, effects, predictions):

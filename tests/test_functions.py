@@ -51,13 +51,15 @@ def test_only_one_carriage_return_is_dropped(apply):
 def test_integers_are_parsed_strictly(apply):
     good = {"7": 7, " -007 ": -7, "9" * 18: 10**18 - 1}
     bad = ["", "x", "+7", "7.0", "\t7", "7\n", "- 7", "１２", "9" * 19]
-    assert apply(text.parse_integer, "string", [*good, *bad]) == [*good.values(), *[None] * len(bad)]
+    assert apply(text.parse_integer, "string", good) == list(good.values())
+    assert apply(text.parse_integer, "string", bad) == [None] * len(bad)
 
 
 def test_decimals_are_parsed_strictly(apply):
     good = {"3": 3.0, " -0.25 ": -0.25}
     bad = ["3.", ".5", "3,5", "1e3", "NaN", "Infinity", "3d"]
-    assert apply(text.parse_decimal, "string", [*good, *bad]) == [*good.values(), *[None] * len(bad)]
+    assert apply(text.parse_decimal, "string", good) == list(good.values())
+    assert apply(text.parse_decimal, "string", bad) == [None] * len(bad)
 
 
 def test_only_ascii_letters_are_lower_cased(apply):
@@ -66,7 +68,8 @@ def test_only_ascii_letters_are_lower_cased(apply):
 
 def test_genre_lists(apply):
     values = [" B | A|B|| ", f"{genres.NO_GENRE}|a", None]
-    assert apply(genres.genre_pieces, "string", values) == [["B", "A", "B"], [genres.NO_GENRE, "a"], []]
+    pieces = apply(genres.genre_pieces, "string", values)
+    assert pieces == [["B", "A", "B"], [genres.NO_GENRE, "a"], []]
     assert apply(genres.genre_names, "string", values) == [["B", "A"], ["a"], []]
 
 

@@ -29,7 +29,7 @@ def test_first_unseen_items_however_much_a_user_has_seen(spark):
         6: {999},
     }
     lists = first_unseen(
-        small_frame(spark, [(user, len(own)) for user, own in seen.items()], "user_id long, n long"),
+        small_frame(spark, [(user, len(seen[user])) for user in seen], "user_id long, n long"),
         ratings_of(spark, [(user, -item, 3.0, 0) for user in seen for item in seen[user]] * 2),
         small_frame(spark, [(-rank, rank) for rank in everything], "item_id long, rank long"),
         k=10,
@@ -51,7 +51,8 @@ def test_pruned_factor_recommendations_equal_scoring_everything(spark, small_dir
     users, items = ({pair[side] for pair in seen} for side in (0, 1))
     offers = [(u, i, 0.0, 0) for u in users for i in items & listed if (u, i) not in seen]
     scores = model.predict(ratings_of(spark, offers)).toPandas()
-    expected = scores.sort_values(["user_id", "pred"], ascending=[True, False]).groupby("user_id").head(4)
+    best_first = scores.sort_values(["user_id", "pred"], ascending=[True, False])
+    expected = best_first.groupby("user_id").head(4)
     found = found.toPandas().sort_values(["user_id", "position"])
     columns = ["user_id", "item_id", "pred"]
     np.testing.assert_allclose(found[columns], expected[columns], atol=1e-9)
@@ -104,11 +105,13 @@ def assert_nearly_all_similar_pairs(found, sets):
 
 def test_similar_users_are_found_and_none_is_made_up(spark, data_dir):
     sets = brute_force.usable(data_dir).groupby("user_id").item_id.agg(set)
-    assert_nearly_all_similar_pairs(rows_of(recommending.approx_similar_users(spark, data_dir)), sets)
+    found = recommending.approx_similar_users(spark, data_dir)
+    assert_nearly_all_similar_pairs(rows_of(found), sets)
 
 
-def test_similar_users_with_split_sets_and_crowded_buckets(spark):
-    sets = {user: set(range(12)) for user in range(20)}
+def test_similar_users_with_copies_split_sets_and_crowded_buckets(spark):
+    sets = {user: set(range(12 + user % 2)) for user in range(20)}
+    sets |= {user: {user, *range(12)} for user in range(50, 65)}
     sets |= {20 + step: set(range(100 + step, 128 + 3 * step)) for step in range(12)}
     sets |= {40: set(range(9)), 41: set(range(9))}
     ratings = ratings_of(spark, [(user, item, 3.0, 0) for user in sets for item in sets[user]] * 2)

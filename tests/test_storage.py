@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from halfstar.storage import incremental
 from halfstar.storage.incremental import AppendTable, KeyedTable
-from halfstar.storage.scratch import materialize, materialized, measure, shared_folder, small_frame
+from halfstar.storage.scratch import materialize, measure, scratch_scope, shared_folder, small_frame
 from halfstar.storage.versions import NothingPublishedError, Versions, publish_table, read_published
 from tests.helpers import SimulatedStop, rows_of, stop_at_write
 
@@ -77,11 +77,13 @@ def test_sizes_include_texts_and_arrays(spark):
     assert table.select().n_bytes < 10_000
 
 
-def test_scratch_tables_live_in_the_shared_folder_and_can_be_dropped(spark):
-    with materialized(spark.range(3)) as table:
-        place = Path(table.scratch.path)
+def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
+    outside = materialize(spark.range(2))
+    with scratch_scope():
+        place = Path(materialize(spark.range(3)).scratch.path)
         assert place.exists() and place.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not place.exists()
+    assert outside.frame.count() == 2
 
 
 def test_a_measured_table_is_never_deleted(spark, output):

@@ -22,7 +22,9 @@ from tests.helpers import SimulatedStop, assert_same_table, rows_of, run_sql, st
 
 def test_a_rating_file_is_loaded_once_with_bad_lines_set_aside(spark, tmp_path, output):
     export = tmp_path / "ratings.dat"
-    export.write_bytes(b"1::10::4.5::100\r\n2::20::x::5\n\n3::30::1::7\r4::40::1::7\n1::10::4.5::100")
+    export.write_bytes(
+        b"1::10::4.5::100\r\n2::20::x::5\n\n3::30::1::7\r4::40::1::7\n1::10::4.5::100"
+    )
     for _ in range(2):
         load_rating_lines(read_lines(spark, str(export)), output)
     loaded = read_published(spark, output.path, "ratings")
@@ -37,7 +39,7 @@ def test_a_rating_file_is_loaded_once_with_bad_lines_set_aside(spark, tmp_path,
 def test_titles_survive_a_round_trip_through_text(spark, tmp_path, output):
     films = [(1, '"Q" story: two (1999)', "Drama"), (2, " Später, 後 ", ""), (3, "T", "A::B")]
     export = tmp_path / "movies.dat"
-    export.write_text("".join(f"{item}::{title}::{genres}\n" for item, title, genres in films), "utf-8")
+    export.write_text("\n".join("::".join(map(str, film)) for film in films), "utf-8")
     load_movie_lines(read_lines(spark, str(export)), output)
     loaded = read_published(spark, output.path, "movies")
     assert rows_of(loaded, "item_id", "title", "genres") == films
