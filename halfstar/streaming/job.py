@@ -6,6 +6,7 @@ so far live in Spark's state store, on disk rather than on the heap.
 """
 
 import math
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -28,6 +29,7 @@ STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 class FeedJob(ABC):
@@ -66,7 +68,7 @@ class FeedJob(ABC):
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self._on_batch)
         )
-        with _session_defaults(self.spark, STATE_STORE_DEFAULTS):
+        with _starting, _session_defaults(self.spark, STATE_STORE_DEFAULTS):
             return writer.start()
 
     def catch_up(self, feed_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

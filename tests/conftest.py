@@ -5,6 +5,7 @@ import pytest
 from halfstar.session import get_session
 from halfstar.storage.folders import Folder
 from tests import odd_tables
+from tests.helpers import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,7 @@ def spark(tmp_path_factory):
         "halfstar-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -69,6 +71,5 @@ def set_conf(spark):
 
 @pytest.fixture
 def as_if_large(set_conf):
-    """Plan as for tables too large to broadcast or to fit a single partition."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in AS_IF_LARGE.items():
+        set_conf(key, value)

@@ -16,6 +16,12 @@ from halfstar.storage.scratch import small_frame
 
 DAY = 86_400
 
+# Settings that make Spark plan as for tables too large to broadcast or to fit one partition.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 ARROW_TYPES = {
     "long": pa.int64(),
     "double": pa.float64(),
