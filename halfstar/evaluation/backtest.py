@@ -64,11 +64,8 @@ def _user_effects(dated: DataFrame, items: SizedTable, lam: float) -> SizedTable
     """`b_u` per user and test year. A rating is copied only for years in which its user returns."""
     active = dated.groupBy("user_id").agg(F.collect_set("year").alias("years"))
     returning = materialize(active.where(F.size("years") > 1), "user_id")
-    later = lookup(dated, returning, how="inner").withColumn("test_year", F.explode("years"))
+    later = lookup(dated, returning, how="inner", read_again=True)
+    later = later.withColumn("test_year", F.explode("years")).where("year < test_year")
     b_u = shrunk_mean(F.sum(F.col("rating") - F.col("mu") - F.col("b_i")), F.count("*"), lam)
-    effects = (
-        lookup(later.where("year < test_year"), items)
-        .groupBy("user_id", "test_year")
-        .agg(b_u.alias("b_u"))
-    )
+    effects = lookup(later, items).groupBy("user_id", "test_year").agg(b_u.alias("b_u"))
     return materialize(effects, "user_id", "test_year")

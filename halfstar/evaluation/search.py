@@ -18,7 +18,7 @@ from halfstar.functions.numeric import RANKING_DECIMALS, numeric_grid
 from halfstar.functions.vectors import vector_of
 from halfstar.models.bias import global_mean
 from halfstar.models.frequency import FrequencyScale, with_day_count
-from halfstar.operators.joins import cluster_by, lookup
+from halfstar.operators.joins import HotKeys, cluster_by, lookup
 from halfstar.operators.sampling import fold_of
 from halfstar.storage.scratch import SizedTable, materialize, scratch_scope, small_frame
 
@@ -66,10 +66,9 @@ def cross_validate(
     seed: int = FOLD_SEED,
 ) -> list[tuple[float | None, float | None]]:
     """Per candidate: the mean and standard deviation of the errors of the folds that score."""
+    own_fold = fold_of(n_folds, seed).cast("int").alias("own_fold")
     folded = materialize(
-        cluster_by(ratings.select("user_id", "item_id", "day", "rating"), "user_id").withColumn(
-            "own_fold", fold_of(n_folds, seed).cast("int")
-        ),
+        ratings.select("user_id", "item_id", "day", "rating", own_fold),
         means=vector_of(f"avg(if(own_fold != {fold}, rating, NULL))" for fold in range(n_folds)),
     )
     means = F.lit(list(folded.stats["means"])).cast("array<double>")
@@ -120,14 +119,16 @@ def _score_in_one_pass(
     items = _item_sums(train, by, any(candidate.frequency for candidate in candidates))
     residuals = [_residual_after_item(candidate) for candidate in candidates]
 
-    by_user = lookup(cluster_by(train, "user_id"), items, how="inner")
+    train = train.select(*by, "user_id", "item_id", "day", "centred")
+    train = lookup(train, items, how="inner", read_again=True)
+    by_user = cluster_by(train, HotKeys.find(train, "user_id"))
     lams = [candidate.lam_user for candidate in candidates]
     users, residuals = _fit_effects(by_user, [*by, "user_id"], "b_u", residuals, lams)
     scored = lookup(test, items, users, how="inner")
 
     lams = [candidate.lam_day for candidate in candidates]
     if any(lam is not None for lam in lams):
-        by_day = lookup(train, items, users, how="inner")
+        by_day = lookup(train, users, how="inner")
         days, residuals = _fit_effects(by_day, [*by, "day"], "b_t", residuals, lams)
         scored = lookup(scored, days)
 

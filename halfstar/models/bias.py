@@ -65,10 +65,13 @@ class BiasModel:
         )
         return sum(terms, F.lit(self.mu).cast("double"))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add each effect and `pred`, which is null if a required effect was not fitted."""
+    def predict(self, rows: DataFrame, *also: SizedTable) -> DataFrame:
+        """Add each effect and `pred`, which is null if a required effect was not fitted.
+
+        Further tables are looked up along with the effects.
+        """
         tables = [table.select(effect.column) for effect, table in self.tables.items()]
-        return lookup(rows, *tables).withColumn("pred", self.prediction)
+        return lookup(rows, *tables, *also).withColumn("pred", self.prediction)
 
     def score(self, ratings: DataFrame) -> DataFrame:
         """The ratings that can be predicted, with their effects, `pred` and `residual`."""

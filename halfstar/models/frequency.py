@@ -67,7 +67,8 @@ def predict_by_user_frequency(
 
     def banded(frame: DataFrame, extra: int) -> DataFrame:
         frequency = F.zeroifnull("user_day_count") + extra
-        return lookup(frame, counts).withColumn("freq_band", decimal_digits(frequency))
+        counted = lookup(frame, counts, read_again=True)
+        return counted.withColumn("freq_band", decimal_digits(frequency))
 
     model = fit_bias_model(ratings, lam, ITEM_USER).extend(banded(ratings, 0), ITEM_BY_FREQUENCY)
     return model.predict(banded(rows, 1))

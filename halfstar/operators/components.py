@@ -31,7 +31,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
             "item": items.frame.select(F.col("vertex").alias("item_id"), "vertex"),
         }
     )
-    members = to_scratch(_relabel(members, "vertex", roots))
+    members = to_scratch(_relabel(members, roots, "vertex"))
     is_user = F.col("kind") == "user"
     components = members.groupBy("vertex").agg(
         F.min(F.when(is_user, F.col("entity"))).alias("component_id"),
@@ -48,13 +48,13 @@ def _roots(links: DataFrame) -> SizedTable | None:
     while edges.n_rows:
         merge = _choose_merges(edges.frame)
         merges.append(merge)
-        contracted = _relabel(_relabel(edges.frame, "vertex", merge), "neighbour", merge)
+        contracted = _relabel(edges.frame, merge, "vertex", "neighbour")
         previous, edges = edges, _distinct_edges(contracted)
         previous.discard()
     # Later maps are smaller, so composing from the last one keeps the total work linear.
     roots = merges.pop() if merges else None
     for merge in reversed(merges):
-        roots = materialize(_relabel(merge.frame, "into", roots), "vertex")
+        roots = materialize(_relabel(merge.frame, roots, "into"), "vertex")
     return roots
 
 
@@ -89,9 +89,10 @@ def _most_attractive() -> Column:
     return F.max_by("vertex", "attraction")
 
 
-def _relabel(rows: DataFrame, column: str, merge: SizedTable | None) -> DataFrame:
-    """Replace the vertices in a column by what they merged into, if anything."""
+def _relabel(rows: DataFrame, merge: SizedTable | None, *columns: str) -> DataFrame:
+    """Replace the vertices in the columns by what they merged into, if anything."""
     if merge is None:
         return rows
-    targets = merge.select(F.col("into").alias("target")).rename_key(column)
-    return lookup(rows, targets).withColumn(column, F.coalesce("target", column)).drop("target")
+    targets = [merge.select(F.expr(f"`into` AS new_{name}")).rename_key(name) for name in columns]
+    relabelled = {name: F.coalesce(f"new_{name}", name) for name in columns}
+    return lookup(rows, *targets).withColumns(relabelled).select(*rows.columns)

@@ -1,12 +1,13 @@
-"""Many-to-one joins that stay balanced when one key holds much of the data."""
+"""Joins and shuffles that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.storage.scratch import SizedTable
+from halfstar.storage.scratch import SizedTable, to_scratch
 
 BROADCAST_BYTES_SETTING = "spark.halfstar.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -18,19 +19,58 @@ HOT_KEY_SAMPLE = 0.01
 SALTS_PER_PARTITION = 8
 
 
-def lookup(rows: DataFrame, *tables: SizedTable, how: str = "left") -> DataFrame:
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of a key, null included, that hold more than one partition's share of some rows.
+
+    There are necessarily fewer of them than partitions.
+    """
+
+    key: tuple[str, ...]
+    hashes: Sequence[int]
+    n_partitions: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, *key: str) -> "HotKeys":
+        n_partitions = shuffle_partitions(rows.sparkSession)
+        sample = rows.select(F.xxhash64(*key).alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
+        counts = sample.groupBy("hash").agg(F.count("*").alias("n"))
+        hot = counts.where(F.col("n") * n_partitions > counts.agg(F.sum("n")).scalar())
+        return cls(key, [row.hash for row in hot.collect()], n_partitions)
+
+    def n_salts(self) -> Column:
+        """Into how many parts the rows of a row's key are split."""
+        is_hot = F.xxhash64(*self.key).isin(self.hashes)
+        return F.when(is_hot, SALTS_PER_PARTITION * self.n_partitions).otherwise(1).cast("long")
+
+    def salt(self, rows: DataFrame) -> Column:
+        """A row's part, which a retried task picks alike, unlike a random number.
+
+        It hashes the row's integers, and its partition so that exact copies are spread out too.
+        """
+        integers = [field.name for field in rows.schema if isinstance(field.dataType, T.LongType)]
+        return F.pmod(F.xxhash64(F.spark_partition_id(), *integers), self.n_salts())
+
+
+def lookup(
+    rows: DataFrame, *tables: SizedTable, how: str = "left", read_again: bool = False
+) -> DataFrame:
     """Join each table to the rows by its key.
 
     A table whose measured size allows it is broadcast, and the rows do not move. Otherwise both
     sides are shuffled, with the rows of each hot key spread over all partitions.
+
+    Set `read_again` if the result will be read more than once, as it is by a further lookup. It is
+    then stored if it took a shuffle.
     """
-    joined = rows
+    joined, shuffled = rows, False
     for table in tables:
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table.frame), list(table.key), how)
         else:
-            joined = _salted_join(joined, table, _hot_key_hashes(rows, table.key), how)
-    return joined
+            joined = _salted_join(joined, table.frame, HotKeys.find(rows, *table.key), how)
+            shuffled = True
+    return to_scratch(joined) if shuffled and read_again else joined
 
 
 def fits_broadcast(table: SizedTable) -> bool:
@@ -41,20 +81,19 @@ def fits_broadcast(table: SizedTable) -> bool:
     return table.n_bytes <= int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def cluster_by(rows: DataFrame, *key: str) -> DataFrame:
-    """Bring the rows of a key together, leaving Spark free to split oversized partitions.
+def cluster_by(rows: DataFrame, keys: HotKeys) -> DataFrame:
+    """Bring the rows of each key together, except that those of a hot key are spread out.
 
     This pays off ahead of an aggregate whose state is much wider than its input: narrow rows are
-    shuffled, and the wide state is built about once per key. Partitioning by a hash instead of the
-    key itself keeps the aggregate from relying on it, which would rule the splitting out.
+    shuffled, and the wide state is built about once per key.
     """
-    hashed = rows.withColumn("_cluster", F.xxhash64(*key))
-    return hashed.hint("rebalance", "_cluster").drop("_cluster")
+    hashed = rows.withColumn("_cluster", F.xxhash64(*keys.key, keys.salt(rows)))
+    return spread_by(hashed, "_cluster").drop("_cluster")
 
 
-def sort_locally_by(rows: DataFrame, *key: str) -> DataFrame:
+def sort_locally_by(rows: DataFrame, keys: HotKeys) -> DataFrame:
     """The layout for a table that will be aggregated by the key many times."""
-    return cluster_by(rows, *key).sortWithinPartitions(*key)
+    return cluster_by(rows, keys).sortWithinPartitions(*keys.key)
 
 
 def spread_by(rows: DataFrame, *key: str) -> DataFrame:
@@ -66,33 +105,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """The keys, null included, with over one partition's share of rows: fewer than partitions."""
-    sample = rows.select(F.xxhash64(*key).alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = sample.groupBy("key_hash").agg(F.count("*").alias("n"))
-    fair_share = counts.agg(F.sum("n")).scalar() / shuffle_partitions(rows.sparkSession)
-    return [row.key_hash for row in counts.where(F.col("n") > fair_share).collect()]
-
-
-def _salted_join(rows: DataFrame, table: SizedTable, hot_hashes: list[int], how: str) -> DataFrame:
-    if not hot_hashes:
-        return rows.join(table.frame, list(table.key), how)
-    is_hot = F.xxhash64(*table.key).isin(hot_hashes)
-    n_hot_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    n_salts = F.when(is_hot, n_hot_salts).otherwise(1).cast("long")
+def _salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+    if not hot.hashes:
+        return rows.join(table, list(hot.key), how)
     # Equal keys must hash alike on both sides, so they need the same types.
-    same_types = {name: F.col(name).try_cast(rows.schema[name].dataType) for name in table.key}
-    copies = table.frame.withColumns(same_types).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
-    )
-    salted = rows.withColumn("_salt", F.pmod(_row_hash(rows), n_salts))
-    return salted.join(copies, [*table.key, "_salt"], how).drop("_salt")
-
-
-def _row_hash(rows: DataFrame) -> Column:
-    """A hash that a retried task reproduces, unlike a random number or a floating-point sum.
-
-    The partition number is part of it so that exact copies of one row are spread out too.
-    """
-    integers = [field.name for field in rows.schema if isinstance(field.dataType, T.IntegralType)]
-    return F.xxhash64(F.spark_partition_id(), *integers)
+    same_types = {name: F.col(name).try_cast(rows.schema[name].dataType) for name in hot.key}
+    every_salt = F.explode(F.sequence(F.lit(0), hot.n_salts() - 1))
+    copies = table.withColumns(same_types).withColumn("_salt", every_salt)
+    salted = rows.withColumn("_salt", hot.salt(rows))
+    return salted.join(copies, [*hot.key, "_salt"], how).drop("_salt")

@@ -96,4 +96,5 @@ def _flag_members(rows: DataFrame, members: DataFrame, prefix: str) -> DataFrame
         stored.where(F.isnotnull(key), stored.stats[key]).keyed_by(key).select(F.lit(1).alias(flag))
         for key, flag in flags.items()
     ]
-    return lookup(rows, *tables).withColumns({flag: F.isnotnull(flag) for flag in flags.values()})
+    flagged = lookup(rows, *tables, read_again=True)
+    return flagged.withColumns({flag: F.isnotnull(flag) for flag in flags.values()})

@@ -109,7 +109,7 @@ def _candidates(buckets: DataFrame, min_jaccard: Fraction, piece_size: int) -> D
     """
     shared = buckets.groupBy("bucket").count().where("count > 1")
     shared = shared.select("bucket", F.ceil(F.col("count") / piece_size).alias("n_groups"))
-    members = lookup(buckets, materialize(shared, "bucket"), how="inner")
+    members = lookup(buckets, materialize(shared, "bucket"), how="inner", read_again=True)
 
     def side(own: str, other: str) -> DataFrame:
         return members.selectExpr(
@@ -152,7 +152,7 @@ def _for_all_followers(pairs: DataFrame, leaders: SizedTable, followers: SizedTa
     """Turn each pair of leaders into the pairs of the users whom they stand for."""
     pairs = pairs.selectExpr("*", "user_a = user_b AS identical")
     for side in ("user_a", "user_b"):
-        sized = lookup(pairs, leaders.select("n_groups").rename_key(side))
+        sized = lookup(pairs, leaders.select("n_groups").rename_key(side), read_again=True)
         grouped = sized.selectExpr("*", "explode(sequence(0L, n_groups - 1)) AS group")
         spread = spread_by(grouped, "user_a", "user_b", "group")
         filled = lookup(spread, followers.rename_key(side, "group"))
