@@ -4,6 +4,9 @@ The output folder has two parts. `loads` gains a version whenever new archives t
 their parsed lines and the list of files dealt with. Those lists are what keeps an archive from
 being loaded twice. `tables` is then rebuilt from all loads, because a new catalogue line also
 renames the ratings that came before it.
+
+A file is dealt with once. To repair a failed upload, send it again under a new name; it may keep
+its archive id.
 """
 
 from dataclasses import dataclass
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.catalogue import newest_entries, with_film
 from halfstar.operators.cleaning import RATING_FIELDS, with_day
-from halfstar.sources.archives import UnpackedArchives, list_archive_folder, read_archive_folder
+from halfstar.sources.archives import ArchiveFolder, UnpackedArchives
 from halfstar.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA
 from halfstar.sources.text import (
     accepted,
@@ -56,7 +59,7 @@ class IngestedArchives:
 def ingest_archives(archive_dir: str, output: Folder) -> IngestedArchives:
     """Load the archives that no earlier run has loaded, and bring the tables up to date."""
     loads = Versions(output / "loads")
-    _load_new_files(archive_dir, loads)
+    _load_new_files(ArchiveFolder(output.spark, archive_dir), loads)
     latest = loads.latest()
     tag = f"load-{latest.number if latest else 0}"
     tables = Versions(output / "tables")
@@ -64,16 +67,15 @@ def ingest_archives(archive_dir: str, output: Folder) -> IngestedArchives:
 
 
 @scratch_scope()
-def _load_new_files(archive_dir: str, loads: Versions) -> None:
-    spark = loads.folder.spark
+def _load_new_files(inbox: ArchiveFolder, loads: Versions) -> None:
     files = materialize(
-        _choose_files(list_archive_folder(spark, archive_dir), _loaded(loads, "files")),
+        _choose_files(inbox.files(), _loaded(loads, "files")),
         n_new=F.count_if("is_new"),
         n_chosen=F.count_if("chosen"),
     )
     if files.stats["n_new"] == 0:
         return
-    unpacked = UnpackedArchives(read_archive_folder(spark, archive_dir).where(_is_chosen(files)))
+    unpacked = UnpackedArchives(inbox.archives().where(_is_chosen(files)))
     reason = F.when(~F.col("chosen"), "repeated_archive_id").otherwise(
         F.concat(F.lit("unreadable: "), "problem")
     )
@@ -87,16 +89,12 @@ def _load_new_files(archive_dir: str, loads: Versions) -> None:
 
 
 def _choose_files(listed: DataFrame, known: DataFrame) -> DataFrame:
-    """Mark each file `is_new`, and `chosen` if it is also the first to claim its archive id."""
-    earlier = known.select(*listed.columns, F.lit(False).alias("is_new"))
-    files = (
-        listed.withColumn("is_new", F.lit(True))
-        .unionByName(earlier)
-        .groupBy(*listed.columns)
-        .agg(F.bool_and("is_new").alias("is_new"))
-    )
-    claim = F.row_number().over(Window.partitionBy("archive_id").orderBy("is_new", "file_name"))
-    return files.withColumn("chosen", F.col("is_new") & (claim == 1))
+    """Mark each file `is_new`, and `chosen` if it is the first new one of an id not loaded."""
+    seen = known.select("file_name", F.lit(False).alias("is_new"))
+    loaded = known.where(F.isnull("reason")).select("archive_id", F.lit(False).alias("is_open"))
+    files = listed.join(seen, "file_name", "left").join(loaded, "archive_id", "left").fillna(True)
+    place = F.row_number().over(Window.partitionBy("archive_id", "is_new").orderBy("file_name"))
+    return files.withColumn("chosen", F.col("is_new") & F.col("is_open") & (place == 1))
 
 
 def _is_chosen(files: SizedTable) -> Column:

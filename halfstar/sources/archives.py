@@ -24,21 +24,25 @@ def archive_id_of(file_name: Column) -> Column:
     return F.coalesce(number, -1 - F.pmod(F.xxhash64(file_name), F.lit(10**MAX_DIGITS)))
 
 
-def list_archive_folder(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """`archive_id` and `file_name` of the zip files in a folder."""
-    return _listing(_scan_zip_files(spark, archive_dir))
+class ArchiveFolder:
+    """The zip files that a folder holds at one moment. One file may hold up to 2 GiB."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]")
+        self._scan = reader.load(path)
+        names = [(uri.rpartition("/")[2],) for uri in self._scan.inputFiles()]
+        self._names = small_frame(spark, names, "name string")
 
-def read_archive_folder(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """`archive_id`, `file_name` and `content` of the zip files in a folder.
+    def files(self) -> DataFrame:
+        """`archive_id` and `file_name`."""
+        return self._names.select(*_identity(F.col("name")))
 
-    A filter on `file_name` skips files without opening them. One file may hold up to 2 GiB.
-    """
-    scan = _scan_zip_files(spark, archive_dir)
-    filled = scan.select(*_identity(F.col("_metadata.file_name")), "content")
-    # Spark lists empty files but gives no rows for them, and a failed upload should be reported.
-    empty = _listing(scan).join(filled, ["archive_id", "file_name"], "left_anti")
-    return filled.unionByName(empty.withColumn("content", F.lit(b"")))
+    def archives(self) -> DataFrame:
+        """The files with their `content`. A filter on `file_name` skips files unopened."""
+        filled = self._scan.select(*_identity(F.col("_metadata.file_name")), "content")
+        # Spark lists empty files but gives no rows for them, and a failed upload should be seen.
+        empty = self.files().join(filled, ["archive_id", "file_name"], "left_anti")
+        return filled.unionByName(empty.withColumn("content", F.lit(b"")))
 
 
 def export_archives(archives: DataFrame, folder: Folder) -> None:
@@ -113,16 +117,6 @@ def describe_archives(archives: DataFrame) -> DataFrame:
     )
 
 
-def _scan_zip_files(spark: SparkSession, archive_dir: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]")
-    return reader.load(archive_dir)
-
-
-def _listing(scan: DataFrame) -> DataFrame:
-    names = [(uri.rpartition("/")[2],) for uri in scan.inputFiles()]
-    return small_frame(scan.sparkSession, names, "name string").select(*_identity(F.col("name")))
-
-
 def _identity(encoded_name: Column) -> list[Column]:
     """Spark reports file names as in a URI, where a plus sign stands for itself."""
     file_name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))

@@ -1,4 +1,4 @@
-"""Parquet tables that grow or change by batches, at a cost that follows the batch.
+"""Parquet tables that grow or change by batches, without being rewritten for each.
 
 Every batch is one published version. A batch whose tag equals that of the current version has been
 applied already and is skipped, so replaying the last batch after a stop doubles nothing.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.plans.archive_ingest import ingest_archives
 from halfstar.queries import loading
-from halfstar.sources.archives import UnpackedArchives, read_archive_folder
+from halfstar.sources.archives import ArchiveFolder, UnpackedArchives
 from halfstar.storage.scratch import small_frame
 from halfstar.storage.versions import read_published
 from tests import brute_force
@@ -57,11 +57,19 @@ def test_one_large_archive_is_parsed_by_many_tasks(spark):
 def test_archive_ids_come_from_file_names(spark, tmp_path):
     for name in ("export-00042.zip", "-5.zip", "a b+%41 7.ZIP", "latest.zip", "notes.txt"):
         (tmp_path / name).write_bytes(b"" if name == "-5.zip" else b"x")
-    ids = dict(rows_of(read_archive_folder(spark, str(tmp_path)), "file_name", "archive_id"))
+    ids = dict(rows_of(ArchiveFolder(spark, str(tmp_path)).archives(), "file_name", "archive_id"))
     assert ids.pop("latest.zip") < 0
     assert ids == {"export-00042.zip": 42, "-5.zip": -5, "a b+%41 7.ZIP": 7}
 
 
+def test_a_file_that_arrives_during_a_load_waits_for_the_next(spark, tmp_path):
+    (tmp_path / "1.zip").write_bytes(b"x")
+    folder = ArchiveFolder(spark, str(tmp_path))
+    (tmp_path / "2.zip").write_bytes(b"x")
+    for rows in (folder.files(), folder.archives()):
+        assert rows_of(rows, "archive_id") == [(1,)]
+
+
 def test_each_archive_is_loaded_once_across_reruns_and_stops(spark, tmp_path, output, monkeypatch):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -73,6 +81,7 @@ def test_each_archive_is_loaded_once_across_reruns_and_stops(spark, tmp_path, ou
     assert ingest_archives(str(inbox), output) == loaded
 
     (inbox / "again-1.zip").write_bytes(first)
+    (inbox / "again-2.zip").write_bytes(zip_of({"ratings.dat": "5::10::1::0"}))
     (inbox / "export-3.zip").write_bytes(
         zip_of({"ratings.dat": "2::11::3::0", "movies.dat": "10::New::B"})
     )
@@ -84,7 +93,7 @@ def test_each_archive_is_loaded_once_across_reruns_and_stops(spark, tmp_path, ou
 
     loaded = ingest_archives(str(inbox), output)
     ratings = rows_of(loaded.ratings(), "archive_id", "user_id", "title")
-    assert ratings == [(1, 1, "New"), (3, 2, None)]
+    assert ratings == [(1, 1, "New"), (2, 5, "New"), (3, 2, None)]
     assert rows_of(loaded.catalogue()) == [(10, "New", "B")]
     assert rows_of(loaded.quarantine(), "archive_id", "file_name", "line", "reason") == [
         (1, None, "broken", "field_count"),

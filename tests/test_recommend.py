@@ -58,6 +58,13 @@ def test_pruned_factor_recommendations_equal_scoring_everything(spark, small_dir
     np.testing.assert_allclose(found[columns], expected[columns], atol=1e-9)
 
 
+def test_nothing_is_recommended_from_an_empty_catalogue(spark, odd_dir):
+    ratings = ratings_of(spark, [(1, 1, 3.0, 0), (2, 2, 4.0, 0)])
+    (model,) = fit_factor_models(ratings, fit_bias_model(ratings, effects=ITEM_USER), iterations=1)
+    lists = top_scores.recommend_by_factors(model, ratings, catalogue(spark, odd_dir).limit(0))
+    assert lists.count() == 0
+
+
 def test_factor_recommendations_are_unseen_ordered_and_published(spark, odd_dir, output):
     lists = recommending.factor_recommendations(spark, odd_dir, output.path).toPandas()
     ratings = brute_force.usable(odd_dir)
