@@ -17,3 +17,8 @@ def get_session(name: str = "halfstar", settings: Mapping[str, str] | None = Non
     """The master, memory and `spark.checkpoint.dir` come from `spark-submit` or from `settings`."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

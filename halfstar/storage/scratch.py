@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from halfstar.session import is_local
 from halfstar.storage.folders import Folder
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
@@ -119,7 +120,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     if path is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
         path = context.getCheckpointDir()

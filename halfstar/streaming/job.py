@@ -8,13 +8,14 @@ so far live in Spark's state store, on disk rather than on the heap.
 import math
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.operators.cleaning import usable
+from halfstar.session import is_local
 from halfstar.sources.tables import FEED_SCHEMA
 from halfstar.storage.folders import Folder
 from halfstar.storage.scratch import materialize, scratch_scope
@@ -68,7 +69,7 @@ class FeedJob(ABC):
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self._on_batch)
         )
-        with _starting, _session_defaults(self.spark, STATE_STORE_DEFAULTS):
+        with _starting, _state_defaults(self.spark):
             return writer.start()
 
     def catch_up(self, feed_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -92,7 +93,12 @@ class FeedJob(ABC):
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in unset settings while a query starts; it takes its own copy of them."""
+    defaults = dict(STATE_STORE_DEFAULTS)
+    if is_local(spark):
+        # Every partition opens a store of its own, and one machine has no use for Spark's 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -124,3 +124,13 @@ def test_a_job_keeps_its_model_when_a_newer_one_is_saved(spark, output):
         fit_and_save(ratings_of(spark, [(1, 1, rating, 0)]), output / "model")
         assert load_model(output / "model").mu == rating
         assert load_pinned_model(output / "model", output / "pin").mu == 2
+
+
+def test_starting_a_job_leaves_the_session_settings_as_they_were(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    before = session.conf.getAll
+    DailyProfile(Folder(session, str(tmp_path))).catch_up(f"{odd_dir}/rating_feed.*")
+    assert session.conf.getAll == before
+    stores = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
