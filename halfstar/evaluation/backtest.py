@@ -15,7 +15,7 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
 
     Both are taken over the `n_warm` rows whose user and item occur in an earlier year.
     """
-    dated = ratings.withColumn("year", F.year("day"))
+    dated = ratings.withColumn("year", F.year("day")).dropna(subset="year")
     item_years = rating_sums(dated, ["item_id", "year"]).frame
     history = _history_per_year(item_years)
     items = _item_effects(item_years, history, lam)

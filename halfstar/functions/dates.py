@@ -1,4 +1,4 @@
-"""Dates from epoch seconds. Nothing here depends on the session time zone."""
+"""Dates from epoch seconds, whatever the session time zone. A time beyond the calendar is null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -49,7 +49,7 @@ def sessions_of(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
     in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("first_ts") - F.lag("last_ts").over(in_order) <= gap
+    continues = F.try_subtract("first_ts", F.lag("last_ts").over(in_order)) <= gap
     opened = slots.withColumn("opening", F.when(continues, None).otherwise(F.col("first_ts")))
     starts = opened.select("user_id", "slot", F.max("opening").over(in_order).alias("start_ts"))
     return mean_ratings(

@@ -46,9 +46,10 @@ class Points:
 
     @classmethod
     def of(cls, series: Mapping[str, DataFrame]) -> "Points":
-        """Gather series whose rows have distinct integers `x` and numbers `y`."""
+        """Gather series of distinct integers `x` and numbers `y`; nulls are no points."""
         named = (own.select(F.lit(name).alias("series"), "x", "y") for name, own in series.items())
-        ranked = number_rows(reduce(DataFrame.unionByName, named), ["x"], "rank", by=["series"])
+        points = reduce(DataFrame.unionByName, named).dropna()
+        ranked = number_rows(points, ["x"], "rank", by=["series"])
         measured = ranked.groupBy("series").agg(F.count("*"), F.min("x"), F.max("x"), F.avg("y"))
         extents = {name: Extent(*rest) for name, *rest in sorted(measured.collect())}
         starts = {name: (extent.lo,) for name, extent in extents.items()}
