@@ -1,7 +1,9 @@
 """Joins and shuffles that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,30 +20,34 @@ HOT_KEY_SAMPLE = 0.01
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 8
 
+_found_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, "HotKeys"]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class HotKeys:
     """The values of a key, null included, that hold more than one partition's share of some rows.
 
-    There are necessarily fewer of them than partitions.
+    There are necessarily fewer of them than partitions. `hashes` lists them by their number of
+    salts, a power of two that follows the key's share of the rows.
     """
 
     key: tuple[str, ...]
-    hashes: Sequence[int]
-    n_partitions: int
+    hashes: Mapping[int, list[int]]
 
     @classmethod
     def find(cls, rows: DataFrame, *key: str) -> "HotKeys":
+        """Inspect the rows, unless the same DataFrame was inspected for this key before."""
         n_partitions = shuffle_partitions(rows.sparkSession)
-        sample = rows.select(F.xxhash64(*key).alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
-        counts = sample.groupBy("hash").agg(F.count("*").alias("n"))
-        hot = counts.where(F.col("n") * n_partitions > counts.agg(F.sum("n")).scalar())
-        return cls(key, [row.hash for row in hot.collect()], n_partitions)
+        found = _found_hot_keys.setdefault(rows, {})
+        if (key, n_partitions) not in found:
+            found[key, n_partitions] = cls(key, _hot_hashes(rows, key, n_partitions))
+        return found[key, n_partitions]
 
     def n_salts(self) -> Column:
         """Into how many parts the rows of a row's key are split."""
-        is_hot = F.xxhash64(*self.key).isin(self.hashes)
-        return F.when(is_hot, SALTS_PER_PARTITION * self.n_partitions).otherwise(1).cast("long")
+        key_hash = F.xxhash64(*self.key)
+        choices = [F.when(key_hash.isin(hashes), n) for n, hashes in self.hashes.items()]
+        return F.coalesce(*choices, F.lit(1)).cast("long")
 
     def salt(self, rows: DataFrame) -> Column:
         """A row's part, which a retried task picks alike, unlike a random number.
@@ -105,6 +111,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _hot_hashes(rows: DataFrame, key: tuple[str, ...], n_partitions: int) -> dict[int, list[int]]:
+    sample = rows.select(F.xxhash64(*key).alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = sample.groupBy("hash").agg(F.count("*").alias("n"))
+    partitions_filled = F.col("n") * n_partitions / counts.agg(F.sum("n")).scalar()
+    hot = counts.select("hash", partitions_filled.alias("filled")).where("filled > 1")
+    by_salts: dict[int, list[int]] = {}
+    for key_hash, filled in hot.collect():
+        n_salts = SALTS_PER_PARTITION << round(math.log2(filled))
+        by_salts.setdefault(n_salts, []).append(key_hash)
+    return by_salts
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str) -> DataFrame:
     if not hot.hashes:
         return rows.join(table, list(hot.key), how)
