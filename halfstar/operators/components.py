@@ -23,7 +23,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     # Users go first: each merges into one of their items, leaving a graph of items alone.
     anchors = lookup(links, items).groupBy("user_id").agg(_most_attractive().alias("neighbour"))
     anchors = materialize(anchors, "user_id")
-    roots = _roots(lookup(links, anchors))
+    roots = component_roots(lookup(links, anchors))
 
     members = stack_entities(
         {
@@ -31,7 +31,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
             "item": items.frame.select(F.col("vertex").alias("item_id"), "vertex"),
         }
     )
-    members = to_scratch(_relabel(members, roots, "vertex"))
+    members = to_scratch(relabel(members, roots, "vertex"))
     is_user = F.col("kind") == "user"
     components = members.groupBy("vertex").agg(
         F.min(F.when(is_user, F.col("entity"))).alias("component_id"),
@@ -41,20 +41,20 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     return lookup(members, materialize(components, "vertex")).drop("vertex")
 
 
-def _roots(links: DataFrame) -> SizedTable | None:
-    """Map each linked `vertex` `into` one name per component; None if nothing is linked."""
+def component_roots(links: DataFrame) -> SizedTable | None:
+    """Map each `vertex` and `neighbour` `into` one name per component; None without any link."""
     merges = []
     edges = _distinct_edges(links)
     while edges.n_rows:
         merge = _choose_merges(edges.frame)
         merges.append(merge)
-        contracted = _relabel(edges.frame, merge, "vertex", "neighbour")
+        contracted = relabel(edges.frame, merge, "vertex", "neighbour")
         previous, edges = edges, _distinct_edges(contracted)
         previous.discard()
     # Later maps are smaller, so composing from the last one keeps the total work linear.
     roots = merges.pop() if merges else None
     for merge in reversed(merges):
-        roots = materialize(_relabel(merge.frame, roots, "into"), "vertex")
+        roots = materialize(relabel(merge.frame, roots, "into"), "vertex")
     return roots
 
 
@@ -89,7 +89,7 @@ def _most_attractive() -> Column:
     return F.max_by("vertex", "attraction")
 
 
-def _relabel(rows: DataFrame, merge: SizedTable | None, *columns: str) -> DataFrame:
+def relabel(rows: DataFrame, merge: SizedTable | None, *columns: str) -> DataFrame:
     """Replace the vertices in the columns by what they merged into, if anything."""
     if merge is None:
         return rows

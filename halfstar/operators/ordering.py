@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from halfstar.storage.scratch import small_frame, to_scratch
+from halfstar.storage.scratch import literal_frame, to_scratch
 
 # Up to this many distinct values, order statistics are read off a local list of their counts.
 MAX_LOCAL_VALUES = 10_000
@@ -91,8 +91,9 @@ def _with_offset(ranged: DataFrame, by: Sequence[str], size: Column, origin: Col
     before = Counter()
     offsets = []
     for part, *group, part_size, part_origin in sorted(parts):
-        offsets.append((part, *group, before[tuple(group)] - part_origin))
+        offset = before[tuple(group)] - part_origin
+        offsets.append(dict(zip(by, group, strict=True), _part=part, _offset=offset))
         before[tuple(group)] += part_size
     schema = ranged.select("_part", *by).schema.toDDL() + ", _offset long"
-    offset_table = small_frame(ranged.sparkSession, offsets, schema)
+    offset_table = literal_frame(ranged.sparkSession, offsets, schema)
     return ranged.join(F.broadcast(offset_table), ["_part", *by])

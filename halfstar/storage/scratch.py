@@ -7,15 +7,17 @@ deleted at the end of the enclosing `scratch_scope`, or else when the applicatio
 
 from __future__ import annotations
 
-import tempfile
+import gc
+import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,6 +105,24 @@ def scratch_scope() -> Iterator[None]:
             _delete_scratch(folder)
 
 
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `compute` returns, and free the scratch tables and shuffles that led to it."""
+    folder = _new_scratch_folder(spark)
+    with scratch_scope():
+        result = folder.write(compute())
+    release_shuffles(spark)
+    return result
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the files of finished shuffles now, between two large steps of a job.
+
+    Spark's cleaner acts on garbage collection, which it otherwise forces only every half hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def measure(rows: DataFrame, *key: str, **stats: Column) -> SizedTable:
     """Size up rows that are cheap to read again, without copying them."""
     return SizedTable(rows, key, rows.agg(*_aggregates(rows, stats)).first().asDict())
@@ -115,20 +135,27 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def literal_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A few local rows of numbers, texts and lists, as a constant in the query plan."""
+    row_type = T.StructType.fromDDL(schema)
+    constant = F.from_json(F.lit(json.dumps(rows)), T.ArrayType(row_type))
+    return spark.range(0, 1, numPartitions=1).select(F.inline(constant))
+
+
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
-    if path is None:
-        if not is_local(spark):
-            raise ValueError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
-        path = context.getCheckpointDir()
-    return Folder(spark, path)
+    """The folder that all executors can reach.
+
+    Only a local session may leave it unset. It then works in the application's own folder, which
+    Spark removes when the session stops.
+    """
+    path = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if path is None and not is_local(spark):
+        raise ValueError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
+    return Folder(spark, path or SparkFiles.getRootDirectory())
 
 
 def output_folder(spark: SparkSession, path: str | None, job: str) -> Folder:
-    """The given output folder, or a new one under the shared folder. Either outlives the run."""
+    """The given output folder, or a new one under the shared folder. Neither is scratch."""
     if path is not None:
         return Folder(spark, path)
     return shared_folder(spark) / "halfstar-output" / f"{job}-{uuid.uuid4().hex}"
@@ -175,5 +202,7 @@ def _value_bytes(field: T.StructField) -> str:
             return f"octet_length(`{field.name}`)"
         case T.ArrayType(elementType=T.NumericType()):
             return f"array_size(`{field.name}`) * {_WORD_BYTES}"
+        case T.ArrayType(elementType=T.ArrayType(elementType=T.NumericType())):
+            return f"array_size(flatten(`{field.name}`)) * {_WORD_BYTES}"
         case _:
             return f"octet_length(to_json(`{field.name}`))"
