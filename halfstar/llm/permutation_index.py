@@ -1,0 +1,228 @@
+"""Nearest neighbours by Euclidean distance, through a permutation index.
+
+Vectors that are near each other see the same pivots in about the same order. So each vector is
+described by its nearest pivots and posted, with their positions, in those pivots' inverted files
+(Amato and Savino, 2008). A search walks the files to get Spearman's footrule distance between the
+orders, and measures true distances only for the best-ranked share.
+
+The index is divided into shards of bounded size by a hash of the id, so a heap of equal vectors is
+spread like any others. Queries visit the shards in blocks.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from halfstar.llm.batches import Ragged, offsets_of
+from halfstar.llm.training import hash_sample
+from halfstar.operators.joins import lookup, spread_by
+from halfstar.operators.ordering import top_k
+from halfstar.storage.folders import Folder
+from halfstar.storage.scratch import SizedTable, materialize, scratch_scope
+from halfstar.storage.versions import Versions
+
+# The index is fitted on a sample of at most SAMPLE_ROWS vectors: pivots are drawn from it, and
+# CALIBRATION_QUERIES of them are searched by brute force to see how much has to be reranked.
+N_PIVOTS = 512
+SAMPLE_ROWS = 4096
+CALIBRATION_QUERIES = 128
+TARGET_RECALL = 0.99
+
+# The share of the pivots under which a vector is posted.
+POSTED_SHARE = 0.25
+SHARD_ROWS = 4096
+BLOCK_QUERIES = 1024
+
+_SHARD_SCHEMA = """
+    shard long, ids array<long>, vectors array<double>,
+    file_sizes array<long>, members array<int>, nearness array<short>
+"""
+_FOUND_SCHEMA = "query_id long, vec_id long, score double, depth double"
+
+
+def build_permutation_index(
+    vectors: DataFrame,
+    output: Folder,
+    n_pivots: int = N_PIVOTS,
+    k: int = 10,
+    target_recall: float = TARGET_RECALL,
+    shard_rows: int = SHARD_ROWS,
+) -> "PermutationIndex":
+    """Index every usable row of `vec_id` and `embedding`, and publish the index.
+
+    The share to rerank is not a fixed cap. It is set to what finds `target_recall` of the true `k`
+    nearest neighbours of sampled vectors, up to everything if the data call for that.
+
+    A row takes no part if its id is null, or its vector is null, zero, not wholly finite, or not of
+    the most common length. Rows with the same id count once, with the least of their vectors.
+    """
+    with scratch_scope(), Versions(output).publish() as version:
+        lengths = _well_formed(vectors).groupBy(F.size("embedding").alias("length")).count()
+        commonest = lengths.orderBy(F.desc("count"), "length").first()
+        dimension = commonest.length if commonest else 0
+        rows = _usable(vectors, dimension)
+        pivots = _draw_pivots(rows, dimension, n_pivots)
+
+        shard = F.pmod(F.xxhash64("vec_id"), F.lit(max(math.ceil(rows.n_rows / shard_rows), 1)))
+        grouped = spread_by(rows.frame.withColumn("shard", shard), "shard").groupBy("shard")
+        built = grouped.applyInArrow(lambda table: _build_shard(pivots, table), _SHARD_SCHEMA)
+        shards = (version / "shards").write(built)
+
+        probes = materialize(hash_sample(rows.frame, "vec_id", rows.n_rows, CALIBRATION_QUERIES))
+        truth = _search(shards, pivots, probes, k, share=1.0)
+        depths = truth.select("depth").toArrow()["depth"].to_numpy()
+        share = float(np.quantile(depths, target_recall, method="higher")) if len(depths) else 1.0
+        version.write_json(
+            "index.json", {"dimension": dimension, "rerank_share": share, "pivots": pivots.tolist()}
+        )
+    return PermutationIndex(output)
+
+
+class PermutationIndex:
+    """The index that was last published in a folder."""
+
+    def __init__(self, output: Folder):
+        version = Versions(output).current()
+        header = version.read_json("index.json")
+        self.dimension = header["dimension"]
+        self.rerank_share = header["rerank_share"]
+        self.pivots = np.array(header["pivots"]).reshape(len(header["pivots"]), self.dimension)
+        self.shards = (version / "shards").read(_SHARD_SCHEMA)
+
+    def search(self, queries: DataFrame, k: int = 10, share: float | None = None) -> DataFrame:
+        """Each usable query's `k` nearest found: `query_id`, `rank`, `vec_id` and `score`.
+
+        The score is the exact distance. Ties go to the smaller id, and the row with the query's own
+        id is left out. A `share` of 1 reranks everything, which makes the search exact.
+        """
+        rows = _usable(queries, self.dimension)
+        found = _search(self.shards, self.pivots, rows, k, share or self.rerank_share)
+        return found.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+
+    def recall(self, queries: DataFrame, k: int = 10) -> float:
+        """The share of the queries' true neighbours that a search finds; 1 if there are none."""
+        found = self.search(queries, k).select("query_id", "vec_id", F.lit(1).alias("found"))
+        compared = self.search(queries, k, share=1.0).join(found, ["query_id", "vec_id"], "left")
+        return compared.agg(F.coalesce(F.avg(F.zeroifnull("found")), F.lit(1.0))).first()[0]
+
+
+def _well_formed(vectors: DataFrame) -> DataFrame:
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    return rows.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0))
+
+
+def _usable(vectors: DataFrame, dimension: int) -> SizedTable:
+    rows = _well_formed(vectors).where(F.size("embedding") == dimension)
+    return materialize(rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+    values = pa.chunked_array(vectors).combine_chunks().flatten().to_numpy()
+    return values.reshape(len(vectors), dimension)
+
+
+def _draw_pivots(rows: SizedTable, dimension: int, n_pivots: int) -> np.ndarray:
+    """Different vectors, from the end of the sample that the calibration does not use."""
+    sample = hash_sample(rows.frame, "vec_id", rows.n_rows, max(SAMPLE_ROWS, n_pivots))
+    vectors = _matrix(sample.toArrow().sort_by([("draw", "descending")])["embedding"], dimension)
+    distinct = list({vector.tobytes(): row for row, vector in enumerate(vectors)}.values())
+    return vectors[distinct[:n_pivots]]
+
+
+def _nearness(pivots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Pivots by vectors: the most for a vector's nearest pivot, one less for each next, then 0."""
+    centre = pivots.mean(axis=0)
+    pivots, vectors = pivots - centre, vectors - centre
+    n_posted = math.ceil(len(pivots) * POSTED_SHARE)
+    order = np.argsort((pivots**2).sum(axis=1) - 2 * vectors @ pivots.T, axis=1)[:, :n_posted]
+    nearness = np.zeros((len(pivots), len(vectors)), np.int16)
+    nearness[order, np.arange(len(vectors))[:, None]] = np.arange(n_posted, 0, -1)
+    return nearness
+
+
+def _build_shard(pivots: np.ndarray, rows: pa.Table) -> pa.Table:
+    """One row: the shard's vectors by id, and the inverted file of each pivot after the other."""
+    rows = rows.sort_by("vec_id")
+    vectors = _matrix(rows["embedding"], pivots.shape[1])
+    nearness = _nearness(pivots, vectors)
+    arrays = {
+        "ids": rows["vec_id"].to_numpy(),
+        "vectors": vectors.reshape(-1),
+        "file_sizes": np.count_nonzero(nearness, axis=1),
+        "members": np.nonzero(nearness)[1].astype(np.int32),
+        "nearness": nearness[nearness > 0],
+    }
+    lists = {name: Ragged.of_rows([values]).to_lists() for name, values in arrays.items()}
+    return pa.table({"shard": rows["shard"][:1], **lists})
+
+
+def _search(
+    shards: DataFrame, pivots: np.ndarray, queries: SizedTable, k: int, share: float
+) -> DataFrame:
+    n_blocks = max(math.ceil(queries.n_rows / BLOCK_QUERIES), 1)
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).alias("block")
+    members = F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
+    blocks = queries.frame.groupBy(block).agg(members)
+    blocks = blocks.select(
+        "block",
+        F.col("queries.vec_id").alias("query_ids"),
+        F.flatten("queries.embedding").alias("query_vectors"),
+    )
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1)))
+    visits = lookup(shards.withColumn("block", every_block), materialize(blocks, "block"), how="inner")
+    found = visits.drop("shard", "block").mapInArrow(partial(_visit, pivots, k, share), _FOUND_SCHEMA)
+    return top_k(found, ["query_id"], ["score", "vec_id"], k)
+
+
+def _visit(
+    pivots: np.ndarray, k: int, share: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            visit = {name: batch[name][row].values.to_numpy() for name in batch.schema.names}
+            yield _search_shard(pivots, k, share, visit)
+
+
+def _search_shard(
+    pivots: np.ndarray, k: int, share: float, visit: dict[str, np.ndarray]
+) -> pa.RecordBatch:
+    """A block's best `k` in one shard. `depth` is the share that had to be reranked to find each."""
+    ids = visit["ids"]
+    vectors = visit["vectors"].reshape(-1, pivots.shape[1])
+    queries = visit["query_vectors"].reshape(-1, pivots.shape[1])
+    n_reranked = min(max(math.ceil(share * len(ids)), k + 1), len(ids))
+
+    found = []
+    footrules = _footrules(visit, _nearness(pivots, queries))
+    for query_id, query, footrule in zip(visit["query_ids"], queries, footrules, strict=True):
+        cut_off = np.partition(footrule, n_reranked - 1)[n_reranked - 1]
+        listed = np.flatnonzero(footrule <= cut_off)
+        others = listed[ids[listed] != query_id]
+        distances = np.sqrt(((vectors[others] - query) ** 2).sum(axis=1))
+        best = np.argsort(distances, kind="stable")[:k]
+        n_ahead = (footrule[listed] < footrule[others[best], None]).sum(axis=1)
+        depths = (n_ahead + 1) / len(ids)
+        found.append((np.full(len(best), query_id), ids[others[best]], distances[best], depths))
+    columns = [np.concatenate(column) for column in zip(*found, strict=True)]
+    return pa.record_batch(columns, ["query_id", "vec_id", "score", "depth"])
+
+
+def _footrules(shard: dict[str, np.ndarray], query_nearness: np.ndarray) -> np.ndarray:
+    """Queries by vectors: the sum over pivots of the difference in position.
+
+    A pivot that an order does not list counts as coming just after its end. As |a - b| is
+    a + b - 2 min(a, b), only pivots that both list matter, and those are in the inverted files.
+    """
+    offsets = offsets_of(shard["file_sizes"])
+    agreement = np.zeros((len(shard["ids"]), query_nearness.shape[1]), np.int32)
+    for pivot in np.flatnonzero(query_nearness.any(axis=1)):
+        file = slice(offsets[pivot], offsets[pivot + 1])
+        shared = np.minimum(shard["nearness"][file, None], query_nearness[pivot])
+        agreement[shard["members"][file]] += shared
+    return np.ascontiguousarray(2 * (int(query_nearness[:, 0].sum()) - agreement.T))
