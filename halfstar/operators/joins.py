@@ -1,7 +1,7 @@
 """Joins and shuffles that stay balanced when one key holds much of the data."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.storage.scratch import SizedTable, to_scratch
+from halfstar.storage.scratch import SizedTable, to_scratch, to_scratch_buckets
 
 BROADCAST_BYTES_SETTING = "spark.halfstar.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -20,6 +20,8 @@ HOT_KEY_SAMPLE = 0.01
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 8
 
+Key = tuple[str, ...]
+
 _found_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, "HotKeys"]] = WeakKeyDictionary()
 
 
@@ -31,17 +33,22 @@ class HotKeys:
     salts, a power of two that follows the key's share of the rows.
     """
 
-    key: tuple[str, ...]
+    key: Key
     hashes: Mapping[int, list[int]]
 
     @classmethod
     def find(cls, rows: DataFrame, *key: str) -> "HotKeys":
-        """Inspect the rows, unless the same DataFrame was inspected for this key before."""
+        return cls.find_each(rows, [key])[key]
+
+    @classmethod
+    def find_each(cls, rows: DataFrame, keys: Sequence[Key]) -> dict[Key, "HotKeys"]:
+        """Inspect the rows for all keys in one scan, but for none twice in the same DataFrame."""
         n_partitions = shuffle_partitions(rows.sparkSession)
         found = _found_hot_keys.setdefault(rows, {})
-        if (key, n_partitions) not in found:
-            found[key, n_partitions] = cls(key, _hot_hashes(rows, key, n_partitions))
-        return found[key, n_partitions]
+        if missing := [key for key in keys if (key, n_partitions) not in found]:
+            for key, hashes in zip(missing, _hot_hashes(rows, missing, n_partitions), strict=True):
+                found[key, n_partitions] = cls(key, hashes)
+        return {key: found[key, n_partitions] for key in keys}
 
     def n_salts(self) -> Column:
         """Into how many parts the rows of a row's key are split."""
@@ -59,24 +66,53 @@ class HotKeys:
 
 
 def lookup(
-    rows: DataFrame, *tables: SizedTable, how: str = "left", read_again: bool = False
+    rows: DataFrame,
+    *tables: SizedTable,
+    how: str = "left",
+    read_again: bool = False,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join each table to the rows by its key.
 
     A table whose measured size allows it is broadcast, and the rows do not move. Otherwise both
-    sides are shuffled, with the rows of each hot key spread over all partitions.
+    sides are shuffled, with the rows of each hot key spread out. Turn `may_broadcast` off for
+    tables that are about as large as the rows, where a broadcast saves nothing.
 
     Set `read_again` if the result will be read more than once, as it is by a further lookup. It is
     then stored if it took a shuffle.
     """
-    joined, shuffled = rows, False
+
+    def is_broadcast(table: SizedTable) -> bool:
+        return may_broadcast and fits_broadcast(table)
+
+    hot = HotKeys.find_each(rows, [table.key for table in tables if not is_broadcast(table)])
+    joined = rows
     for table in tables:
-        if fits_broadcast(table):
+        if is_broadcast(table):
             joined = joined.join(F.broadcast(table.frame), list(table.key), how)
+        elif (keys := hot[table.key]).hashes:
+            salted = joined.withColumn("_salt", keys.salt(joined))
+            joined = _salted_join(salted, table.frame, keys, how)
         else:
-            joined = _salted_join(joined, table.frame, HotKeys.find(rows, *table.key), how)
-            shuffled = True
-    return to_scratch(joined) if shuffled and read_again else joined
+            joined = joined.join(table.frame, list(table.key), how)
+    return to_scratch(joined) if hot and read_again else joined
+
+
+class ClusteredRows:
+    """Rows stored after one shuffle by a key, with hot keys salted, for several uses of that key."""
+
+    def __init__(self, rows: DataFrame, keys: HotKeys):
+        salted = rows.withColumn("_salt", keys.salt(rows))
+        n_buckets = shuffle_partitions(rows.sparkSession)
+        self._keys = keys
+        self._salted = to_scratch_buckets(salted, n_buckets, *keys.key, "_salt")
+        self.frame = self._salted.drop("_salt")
+
+    def join(self, table: SizedTable) -> DataFrame:
+        """Each row with each row of the table that has its key. Only the table moves."""
+        if fits_broadcast(table):
+            return self.frame.join(F.broadcast(table.frame), list(self._keys.key))
+        return _salted_join(self._salted, table.frame, self._keys, "inner")
 
 
 def fits_broadcast(table: SizedTable) -> bool:
@@ -111,24 +147,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_hashes(rows: DataFrame, key: tuple[str, ...], n_partitions: int) -> dict[int, list[int]]:
-    sample = rows.select(F.xxhash64(*key).alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = sample.groupBy("hash").agg(F.count("*").alias("n"))
-    partitions_filled = F.col("n") * n_partitions / counts.agg(F.sum("n")).scalar()
-    hot = counts.select("hash", partitions_filled.alias("filled")).where("filled > 1")
-    by_salts: dict[int, list[int]] = {}
-    for key_hash, filled in hot.collect():
+def _hot_hashes(rows: DataFrame, keys: list[Key], n_partitions: int) -> list[dict[int, list[int]]]:
+    hashes = F.array(*(F.xxhash64(*key) for key in keys)).alias("hashes")
+    sample = rows.select(hashes).sample(HOT_KEY_SAMPLE, seed=0)
+    by_key = sample.select(F.posexplode("hashes").alias("key_no", "hash"))
+    counts = by_key.groupBy("key_no", "hash").agg(F.count("*").alias("n"))
+    partitions_filled = F.col("n") * n_partitions * len(keys) / counts.agg(F.sum("n")).scalar()
+    hot = counts.select("key_no", "hash", partitions_filled.alias("filled")).where("filled > 1")
+    by_salts: list[dict[int, list[int]]] = [{} for _ in keys]
+    for key_no, key_hash, filled in hot.collect():
         n_salts = SALTS_PER_PARTITION << round(math.log2(filled))
-        by_salts.setdefault(n_salts, []).append(key_hash)
+        by_salts[key_no].setdefault(n_salts, []).append(key_hash)
     return by_salts
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str) -> DataFrame:
-    if not hot.hashes:
-        return rows.join(table, list(hot.key), how)
+def _salted_join(salted: DataFrame, table: DataFrame, hot: HotKeys, how: str) -> DataFrame:
     # Equal keys must hash alike on both sides, so they need the same types.
-    same_types = {name: F.col(name).try_cast(rows.schema[name].dataType) for name in hot.key}
+    same_types = {name: F.col(name).try_cast(salted.schema[name].dataType) for name in hot.key}
     every_salt = F.explode(F.sequence(F.lit(0), hot.n_salts() - 1))
     copies = table.withColumns(same_types).withColumn("_salt", every_salt)
-    salted = rows.withColumn("_salt", hot.salt(rows))
     return salted.join(copies, [*hot.key, "_salt"], how).drop("_salt")

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Write options for sorted tables that are read in narrow slices: a filter skips whole pages.
+SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -24,6 +29,16 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def full_path(self) -> str:
+        """The path with its scheme. Spark's catalog would look for a relative one elsewhere."""
+        file_system, path = self.hadoop()
+        return file_system.makeQualified(path).toString()
+
     def hadoop(self) -> tuple[Any, Any]:
         """The Hadoop file system of this folder, and its path there."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -40,11 +55,18 @@ class Folder:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
         """Write the rows as a Parquet table and return a scan of that table."""
-        rows.write.parquet(self.path, partitionBy=list(partition_by) or None)
+        rows.write.options(**options).parquet(self.path, partitionBy=list(partition_by) or None)
         return self.read(rows.schema)
 
+    def write_buckets(self, rows: DataFrame, n_buckets: int, *key: str) -> DataFrame:
+        """Like `write`, in sorted buckets. Joining the scan on the key does not shuffle it."""
+        with passing_table_name(self.spark) as name:
+            writer = rows.write.bucketBy(n_buckets, *key).sortBy(*key)
+            writer.saveAsTable(name, format="parquet", path=self.full_path)
+            return self.spark.table(name)
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path)
@@ -64,3 +86,13 @@ class Folder:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
+
+
+@contextmanager
+def passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table during a block; Spark knows buckets only through its catalog."""
+    name = f"halfstar_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

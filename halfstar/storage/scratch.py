@@ -79,9 +79,15 @@ class SizedTable:
             _delete_scratch(self.scratch)
 
 
-def to_scratch(rows: DataFrame) -> DataFrame:
+def to_scratch(rows: DataFrame, **options: str) -> DataFrame:
     """Compute the rows once and return a scan of the stored copy."""
-    return _new_scratch_folder(rows.sparkSession).write(rows)
+    return _new_scratch_folder(rows.sparkSession).write(rows, **options)
+
+
+def to_scratch_buckets(rows: DataFrame, n_buckets: int, *key: str) -> DataFrame:
+    """Like `to_scratch`, shuffling by the key once for all later joins and aggregates on it."""
+    folder = _new_scratch_folder(rows.sparkSession)
+    return folder.write_buckets(rows.repartition(n_buckets, *key), n_buckets, *key)
 
 
 def materialize(rows: DataFrame, *key: str, **stats: Column) -> SizedTable:

@@ -6,6 +6,7 @@ readable and a rerun replaces it. No rename or delete is involved, which makes t
 an object store as on HDFS. An output folder takes one writer at a time.
 """
 
+import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -47,6 +48,11 @@ class Versions:
     def latest(self) -> Version | None:
         return next(self.newest_first(), None)
 
+    def has(self, tag: str) -> bool:
+        """Whether any complete version carries the tag."""
+        tagged = (version for version in self._attempts() if version.tag == tag)
+        return any((version.folder / COMPLETE_MARKER).exists() for version in tagged)
+
     def current(self) -> Folder:
         """The folder that readers should use."""
         latest = self.latest()
@@ -80,11 +86,19 @@ class Versions:
         return sorted(versions, key=lambda version: version.number, reverse=True)
 
 
+def settings_tag(settings: object) -> str:
+    """A short name for settings whose `repr` shows all their values."""
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
+
+
 def read_versions(
     spark: SparkSession, versions: Iterable[Version], name: str, schema: str
 ) -> DataFrame:
     """The tables of one name in any number of versions, as one table."""
-    paths = [(version.folder / name).path for version in versions]
+    return read_paths(spark, [(version.folder / name).path for version in versions], schema)
+
+
+def read_paths(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
 
 

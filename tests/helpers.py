@@ -1,8 +1,11 @@
 """Building small inputs and comparing results."""
 
 import io
+import warnings
 import zipfile
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
@@ -46,9 +49,11 @@ def write_table(folder, name, rows, file_name=None):
 
 
 def zip_of(members, compression=zipfile.ZIP_DEFLATED):
+    """A zip of a mapping, or of pairs if a name is to come twice."""
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", compression) as archive:
-        for name, content in members.items():
+    with zipfile.ZipFile(buffer, "w", compression) as archive, warnings.catch_warnings():
+        warnings.filterwarnings("ignore", "Duplicate name")
+        for name, content in members.items() if isinstance(members, dict) else members:
             archive.writestr(name, content)
     return buffer.getvalue()
 
@@ -88,6 +93,20 @@ def physical_plan(frame, capsys):
     return capsys.readouterr().out
 
 
+@contextmanager
+def counting_rows(spark):
+    """Count the rows that Spark's tasks read, write and shuffle during a block."""
+    context, counts = spark.sparkContext, SimpleNamespace()
+    first_stage = context._jsc.sc().dagScheduler().nextStageId()
+    yield counts
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stage_ids = range(first_stage, context._jsc.sc().dagScheduler().nextStageId())
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stage_ids]
+    counts.read = sum(stage.inputRecords() for stage in stages)
+    counts.written = sum(stage.outputRecords() for stage in stages)
+    counts.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 class SimulatedStop(Exception):
     """Stands for a job being killed."""
 
