@@ -5,16 +5,15 @@ per digest, checked against the index by a sort-merge anti-join, and what is new
 more published version. Only the delivery's digests are shuffled: never the index, and never a text.
 """
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.rows import ROW_KEY, keep_once, row_key
 from halfstar.operators.joins import lookup, shuffle_partitions
-from halfstar.storage.folders import Folder
+from halfstar.storage.folders import Folder, passing_table_name
 from halfstar.storage.scratch import materialize, to_scratch
 from halfstar.storage.versions import Version, Versions
 
@@ -58,7 +57,7 @@ class DigestIndex:
     @contextmanager
     def table(self) -> Iterator[DataFrame]:
         """The index as a bucketed table of `digest`, `keep_id` and `delivery`, for this block."""
-        with _table_name(self.spark) as name:
+        with passing_table_name(self.spark) as name:
             self.spark.sql(f"""
                 CREATE TABLE {name} (digest BINARY, keep_id BIGINT, delivery INT, version INT)
                 USING parquet PARTITIONED BY (version)
@@ -115,9 +114,8 @@ class DigestIndex:
         return len(earlier)
 
     def _publish(self, entries: DataFrame, tag: str, is_whole: bool) -> None:
-        with self._versions.publish(tag) as version, _table_name(self.spark) as name:
-            writer = entries.write.bucketBy(self.n_buckets, "digest").sortBy("digest")
-            writer.saveAsTable(name, format="parquet", path=_full_path(version / "digests"))
+        with self._versions.publish(tag) as version:
+            (version / "digests").write_buckets(entries, self.n_buckets, "digest")
             version.write_json(_LAYOUT_FILE, {"n_buckets": self.n_buckets, "is_whole": is_whole})
 
     def _live_versions(self) -> Iterator[Version]:
@@ -127,22 +125,6 @@ class DigestIndex:
                 return
 
 
-@contextmanager
-def _table_name(spark: SparkSession) -> Iterator[str]:
-    """A passing name for an external table, since Spark knows buckets only through its catalog."""
-    name = f"digest_index_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def _full_path(folder: Folder) -> str:
-    """The catalog would take a relative path to lie in the warehouse."""
-    file_system, path = folder.hadoop()
-    return file_system.makeQualified(path).toString()
-
-
 def _location(folder: Folder) -> str:
-    escaped = _full_path(folder).replace("\\", "\\\\").replace("'", "\\'")
+    escaped = folder.full_path.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
