@@ -13,7 +13,7 @@ from halfstar.functions.numeric import (
     log_frequency,
     shrunk_mean,
 )
-from halfstar.operators.entities import ENTITY_KEYS, stack_entities
+from halfstar.operators.entities import ENTITY_KEYS, entity_number
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import number_rows, top_k
 from halfstar.storage.scratch import SizedTable, materialize
@@ -44,6 +44,13 @@ def mean_ratings(ratings: DataFrame, key: Sequence[str], *extra: Column) -> Data
     )
 
 
+def entity_means(ratings: DataFrame, kinds: Sequence[str] = tuple(ENTITY_KEYS)) -> DataFrame:
+    """`kind`, `entity`, `n` and `avg_rating` of every item, user and day, from a single scan."""
+    entities = F.posexplode(F.array(*map(entity_number, kinds))).alias("kind", "entity")
+    means = mean_ratings(ratings.select("rating", entities), ["kind", "entity"])
+    return means.withColumn("kind", F.get(F.lit(list(kinds)), "kind"))
+
+
 def rating_sums(ratings: DataFrame, key: Sequence[str], *extra: Column) -> SizedTable:
     """Per key: `n`, the ratings' `total` and any further aggregates.
 
@@ -63,8 +70,7 @@ def rank_by(
 
 def profile_entities(ratings: DataFrame) -> DataFrame:
     """Every item, user and day with its count, mean and rank; days also with `log_freq`."""
-    means = {kind: mean_ratings(ratings, [key]) for kind, key in ENTITY_KEYS.items()}
-    ranked = rank_by(stack_entities(means), "avg_rating", "entity", by=["kind"])
+    ranked = rank_by(entity_means(ratings), "avg_rating", "entity", by=["kind"])
     return ranked.withColumn("log_freq", F.when(F.col("kind") == "day", log_frequency("n")))
 
 

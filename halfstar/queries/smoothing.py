@@ -21,5 +21,5 @@ def trend_spline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do ratings really fall over time? The locally smoothed daily mean with a 95% band."""
-    daily_means = rating_series(usable_ratings(spark, data_dir))["day"]
+    daily_means = rating_series(usable_ratings(spark, data_dir), ["day"])["day"]
     return loess(Points.of({"day": daily_means})).drop("series")

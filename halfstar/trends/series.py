@@ -1,6 +1,6 @@
 """The series of points that the smoothers take."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import log_frequency
-from halfstar.operators.entities import ENTITY_KEYS, entity_number
+from halfstar.operators.entities import ENTITY_KEYS
 from halfstar.operators.ordering import number_rows
-from halfstar.operators.profiles import mean_ratings
-from halfstar.storage.scratch import small_frame
+from halfstar.operators.profiles import entity_means
+from halfstar.storage.scratch import small_frame, to_scratch
 
 GRID_POINTS = 80
 CONFIDENCE = 0.95
@@ -57,10 +57,6 @@ class Points:
         frame = with_settings(ranked, starts, "lo long").withColumn("offset", offset)
         return cls(frame.select("series", "rank", "offset", "y"), extents)
 
-    def only(self, names: list[str]) -> "Points":
-        frame = self.frame.where(F.col("series").isin(names))
-        return Points(frame, {name: self.extents[name] for name in names})
-
     def offsets_at(self, ranks: Mapping[str, list[int]]) -> dict[str, np.ndarray]:
         """Per series, the offsets of the points with the given ranks."""
         settings = {name: (own,) for name, own in ranks.items()}
@@ -80,14 +76,16 @@ def with_settings(rows: DataFrame, settings: Mapping[str, tuple], schema: str) -
     return rows.join(F.broadcast(table), "series")
 
 
-def rating_series(ratings: DataFrame) -> dict[str, DataFrame]:
+def rating_series(
+    ratings: DataFrame, kinds: Sequence[str] = tuple(ENTITY_KEYS)
+) -> dict[str, DataFrame]:
     """Mean rating over 'item' id, 'user' id and 'day', and the log 'frequency' over day."""
-    means = {kind: mean_ratings(ratings, [key]) for kind, key in ENTITY_KEYS.items()}
+    means = to_scratch(entity_means(ratings, kinds)).withColumnRenamed("entity", "x")
     series = {
-        kind: rows.select(entity_number(kind).alias("x"), F.col("avg_rating").alias("y"))
-        for kind, rows in means.items()
+        kind: means.where(F.col("kind") == kind).select("x", F.col("avg_rating").alias("y"))
+        for kind in kinds
     }
-    frequency = means["day"].select(entity_number("day").alias("x"), log_frequency("n").alias("y"))
+    frequency = means.where("kind = 'day'").select("x", log_frequency("n").alias("y"))
     return {**series, "frequency": frequency}
 
 

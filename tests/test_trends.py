@@ -3,9 +3,9 @@ import pytest
 
 from halfstar.queries import smoothing
 from halfstar.storage.scratch import small_frame
-from halfstar.trends.auto import smooth
 from halfstar.trends.loess import loess
 from halfstar.trends.series import Points
+from halfstar.trends.smoothers import smooth
 from halfstar.trends.spline import penalised_spline
 from tests import brute_force
 
@@ -131,12 +131,20 @@ def test_the_spline_adapts_its_smoothness(spark):
     assert curves["two"].fit.isna().all()
 
 
-def test_the_smoother_is_chosen_by_the_number_of_points(spark):
+def test_the_band_takes_each_residual_from_a_fit_at_its_own_point(spark):
+    x = np.arange(2000.0)
+    y = np.sin(x / 90) + np.random.default_rng(6).normal(0, 0.1, 2000)
+    band = curves_of(loess(points_of(spark, wave=(range(2000), y))))["wave"]
+    residuals = y - np.array([loess_weights(x, place) @ y for place in x])
+    scale = np.sqrt((residuals**2).sum() / (2000 - 4.8))
+    norms = [np.linalg.norm(loess_weights(x, place)) for place in band.x]
+    np.testing.assert_allclose(band.se / norms, scale, rtol=1e-9)
+
+
+@pytest.mark.parametrize("arguments, smoother", [((), "spline"), (("loess",), "loess")])
+def test_the_smoother_does_not_depend_on_the_number_of_points(spark, arguments, smoother):
     x = np.arange(1000)
-    curves = curves_of(smooth(points_of(spark, short=(x[:999], x[:999]), long=(x, x))))
-    assert {name: set(curve.smoother) for name, curve in curves.items()} == {
-        "short": {"loess"},
-        "long": {"spline"},
-    }
+    curves = curves_of(smooth(points_of(spark, short=(x[:999], x[:999]), long=(x, x)), *arguments))
+    assert [set(curve.smoother) for curve in curves.values()] == [{smoother}] * 2
     for curve in curves.values():
         np.testing.assert_allclose(curve.fit, curve.x, atol=1e-3)
