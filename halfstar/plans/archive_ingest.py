@@ -1,22 +1,23 @@
 """From a folder of zipped exports to a catalogue and a table of ratings with title, genres and day.
 
 The output folder has two parts. `loads` gains a version whenever new archives turn up, holding
-their parsed lines and the list of files dealt with. Those lists are what keeps an archive from
-being loaded twice. `tables` is then rebuilt from all loads, because a new catalogue line also
-renames the ratings that came before it.
+their parsed lines, their quarantine and the list of files dealt with. Those lists are what keeps an
+archive from being loaded twice. `tables` then gains the catalogue and the new load's ratings. An
+earlier load's ratings are written again only if the catalogue now says something else of a film
+that they name.
 
-A file is dealt with once. To repair a failed upload, send it again under a new name; it may keep
-its archive id.
+A file is dealt with once. To repair a failed upload, send it again under a new name.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.catalogue import newest_entries, with_film
 from halfstar.operators.cleaning import RATING_FIELDS, with_day
-from halfstar.sources.archives import ArchiveFolder, UnpackedArchives
+from halfstar.operators.joins import lookup
+from halfstar.sources.archives import ArchiveFolder, of_member
 from halfstar.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA
 from halfstar.sources.text import (
     accepted,
@@ -27,101 +28,123 @@ from halfstar.sources.text import (
 )
 from halfstar.sources.zip_members import MOVIES_MEMBER, RATINGS_MEMBER
 from halfstar.storage.folders import Folder
-from halfstar.storage.scratch import SizedTable, materialize, scratch_scope
-from halfstar.storage.versions import Versions, read_versions
+from halfstar.storage.scratch import materialize, scratch_scope, to_scratch
+from halfstar.storage.versions import Version, Versions, read_paths, read_versions
 
-_LINE_SCHEMA = "archive_id long, member string, line_no long, line string, status string"
+_FILE_SCHEMA = "archive_id long, file_name string"
+_LINE_SCHEMA = f"{_FILE_SCHEMA}, member string, line_no long, line string"
 _LOAD_SCHEMAS = {
-    "files": "archive_id long, file_name string, reason string",
-    "rating_lines": f"{_LINE_SCHEMA}, {RATING_SCHEMA}",
-    "movie_lines": f"{_LINE_SCHEMA}, {MOVIE_SCHEMA}",
+    "files": f"{_FILE_SCHEMA}, digest string, reason string",
+    "rating_lines": f"{_LINE_SCHEMA}, status string, {RATING_SCHEMA}, load string",
+    "movie_lines": f"{_LINE_SCHEMA}, status string, {MOVIE_SCHEMA}",
+    "quarantine": f"{_LINE_SCHEMA}, reason string",
 }
 ENRICHED_SCHEMA = f"archive_id long, {RATING_SCHEMA}, day date, title string, genres string"
 
+# For each load, the version of the tables that holds its ratings.
+_PARTS_FILE = "parts.json"
+
 
 @dataclass(frozen=True)
 class IngestedArchives:
-    """The published tables."""
+    """One version of the tables in an output folder."""
+
+    output: Folder
+    version: Folder
 
-    folder: Folder
+    @classmethod
+    def current(cls, output: Folder) -> "IngestedArchives":
+        return cls(output, Versions(output / "tables").current())
 
     def ratings(self) -> DataFrame:
-        return (self.folder / "ratings").read(ENRICHED_SCHEMA)
+        parts = self.version.read_json(_PARTS_FILE)
+        folders = [self.output / f"tables/{parts[load]}/ratings/load={load}" for load in parts]
+        paths = [folder.path for folder in folders if folder.exists()]
+        return read_paths(self.output.spark, paths, ENRICHED_SCHEMA)
 
     def catalogue(self) -> DataFrame:
-        return (self.folder / "catalogue").read(MOVIE_SCHEMA)
+        return (self.version / "catalogue").read(MOVIE_SCHEMA)
 
     def quarantine(self) -> DataFrame:
         """Files and lines that were set aside, each with a `reason`."""
-        return (self.folder / "quarantine").read()
+        loads = self.version.read_json(_PARTS_FILE)
+        paths = [(self.output / f"loads/{load}/quarantine").path for load in loads]
+        return read_paths(self.output.spark, paths, _LOAD_SCHEMAS["quarantine"])
 
 
 def ingest_archives(archive_dir: str, output: Folder) -> IngestedArchives:
     """Load the archives that no earlier run has loaded, and bring the tables up to date."""
-    loads = Versions(output / "loads")
-    _load_new_files(ArchiveFolder(output.spark, archive_dir), loads)
-    latest = loads.latest()
-    tag = f"load-{latest.number if latest else 0}"
-    tables = Versions(output / "tables")
-    return IngestedArchives(tables.publish_once(tag, lambda folder: _write_tables(loads, folder)))
+    _load_new_files(ArchiveFolder(output.spark, archive_dir), Versions(output / "loads"))
+    loads = list(Versions(output / "loads").newest_first())
+    tag = f"load-{loads[0].number if loads else 0}"
+    Versions(output / "tables").publish_once(tag, lambda new: _write_tables(output, loads, new))
+    return IngestedArchives.current(output)
 
 
 @scratch_scope()
 def _load_new_files(inbox: ArchiveFolder, loads: Versions) -> None:
-    files = materialize(
-        _choose_files(inbox.files(), _loaded(loads, "files")),
-        n_new=F.count_if("is_new"),
-        n_chosen=F.count_if("chosen"),
-    )
-    if files.stats["n_new"] == 0:
+    known = _loaded(loads.folder, list(loads.newest_first()), "files")
+    new = materialize(inbox.files().join(known, "file_name", "left_anti"))
+    if new.n_rows == 0:
         return
-    unpacked = UnpackedArchives(inbox.archives().where(_is_chosen(files)))
-    reason = F.when(~F.col("chosen"), "repeated_archive_id").otherwise(
-        F.concat(F.lit("unreadable: "), "problem")
-    )
-    new_files = files.frame.where("is_new").join(unpacked.unreadable(), "archive_id", "left")
-    rating_lines = parse_rating_lines(unpacked.lines(RATINGS_MEMBER), crlf=False)
-    movie_lines = parse_movie_lines(unpacked.lines(MOVIES_MEMBER), crlf=False)
+    unpacked = inbox.unpack(new.frame)
+    files = to_scratch(_with_reason(unpacked.outcomes(), known))
+    bad_files = files.where(F.isnotnull("reason")).drop("digest")
+    texts = unpacked.lines(without=bad_files)
+    parsed = {
+        "rating_lines": parse_rating_lines(of_member(texts, RATINGS_MEMBER), crlf=False),
+        "movie_lines": parse_movie_lines(of_member(texts, MOVIES_MEMBER), crlf=False),
+    }
     with loads.publish() as load:
-        (load / "rating_lines").write(forget_accepted_text(rating_lines))
-        (load / "movie_lines").write(forget_accepted_text(movie_lines))
-        (load / "files").write(new_files.select("archive_id", "file_name", reason.alias("reason")))
-
-
-def _choose_files(listed: DataFrame, known: DataFrame) -> DataFrame:
-    """Mark each file `is_new`, and `chosen` if it is the first new one of an id not loaded."""
-    seen = known.select("file_name", F.lit(False).alias("is_new"))
-    loaded = known.where(F.isnull("reason")).select("archive_id", F.lit(False).alias("is_open"))
-    files = listed.join(seen, "file_name", "left").join(loaded, "archive_id", "left").fillna(True)
-    place = F.row_number().over(Window.partitionBy("archive_id", "is_new").orderBy("file_name"))
-    return files.withColumn("chosen", F.col("is_new") & F.col("is_open") & (place == 1))
-
-
-def _is_chosen(files: SizedTable) -> Column:
-    """A filter that prunes the file listing. It names the chosen files or the others, if fewer."""
-    by_chosen = 2 * files.stats["n_chosen"] <= files.n_rows
-    named = files.frame.where(F.col("chosen") == by_chosen).select("file_name").collect()
-    return F.col("file_name").isin([row.file_name for row in named]) == by_chosen
-
-
-def _write_tables(loads: Versions, folder: Folder) -> None:
-    rating_lines, movie_lines = _loaded(loads, "rating_lines"), _loaded(loads, "movie_lines")
-    catalogue = (folder / "catalogue").write(
-        newest_entries(accepted(movie_lines), "archive_id", "member", "line_no")
-    )
-    ratings = with_day(accepted(rating_lines).select("archive_id", *RATING_FIELDS))
-    enriched = with_film(ratings, catalogue, "title", "genres")
-    (folder / "ratings").write(enriched.select(*ratings.columns, "title", "genres"))
-
-    bad_lines = [
-        rejected(lines).selectExpr("archive_id", "member", "line_no", "line", "status AS reason")
-        for lines in (rating_lines, movie_lines)
-    ]
-    bad_files = _loaded(loads, "files").where(F.isnotnull("reason"))
-    (folder / "quarantine").write(
-        bad_files.unionByName(DataFrame.unionByName(*bad_lines), allowMissingColumns=True)
+        quarantine = bad_files
+        for name, lines in parsed.items():
+            lines = forget_accepted_text(lines).withColumn("load", F.lit(load.name))
+            bad_lines = rejected((load / name).write(lines)).selectExpr(
+                "archive_id", "member", "line_no", "line", "status AS reason"
+            )
+            quarantine = quarantine.unionByName(bad_lines, allowMissingColumns=True)
+        (load / "quarantine").write(quarantine)
+        (load / "files").write(files)
+
+
+def _with_reason(outcomes: DataFrame, known: DataFrame) -> DataFrame:
+    """Why a file is set aside: it is damaged, or has both the id and the lines of a loaded one."""
+    same = ["archive_id", "digest"]
+    loaded = known.where(F.isnull("reason")).select(*same, F.lit(True).alias("was_loaded"))
+    place = F.row_number().over(Window.partitionBy(*same).orderBy("file_name"))
+    reason = F.coalesce(
+        F.concat(F.lit("unreadable: "), "problem"),
+        F.when(F.col("was_loaded") | (place > 1), "repeated_archive_id"),
     )
+    return outcomes.join(loaded, same, "left").select(*same, "file_name", reason.alias("reason"))
 
 
-def _loaded(loads: Versions, name: str) -> DataFrame:
-    return read_versions(loads.folder.spark, loads.newest_first(), name, _LOAD_SCHEMAS[name])
+def _write_tables(output: Folder, loads: list[Version], version: Folder) -> None:
+    entries = accepted(_loaded(output, loads, "movie_lines"))
+    catalogue = (version / "catalogue").write(
+        newest_entries(entries, "archive_id", "file_name", "member", "line_no")
+    )
+    parts = _parts_still_right(output, loads, catalogue)
+    to_write = [load for load in loads if load.folder.name not in parts]
+    lines = accepted(_loaded(output, to_write, "rating_lines"))
+    ratings = with_day(lines.select("load", "archive_id", *RATING_FIELDS))
+    (version / "ratings").write(with_film(ratings, catalogue, "title", "genres"), ["load"])
+    version.write_json(_PARTS_FILE, parts | {load.folder.name: version.name for load in to_write})
+
+
+def _parts_still_right(output: Folder, loads: list[Version], catalogue: DataFrame) -> dict:
+    """The published parts that name no film whose catalogue entry is new or has changed."""
+    if Versions(output / "tables").latest() is None:
+        return {}
+    published = IngestedArchives.current(output)
+    parts = published.version.read_json(_PARTS_FILE)
+    changed = materialize(catalogue.subtract(published.catalogue()).select("item_id"), "item_id")
+    if changed.n_rows:
+        named = _loaded(output, loads, "rating_lines").select("load", "item_id").distinct()
+        for (load,) in lookup(named, changed, how="left_semi").select("load").distinct().collect():
+            parts.pop(load, None)
+    return parts
+
+
+def _loaded(output: Folder, loads: list[Version], name: str) -> DataFrame:
+    return read_versions(output.spark, loads, name, _LOAD_SCHEMAS[name])

@@ -30,14 +30,14 @@ def archive_member_lines(
     unpacked = UnpackedArchives(read_table(spark, data_dir, "rating_archives"))
     output = output_folder(spark, output_dir, "archive_member_lines")
     publish_table(output, "unreadable", unpacked.unreadable())
-    return unpacked.lines()
+    return unpacked.lines().drop("file_name")
 
 
 def archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the uploaded archives into one table of ratings with title, genres and day."""
     output = output_folder(spark, output_dir, "archive_ingest")
-    export_archives(read_table(spark, data_dir, "rating_archives"), output / "inbox")
-    return ingest_archives((output / "inbox").path, output).ratings()
+    inbox = export_archives(read_table(spark, data_dir, "rating_archives"), output / "inbox")
+    return ingest_archives(inbox.path, output).ratings()
 
 
 def rating_text_load(

@@ -1,86 +1,121 @@
 """Zip archives that hold `ratings.dat` and `movies.dat`, at the top or in any folder."""
 
-from collections.abc import Iterator
+import io
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import Any, BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.text import MAX_DIGITS
+from halfstar.operators.cleaning import fingerprint
 from halfstar.operators.joins import lookup, spread_by
 from halfstar.sources import zip_members
+from halfstar.sources.task_files import TaskFolder
 from halfstar.storage.folders import Folder
-from halfstar.storage.scratch import materialize, small_frame, to_scratch
+from halfstar.storage.scratch import materialize, to_scratch
+from halfstar.storage.versions import Versions
+
+_IDENTITY = ("archive_id", "file_name")
 
 
 def archive_id_of(file_name: Column) -> Column:
-    """The number that ends the name, as in `export-00042.zip`.
+    """The number or date that ends the name: 42 of `export-00042.zip`, 202101 of `a-2021-01.zip`.
 
-    A name without one gets a negative id from its hash, so it counts as an early upload.
+    The id puts uploads in order; different exports may share one. A name without a number gets a
+    negative id from its hash, so it counts as an early upload.
     """
-    number = F.regexp_extract(file_name, r"(?i)((?:\A-)?[0-9]+)\.zip\z", 1).try_cast("long")
+    ending = F.regexp_extract(file_name, r"(?i)((?:\A-)?[0-9]+(?:[-_.][0-9]+)*)\.zip\z", 1)
+    number = F.regexp_replace(ending, "(?<=[0-9])[-_.]", "").try_cast("long")
     return F.coalesce(number, -1 - F.pmod(F.xxhash64(file_name), F.lit(10**MAX_DIGITS)))
 
 
 class ArchiveFolder:
-    """The zip files that a folder holds at one moment. One file may hold up to 2 GiB."""
+    """The zip files that a folder holds at one moment. Tasks open them, so they may be any size."""
 
     def __init__(self, spark: SparkSession, path: str):
-        reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]")
-        self._scan = reader.load(path)
-        names = [(uri.rpartition("/")[2],) for uri in self._scan.inputFiles()]
-        self._names = small_frame(spark, names, "name string")
+        folder = self._folder = TaskFolder.of(Folder(spark, path))
+
+        def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"file_name": pa.array(folder.file_names(), pa.string())})
+
+        name = F.col("file_name")
+        listed = spark.range(0, 1, numPartitions=1).mapInArrow(list_files, "file_name string")
+        zips = listed.where(name.rlike(r"(?is)\A[^._].*\.zip\z"))
+        self._files = to_scratch(zips.select(archive_id_of(name).alias("archive_id"), name))
 
     def files(self) -> DataFrame:
         """`archive_id` and `file_name`."""
-        return self._names.select(*_identity(F.col("name")))
+        return self._files
 
-    def archives(self) -> DataFrame:
-        """The files with their `content`. A filter on `file_name` skips files unopened."""
-        filled = self._scan.select(*_identity(F.col("_metadata.file_name")), "content")
-        # Spark lists empty files but gives no rows for them, and a failed upload should be seen.
-        empty = self.files().join(filled, ["archive_id", "file_name"], "left_anti")
-        return filled.unionByName(empty.withColumn("content", F.lit(b"")))
+    def unpack(self, files: DataFrame) -> "UnpackedArchives":
+        """Inflate some of the files; the others are not opened."""
+        return UnpackedArchives(spread_by(files, "file_name"), "file_name", self._folder.open)
 
 
-def export_archives(archives: DataFrame, folder: Folder) -> None:
-    """Write a table of uploads out as files named `<archive_id>.zip`, from the executors."""
-    file_system, path = folder.hadoop()
-    file_system.mkdirs(path)
-    uri = file_system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+def export_archives(archives: DataFrame, output: Folder) -> Folder:
+    """Publish a table of uploads as files named `<archive_id>.zip`, unless that has been done."""
+    uploads = archives.select("archive_id", "content")
 
-    def write_files(uploads: Iterator[Row]) -> None:
-        target, root = FileSystem.from_uri(uri)
-        for archive_id, content in uploads:
-            with target.open_output_stream(f"{root}/{archive_id}.zip", compression=None) as file:
-                file.write(content)
+    def write(version: Folder) -> None:
+        file_system, path = version.hadoop()
+        file_system.mkdirs(path)
+        folder = TaskFolder.of(version)
 
-    archives.select("archive_id", "content").foreachPartition(write_files)
+        def write_files(rows: Iterator[Row]) -> None:
+            for archive_id, content in rows:
+                folder.write(f"{archive_id}.zip", content)
+
+        uploads.foreachPartition(write_files)
+
+    return Versions(output).publish_once(fingerprint(uploads), write)
 
 
 class UnpackedArchives:
-    """Archives inflated once into stored blocks of text, spread evenly whatever their sizes."""
+    """Archives inflated once into stored blocks of text, spread evenly whatever their sizes.
+
+    Each has an `archive_id`, a `file_name`, and a `source` column that `open_source` makes a stream
+    of. Damage may show only in the checksum at a member's end, so the lines of a damaged archive
+    are left out when the blocks are read.
+    """
 
-    def __init__(self, archives: DataFrame):
-        blocks = archives.select("archive_id", "content").mapInArrow(
-            zip_members.unpack, from_arrow_schema(zip_members.BLOCK_SCHEMA)
+    def __init__(
+        self,
+        archives: DataFrame,
+        source: str = "content",
+        open_source: Callable[[Any], BinaryIO] = io.BytesIO,
+    ):
+        blocks = archives.select(*_IDENTITY, F.col(source).alias("source")).mapInArrow(
+            partial(zip_members.unpack, open_source), from_arrow_schema(zip_members.BLOCK_SCHEMA)
         )
-        self._blocks = to_scratch(spread_by(blocks, "archive_id", "member", "first_line_no"))
+        self._blocks = to_scratch(spread_by(blocks, *_IDENTITY, "member", "first_line_no"))
+
+    def outcomes(self) -> DataFrame:
+        """Per archive, its `problem` if it is damaged, and else a `digest` of its lines."""
+        return self._blocks.where(F.isnull("member")).select(*_IDENTITY, "problem", "digest")
 
     def unreadable(self) -> DataFrame:
-        """`archive_id` and `problem` of the archives that gave no lines for being damaged."""
-        return self._blocks.where(F.isnotnull("problem")).select("archive_id", "problem")
-
-    def lines(self, name: str | None = None) -> DataFrame:
-        """`archive_id`, `member`, `line_no` and `line`, of all members or of those with a name."""
-        blocks = self._blocks
-        if name is not None:
-            blocks = blocks.where(F.substring_index("member", "/", -1) == name)
+        return self.outcomes().where(F.isnotnull("problem")).drop("digest")
+
+    def lines(self, without: DataFrame | None = None) -> DataFrame:
+        """Each `line` with its archive, `member` and `line_no`, but for the archives `without`."""
+        left_out = self.unreadable().select(*_IDENTITY)
+        if without is not None:
+            left_out = left_out.union(without.select(*_IDENTITY))
+        blocks, left_out = self._blocks, materialize(left_out, *_IDENTITY)
+        if left_out.n_rows:
+            blocks = lookup(blocks, left_out, how="left_anti")
         lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
         line_no = F.col("first_line_no") + F.col("offset")
-        return lines.select("archive_id", "member", line_no.alias("line_no"), "line")
+        return lines.select(*_IDENTITY, "member", line_no.alias("line_no"), "line")
+
+
+def of_member(lines: DataFrame, name: str) -> DataFrame:
+    """The lines of the members with this name, in any folder."""
+    return lines.where(F.substring_index("member", "/", -1) == name)
 
 
 def describe_archives(archives: DataFrame) -> DataFrame:
@@ -115,9 +150,3 @@ def describe_archives(archives: DataFrame) -> DataFrame:
         "n_movie_lines",
         F.nullif("original", "archive_id").alias("copy_of"),
     )
-
-
-def _identity(encoded_name: Column) -> list[Column]:
-    """Spark reports file names as in a URI, where a plus sign stands for itself."""
-    file_name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
-    return [archive_id_of(file_name).alias("archive_id"), file_name.alias("file_name")]

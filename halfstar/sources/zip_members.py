@@ -1,15 +1,19 @@
 """The part of reading archives that runs in Python inside tasks: inflating zip members.
 
-A compressed member can only be inflated from its start, so one task does that for one archive. It
-hands on small blocks of whole lines; Spark then spreads the blocks out to split and parse them.
+A compressed member can only be inflated from its start, so one task does that for one archive, once
+and as a stream. It hands on small blocks of whole lines; Spark then spreads the blocks out to split
+and parse them.
 """
 
+import hashlib
 import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from itertools import islice
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 
@@ -22,13 +26,16 @@ BLOCKS_PER_BATCH = 256
 SUMMARY_SCHEMA = pa.schema(
     {"n_rating_lines": pa.int64(), "n_movie_lines": pa.int64(), "problem": pa.string()}
 )
+# An archive's blocks are followed by one row without a member: its `problem`, or else a `digest`.
 BLOCK_SCHEMA = pa.schema(
     {
         "archive_id": pa.int64(),
+        "file_name": pa.string(),
         "member": pa.string(),
         "first_line_no": pa.int64(),
         "text": pa.string(),
         "problem": pa.string(),
+        "digest": pa.string(),
     }
 )
 
@@ -47,58 +54,71 @@ _UNREADABLE = (
 
 def summarize(content: bytes) -> dict:
     """Read the wanted members to their ends; give their line counts or what went wrong."""
-    counts: dict[str, int] = {}
+    counts: Counter[str] = Counter()
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in _wanted_members(archive):
-                n_lines = sum(block.count(b"\n") + 1 for block in _line_blocks(archive, member))
-                counts[_base_name(member)] = counts.get(_base_name(member), 0) + n_lines
+            for entry in _wanted_entries(archive):
+                counts[_base_name(entry)] += sum(map(_n_lines, _line_blocks(archive, entry)))
     except _UNREADABLE as error:
-        return {"problem": f"{type(error).__name__}: {error}"}
+        return _problem(error)
     return {
         "n_rating_lines": counts.get(RATINGS_MEMBER),
         "n_movie_lines": counts.get(MOVIES_MEMBER),
     }
 
 
-def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of `archive_id` and `content` into batches of text blocks of bounded size."""
+def unpack(
+    open_source: Callable[[Any], BinaryIO], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows of `archive_id`, `file_name` and `source` into bounded batches of text blocks."""
     blocks = (
-        {"archive_id": archive_id.as_py(), **block}
+        {"archive_id": archive_id.as_py(), "file_name": file_name.as_py(), **block}
         for batch in batches
-        for archive_id, content in zip(batch["archive_id"], batch["content"], strict=True)
-        for block in _text_blocks(content.as_py())
+        for archive_id, file_name, source in zip(*batch.columns, strict=True)
+        for block in _text_blocks(open_source(source.as_py()))
     )
     while some_blocks := list(islice(blocks, BLOCKS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(some_blocks, BLOCK_SCHEMA)
 
 
-def _text_blocks(content: bytes) -> Iterator[dict]:
-    # Damage may show only in the checksum at a member's end, so check before giving any line.
-    if problem := summarize(content).get("problem"):
-        yield {"problem": problem}
-        return
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for member in _wanted_members(archive):
-            line_no = 1
-            for block in _line_blocks(archive, member):
-                text = block.decode("utf-8", errors="replace")
-                yield {"member": member, "first_line_no": line_no, "text": text}
-                line_no += block.count(b"\n") + 1
+def _text_blocks(stream: BinaryIO) -> Iterator[dict]:
+    """Entries with the same path count as one member, whose line numbers run on."""
+    n_lines: Counter[str] = Counter()
+    digest = hashlib.sha256()
+    try:
+        with stream, zipfile.ZipFile(stream) as archive:
+            for entry in _wanted_entries(archive):
+                member = entry.filename
+                for block in _line_blocks(archive, entry):
+                    text = block.decode("utf-8", errors="replace")
+                    yield {"member": member, "first_line_no": n_lines[member] + 1, "text": text}
+                    n_lines[member] += _n_lines(block)
+                    digest.update(f"{member!a} {len(block)}\n".encode() + block)
+    except _UNREADABLE as error:
+        yield _problem(error)
+    else:
+        yield {"digest": digest.hexdigest()}
 
 
-def _line_blocks(archive: zipfile.ZipFile, member: str) -> Iterator[bytes]:
+def _line_blocks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
     """Runs of whole lines, joined by LF, without a final line end."""
-    with archive.open(member) as stream:
+    with archive.open(entry) as stream:
         while block := stream.read(BLOCK_BYTES) + stream.readline():
             yield block.replace(b"\r\n", b"\n").removesuffix(b"\n")
 
 
-def _wanted_members(archive: zipfile.ZipFile) -> list[str]:
-    """Each wanted path once. Of entries with the same path, the last is read, as in unzipping."""
+def _wanted_entries(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     wanted = (RATINGS_MEMBER, MOVIES_MEMBER)
-    return sorted({member for member in archive.namelist() if _base_name(member) in wanted})
+    return [entry for entry in archive.infolist() if _base_name(entry) in wanted]
+
+
+def _base_name(entry: zipfile.ZipInfo) -> str:
+    return entry.filename.rpartition("/")[2]
+
+
+def _n_lines(block: bytes) -> int:
+    return block.count(b"\n") + 1
 
 
-def _base_name(member: str) -> str:
-    return member.rpartition("/")[2]
+def _problem(error: Exception) -> dict:
+    return {"problem": f"{type(error).__name__}: {error}"}

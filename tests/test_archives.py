@@ -1,19 +1,31 @@
 """Archives here are made up for the tests, and some are damaged on purpose."""
 
+import zipfile
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.plans.archive_ingest import ingest_archives
+from halfstar.plans.archive_ingest import IngestedArchives, ingest_archives
 from halfstar.queries import loading
-from halfstar.sources.archives import ArchiveFolder, UnpackedArchives
+from halfstar.sources.archives import (
+    ArchiveFolder,
+    UnpackedArchives,
+    describe_archives,
+    export_archives,
+)
+from halfstar.sources.tables import TABLE_SCHEMAS
 from halfstar.storage.scratch import small_frame
 from halfstar.storage.versions import read_published
 from tests import brute_force
 from tests.helpers import DAY, SimulatedStop, rows_of, stop_at_write, zip_of
 
 
+def uploads_of(spark, *contents):
+    rows = [(number, "upload.zip", content) for number, content in enumerate(contents, start=1)]
+    return small_frame(spark, rows, TABLE_SCHEMAS["rating_archives"])
+
+
 def test_member_lines_match_a_plain_unzip(spark, data_dir, output):
     lines = loading.archive_member_lines(spark, data_dir, output.path)
     assert rows_of(lines) == brute_force.archive_lines(data_dir)
@@ -46,27 +58,68 @@ def test_ingest_matches_a_plain_parse(spark, data_dir):
 @pytest.mark.usefixtures("as_if_large")
 def test_one_large_archive_is_parsed_by_many_tasks(spark):
     lines = [f"{number}::é" for number in range(100_000)] + ["x" * 100_000, "", "last"]
-    archives = [(1, zip_of({"movies.dat": "\r\n".join(lines)}))]
-    read = UnpackedArchives(small_frame(spark, archives, "archive_id long, content binary")).lines()
+    read = UnpackedArchives(uploads_of(spark, zip_of({"movies.dat": "\r\n".join(lines)}))).lines()
     read = read.withColumn("task", F.spark_partition_id()).toPandas().sort_values("line_no")
     assert read.line.tolist() == lines
     assert read.line_no.tolist() == list(range(1, len(lines) + 1))
     assert read.task.nunique() > 1
 
 
+def test_entries_with_the_same_path_give_all_their_lines(spark):
+    uploads = uploads_of(spark, zip_of([("ratings.dat", "a\nb\nc"), ("ratings.dat", "d\n")]))
+    lines = UnpackedArchives(uploads).lines()
+    assert rows_of(lines, "line_no", "line") == list(enumerate("abcd", start=1))
+    assert describe_archives(uploads).first().n_rating_lines == 4
+
+
 def test_archive_ids_come_from_file_names(spark, tmp_path):
-    for name in ("export-00042.zip", "-5.zip", "a b+%41 7.ZIP", "latest.zip", "notes.txt"):
+    named = {"export-00042.zip": 42, "-5.zip": -5, "a b+%41 7.ZIP": 7, "a-2021-01.zip": 202101}
+    for name in (*named, "latest.zip", "notes.txt"):
         (tmp_path / name).write_bytes(b"" if name == "-5.zip" else b"x")
-    ids = dict(rows_of(ArchiveFolder(spark, str(tmp_path)).archives(), "file_name", "archive_id"))
+    folder = ArchiveFolder(spark, str(tmp_path))
+    ids = dict(rows_of(folder.unpack(folder.files()).outcomes(), "file_name", "archive_id"))
     assert ids.pop("latest.zip") < 0
-    assert ids == {"export-00042.zip": 42, "-5.zip": -5, "a b+%41 7.ZIP": 7}
+    assert ids == named
+
+
+def test_different_exports_all_load_whatever_their_names_and_sizes(tmp_path, output, set_conf):
+    set_conf("spark.sql.sources.binaryFile.maxLength", "1000")
+    sizes = {"export-2020-01.zip": 5, "export-2021-01.zip": 7, "eu-1.zip": 3, "us-1.zip": 20_000}
+    for name, size in sizes.items():
+        members = {"ratings.dat": f"{size}::1::4::0\n" * size}
+        (tmp_path / name).write_bytes(zip_of(members, zipfile.ZIP_STORED))
+    loaded = ingest_archives(str(tmp_path), output)
+    counts = loaded.ratings().groupBy("user_id").count()
+    assert rows_of(counts) == sorted((size, size) for size in sizes.values())
+    assert loaded.quarantine().count() == 0
+
+
+def test_old_ratings_are_rewritten_only_when_one_of_their_films_changes(tmp_path, output):
+    def deliver(number, film_line):
+        members = {"ratings.dat": f"1::{number}::4::0", "movies.dat": film_line}
+        (tmp_path / f"{number}.zip").write_bytes(zip_of(members))
+        return set(ingest_archives(str(tmp_path), output).ratings().inputFiles())
+
+    first = deliver(1, "1::One::A")
+    second = deliver(2, "2::Two::A\n1::One::A")
+    assert first < second
+    assert second & deliver(3, "2::Renamed::A") == first
+    ratings = IngestedArchives.current(output).ratings()
+    assert rows_of(ratings, "item_id", "title") == [(1, "One"), (2, "Renamed"), (3, None)]
+
+
+def test_the_same_uploads_are_exported_once(spark, output):
+    first = export_archives(uploads_of(spark, b"a", b""), output)
+    assert export_archives(uploads_of(spark, b"a", b""), output) == first
+    assert {"1.zip", "2.zip"} < set(first.children())
+    assert export_archives(uploads_of(spark, b"b", b""), output) != first
 
 
 def test_a_file_that_arrives_during_a_load_waits_for_the_next(spark, tmp_path):
     (tmp_path / "1.zip").write_bytes(b"x")
     folder = ArchiveFolder(spark, str(tmp_path))
     (tmp_path / "2.zip").write_bytes(b"x")
-    for rows in (folder.files(), folder.archives()):
+    for rows in (folder.files(), folder.unpack(folder.files()).outcomes()):
         assert rows_of(rows, "archive_id") == [(1,)]
 
 
@@ -89,7 +142,7 @@ def test_each_archive_is_loaded_once_across_reruns_and_stops(spark, tmp_path, ou
         stop_at_write(monkeypatch, table)
         with pytest.raises(SimulatedStop):
             ingest_archives(str(inbox), output)
-        assert read_published(spark, f"{output.path}/tables", "ratings").count() == 1
+        assert IngestedArchives.current(output).ratings().count() == 1
 
     loaded = ingest_archives(str(inbox), output)
     ratings = rows_of(loaded.ratings(), "archive_id", "user_id", "title")
