@@ -40,7 +40,7 @@ class CurrentRatings:
     def merge(self, feed: DataFrame) -> None:
         """Apply events. Neither their order nor their division into batches matters."""
         self.quarantine.upsert(unusable(feed).distinct())
-        changes = superseding_events(usable(feed), self.table.read())
+        changes = superseding_events(usable(feed), self.table)
         outcome = F.when(F.col("stored.outcome") != "inserted", "updated").otherwise("inserted")
         self.table.upsert(changes.withColumn("outcome", outcome))
 
@@ -66,7 +66,7 @@ class Catalogue:
         parsed = to_scratch(forget_accepted_text(parse_movie_lines(lines)))
         self.quarantine.append(rejected(parsed), tag=fingerprint(parsed))
         delivery = materialize(newest_entries(accepted(parsed), "line_id"), "item_id")
-        compared = with_stored(delivery, self.table.read()).withColumn("outcome", outcome)
+        compared = with_stored(delivery, self.table).withColumn("outcome", outcome)
         changes = to_scratch(compared.where(F.isnotnull("outcome")).drop("stored"))
         self.table.upsert(changes)
         merged = self.table.read().join(changes.select("item_id", "outcome"), "item_id", "left")

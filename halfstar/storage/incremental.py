@@ -1,95 +1,142 @@
-"""Parquet tables that grow or change by batches, without being rewritten for each.
+"""Parquet tables that grow or change by batches, at a cost that follows the batch.
 
-Every batch is one published version. A batch whose tag equals that of the current version has been
-applied already and is skipped, so replaying the last batch after a stop doubles nothing.
+A table is a few runs of rows, each sorted by a hash of its key. Parquet's page statistics then let
+a batch read only the pages that may hold its keys. A batch adds one run, and runs are merged only
+with others of about their size, so a row is rewritten a logarithmic number of times.
+
+Every batch is one published version. A batch whose tag the table already has is skipped, so
+replaying one doubles nothing.
 """
 
-from collections.abc import Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halfstar.storage.folders import Folder
-from halfstar.storage.versions import Version, Versions, read_versions
+from halfstar.storage.folders import SMALL_PAGES, Folder
+from halfstar.storage.scratch import small_frame
+from halfstar.storage.versions import Versions
+
+# The newest runs are merged when there are this many of about the same size.
+RUNS_PER_MERGE = 8
+
+SLOT_BITS = 24
+# A batch with more keys than this is not looked up page by page, but by a scan.
+MAX_SOUGHT_SLOTS = 2_000
 
-# A keyed table is rewritten as one snapshot when it has gathered this many batches of changes.
-MAX_PENDING_BATCHES = 16
+_RUNS_FILE = "runs.json"
 
 
-class _BatchedTable:
-    def __init__(self, folder: Folder, schema: str):
+class _BatchedTable(ABC):
+    """Rows can be found by the columns `found_by`, and lie in the order of `then_by` within."""
+
+    def __init__(
+        self, folder: Folder, schema: str, found_by: Sequence[str] = (), then_by: Sequence[str] = ()
+    ):
         self.spark = folder.spark
         self.versions = Versions(folder)
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        types = StructType.fromDDL(schema)
+        located = [F.col(name).cast(types[name].dataType) for name in found_by or self.columns[:1]]
+        self._slot = F.shiftrightunsigned(F.xxhash64(*located), 64 - SLOT_BITS).cast("int")
+        self._order = ["_slot", *then_by]
 
-    def _scan(self, versions: Iterable[Version], name: str) -> DataFrame:
-        return read_versions(self.spark, versions, name, self.schema)
+    def read(self) -> DataFrame:
+        return self._combine([self._scan(run) for run in self._runs()])
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """At least the rows that agree with one of `keys` in the columns that they are found by."""
+        slots = [slot for (slot,) in keys.select(self._slot).take(MAX_SOUGHT_SLOTS + 1)]
+        if len(slots) > MAX_SOUGHT_SLOTS:
+            return self.read()
+        sought = F.expr(f"_slot IN ({', '.join(map(str, slots or [-1]))})")
+        return self._combine([self._scan(run).where(sought) for run in self._runs()])
+
+    @abstractmethod
+    def _merge(self, runs: list[DataFrame]) -> DataFrame:
+        """The rows of two or more runs, given newest first."""
+
+    def _combine(self, runs: list[DataFrame]) -> DataFrame:
+        if not runs:
+            return small_frame(self.spark, [], self.schema)
+        runs = [run.select(*self.columns) for run in runs]
+        return runs[0] if len(runs) == 1 else self._merge(runs)
+
+    def _add_run(self, rows: DataFrame, older: list[dict], tag: str) -> None:
+        def write(version: Folder) -> None:
+            runs = [run for run in (self._write(rows, version, "rows"), *older) if run["n_rows"]]
+            if (n_alike := _n_of_like_size(runs)) >= RUNS_PER_MERGE:
+                merged = self._combine([self._scan(run) for run in runs[:n_alike]])
+                runs[:n_alike] = [self._write(merged, version, "merged")]
+            version.write_json(_RUNS_FILE, runs)
+
+        if not (tag and self.versions.has(tag)):
+            self.versions.publish_once(tag, write)
+
+    def _write(self, rows: DataFrame, version: Folder, name: str) -> dict:
+        slotted = rows.select(*self.columns, self._slot.alias("_slot"))
+        ordered = slotted.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
+        size = Observation()
+        (version / name).write(ordered.observe(size, F.count("*").alias("n_rows")), **SMALL_PAGES)
+        return {"path": f"{version.name}/{name}", **size.get}
+
+    def _runs(self) -> list[dict]:
+        """The `path` and `n_rows` of each run, newest first."""
+        latest = self.versions.latest()
+        return latest.folder.read_json(_RUNS_FILE) if latest else []
+
+    def _scan(self, run: dict) -> DataFrame:
+        return (self.versions.folder / run["path"]).read(f"{self.schema}, _slot int")
 
 
 class AppendTable(_BatchedTable):
     """A table that only gains rows."""
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
-        rows = rows.select(*self.columns)
-        self.versions.publish_once(tag, lambda version: (version / "rows").write(rows))
+        self._add_run(rows, self._runs(), tag)
 
-    def read(self) -> DataFrame:
-        return self._scan(self.versions.newest_first(), "rows")
+    def _merge(self, runs: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, runs)
 
 
 class KeyedTable(_BatchedTable):
     """A table in which a batch replaces all earlier rows of each key that it mentions.
 
-    It is stored as a snapshot and the batches of changes since; reading merges the two.
+    Rows are found by the whole key, or by the part of it that `found_by` names.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: list[str]):
-        super().__init__(folder, schema)
+    def __init__(self, folder: Folder, schema: str, key: list[str], found_by: Sequence[str] = ()):
+        super().__init__(folder, schema, found_by or key, key)
         self.key = key
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make these rows the whole table."""
-        self._publish("snapshot", rows, tag)
+        self._add_run(rows, [], tag)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        snapshot, pending = self._live_versions()
-        if snapshot is None:
-            self.replace(rows, tag)
-        elif len(pending) < MAX_PENDING_BATCHES:
-            self._publish("changes", rows, tag)
-        else:
-            self.replace(self._overlay(self.read(), rows), tag)
-
-    def read(self) -> DataFrame:
-        snapshot, pending = self._live_versions()
-        rows = self._scan([snapshot] if snapshot else [], "snapshot")
-        return self._overlay(rows, self._newest_changes(pending)) if pending else rows
-
-    def _publish(self, name: str, rows: DataFrame, tag: str) -> None:
-        rows = rows.select(*self.columns)
-        self.versions.publish_once(tag, lambda version: (version / name).write(rows))
-
-    def _live_versions(self) -> tuple[Version | None, list[Version]]:
-        pending = []
-        for version in self.versions.newest_first():
-            if (version.folder / "snapshot").exists():
-                return version, pending
-            pending.append(version)
-        return None, pending
-
-    def _newest_changes(self, pending: list[Version]) -> DataFrame:
-        batches = [
-            self._scan([version], "changes").withColumn("version", F.lit(version.number))
-            for version in pending
-        ]
-        if len(batches) == 1:
-            return batches[0]
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-        return reduce(DataFrame.unionByName, batches).withColumn("age", age).where("age = 1")
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, self.key, "left_anti")
+        self._add_run(rows, self._runs(), tag)
+
+    def _merge(self, runs: list[DataFrame]) -> DataFrame:
+        """The oldest run is the largest, and is only filtered by the keys of the others."""
+        *newer, oldest = runs
+        changes = newer[0]
+        if len(newer) > 1:
+            aged = (run.withColumn("age", F.lit(age)) for age, run in enumerate(newer))
+            place = F.rank().over(Window.partitionBy(*self.key).orderBy("age"))
+            changes = reduce(DataFrame.union, aged).withColumn("place", place).where("place = 1")
+        untouched = oldest.join(changes, self.key, "left_anti")
         return changes.select(*self.columns).unionByName(untouched)
+
+
+def _n_of_like_size(runs: list[dict]) -> int:
+    """How many of the newest runs are each at most twice as large as all newer ones together."""
+    n_newer_rows = 0
+    for count, run in enumerate(runs):
+        if count and run["n_rows"] > 2 * n_newer_rows:
+            return count
+        n_newer_rows += run["n_rows"]
+    return len(runs)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import shrunk_mean
-from halfstar.models.bias import DEFAULT_LAM, ITEM, USER
+from halfstar.models.bias import DEFAULT_LAM, ITEM, ITEM_USER, USER, BiasModel, Fitting
 from halfstar.models.store import load_pinned_model
 from halfstar.operators.cleaning import PAIR, usable
 from halfstar.operators.joins import lookup
@@ -34,13 +34,13 @@ class ItemEffects(FeedJob):
         return usable(deliveries)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        changes = to_scratch(superseding_events(batch, self.ratings.read()))
+        changes = to_scratch(superseding_events(batch, self.ratings))
         differences = changes.selectExpr(
             "item_id", "if(stored IS NULL, 1, 0) AS n", "rating - nvl(stored.rating, 0) AS total"
         )
         increments = materialize(sum_by(differences, "item_id"), "item_id")
         # The sums go first: until the ratings change, a repeated batch finds the same changes.
-        self.sums.upsert(added_to_stored(increments, self.sums.read()), tag)
+        self.sums.upsert(added_to_stored(increments, self.sums), tag)
         self.ratings.upsert(changes, tag)
 
     def read(self) -> DataFrame:
@@ -51,11 +51,15 @@ class ItemEffects(FeedJob):
 
 
 class UserEffects(FeedJob):
-    """User effects that start from a saved model's. Its mean and item effects stay as they are."""
+    """User effects that start from a saved model's. Its mean and item effects stay as they are.
+
+    Each user's sum is recovered from their effect, which is possible only if that effect was fitted
+    right after the item effects and nothing else. Other models are refused.
+    """
 
     def __init__(self, output: Folder, model_folder: Folder):
         super().__init__(output)
-        self.model = load_pinned_model(model_folder, output / "pinned_model")
+        self.model = load_pinned_model(model_folder, output / "pinned_model", _require_user_sums)
         schema = "user_id long, n_old long, n_new long, total double, b_u double"
         self.users = KeyedTable(output / "users", schema, ["user_id"])
         if self.users.versions.latest() is None:
@@ -70,9 +74,14 @@ class UserEffects(FeedJob):
         )
         b_u = shrunk_mean(F.col("total"), F.col("n_old") + F.col("n_new"), self.model.lam)
         increments = materialize(sum_by(events, "user_id"), "user_id")
-        totals = added_to_stored(increments, self.users.read())
+        totals = added_to_stored(increments, self.users)
         self.users.upsert(totals.withColumn("b_u", b_u), tag)
 
     def read(self) -> DataFrame:
         """The users who have events. The table `users` also holds all the others."""
         return self.users.read().where("n_new > 0").drop("total")
+
+
+def _require_user_sums(model: BiasModel) -> None:
+    if model.fitting == Fitting.JOINT or tuple(model.tables)[:2] != ITEM_USER:
+        raise ValueError(f"cannot carry on the user effects of {model.fitting} {model.method}")

@@ -14,11 +14,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.operators.cleaning import usable
+from halfstar.operators.cleaning import fingerprint, usable
 from halfstar.session import is_local
 from halfstar.sources.tables import FEED_SCHEMA
 from halfstar.storage.folders import Folder
 from halfstar.storage.scratch import materialize, scratch_scope
+from halfstar.storage.versions import Versions
 
 FILES_PER_BATCH = 64
 REPLAY_BATCHES = 3
@@ -78,10 +79,12 @@ class FeedJob(ABC):
         return self.read()
 
     def replay(self, feed: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Backfill from a table of deliveries, by dropping it into the job's own `inbox` folder."""
-        inbox = (self.output / "inbox").path
+        """Backfill from a table of deliveries, by dropping it once into the job's own `inbox`."""
+        inbox, replayed = (self.output / "inbox").path, Versions(self.output / "replayed")
         files_per_batch = math.ceil(max(feed.rdd.getNumPartitions(), 1) / n_batches)
-        feed.repartition(n_batches * files_per_batch).write.parquet(inbox, mode="append")
+        if not replayed.has(digest := fingerprint(feed)):
+            with replayed.publish(digest):
+                feed.repartition(n_batches * files_per_batch).write.parquet(inbox, mode="append")
         return self.catch_up(inbox, files_per_batch)
 
     @scratch_scope()

@@ -29,7 +29,7 @@ class ErrorMonitor(FeedJob):
         predicted = to_scratch(self.model.predict(batch))
         increments = materialize(_daily_sums(predicted), "received_date")
         self.predictions.append(predicted.where(F.isnotnull("pred")), tag)
-        self.days.upsert(added_to_stored(increments, self.days.read()), tag)
+        self.days.upsert(added_to_stored(increments, self.days), tag)
 
     def read(self) -> DataFrame:
         return self.days.read().select(

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
-from halfstar.operators.merging import touched_rows
 from halfstar.operators.profiles import mean_ratings
 from halfstar.sources.tables import RATING_SCHEMA
 from halfstar.storage.folders import Folder
 from halfstar.storage.incremental import AppendTable, KeyedTable
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import SizedTable, materialize, to_scratch
 from halfstar.streaming.job import FeedJob
 
 # The longest pause, in seconds, that does not end a sitting.
@@ -17,25 +16,42 @@ SESSION_GAP = 1800
 
 
 class RatingSessions(FeedJob):
-    """Rebuilds the sessions of the users in each batch, since a late event can join any two."""
+    """Rebuilds only the sessions that a batch can change, since a late event can join any two.
+
+    Those are each user's sessions from the batch's first event of theirs to its last. A session
+    that has been joined to an earlier one stays in the table with `n` 0.
+    """
 
     def __init__(self, output: Folder, gap: int = SESSION_GAP):
         super().__init__(output)
         self.gap = gap
-        self.events = AppendTable(output / "events", RATING_SCHEMA)
+        self.events = AppendTable(output / "events", RATING_SCHEMA, ["user_id"], ["ts", "item_id"])
         self.sessions = KeyedTable(
             output / "sessions",
             "user_id long, start_ts long, end_ts long, n long, n_items long, avg_rating double",
-            ["user_id"],
+            ["user_id", "start_ts"],
+            found_by=["user_id"],
         )
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         self.events.append(batch, tag)
-        users = materialize(batch.select("user_id").distinct(), "user_id")
-        self.sessions.upsert(sessions_of(touched_rows(self.events.read(), users), self.gap), tag)
+        arrived = _span_per_user(batch.selectExpr("user_id", "ts AS start_ts", "ts AS end_ts"))
+        pause = F.expr("greatest(try_subtract(first_ts, end_ts), try_subtract(start_ts, last_ts))")
+        stored = lookup(self.sessions.read_near(arrived.frame).where("n > 0"), arrived, how="inner")
+        reopened = stored.where(pause <= self.gap).select("user_id", "start_ts", "end_ts")
+        reopened = to_scratch(reopened)
+
+        spans = _span_per_user(reopened.union(arrived.frame))
+        history = self.events.read_near(spans.frame).where(
+            F.col("ts").between(spans.stats["earliest"], spans.stats["latest"])
+        )
+        events = lookup(history, spans, how="inner").where("ts BETWEEN first_ts AND last_ts")
+        rebuilt = sessions_of(to_scratch(events.select(*self.events.columns)), self.gap)
+        changes = rebuilt.join(reopened.drop("end_ts"), self.sessions.key, "full")
+        self.sessions.upsert(changes.fillna({"n": 0}), tag)
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().where("n > 0")
 
 
 def sessions_of(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -58,3 +74,10 @@ def sessions_of(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         F.max("ts").alias("end_ts"),
         F.count_distinct("item_id").alias("n_items"),
     )
+
+
+def _span_per_user(periods: DataFrame) -> SizedTable:
+    spans = periods.groupBy("user_id").agg(
+        F.min("start_ts").alias("first_ts"), F.max("end_ts").alias("last_ts")
+    )
+    return materialize(spans, "user_id", earliest=F.min("first_ts"), latest=F.max("last_ts"))

@@ -8,7 +8,7 @@ from halfstar.storage import incremental
 from halfstar.storage.incremental import AppendTable, KeyedTable
 from halfstar.storage.scratch import materialize, measure, scratch_scope, shared_folder, small_frame
 from halfstar.storage.versions import NothingPublishedError, Versions, publish_table, read_published
-from tests.helpers import SimulatedStop, rows_of, stop_at_write
+from tests.helpers import SimulatedStop, counting_rows, rows_of, stop_at_write
 
 SCHEMA = "key long, value string"
 
@@ -43,13 +43,13 @@ def test_work_is_repeated_only_for_a_new_tag(output):
 def test_a_repeated_batch_is_appended_once(spark, output):
     table = AppendTable(output, SCHEMA)
     assert table.read().count() == 0
-    for tag in ("batch-0", "batch-0", "batch-1"):
+    for tag in ("batch-0", "batch-0", "batch-1", "batch-0"):
         table.append(small_frame(spark, [(1, tag)], SCHEMA), tag)
     assert rows_of(table.read()) == [(1, "batch-0"), (1, "batch-1")]
 
 
 def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, output, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_PENDING_BATCHES", 2)
+    monkeypatch.setattr(incremental, "RUNS_PER_MERGE", 4)
     table = KeyedTable(output, SCHEMA, ["key"])
     batches = [
         [(1, "a"), (2, "a"), (2, "b")],
@@ -64,7 +64,20 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, output, mon
         table.upsert(small_frame(spark, batch, SCHEMA))
         expected = [row for row in expected if row[0] not in dict(batch)] + batch
         assert rows_of(table.read()) == sorted(expected)
-    assert len(list(Path(output.path).glob("*/snapshot"))) == 2
+    assert [run.parent.name for run in Path(output.path).glob("*/merged")] == ["v000004"]
+
+
+def test_small_batches_neither_scan_nor_rewrite_a_large_table(spark, output, monkeypatch):
+    monkeypatch.setattr(incremental, "RUNS_PER_MERGE", 2)
+    table = KeyedTable(output, SCHEMA, ["key"])
+    table.replace(spark.range(300_000).selectExpr("id AS key", "'old' AS value"))
+    with counting_rows(spark) as rows:
+        for key in range(4):
+            batch = small_frame(spark, [(key, "new")], SCHEMA)
+            assert (key, "old") in rows_of(table.read_near(batch))
+            table.upsert(batch)
+    assert 0 < rows.read < 20_000 and rows.written < 20
+    assert rows_of(table.read().groupBy("value").count()) == [("new", 4), ("old", 299_996)]
 
 
 def test_sizes_include_texts_and_arrays(spark):

@@ -1,10 +1,13 @@
+from dataclasses import replace
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from halfstar.models.store import load_model, load_pinned_model
+from halfstar.models.bias import Fitting
+from halfstar.models.store import load_model, load_pinned_model, save_model
+from halfstar.operators.cleaning import usable
 from halfstar.plans.scoring import fit_and_save
 from halfstar.queries import streams
 from halfstar.queries.inputs import catalogue
@@ -17,6 +20,7 @@ from halfstar.streaming.profile import DailyProfile
 from halfstar.streaming.sessions import RatingSessions
 from tests.helpers import (
     assert_same_table,
+    counting_rows,
     ratings_of,
     rows_of,
     run_sql,
@@ -101,6 +105,33 @@ def test_a_batch_that_was_applied_but_not_acknowledged_is_not_added_again(
     assert rows_of(job.read(), "user_id", "n_old", "n_new") == [(77777, 0, 2)]
 
 
+@pytest.mark.parametrize("kind", [RatingSessions, ItemEffects, UserEffects])
+def test_one_event_reads_a_small_part_of_a_long_history(spark, output, model_folder, kind):
+    def events(start, stop):
+        columns = "id % 100000 AS user_id", "id % 90001 AS item_id", "3D AS rating", "id AS ts"
+        return usable(spark.range(start, stop).selectExpr("id AS event_id", *columns))
+
+    job = UserEffects(output, model_folder) if kind is UserEffects else kind(output)
+    job.apply(events(0, 200_000), "history")
+    with counting_rows(spark) as rows:
+        job.apply(events(200_000, 200_001), "one")
+    assert 0 < rows.read < 20_000 and 0 < rows.written < 20
+
+
+def test_a_replayed_feed_is_dropped_into_the_inbox_once(spark, odd_dir, output):
+    feed = read_table(spark, odd_dir, "rating_feed")
+    for _ in range(2):
+        DailyProfile(output).replay(feed, n_batches=1)
+    assert (output / "inbox").read().count() == feed.count()
+
+
+def test_the_user_effects_of_a_joint_fit_are_not_continued(output, model_folder):
+    save_model(replace(load_model(model_folder), fitting=Fitting.JOINT), output / "model")
+    with pytest.raises(ValueError, match="joint"):
+        UserEffects(output, output / "model")
+    assert UserEffects(output, model_folder).model.fitting == Fitting.ONE_PASS
+
+
 def test_a_late_event_joins_two_sessions_of_a_running_job(output, tmp_path):
     def deliver(name, *times):
         events = [(ts, 1, ts % 2, 3.0, ts, datetime(2021, 1, 1)) for ts in times]
