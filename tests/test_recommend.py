@@ -9,7 +9,7 @@ from halfstar.models.factors import fit_factor_models
 from halfstar.queries import recommending
 from halfstar.queries.inputs import catalogue, usable_ratings
 from halfstar.recommend import top_scores
-from halfstar.recommend.similar_items import item_neighbours
+from halfstar.recommend.similar_items import TILE_WORK, item_neighbours, shortlisted_pairs
 from halfstar.recommend.similar_users import similar_user_pairs
 from halfstar.recommend.unseen import first_unseen
 from halfstar.storage.scratch import small_frame
@@ -99,6 +99,19 @@ def test_neighbours_are_exact_however_the_work_is_divided(spark, tile_work, n_do
     np.testing.assert_allclose(rows_of(item_neighbours(frame, k=3, tile_work=tile_work)), expected)
 
 
+def test_five_users_who_share_many_films_give_few_pair_rows(spark):
+    n_films, residuals = 2500, np.random.default_rng(1).normal(size=(5, 2500))
+    rows = [(*place, residual) for place, residual in np.ndenumerate(residuals)]
+    cells = small_frame(spark, rows, "user_id long, item_id long, residual double")
+    assert shortlisted_pairs(cells, 10, 5, TILE_WORK).count() <= n_films * 4 * 10
+
+    directions = residuals / np.linalg.norm(residuals, axis=0)
+    similarities = (directions.T @ directions * 5 / 30).round(9) - np.eye(n_films)
+    expected = np.argsort(-similarities, axis=1, kind="stable")[:, :10]
+    found = rows_of(item_neighbours(cells), "item_id", "position", "neighbour_id")
+    assert [neighbour for *_, neighbour in found] == expected.ravel().tolist()
+
+
 def assert_nearly_all_similar_pairs(found, sets):
     large = sorted((user, items) for user, items in sets.items() if len(items) >= 10)
     expected = {
