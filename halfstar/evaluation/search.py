@@ -4,6 +4,9 @@ An item's count and residual sum do not depend on any setting, so they are aggre
 candidate's item effect is a formula over them. Users and then days get an array with one effect per
 distinct way of fitting them, and a single aggregate over the test rows gives every error. The
 number of scans and shuffles is therefore the same for one candidate and for sixty-four.
+
+The training rows are shuffled by user once, for both the user sums and the join that follows. In
+cross-validation, a row is copied to the folds that it trains only after that shuffle.
 """
 
 import math
@@ -11,16 +14,15 @@ import statistics
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import RANKING_DECIMALS, numeric_grid
 from halfstar.functions.vectors import vector_of
-from halfstar.models.bias import global_mean
-from halfstar.models.frequency import FrequencyScale, with_day_count
-from halfstar.operators.joins import HotKeys, cluster_by, lookup
+from halfstar.models.frequency import FrequencyScale
+from halfstar.operators.joins import ClusteredRows, HotKeys, lookup
 from halfstar.operators.sampling import fold_of
-from halfstar.storage.scratch import SizedTable, materialize, scratch_scope, small_frame
+from halfstar.storage.scratch import SizedTable, materialize, scratch_scope, small_frame, to_scratch
 
 LAMBDA_GRID = numeric_grid(0, 10, 0.25)
 N_FOLDS, FOLD_SEED = 5, 3
@@ -49,13 +51,10 @@ class Scores(NamedTuple):
     rmse: list[float | None]
 
 
-def score_candidates(
-    train: DataFrame, test: DataFrame, candidates: Sequence[Candidate], mu: float | None = None
-) -> Scores:
+def score_candidates(train: DataFrame, test: DataFrame, candidates: Sequence[Candidate]) -> Scores:
     """Fit on `train`, and score the `test` rows whose user and item occur in it."""
-    centred = F.col("rating") - (global_mean(train) if mu is None else mu)
-    train, test = (rows.withColumn("centred", centred) for rows in (train, test))
-    return _score_groups(train, test, candidates, []).get((), Scores(0, [None] * len(candidates)))
+    train, test = train.withColumn("own_fold", F.lit(-1)), test.withColumn("own_fold", F.lit(0))
+    return _score_folds(train, test, candidates, 1).get(0, Scores(0, [None] * len(candidates)))
 
 
 @scratch_scope()
@@ -67,16 +66,8 @@ def cross_validate(
 ) -> list[tuple[float | None, float | None]]:
     """Per candidate: the mean and standard deviation of the errors of the folds that score."""
     own_fold = fold_of(n_folds, seed).cast("int").alias("own_fold")
-    folded = materialize(
-        ratings.select("user_id", "item_id", "day", "rating", own_fold),
-        means=vector_of(f"avg(if(own_fold != {fold}, rating, NULL))" for fold in range(n_folds)),
-    )
-    means = F.lit(list(folded.stats["means"])).cast("array<double>")
-    centred = F.col("rating") - F.get(means, "fold")
-    train = folded.frame.withColumn("fold", F.explode(F.lit(list(range(n_folds)))))
-    train = train.where("fold != own_fold").withColumn("centred", centred)
-    test = folded.frame.withColumnRenamed("own_fold", "fold").withColumn("centred", centred)
-    folds = _score_groups(train, test, candidates, ["fold"]).values()
+    folded = to_scratch(ratings.select("user_id", "item_id", "day", "rating", own_fold))
+    folds = _score_folds(folded, folded, candidates, n_folds).values()
     errors = [[fold.rmse[index] for fold in folds] for index in range(len(candidates))]
     return [
         (statistics.fmean(own) if own else None, statistics.stdev(own) if len(own) > 1 else None)
@@ -99,49 +90,87 @@ def table_with_best(
     return small_frame(spark, flagged, f"{schema}, best boolean")
 
 
-def _score_groups(
-    train: DataFrame, test: DataFrame, candidates: Sequence[Candidate], by: list[str]
-) -> dict[tuple, Scores]:
-    """Scores of separate fits per group, for rows whose `centred` rating has `mu` taken off."""
-    scores: dict[tuple, Scores] = {}
+def _score_folds(
+    train: DataFrame, test: DataFrame, candidates: Sequence[Candidate], n_folds: int
+) -> dict[int, Scores]:
+    """Each fold scores the test rows whose `own_fold` it is, by a fit on all other train rows."""
+    scores: dict[int, Scores] = {}
     for start in range(0, len(candidates), MAX_CANDIDATES_PER_PASS):
         part = candidates[start : start + MAX_CANDIDATES_PER_PASS]
-        for *group, n, errors in _score_in_one_pass(train, test, part, by):
-            scores.setdefault(tuple(group), Scores(n, [])).rmse.extend(errors)
+        for fold, n, errors in _score_in_one_pass(train, test, part, n_folds):
+            scores.setdefault(fold, Scores(n, [])).rmse.extend(errors)
     return scores
 
 
 @scratch_scope()
 def _score_in_one_pass(
-    train: DataFrame, test: DataFrame, candidates: Sequence[Candidate], by: list[str]
+    train: DataFrame, test: DataFrame, candidates: Sequence[Candidate], n_folds: int
 ) -> list[tuple]:
     """Follow each candidate's residual, as SQL, through the item, user and day effects."""
-    items = _item_sums(train, by, any(candidate.frequency for candidate in candidates))
+    train = train.select("own_fold", "user_id", "item_id", "day", "rating")
+    hot = HotKeys.find_each(train, [("user_id",), ("item_id",), ("day",)])
+    items = _ItemSums(train, n_folds, any(candidate.frequency for candidate in candidates))
     residuals = [_residual_after_item(candidate) for candidate in candidates]
 
-    train = train.select(*by, "user_id", "item_id", "day", "centred")
-    train = lookup(train, items, how="inner", read_again=True)
-    by_user = cluster_by(train, HotKeys.find(train, "user_id"))
+    by_user = ClusteredRows(lookup(train, items.table, how="inner"), hot["user_id",])
+    copies = by_user.frame.withColumn("fold", F.explode(F.lit(list(range(n_folds)))))
     lams = [candidate.lam_user for candidate in candidates]
-    users, residuals = _fit_effects(by_user, [*by, "user_id"], "b_u", residuals, lams)
-    scored = lookup(test, items, users, how="inner")
+    users, residuals = _fit_effects(items.for_training(copies), "user_id", "b_u", residuals, lams)
+    tables = [items.table, users]
 
     lams = [candidate.lam_day for candidate in candidates]
     if any(lam is not None for lam in lams):
-        by_day = lookup(train, users, how="inner")
-        days, residuals = _fit_effects(by_day, [*by, "day"], "b_t", residuals, lams)
-        scored = lookup(scored, days)
+        by_day = items.for_training(by_user.join(users))
+        days, residuals = _fit_effects(by_day, "day", "b_t", residuals, lams)
+        tables.append(days)
 
+    scored = items.of_fold(lookup(test.withColumnRenamed("own_fold", "fold"), *tables))
+    scored = scored.where("item_n > 0 AND b_u IS NOT NULL")
     errors = vector_of(f"sqrt(sum(pow({residual}, 2)) / count(*))" for residual in residuals)
-    return scored.groupBy(*by).agg(F.count("*"), errors.alias("rmse")).collect()
-
-
-def _item_sums(train: DataFrame, by: list[str], with_frequency: bool) -> SizedTable:
-    sums = [F.count("*").alias("item_n"), F.sum("centred").alias("item_total")]
-    if with_frequency:
-        train = with_day_count(train, *by)
-        sums.append(F.avg(F.ln("day_count")).alias("item_ln_freq"))
-    return materialize(train.groupBy(*by, "item_id").agg(*sums), *by, "item_id")
+    return scored.groupBy("fold").agg(F.count("*"), errors.alias("rmse")).collect()
+
+
+class _ItemSums:
+    """One row per item, with its sums over the training rows of every fold side by side."""
+
+    def __init__(self, train: DataFrame, n_folds: int, with_frequency: bool):
+        self._folds = range(n_folds)
+        sums = {"item_n": "count(*)", "item_sum": "sum(rating)"}
+        if with_frequency:
+            days = train.groupBy("day").agg(*self._per_fold({"day_count": "count(*)"}))
+            train = lookup(train, materialize(days, "day"))
+            sums["item_ln_freq"] = "avg(ln(day_count_{fold}))"
+        self._names = list(sums)
+        means = vector_of(f"sum(item_sum_{fold}) / sum(item_n_{fold})" for fold in self._folds)
+        by_item = train.groupBy("item_id").agg(*self._per_fold(sums))
+        self.table = materialize(by_item, "item_id", means=means)
+
+    def of_fold(self, rows: DataFrame) -> DataFrame:
+        """Pick the sums of each row's `fold`, and take its mean off them and off the rating."""
+        own = {
+            name: self._pick([F.col(f"{name}_{fold}") for fold in self._folds])
+            for name in self._names
+        }
+        mu = self._pick([F.lit(mean).cast("double") for mean in self.table.stats["means"]])
+        own["item_total"] = own["item_sum"] - own["item_n"] * mu
+        return rows.withColumns({**own, "centred": F.col("rating") - mu})
+
+    def for_training(self, copies: DataFrame) -> DataFrame:
+        return self.of_fold(copies.where("fold != own_fold"))
+
+    def _per_fold(self, aggregates: dict[str, str]) -> list[Column]:
+        return [
+            F.expr(f"{sql.format(fold=fold)} FILTER (WHERE own_fold != {fold}) AS {name}_{fold}")
+            for name, sql in aggregates.items()
+            for fold in self._folds
+        ]
+
+    @staticmethod
+    def _pick(values: list[Column]) -> Column:
+        picked, *others = values
+        for fold, value in enumerate(others, start=1):
+            picked = F.when(F.col("fold") == fold, value).otherwise(picked)
+        return picked
 
 
 def _residual_after_item(candidate: Candidate) -> str:
@@ -154,14 +183,14 @@ def _residual_after_item(candidate: Candidate) -> str:
 
 
 def _fit_effects(
-    rows: DataFrame, key: list[str], name: str, residuals: list[str], lams: list[float | None]
+    rows: DataFrame, key: str, name: str, residuals: list[str], lams: list[float | None]
 ) -> tuple[SizedTable, list[str]]:
-    """An array of effects per key, and each candidate's residual once its effect is taken off."""
+    """Effects as an array per fold and key, and each candidate's residual less its effect."""
     wanted = list(zip(residuals, lams, strict=True))
     fits = list(dict.fromkeys(fit for fit in wanted if fit[1] is not None))
     effects = vector_of(f"sum({residual}) / (count(*) + {lam}D)" for residual, lam in fits)
-    table = materialize(rows.groupBy(*key).agg(effects.cast("array<double>").alias(name)), *key)
-    return table, [
+    fitted = rows.groupBy("fold", key).agg(effects.cast("array<double>").alias(name))
+    return materialize(fitted, "fold", key), [
         residual if lam is None else f"{residual} - nvl({name}[{fits.index((residual, lam))}], 0)"
         for residual, lam in wanted
     ]

@@ -1,6 +1,9 @@
 """Which rating rows can be modelled, and why the others cannot."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import nearest_day
@@ -13,6 +16,25 @@ PAIR = ["user_id", "item_id"]
 RATING_SCALE = numeric_grid(0.5, 5, 0.5)
 
 
+class RatingColumns(NamedTuple):
+    """What a caller's table calls the four columns of a rating."""
+
+    user_id: str = "user_id"
+    item_id: str = "item_id"
+    rating: str = "rating"
+    ts: str = "ts"
+
+    def select(self, table: DataFrame) -> DataFrame:
+        """Those four, under the names and with the types that the library uses."""
+        if missing := [name for name in self if name not in table.columns]:
+            raise ValueError(f"the ratings lack the columns {missing}; they have {table.columns}")
+        typed = [
+            F.col(f"`{name.replace('`', '``')}`").cast("double" if own == "rating" else "long")
+            for own, name in self._asdict().items()
+        ]
+        return table.select(typed).toDF(*RATING_FIELDS)
+
+
 def is_usable() -> Column:
     """True for a row with no null field and a finite rating, and false for any other."""
     complete = F.expr(" AND ".join(f"{field} IS NOT NULL" for field in RATING_FIELDS))
@@ -38,6 +60,16 @@ def unusable(ratings: DataFrame) -> DataFrame:
 
 def fingerprint(rows: DataFrame) -> str:
     """A digest of the rows that counts repeats and ignores order and partitioning."""
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    n_rows, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first()
-    return f"{n_rows}-{int(total or 0) % 2**64:016x}"
+    return fingerprint_from(rows.agg(fingerprint_sums(rows.columns)).first()[0])
+
+
+def fingerprint_sums(columns: Sequence[str]) -> Column:
+    """Aggregate: what a fingerprint is made from, for taking one while rows are written."""
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.struct(F.count("*"), F.zeroifnull(F.sum(row_hash.cast("decimal(28, 0)"))))
+
+
+def fingerprint_from(*sums: Row) -> str:
+    """The fingerprint of one or more tables together."""
+    n_rows, total = (sum(map(int, column)) for column in zip(*sums, strict=True))
+    return f"{n_rows}-{total % 2**64:016x}"

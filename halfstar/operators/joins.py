@@ -99,7 +99,7 @@ def lookup(
 
 
 class ClusteredRows:
-    """Rows stored after one shuffle by a key, with hot keys salted, for several uses of that key."""
+    """Rows stored after one shuffle by a key, with hot keys salted, for several uses of it."""
 
     def __init__(self, rows: DataFrame, keys: HotKeys):
         salted = rows.withColumn("_salt", keys.salt(rows))

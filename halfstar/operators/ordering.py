@@ -59,10 +59,13 @@ def top_k(rows: DataFrame, by: Sequence[str], order: SortKeys, k: int) -> DataFr
 
 
 class OrderStatistics:
-    """Exact access by rank to the sorted values of some non-null columns, counting repeats."""
+    """Exact access by rank to the sorted values of some non-null columns, counting repeats.
 
-    def __init__(self, rows: DataFrame, *columns: str):
-        counts = rows.groupBy(*columns).agg(F.count("*").alias("n"))
+    A row stands for as many as its column `weight` says, if one is named.
+    """
+
+    def __init__(self, rows: DataFrame, *columns: str, weight: str | None = None):
+        counts = rows.groupBy(*columns).agg((F.sum(weight) if weight else F.count("*")).alias("n"))
         self._local = sorted(counts.take(MAX_LOCAL_VALUES + 1))
         if len(self._local) <= MAX_LOCAL_VALUES:
             self._cumulated = None

@@ -8,7 +8,7 @@ and repeated ratings of a pair within a stratum stay on the same side.
 import math
 from bisect import bisect_left
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, groupby, pairwise
 
@@ -16,17 +16,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.ordering import OrderStatistics
+from halfstar.storage.folders import SMALL_PAGES
 from halfstar.storage.scratch import small_frame, to_scratch
 
 QUARTILES = tuple(Fraction(quarter, 4) for quarter in range(5))
 
 # Tickets are first counted in buckets named by this many leading hexadecimal digits.
 BUCKET_DIGITS = 3
+N_BUCKETS = 16**BUCKET_DIGITS
 
 
-def quartile_breaks(rows: DataFrame, column: str = "rating") -> list[float]:
+@dataclass(frozen=True)
+class Draw:
+    """The exact share of each stratum that a sample takes, and the seed of its tickets."""
+
+    share: Fraction
+    seed: int
+
+    def __post_init__(self) -> None:
+        # By way of its text, 0.1 is a tenth rather than the nearest binary fraction.
+        object.__setattr__(self, "share", Fraction(str(self.share)))
+        if not 0 < self.share <= 1:
+            raise ValueError(f"share must be above 0 and at most 1, not {self.share}")
+
+    @property
+    def bucket_column(self) -> str:
+        return f"bucket_{self.seed % 2**64}"
+
+
+@dataclass(frozen=True)
+class Sample:
+    """What a draw decided, as expressions over the entrants."""
+
+    stratum: Column
+    is_drawn: Column
+    is_left: Column
+
+
+def quartile_breaks(
+    rows: DataFrame, column: str = "rating", weight: str | None = None
+) -> list[float]:
     """The distinct linearly interpolated quartiles of a column, its extremes included."""
-    values = OrderStatistics(rows, column)
+    values = OrderStatistics(rows, column, weight=weight)
     if values.n_rows == 0:
         return []
     places = [1 + (values.n_rows - 1) * quartile for quartile in QUARTILES]
@@ -71,52 +102,61 @@ def draw_stratified(ratings: DataFrame, share: Fraction, seed: int) -> DataFrame
 
     Rows that hold the same ticket as the last one drawn are drawn too.
     """
-    return Lottery.enter(ratings, seed).draw(share)
+    draw = Draw(share, seed)
+    entrants = enter_lotteries(ratings, draw)
+    sample = hold_lottery(entrants, draw)
+    marks = sample.stratum.alias("stratum"), sample.is_drawn.alias("held_out")
+    return entrants.select(*ratings.columns, *marks)
 
 
-@dataclass(frozen=True)
-class Lottery:
-    """Rows stored with the `bucket` of their ticket, from which a sample can be drawn.
+def enter_lotteries(ratings: DataFrame, *draws: Draw) -> DataFrame:
+    """Store the rows once with their bucket in each draw; each takes from what the last one left.
 
-    Drawing neither sorts nor shuffles the rows. A histogram of fixed size shows in which bucket
-    each stratum's quota runs out, and only that bucket's tickets are worked out again and ranked.
+    Within a file, rows lie in about the order in which they will be drawn. Reading only the drawn
+    rows, the others, or those at the cut-off therefore skips the rest.
     """
-
-    entrants: DataFrame
-    seed: int
-
-    @classmethod
-    def enter(cls, ratings: DataFrame, seed: int) -> "Lottery":
-        bucket = _leading_digits(lottery_ticket(seed), BUCKET_DIGITS).cast("short")
-        return cls(to_scratch(ratings.withColumn("bucket", bucket)), seed)
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.entrants.drop("bucket")
-
-    def among(self, condition: Column) -> "Lottery":
-        return replace(self, entrants=self.entrants.where(condition))
-
-    def draw(self, share: Fraction) -> DataFrame:
-        if not 0 < share <= 1:
-            raise ValueError(f"share must be above 0 and at most 1, not {share}")
-        stratum = stratum_of(F.col("rating"), quartile_breaks(self.entrants))
-        entrants = self.entrants.withColumn("stratum", stratum)
-        deciding_buckets, ranks = _where_quotas_run_out(entrants, share)
-        deciding_bucket, ticket = _per_stratum(deciding_buckets), lottery_ticket(self.seed)
-
-        is_finalist = F.col("bucket") == deciding_bucket
-        finalists = entrants.where(is_finalist).withColumn("ticket", ticket)
-        last_drawn = OrderStatistics(finalists, "stratum", "ticket").at(ranks)
-        last_ticket = _per_stratum({row.stratum: row.ticket for row in last_drawn})
-        is_ahead = F.col("bucket") < deciding_bucket
-        drawn = F.when(is_finalist, ticket <= last_ticket).otherwise(is_ahead)
-        return entrants.withColumn("held_out", drawn).drop("bucket")
-
-
-def _where_quotas_run_out(entrants: DataFrame, share: Fraction) -> tuple[dict[int, int], list[int]]:
+    buckets = {
+        draw.bucket_column: _leading_digits(lottery_ticket(draw.seed), BUCKET_DIGITS).cast("short")
+        for draw in draws
+    }
+    places = [F.col(draw.bucket_column) + turn * N_BUCKETS for turn, draw in enumerate(draws)]
+    # A quota runs out close to the bucket that its share points to.
+    likely_drawn = [
+        F.when(F.col(draw.bucket_column) <= int((draw.share + 0.02) * N_BUCKETS), place)
+        for draw, place in zip(draws, places, strict=True)
+    ]
+    order = F.coalesce(*likely_drawn, places[-1])
+    return to_scratch(ratings.withColumns(buckets).sortWithinPartitions(order), **SMALL_PAGES)
+
+
+def hold_lottery(entrants: DataFrame, draw: Draw) -> Sample:
+    """Find each stratum's last drawn ticket, without shuffling the rows.
+
+    One histogram of ratings and buckets gives the strata, and shows in which bucket each quota runs
+    out. Only that bucket's tickets are worked out again and ranked.
+    """
+    bucket, ticket = F.col(draw.bucket_column), lottery_ticket(draw.seed)
+    counts = entrants.groupBy("rating", bucket.alias("bucket")).agg(F.count("*").alias("n"))
+    counts = to_scratch(counts)
+    stratum = stratum_of(F.col("rating"), quartile_breaks(counts, weight="n"))
+    deciding, ranks = _where_quotas_run_out(counts.withColumn("stratum", stratum), draw.share)
+    deciding_bucket = _per_stratum(stratum, deciding)
+    # These two follow from the rest, but are simple enough for Parquet to skip pages by.
+    may_be_left = bucket >= min(deciding.values(), default=0)
+    may_be_drawn = bucket <= max(deciding.values(), default=0)
+
+    finalists = entrants.where(may_be_left & may_be_drawn & (bucket == deciding_bucket))
+    finalists = finalists.select(stratum.alias("stratum"), ticket.alias("ticket"))
+    last_drawn = OrderStatistics(finalists, "stratum", "ticket").at(ranks)
+    last_ticket = _per_stratum(stratum, {row.stratum: row.ticket for row in last_drawn})
+    drawn = F.when(bucket == deciding_bucket, ticket <= last_ticket)
+    drawn = drawn.otherwise(bucket < deciding_bucket)
+    return Sample(stratum, may_be_drawn & drawn, may_be_left & ~drawn)
+
+
+def _where_quotas_run_out(counts: DataFrame, share: Fraction) -> tuple[dict[int, int], list[int]]:
     """Each stratum's deciding bucket, and the rank of its last drawn row among all finalists."""
-    histogram = sorted(entrants.groupBy("stratum", "bucket").count().collect())
+    histogram = sorted(counts.groupBy("stratum", "bucket").sum("n").collect())
     deciding_buckets, ranks, n_finalists = {}, [], 0
     for stratum, cells in groupby(histogram, key=lambda cell: cell[0]):
         _, buckets, sizes = zip(*cells, strict=True)
@@ -133,6 +173,5 @@ def _leading_digits(ticket: Column, n_digits: int) -> Column:
     return F.conv(F.substring(ticket, 1, n_digits), 16, 10).cast("long")
 
 
-def _per_stratum(values: Mapping[int, int | str]) -> Column:
-    choices = [F.when(F.col("stratum") == stratum, value) for stratum, value in values.items()]
-    return F.coalesce(*choices, F.lit(None))
+def _per_stratum(stratum: Column, values: Mapping[int, int | str]) -> Column:
+    return F.get(F.lit([values.get(number) for number in range(len(QUARTILES))]), stratum)

@@ -3,55 +3,60 @@
 All operators take usable ratings and label them; none loses or doubles a row.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
-from halfstar.operators.sampling import Lottery
+from halfstar.operators.sampling import Draw, enter_lotteries, hold_lottery
 from halfstar.storage.scratch import materialize
 
-HOLDOUT_SHARE, HOLDOUT_SEED = Fraction(1, 10), 1
-TEST_SHARE, TEST_SEED = Fraction(1, 2), 2
+HOLDOUT_DRAW = Draw(Fraction(1, 10), seed=1)
+TEST_DRAW = Draw(Fraction(1, 2), seed=2)
 
 
-def split_holdout(
-    ratings: DataFrame, share: Fraction = HOLDOUT_SHARE, seed: int = HOLDOUT_SEED
-) -> DataFrame:
+@dataclass(frozen=True)
+class SplitSettings:
+    """The draw of the validation rows from all, and that of the test rows from the others."""
+
+    holdout: Draw = HOLDOUT_DRAW
+    test: Draw = TEST_DRAW
+
+
+def split_holdout(ratings: DataFrame, draw: Draw = HOLDOUT_DRAW) -> DataFrame:
     """Label a stratified sample 'validation' and the rest 'dev', in `set_name`.
 
     A drawn row whose user or item has no undrawn row could not be scored. It goes back to 'dev' and
     is marked `returned`.
     """
-    drawn = _draw_and_find_cold(Lottery.enter(ratings, seed), share)
-    set_name = F.when(F.col("held_out") & ~F.col("cold"), "validation").otherwise("dev")
-    returned = F.col("cold").alias("returned")
-    return drawn.select(*ratings.columns, set_name.alias("set_name"), returned)
+    left, drawn = _draw_and_find_cold(enter_lotteries(ratings, draw), draw)
+    return left.selectExpr(*ratings.columns, "'dev' AS set_name", "false AS returned").union(
+        drawn.selectExpr(*ratings.columns, "if(cold, 'dev', 'validation')", "cold")
+    )
 
 
-def split_train_test(
-    ratings: DataFrame, share: Fraction = TEST_SHARE, seed: int = TEST_SEED
-) -> DataFrame:
+def split_train_test(ratings: DataFrame, draw: Draw = TEST_DRAW) -> DataFrame:
     """Label a stratified sample 'test' and the rest 'train', in `set_name`.
 
     A drawn row whose user or item is missing from 'train' is labelled 'discarded'.
     """
-    labelled = _label_train_test(Lottery.enter(ratings, seed), share)
-    return labelled.select(*ratings.columns, "set_name")
+    return _label_train_test(enter_lotteries(ratings, draw), draw, ratings.columns)
 
 
-def label_modelling_sets(ratings: DataFrame) -> DataFrame:
+def label_modelling_sets(ratings: DataFrame, splits: SplitSettings = SplitSettings()) -> DataFrame:
     """Hold out 'validation', then divide the rest into 'train', 'test' and 'discarded'."""
-    lottery = Lottery.enter(split_holdout(ratings).drop("returned"), TEST_SEED)
-    is_dev = F.col("set_name") == "dev"
-    halves = _label_train_test(lottery.among(is_dev), TEST_SHARE).select(*lottery.rows.columns)
-    return halves.unionByName(lottery.rows.where(~is_dev))
+    entrants = enter_lotteries(ratings, splits.holdout, splits.test)
+    left, drawn = _draw_and_find_cold(entrants, splits.holdout, read_again=True)
+    dev = left.unionByName(drawn.where("cold").drop("cold"))
+    validation = drawn.where("NOT cold").selectExpr(*ratings.columns, "'validation'")
+    return _label_train_test(dev, splits.test, ratings.columns).union(validation)
 
 
 def mark_known(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """Add `known_user` and `known_item`: whether the id occurs in `seen`. Null never does."""
-    return _flag_members(rows, _per_user_and_item(seen, F.count("*")), "known")
+    return _flag_members(rows, _per_user_and_item(seen, F.count("*")), "known", read_again=True)
 
 
 def warm_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
@@ -66,21 +71,26 @@ def cold_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return cold.select(*rows.columns, reason.alias("reason"))
 
 
-def _label_train_test(lottery: Lottery, share: Fraction) -> DataFrame:
-    set_name = F.when(F.col("cold"), "discarded").when(F.col("held_out"), "test").otherwise("train")
-    return _draw_and_find_cold(lottery, share).withColumn("set_name", set_name)
+def _label_train_test(entrants: DataFrame, draw: Draw, columns: list[str]) -> DataFrame:
+    left, drawn = _draw_and_find_cold(entrants, draw)
+    return left.selectExpr(*columns, "'train' AS set_name").union(
+        drawn.selectExpr(*columns, "if(cold, 'discarded', 'test')")
+    )
 
 
-def _draw_and_find_cold(lottery: Lottery, share: Fraction) -> DataFrame:
-    """Draw a sample, and mark as `cold` the rows of users and items that were drawn entirely.
+def _draw_and_find_cold(
+    entrants: DataFrame, draw: Draw, read_again: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The rows left, and those drawn. The latter are `cold` if their user or item has none left.
 
     Those ids are far fewer than the known ones, and only the drawn rows need to be joined to them.
     """
-    rows = lottery.draw(share)
-    stranded = _per_user_and_item(rows, F.bool_and("held_out").alias("entirely")).where("entirely")
-    drawn = _flag_members(rows.where("held_out"), stranded, "cold")
-    drawn = drawn.selectExpr(*rows.columns, "cold_user OR cold_item AS cold")
-    return rows.where("NOT held_out").withColumn("cold", F.lit(False)).unionByName(drawn)
+    sample = hold_lottery(entrants, draw)
+    marked = entrants.withColumn("drawn", sample.is_drawn)
+    stranded = _per_user_and_item(marked, F.bool_and("drawn").alias("entirely")).where("entirely")
+    drawn = _flag_members(entrants.where(sample.is_drawn), stranded, "cold", read_again)
+    drawn = drawn.selectExpr(*entrants.columns, "cold_user OR cold_item AS cold")
+    return entrants.where(sample.is_left), drawn
 
 
 def _per_user_and_item(rows: DataFrame, aggregate: Column) -> DataFrame:
@@ -88,7 +98,7 @@ def _per_user_and_item(rows: DataFrame, aggregate: Column) -> DataFrame:
     return rows.groupingSets([["user_id"], ["item_id"]], "user_id", "item_id").agg(aggregate)
 
 
-def _flag_members(rows: DataFrame, members: DataFrame, prefix: str) -> DataFrame:
+def _flag_members(rows: DataFrame, members: DataFrame, prefix: str, read_again: bool) -> DataFrame:
     """Add `<prefix>_user` and `<prefix>_item`: whether `members` has a row with that id."""
     flags = {"user_id": f"{prefix}_user", "item_id": f"{prefix}_item"}
     stored = materialize(members.select(*flags), **{key: F.count(key) for key in flags})
@@ -96,5 +106,5 @@ def _flag_members(rows: DataFrame, members: DataFrame, prefix: str) -> DataFrame
         stored.where(F.isnotnull(key), stored.stats[key]).keyed_by(key).select(F.lit(1).alias(flag))
         for key, flag in flags.items()
     ]
-    flagged = lookup(rows, *tables, read_again=True)
+    flagged = lookup(rows, *tables, read_again=read_again)
     return flagged.withColumns({flag: F.isnotnull(flag) for flag in flags.values()})

@@ -9,8 +9,7 @@ from halfstar.operators.catalogue import with_film
 from halfstar.operators.cleaning import RATING_FIELDS
 from halfstar.operators.sampling import describe_strata, draw_stratified
 from halfstar.operators.splits import (
-    HOLDOUT_SEED,
-    HOLDOUT_SHARE,
+    HOLDOUT_DRAW,
     cold_rows,
     split_holdout,
     split_train_test,
@@ -45,7 +44,7 @@ FROM strata LEFT JOIN tenth_entrants USING (stratum) GROUP BY stratum, breaks
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark a reproducible tenth of the ratings in each stratum."""
     ratings = usable_ratings(spark, data_dir).drop("day")
-    return draw_stratified(ratings, HOLDOUT_SHARE, HOLDOUT_SEED)
+    return draw_stratified(ratings, HOLDOUT_DRAW.share, HOLDOUT_DRAW.seed)
 
 
 STRATIFIED_SAMPLE_SQL = f"""
