@@ -5,18 +5,24 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.evaluation.search import LAMBDA_GRID
 from halfstar.models.bias import DEFAULT_LAM
+from halfstar.operators.cleaning import RatingColumns
+from halfstar.operators.sampling import Draw
+from halfstar.operators.splits import HOLDOUT_DRAW, TEST_DRAW, SplitSettings
 from halfstar.plans.archive_ingest import ingest_archives
+from halfstar.plans.factorisation import fit_factors_and_save, fold_in_users, load_factor_model
 from halfstar.plans.scoring import (
     fit_and_save,
     fit_jointly_and_save,
     refresh_model,
     score_with_saved_model,
 )
-from halfstar.plans.study import run_archive_study
+from halfstar.plans.study import Study, StudySettings, run_archive_study, run_study
 from halfstar.plans.text_load import load_movie_lines, load_rating_lines
 from halfstar.plans.upserts import Catalogue, CurrentRatings
 from halfstar.queries.index import all_queries, writes_output
@@ -31,6 +37,7 @@ from halfstar.streaming.job import FILES_PER_BATCH, FeedJob
 from halfstar.streaming.monitor import ErrorMonitor
 from halfstar.streaming.profile import DailyProfile
 from halfstar.streaming.sessions import RatingSessions
+from halfstar.trends.smoothers import DEFAULT_SMOOTHER, SMOOTHERS
 
 PATH_HELP = {
     "archives": "folder of zip files holding ratings.dat and movies.dat",
@@ -39,7 +46,7 @@ PATH_HELP = {
     "movies": "Parquet table of item_id, title and genres",
     "feed": "Parquet deliveries: event_id, the rating columns and received_at",
     "rows": "Parquet table with user_id, item_id and ts",
-    "model": "folder of the saved model",
+    "model": "folder of the saved model; a study's is <output>/model",
     "store": "folder of the stored table",
     "data": "folder of <table>.parquet inputs",
     "output": "folder to publish into",
@@ -48,7 +55,15 @@ PATH_HELP = {
 
 def study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the whole study on zipped exports, or carry on with a stopped one."""
-    return run_archive_study(args.archives, Folder(spark, args.output), args.trends)
+    settings = _study_settings(args, RatingColumns())
+    return run_archive_study(args.archives, Folder(spark, args.output), settings, args.trends)
+
+
+def study_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run the whole study on a table of ratings, or carry on with a stopped one."""
+    settings = _study_settings(args, RatingColumns(*args.columns))
+    ratings = Folder(spark, args.ratings).read()
+    return run_study(Study(ratings, Folder(spark, args.output), settings), args.trends)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -103,6 +118,19 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return refresh_model(ratings, feed, Folder(spark, args.model))
 
 
+def fit_factors(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit and save a factor model."""
+    fit_factors_and_save(Folder(spark, args.ratings).read(RATING_SCHEMA), Folder(spark, args.model))
+    return load_factor_model(Folder(spark, args.model)).items.frame
+
+
+def fold_in(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring the users of delivered ratings into a saved factor model, without retraining it."""
+    ratings = Folder(spark, args.ratings).read(RATING_SCHEMA)
+    feed = Folder(spark, args.feed).read(FEED_SCHEMA)
+    return fold_in_users(ratings, feed, Folder(spark, args.model))
+
+
 def stream_ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land arriving ratings in a table, each once."""
     movies = Folder(spark, args.movies).read(MOVIE_SCHEMA)
@@ -155,9 +183,16 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(path, help=PATH_HELP[path])
         return command
 
-    add(study, "archives", "output").add_argument(
-        "--trends", action="store_true", help="also smooth the training set's means"
+    of_table = add(study_table, "ratings", "output")
+    of_table.add_argument(
+        "--columns",
+        nargs=4,
+        default=RatingColumns(),
+        metavar=("USER", "ITEM", "RATING", "TIME"),
+        help="what the table calls its columns",
     )
+    for studying in (add(study, "archives", "output"), of_table):
+        _add_study_options(studying)
     add(ingest, "archives", "output")
     add(load_ratings, "text", "output")
     add(load_movies, "text", "output")
@@ -169,6 +204,8 @@ def build_parser() -> argparse.ArgumentParser:
     fitting.add_argument("--jointly", action="store_true", help="iterate to the joint minimum")
     add(score, "model", "rows", "output")
     add(refresh, "ratings", "feed", "model")
+    add(fit_factors, "ratings", "model")
+    add(fold_in, "ratings", "feed", "model")
 
     for stream in (
         add(stream_ingest, "feed", "movies", "output"),
@@ -199,6 +236,28 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(get_session(), args).show()
 
 
+def _add_study_options(command: argparse.ArgumentParser) -> None:
+    for name, draw in (("holdout", HOLDOUT_DRAW), ("test", TEST_DRAW)):
+        shown = "default: %(default)s"
+        command.add_argument(f"--{name}-share", type=Fraction, default=draw.share, help=shown)
+        command.add_argument(f"--{name}-seed", type=int, default=draw.seed, help=shown)
+    command.add_argument(
+        "--lambdas", nargs="+", type=float, default=LAMBDA_GRID, help="shrinkage values to try"
+    )
+    command.add_argument(
+        "--trends",
+        nargs="?",
+        const=DEFAULT_SMOOTHER,
+        choices=SMOOTHERS,
+        help="also smooth the training set's means",
+    )
+
+
+def _study_settings(args: Namespace, columns: RatingColumns) -> StudySettings:
+    draws = Draw(args.holdout_share, args.holdout_seed), Draw(args.test_share, args.test_seed)
+    return StudySettings(columns, SplitSettings(*draws), args.lambdas)
+
+
 def _follow_feed(job: FeedJob, args: Namespace) -> DataFrame:
     job.start(args.feed, args.files_per_batch, args.every).awaitTermination()
     return job.read()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from enum import StrEnum
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,15 @@ ITEM_USER = (ITEM, USER)
 ITEM_USER_DAY = (ITEM, USER, DAY)
 
 
+class Fitting(StrEnum):
+    """How a model's effects were found, which decides how it can be brought up to date."""
+
+    ONE_PASS = "one_pass"
+    AROUND_GIVEN_MEAN = "one_pass_around_given_mean"
+    FREQUENCY_SCALED = "frequency_scaled"
+    JOINT = "joint"
+
+
 @dataclass(frozen=True)
 class BiasModel:
     """The overall mean, and per effect a table of its key, its row count `n` and its value.
@@ -50,6 +60,7 @@ class BiasModel:
     mu: float | None
     lam: float
     tables: Mapping[Effect, SizedTable]
+    fitting: Fitting = Fitting.ONE_PASS
 
     @property
     def method(self) -> str:
@@ -103,10 +114,6 @@ class BiasModel:
         )
 
 
-def global_mean(ratings: DataFrame) -> float | None:
-    return ratings.agg(F.avg("rating")).first()[0]
-
-
 def fit_bias_model(
     ratings: DataFrame,
     lam: float = DEFAULT_LAM,
@@ -118,9 +125,10 @@ def fit_bias_model(
         raise ValueError(f"lam must not be negative, but is {lam}")
     first, *later = effects
     sums = rating_sums(ratings, first.key)
+    fitting = Fitting.ONE_PASS if mu is None else Fitting.AROUND_GIVEN_MEAN
     mu = sums.stats["mu"] if mu is None else mu
     value = shrunk_mean(F.col("total") - F.col("n") * mu, F.col("n"), lam)
-    model = BiasModel(mu, float(lam), {first: sums.select("n", value.alias(first.column))})
+    model = BiasModel(mu, float(lam), {first: sums.select("n", value.alias(first.column))}, fitting)
     for effect in later:
         model = model.extend(ratings, effect)
     return model

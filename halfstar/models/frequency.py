@@ -13,6 +13,7 @@ from halfstar.models.bias import (
     USER,
     BiasModel,
     Effect,
+    Fitting,
     fit_bias_model,
 )
 from halfstar.operators.joins import lookup
@@ -37,9 +38,9 @@ class FrequencyScale(NamedTuple):
 DEFAULT_SCALE = FrequencyScale()
 
 
-def with_day_count(ratings: DataFrame, *by: str) -> DataFrame:
+def with_day_count(ratings: DataFrame) -> DataFrame:
     """Add `day_count`: how many ratings all users together gave on the row's day."""
-    return lookup(ratings, row_counts(ratings, [*by, "day"], "day_count"))
+    return lookup(ratings, row_counts(ratings, ["day"], "day_count"))
 
 
 def fit_frequency_model(ratings: DataFrame, scale: FrequencyScale = DEFAULT_SCALE) -> BiasModel:
@@ -52,7 +53,7 @@ def fit_frequency_model(ratings: DataFrame, scale: FrequencyScale = DEFAULT_SCAL
     mu = sums.stats["mu"]
     b_i = F.try_divide(F.col("total") / F.col("n") - mu, 1 + F.col("avg_log_freq") / scale.divisor)
     items = sums.select("n", "avg_log_freq", b_i.alias(ITEM.column))
-    return BiasModel(mu, 0.0, {ITEM: items}).extend(ratings, USER)
+    return BiasModel(mu, 0.0, {ITEM: items}, Fitting.FREQUENCY_SCALED).extend(ratings, USER)
 
 
 def predict_by_user_frequency(

@@ -1,6 +1,8 @@
 """Saving an additive model to a folder, and loading it without the ratings it came from."""
 
-from halfstar.models.bias import ITEM_USER_DAY, BiasModel
+from collections.abc import Callable
+
+from halfstar.models.bias import ITEM_USER_DAY, BiasModel, Fitting
 from halfstar.storage.folders import Folder
 from halfstar.storage.scratch import measure
 from halfstar.storage.versions import Versions
@@ -14,14 +16,15 @@ class IncompleteModelError(RuntimeError):
 
 
 def write_model(model: BiasModel, folder: Folder) -> None:
-    """Write one Parquet table per effect, then `mu`, `lam` and the tables' sizes as JSON."""
+    """Write one Parquet table per effect, then the fit's settings and the tables' sizes as JSON."""
     if not set(model.tables) <= set(ITEM_USER_DAY):
         raise ValueError(f"only item, user and day effects can be saved, not {model.method}")
     described = {}
     for effect, table in model.tables.items():
         written = (folder / effect.kind).write(table.select("n", effect.column).frame)
         described[effect.kind] = {"schema": written.schema.toDDL(), "n_rows": table.n_rows}
-    folder.write_json(DESCRIPTION_FILE, {"mu": model.mu, "lam": model.lam, "effects": described})
+    settings = {"mu": model.mu, "lam": model.lam, "fitting": model.fitting}
+    folder.write_json(DESCRIPTION_FILE, {**settings, "effects": described})
 
 
 def read_model(folder: Folder) -> BiasModel:
@@ -40,7 +43,7 @@ def read_model(folder: Folder) -> BiasModel:
                 f"{folder.path} has {table.n_rows} {kind} effects instead of {expected['n_rows']}"
             )
         tables[effects[kind]] = table
-    return BiasModel(description["mu"], description["lam"], tables)
+    return BiasModel(description["mu"], description["lam"], tables, Fitting(description["fitting"]))
 
 
 def save_model(model: BiasModel, model_folder: Folder) -> Folder:
@@ -55,11 +58,19 @@ def load_model(model_folder: Folder) -> BiasModel:
     return read_model(_newest_version(model_folder))
 
 
-def load_pinned_model(model_folder: Folder, pin: Folder) -> BiasModel:
-    """The model that was newest when `pin` was first used, so that a restarted job keeps it."""
+def load_pinned_model(
+    model_folder: Folder, pin: Folder, require: Callable[[BiasModel], None] | None = None
+) -> BiasModel:
+    """The model that was newest when `pin` was first used, so that a restarted job keeps it.
+
+    A model for which `require` raises an error is not pinned.
+    """
 
     def record(folder: Folder) -> None:
-        folder.write_json("pin.json", {"model": _newest_version(model_folder).path})
+        version = _newest_version(model_folder)
+        if require is not None:
+            require(read_model(version))
+        folder.write_json("pin.json", {"model": version.path})
 
     pinned = Versions(pin).publish_once("pinned", record).read_json("pin.json")
     return read_model(Folder(pin.spark, pinned["model"]))

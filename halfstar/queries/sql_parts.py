@@ -128,18 +128,25 @@ def draw(name: str, source: str, one_in: int, seed: int) -> str:
     FROM {name}_drawn)"""
 
 
-# `train`, `test`, `dev` and `validation`, and all used rows with their `set_name` in `labelled`.
-SETS = f"""{USED}, {draw("tenth", "used", 10, 1)},
-validation AS (SELECT * FROM tenth WHERE held_out AND known),
-dev AS (SELECT * FROM tenth WHERE NOT (held_out AND known)),
-{draw("half", "dev", 2, 2)},
-train AS (SELECT * FROM half WHERE NOT held_out),
-test AS (SELECT * FROM half WHERE held_out AND known),
+def sets(holdout: tuple[int, int] = (10, 1), test: tuple[int, int] = (2, 2)) -> str:
+    """`train`, `test`, `dev` and `validation`, and all used rows with `set_name` in `labelled`.
+
+    Each draw is given as one row in how many it takes, and its seed.
+    """
+    return f"""{USED}, {draw("first_draw", "used", *holdout)},
+validation AS (SELECT * FROM first_draw WHERE held_out AND known),
+dev AS (SELECT * FROM first_draw WHERE NOT (held_out AND known)),
+{draw("second_draw", "dev", *test)},
+train AS (SELECT * FROM second_draw WHERE NOT held_out),
+test AS (SELECT * FROM second_draw WHERE held_out AND known),
 labelled AS (
     SELECT *, 'validation' AS set_name FROM validation
     UNION ALL
     SELECT *, CASE WHEN NOT held_out THEN 'train' WHEN known THEN 'test' ELSE 'discarded' END
-    FROM half)"""
+    FROM second_draw)"""
+
+
+SETS = sets()
 
 # The histogram of `effects`, as the last expressions and the SELECT of a statement.
 HISTOGRAMS = """layout AS (

@@ -1,5 +1,6 @@
 """The additive model, on six ratings whose effects can be worked out by hand."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -8,14 +9,16 @@ import pytest
 
 from halfstar.evaluation import search
 from halfstar.evaluation.search import LAMBDA_GRID, Candidate, index_of_best, score_candidates
-from halfstar.models.bias import ITEM, fit_bias_model
+from halfstar.models.bias import ITEM, Fitting, fit_bias_model
 from halfstar.models.frequency import DEFAULT_SCALE, fit_frequency_model
+from halfstar.models.joint import fit_jointly
 from halfstar.models.store import IncompleteModelError, load_model, save_model
+from halfstar.operators.cleaning import usable
 from halfstar.plans.scoring import fit_and_save, refresh_model
 from halfstar.sources.tables import FEED_SCHEMA
 from halfstar.storage.scratch import small_frame
 from halfstar.storage.versions import Versions
-from tests.helpers import SimulatedStop, ratings_of, rows_of, stop_at_write
+from tests.helpers import SimulatedStop, counting_rows, ratings_of, rows_of, stop_at_write
 
 TRAIN = [
     (1, 10, 5.0, 0),
@@ -153,3 +156,33 @@ def test_refreshes_count_each_event_once_and_keep_older_models(spark, train, out
     assert len(list(Versions(output).newest_first())) == 3
     whole = fit_bias_model(ratings_of(spark, TRAIN + TEST))
     assert effects_of(load_model(output)) == pytest.approx(effects_of(whole))
+
+
+def test_a_refresh_fits_as_the_saved_model_was_fitted_or_refuses(spark, train, output):
+    events = [(number, *rating, datetime(2021, 1, 1)) for number, rating in enumerate(TEST)]
+    feed, everything = small_frame(spark, events, FEED_SCHEMA), ratings_of(spark, TRAIN + TEST)
+
+    def refreshed(model):
+        save_model(model, output)
+        refresh_model(train, feed, output)
+        return load_model(output)
+
+    assert refreshed(fit_bias_model(train, mu=3.0)).mu == 3.0
+    joint = refreshed(replace(fit_bias_model(train), fitting=Fitting.JOINT))
+    assert joint.fitting == Fitting.JOINT
+    assert effects_of(joint) == pytest.approx(effects_of(fit_jointly(everything)[0]))
+    with pytest.raises(ValueError, match="frequency_scaled"):
+        refreshed(fit_frequency_model(train))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_search_shuffles_its_training_rows_once_by_item_and_once_by_user(spark):
+    columns = "id % 500 AS user_id", "id % 101 AS item_id", "double(id % 5) AS rating", "0L AS ts"
+    ratings = usable(spark.range(100_000).selectExpr(*columns))
+    with counting_rows(spark) as searched:
+        score_candidates(ratings, ratings.where("item_id = 1"), [Candidate.shared(1)])
+    assert searched.shuffled < 2.2 * 100_000
+    # Every row is also tested once, which takes a join by item, by user and by day.
+    with counting_rows(spark) as cross_validated:
+        search.cross_validate(ratings, [Candidate.shared(1)])
+    assert cross_validated.shuffled < 5.3 * 100_000
