@@ -74,7 +74,8 @@ class DigestIndex:
 
     def merge_join(self, digests: DataFrame, index: DataFrame, how: str) -> DataFrame:
         """Deal the digests into the index's buckets, and walk both sides in order."""
-        return digests.repartition(self.n_buckets, "digest").join(index.hint("merge"), "digest", how)
+        dealt = digests.repartition(self.n_buckets, "digest")
+        return dealt.join(index.hint("merge"), "digest", how)
 
     def _decide(self, docs: DataFrame, tag: str) -> DataFrame:
         digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")

@@ -56,13 +56,16 @@ def _classify(docs: DataFrame, space: ShingleSpace, leaf_size: int) -> DataFrame
     return keep_only_result(spark, compute)
 
 
-def _outline_corpus(docs: DataFrame, space: ShingleSpace) -> tuple[DataFrame, DataFrame, SizedTable]:
+def _outline_corpus(
+    docs: DataFrame, space: ShingleSpace
+) -> tuple[DataFrame, DataFrame, SizedTable]:
     """All rows, their distinct sets, and those sets that may link with another.
 
     A row's `rank` orders it by id, null last. A set's `leader` is the least rank of its rows.
     """
     rank = F.struct(F.isnull("doc_id").alias("lacks_id"), *row_key()).alias("rank")
-    outlines = materialize(docs.select(rank, space.outline("text").alias("o")).select("rank", "o.*"))
+    outlined = docs.select(rank, space.outline("text").alias("outline"))
+    outlines = materialize(outlined.select("rank", "outline.*"))
     rows = to_scratch(outlines.frame.drop("probes"))
     distinct = rows.where("size > 0").groupBy("fingerprint", "size")
     sets = distinct.agg(F.min("rank").alias("leader"), F.count("*").alias("n_copies"))

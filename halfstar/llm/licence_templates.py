@@ -21,12 +21,13 @@ def _notice(label: str, text: str, *key_phrases: str) -> Template:
 
 def _gnu_notices(label: str, name: str, version: str) -> tuple[Template, Template]:
     title = f"gnu {name} public license"
+    full_title = f"{title} version {version}"
     long_form = (
         f"under the terms of the {title} as published by the free software foundation "
         f"either version {version} of the license"
     )
     return (
-        _notice(label, f"licensed under the {title} version {version}", f"{title} version {version}"),
+        _notice(label, f"licensed under the {full_title}", full_title),
         _notice(label, long_form, title, f"version {version} of the license"),
     )
 

@@ -86,7 +86,8 @@ def _licence_words(docs: DataFrame, vocabulary: list[str]) -> SizedTable:
 def _inverse_document_frequencies(files: SizedTable, vocabulary: list[str]) -> dict[str, float]:
     used = files.frame.select(F.explode("vocabulary").alias("word"))
     n_files = dict(used.groupBy("word").count().collect())
-    return {word: math.log1p((files.n_rows + 1) / (n_files.get(word, 0) + 1)) for word in vocabulary}
+    shares = {word: (n_files.get(word, 0) + 1) / (files.n_rows + 1) for word in vocabulary}
+    return {word: math.log1p(1 / share) for word, share in shares.items()}
 
 
 def _index_entry(template: Template, rarity: Mapping[str, float]) -> dict:
@@ -116,12 +117,13 @@ def _index_entry(template: Template, rarity: Mapping[str, float]) -> dict:
 
 
 def _anchor_sites(files: DataFrame, anchors: list[str], reach: int) -> DataFrame:
-    """A row per `place` of an `anchor` with the words `around` it; one of nulls if there is none."""
+    """A row per `place` of an `anchor` with the words `around` it; one of nulls without any."""
 
     def site(word: Column, place: Column) -> Column:
         nearby = F.transform(F.sequence(place - reach, place + reach), lambda i: F.get("words", i))
         passage = F.array_join(nearby, " ", "").alias("passage")
-        return F.when(word.isin(anchors), F.struct(place.alias("place"), word.alias("anchor"), passage))
+        found = F.struct(place.alias("place"), word.alias("anchor"), passage)
+        return F.when(word.isin(anchors), found)
 
     has_anchor = F.arrays_overlap("vocabulary", F.lit(anchors))
     sites = F.when(has_anchor, F.array_compact(F.transform("words", site)))

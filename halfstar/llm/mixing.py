@@ -116,10 +116,10 @@ def _plan_units(docs: DataFrame, weigh: Weigher, settings: MixSettings) -> DataF
     def compute() -> DataFrame:
         units = to_scratch(_count_words(docs))
         by_size = units.groupBy("source_key", "source", "size")
-        sizes = to_scratch(by_size.agg(F.sum("words").alias("words"), F.count("*").alias("n_units")))
+        sizes = to_scratch(by_size.agg(F.sum("words").alias("words"), F.count("*").alias("n")))
         sources = sizes.groupBy("source_key", "source").agg(
             F.sum("words").alias("source_size"),
-            F.ceil(F.sum("n_units") / LOT_SIZE).alias("n_lots"),
+            F.ceil(F.sum("n") / LOT_SIZE).alias("n_lots"),
             F.min(F.nullif("size", F.lit(0))).alias("least_size"),
         )
         targets = _with_targets(weigh(to_scratch(sources)), settings)

@@ -175,8 +175,9 @@ def _search(
         F.flatten("queries.embedding").alias("query_vectors"),
     )
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1)))
-    visits = lookup(shards.withColumn("block", every_block), materialize(blocks, "block"), how="inner")
-    found = visits.drop("shard", "block").mapInArrow(partial(_visit, pivots, k, share), _FOUND_SCHEMA)
+    visits = shards.withColumn("block", every_block)
+    visits = lookup(visits, materialize(blocks, "block"), how="inner").drop("shard", "block")
+    found = visits.mapInArrow(partial(_visit, pivots, k, share), _FOUND_SCHEMA)
     return top_k(found, ["query_id"], ["score", "vec_id"], k)
 
 
@@ -192,7 +193,7 @@ def _visit(
 def _search_shard(
     pivots: np.ndarray, k: int, share: float, visit: dict[str, np.ndarray]
 ) -> pa.RecordBatch:
-    """A block's best `k` in one shard. `depth` is the share that had to be reranked to find each."""
+    """A block's best `k` in one shard. `depth` is the share that must be reranked to find each."""
     ids = visit["ids"]
     vectors = visit["vectors"].reshape(-1, pivots.shape[1])
     queries = visit["query_vectors"].reshape(-1, pivots.shape[1])

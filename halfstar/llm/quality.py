@@ -51,7 +51,8 @@ class QualityClassifier:
 
     def log_odds(self, text: Column | str) -> Column:
         """The log odds that a whole text is good, if nothing is known about where it is from."""
-        return map_texts(text, lambda some: pa.array(self.model.log_odds(_features(some))), "double")
+        model = self.model
+        return map_texts(text, lambda some: pa.array(model.log_odds(_features(some))), "double")
 
 
 @dataclass(frozen=True)
@@ -149,7 +150,7 @@ def estimate_priors(paths: DataFrame, fallback_mean: float) -> SitePriors:
     }
     s = hosts.agg(
         F.expr("sum(good) / sum(n) AS mean"),
-        *(F.expr(f"sum({x}) FILTER (WHERE host IS NOT NULL) AS {name}") for name, x in sums.items()),
+        *(F.expr(f"sum({x}) FILTER (WHERE host IS NOT NULL) AS {key}") for key, x in sums.items()),
     ).first()
     weakest, strongest = PRIOR_STRENGTHS
     if s.n is None:
@@ -182,7 +183,8 @@ def section_of(url: Column | str) -> Column:
 def visible_text(html: Column | str) -> Column:
     """A page without scripts, styles, menus, comments and tags: enough to judge its prose."""
     hidden = r"(?is)<(script|style|nav|footer|title)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)"
-    lines = F.regexp_replace(F.regexp_replace(html, hidden, ""), r"(?i)</(p|div|li|h\d)>|<br>", "\n")
+    line_end = r"(?i)</(p|div|li|h\d)>|<br\s*/?>"
+    lines = F.regexp_replace(F.regexp_replace(html, hidden, ""), line_end, "\n")
     return F.trim(F.regexp_replace(lines, r"<[^<>]*>|&#?\w+;", ""))
 
 

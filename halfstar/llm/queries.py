@@ -135,7 +135,8 @@ def exact_duplicates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the documents to a digest index, and say for each which row stays for its text."""
-    return DigestIndex(output_folder(spark, output_dir, "digests")).add(read_corpus(spark, data_dir))
+    index = DigestIndex(output_folder(spark, output_dir, "digests"))
+    return index.add(read_corpus(spark, data_dir))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +181,8 @@ WITH RECURSIVE words AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))]) AS s
+           unnest([array_to_string(w[i:i + 2], ' ')
+                   FOR i IN range(1, greatest(len(w) - 1, 2))]) AS s
     FROM words WHERE len(w) > 0
 ), sizes AS (
     SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
