@@ -6,8 +6,10 @@ end, whatever surrounds them. Cutting there gives chunks of about a word, most o
 
 import os
 import string
+from array import array
 from collections.abc import Callable, Iterable, Sequence
-from struct import pack
+from itertools import compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -66,16 +68,17 @@ class ChunkEncoder:
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = pa.array(self._look_up(distinct), pa.large_binary()).take(chunks.indices)
         id_bytes, offsets = Ragged.of_bytes(packed)
-        return Ragged(id_bytes.view("<i4"), offsets[np.searchsorted(cuts, texts.offsets)] // 4)
+        return Ragged(id_bytes.view(np.int32), offsets[np.searchsorted(cuts, texts.offsets)] // 4)
 
     def _look_up(self, chunks: list[bytes]) -> list[bytes]:
         if self._n_bytes > MEMORY_BYTES:
             self._packed_ids, self._n_bytes = {}, 0
         found = list(map(self._packed_ids.get, chunks))
         # In sorted order, an encoder can reuse its work on the start that two chunks share.
-        missing = sorted((i for i, ids in enumerate(found) if ids is None), key=chunks.__getitem__)
-        encoded = self._encode_chunks([chunks[i].decode() for i in missing])
-        for i, ids in zip(missing, encoded, strict=True):
-            found[i] = self._packed_ids[chunks[i]] = pack(f"<{len(ids)}i", *ids)
-        self._n_bytes += sum(_ENTRY_BYTES + len(chunks[i]) + len(found[i]) for i in missing)
-        return found
+        missing = sorted(compress(chunks, map(not_, found)))
+        encoded = self._encode_chunks(list(map(bytes.decode, missing)))
+        packed = [array("i", ids).tobytes() for ids in encoded]
+        new = dict(zip(missing, packed, strict=True))
+        self._packed_ids |= new
+        self._n_bytes += _ENTRY_BYTES * len(new) + sum(map(len, missing)) + sum(map(len, packed))
+        return list(map(new.get, chunks, found))

@@ -9,6 +9,8 @@ each task's output exactly once.
 
 import json
 import os
+import re
+from codecs import charmap_decode
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
@@ -55,6 +57,15 @@ _HEAD = {
 _PLAIN_SCHEMA = pa.schema({**_HEAD, "ids": pa.binary(), "counts": pa.list_(pa.int64())})
 _CODED_SCHEMA = pa.schema({**_HEAD, "checkpoints": pa.binary(), "stream": pa.binary()})
 
+# Latin or Cyrillic letters after at most one space, which are always a single match of the pattern.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+")
+
+# How byte-level vocabularies spell bytes: printable ones as in Latin-1, the others from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_BYTE_ALPHABET = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -161,16 +172,24 @@ def _library_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenize_match = tokenizer.model.tokenize
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def encode(texts: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(texts), 1024):
-            some = texts[first : first + 1024]
-            yield from (e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+    def encode_chunks(chunks: list[str]) -> Iterator[list[int]]:
+        """Most of the library's time goes into splitting, which a plain word can do without."""
+        for chunk in chunks:
+            if _PLAIN_WORD.fullmatch(chunk):
+                spelt, _ = charmap_decode(chunk.encode(), "strict", _BYTE_ALPHABET)
+                yield [token.id for token in tokenize_match(spelt)]
+            else:
+                yield encode(chunk)
 
     def encode_whole(texts: pa.Array) -> Ragged:
-        return Ragged.of_rows([np.array(ids, np.int32) for ids in encode(texts.to_pylist())])
+        return Ragged.of_rows([np.array(encode(text), np.int32) for text in texts.to_pylist()])
 
-    return ChunkEncoder(encode) if _splits_as_usual(json.loads(definition)) else encode_whole
+    return ChunkEncoder(encode_chunks) if _splits_as_usual(json.loads(definition)) else encode_whole
 
 
 def _splits_as_usual(definition: dict) -> bool:
