@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
+from halfstar.functions.vectors import to_matrix
 from halfstar.llm import rans
 from halfstar.llm.batches import (
     PerWorker,
@@ -40,6 +41,7 @@ from halfstar.storage.versions import Versions
 BLOCK_IDS = 1 << 16
 # How many ids the coder works on at once.
 BATCH_IDS = 1 << 22
+_COUNTING_TASKS = 8
 
 _LAYOUT = {
     "precision_bits": rans.PRECISION_BITS,
@@ -149,11 +151,17 @@ def _in_shards(docs: DataFrame) -> DataFrame:
 
 
 def _count_ids(totals: DataFrame, n_symbols: int) -> np.ndarray:
-    by_shard = totals.select(F.posexplode("counts").alias("id", "n")).where("n > 0")
-    summed = by_shard.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(n_symbols, np.int64)
-    counts[summed["id"].to_numpy()] = summed["n"].to_numpy()
-    return counts
+    """Add up the shards' counts as whole vectors, in a fixed number of groups."""
+
+    def add_up(batches: Batches) -> Batches:
+        total = np.zeros(n_symbols, np.int64)
+        for batch in batches:
+            total += to_matrix(batch["counts"]).sum(axis=0)
+        yield pa.record_batch({"counts": [total]})
+
+    groups = totals.select("counts").repartition(_COUNTING_TASKS)
+    sums = groups.mapInArrow(add_up, groups.schema).toArrow()["counts"]
+    return sum((row.values.to_numpy() for row in sums), np.zeros(n_symbols, np.int64))
 
 
 def _shard_starts(totals: DataFrame) -> DataFrame:
