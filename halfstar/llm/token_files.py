@@ -88,10 +88,10 @@ def write_token_files(
     with scratch_scope(), Versions(output).publish() as version:
         pack = partial(_pack_blocks, encoder, end_id, n_symbols)
         plain = to_scratch(_in_shards(docs).mapInArrow(pack, from_arrow_schema(_PLAIN_SCHEMA)))
-        release_shuffles(spark)
-
         totals = plain.where(F.isnotnull("counts"))
         counts = _count_ids(totals, n_symbols)
+        release_shuffles(spark)
+
         frequencies = rans.scale_counts(counts).tolist()
         blocks = (
             plain.where(F.isnotnull("ids"))
@@ -254,8 +254,8 @@ def _encode_blocks(frequencies: list[int], batches: Batches) -> Batches:
     for batch in _coder_loads(batches):
         blocks = coder.encode([np.frombuffer(ids.as_buffer(), id_type) for ids in batch["ids"]])
         _, checkpoints, streams = zip(*blocks, strict=True)
-        head = [batch[name] for name in _HEAD]
-        yield pa.record_batch([*head, pa.array(checkpoints), pa.array(streams)], _CODED_SCHEMA.names)
+        columns = [*(batch[name] for name in _HEAD), pa.array(checkpoints), pa.array(streams)]
+        yield pa.record_batch(columns, _CODED_SCHEMA.names)
 
 
 def _blocks_of(batch: pa.RecordBatch) -> list[rans.Block]:
