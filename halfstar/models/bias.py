@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import shrunk_mean
 from halfstar.operators.entities import stack_entities
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import HotKeys, fits_broadcast, lookup
 from halfstar.operators.profiles import rating_sums
 from halfstar.storage.scratch import SizedTable, materialize
 
@@ -129,6 +129,9 @@ def fit_bias_model(
     mu = sums.stats["mu"] if mu is None else mu
     value = shrunk_mean(F.col("total") - F.col("n") * mu, F.col("n"), lam)
     model = BiasModel(mu, float(lam), {first: sums.select("n", value.alias(first.column))}, fitting)
+    if not fits_broadcast(model.tables[first]):
+        # One scan finds the hot keys of all the joins to come.
+        HotKeys.find_each(ratings, [effect.key for effect in effects[:-1]])
     for effect in later:
         model = model.extend(ratings, effect)
     return model
