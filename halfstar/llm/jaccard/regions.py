@@ -42,8 +42,8 @@ def first_regions(space: ShingleSpace, sets: DataFrame) -> DataFrame:
         )
         size = F.col("size")
         in_reach = space.links(size, F.col("least")) & space.links(F.col("most"), size)
-        visits = lookup(prefixes, materialize(windows, "shingle"), how="inner").where(in_reach)
-        members = visits.select("pivot_id", "set_id", "home").distinct()
+        visits = lookup(prefixes, materialize(windows, "shingle"), how="inner", may_broadcast=False)
+        members = visits.where(in_reach).select("pivot_id", "set_id", "home").distinct()
         return members.select(
             F.col("pivot_id").cast("string").alias("region"),
             "set_id",
@@ -67,7 +67,7 @@ def _shared_prefixes(space: ShingleSpace, sets: DataFrame) -> DataFrame:
     release_shuffles(sets.sparkSession)
 
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("n_holders"), "shingle")
-    ranked = lookup(postings, shared, how="inner").withColumn(
+    ranked = lookup(postings, shared, how="inner", may_broadcast=False).withColumn(
         "n_from_here", F.row_number().over(commonest_first).cast("long")
     )
     # A link's rarest shared shingle needs enough commoner ones behind it to make up the overlap.

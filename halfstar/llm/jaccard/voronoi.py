@@ -69,7 +69,7 @@ def _place(space: ShingleSpace, members: DataFrame, sets: SizedTable) -> DataFra
     radius = float(space.radius) + _ROUNDING
     shingles, nearest = F.col("shingles"), F.array_min("distances")
     pivots = materialize(_choose_pivots(space, members, sets), "region")
-    measured = lookup(members, sets, pivots, how="inner").withColumn(
+    measured = lookup(members, sets, pivots, how="inner", may_broadcast=False).withColumn(
         "distances", F.transform("pivots", lambda pivot: distance(shingles, pivot))
     )
 
@@ -117,7 +117,8 @@ def _choose_pivots(space: ShingleSpace, members: DataFrame, sets: SizedTable) ->
     residents = members.where("is_resident").select("region", "set_id")
     drawn = top_k(residents, ["region"], [F.xxhash64("region", "set_id")], PIVOT_SAMPLE)
     in_order = F.sort_array(F.collect_list(F.struct("position", "shingles")))["shingles"]
-    samples = lookup(drawn, sets, how="inner").groupBy("region").agg(in_order.alias("sample"))
+    sampled = lookup(drawn, sets, how="inner", may_broadcast=False)
+    samples = sampled.groupBy("region").agg(in_order.alias("sample"))
     return samples.select("region", centres("sample").alias("pivots"))
 
 
