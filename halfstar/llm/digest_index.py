@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.rows import ROW_KEY, keep_once, row_key
+from halfstar.operators.cleaning import fingerprint_from, fingerprint_sums
 from halfstar.operators.joins import lookup, shuffle_partitions
 from halfstar.storage.folders import Folder, passing_table_name
 from halfstar.storage.scratch import materialize, to_scratch
@@ -25,9 +26,9 @@ class DigestIndex:
 
     Texts are equal if their bytes are, and null equals empty. The first delivery to bring a text
     keeps it, in its row with the largest `doc_id`; a null id counts as the smallest. A delivery
-    whose tag the index knows is not added again and gets the same answer as before, so a stopped
-    job can be rerun. The first delivery fixes the number of buckets, by default at the session's
-    shuffle partitions.
+    that the index knows, by its tag or without one by its rows, is not added again and gets the
+    same answer as before, so a stopped job can be rerun. The first delivery fixes the number of
+    buckets, by default at the session's shuffle partitions.
     """
 
     def __init__(self, folder: Folder, n_buckets: int | None = None):
@@ -79,7 +80,9 @@ class DigestIndex:
 
     def _decide(self, docs: DataFrame, tag: str) -> DataFrame:
         digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
-        rows = to_scratch(docs.select(F.col("doc_id").cast("long"), *row_key(), digest))
+        digested = docs.select(F.col("doc_id").cast("long"), *row_key(), digest)
+        stored = materialize(digested, sums=fingerprint_sums(["doc_id", "digest"]))
+        rows, tag = stored.frame, tag or fingerprint_from(stored.stats["sums"])
         texts = to_scratch(
             rows.groupBy("digest").agg(
                 F.max("doc_id").alias("last_id"), F.count("*").alias("group_size")

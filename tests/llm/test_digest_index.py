@@ -63,7 +63,7 @@ def test_the_index_is_bucketed_and_sorted_and_never_shuffled(spark, output, caps
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows(odd_docs, output):
     index = DigestIndex(output)
-    assert rows_of(index.add(odd_docs, "odd"), *DECISION) == [
+    assert rows_of(index.add(odd_docs), *DECISION) == [
         (None, None, 1, True),
         (None, 4, 3, False),
         (1, 2, 3, False),
@@ -75,7 +75,7 @@ def test_odd_rows(odd_docs, output):
         (6, 6, 1, True),
         (6, 6, 1, True),
     ]
-    kept = index.drop_copies(odd_docs, "odd")
+    kept = index.drop_copies(odd_docs)
     assert kept.columns == odd_docs.columns
     assert rows_of(kept, "doc_id") == [(None,), (2,), (4,), (5,), (6,), (6,)]
 
