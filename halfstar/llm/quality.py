@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.vectors import from_matrix
 from halfstar.llm.batches import Ragged, map_texts
-from halfstar.llm.training import Logistic, sample_labelled, sigmoid
+from halfstar.llm.training import Logistic, sample_labelled
 from halfstar.llm.words import WHITE_SPACE, distinct_per_row, hash_shingles, hash_words
 from halfstar.operators.joins import lookup
 from halfstar.storage.scratch import materialize, scratch_scope, to_scratch
@@ -73,8 +74,9 @@ def fit_quality(
     """
     with scratch_scope():
         sample = sample_labelled(docs, labels, max_rows_per_class)
-        features = map_texts("text", lambda some: pa.array(list(_features(some))), "array<double>")
-        return QualityClassifier(sample.fit_logistic(features, N_FEATURES, 1.0), sample.base_rate)
+        features = map_texts("text", lambda some: from_matrix(_features(some)), "array<double>")
+        model = Logistic.fit(*sample.to_arrays(features, N_FEATURES), penalty=1.0)
+    return QualityClassifier(model, sample.base_rate)
 
 
 def score_quality(
@@ -99,7 +101,7 @@ def shrink_by_site(evidence: DataFrame, base_rate: float) -> DataFrame:
 
     That prior leaves the row itself out, so that its evidence counts once.
     """
-    rows = evidence.withColumn("text_score", sigmoid(F.col("log_odds")))
+    rows = evidence.withColumn("text_score", _sigmoid(F.col("log_odds")))
     good, n = F.col("good"), F.col("n")
     paths = to_scratch(
         rows.groupBy("host", "path").agg(
@@ -121,7 +123,7 @@ def shrink_by_site(evidence: DataFrame, base_rate: float) -> DataFrame:
     shift = F.log(prior / (1 - prior)) - math.log(base_rate / (1 - base_rate))
     return sites.select(
         "doc_id",
-        sigmoid(F.col("log_odds") + shift).alias("score"),
+        _sigmoid(F.col("log_odds") + shift).alias("score"),
         "text_score",
         F.coalesce("host_quality", F.lit(priors.mean)).alias("host_quality"),
         share(good, n).alias("path_quality"),
@@ -188,6 +190,10 @@ def visible_text(html: Column | str) -> Column:
     return F.trim(F.regexp_replace(lines, r"<[^<>]*>|&#?\w+;", ""))
 
 
+def _sigmoid(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def _path_priors(paths: DataFrame, priors: SitePriors) -> DataFrame:
     """Per path: the share `expected` from the host's other paths, and that belief's `strength`."""
     n, weight, weighted = F.col("n"), F.col("weight"), F.col("weighted")

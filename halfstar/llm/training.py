@@ -26,28 +26,29 @@ class LabelledSample:
         """The share of label 1 among all labels, kept off 0 and 1."""
         return (self.n_labelled[1] + 1) / (sum(self.n_labelled) + 2)
 
-    def fit_logistic(self, features: Column, n_features: int, penalty: float) -> "Logistic":
-        """Regress the label on an array of features, weighting the labels back to their shares."""
+    def to_arrays(self, features: Column, n_features: int) -> tuple[np.ndarray, ...]:
+        """Each row's array of features, its label, and a weight that restores the label's share."""
         table = self.rows.select("doc_id", "label", features.alias("x")).toArrow().sort_by("doc_id")
         labels = table["label"].to_numpy()
         values = table["x"].combine_chunks().flatten().to_numpy().reshape(-1, n_features)
         shares = np.array([1 - self.base_rate, self.base_rate])
         weights = shares[labels] * len(labels) / np.bincount(labels, minlength=2)[labels]
-        return Logistic.fit(values, labels, weights, penalty)
+        return values, labels, weights
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """A linear model of the log odds."""
+    """A linear model of the log odds, and the penalised `loss` at which its fit ended."""
 
     slopes: np.ndarray
     intercept: float
+    loss: float
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, weights: np.ndarray, penalty: float) -> "Logistic":
         """Newton's method on standardised features with a ridge penalty; even odds without rows."""
         if len(y) == 0:
-            return cls(np.zeros(x.shape[1]), 0.0)
+            return cls(np.zeros(x.shape[1]), 0.0, 0.0)
         centre, spread = x.mean(axis=0), x.std(axis=0)
         spread = np.where(spread > 1e-9, spread, np.inf)
         design = np.column_stack([(x - centre) / spread, np.ones(len(y))])
@@ -67,7 +68,7 @@ class Logistic:
             if np.abs(step).max() < _NEWTON_TOLERANCE:
                 break
         slopes = beta[:-1] / spread
-        return cls(slopes, float(beta[-1] - slopes @ centre))
+        return cls(slopes, float(beta[-1] - slopes @ centre), loss(beta))
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:
         return x @ self.slopes + self.intercept
@@ -77,10 +78,6 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def sigmoid(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
-
-
 def hash_sample(rows: DataFrame, key: str, n_rows: int, limit: int) -> DataFrame:
     """At most `limit` of `n_rows` rows: those whose key hashes to the smallest `draw`."""
     drawn = rows.withColumn("draw", F.xxhash64(key) / 2.0**64 + 0.5)

@@ -54,6 +54,12 @@ def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark, model):
     assert verdicts(spark, model, [COPIED_PASSAGE]) == [False]
 
 
+def test_a_few_words_weigh_less_than_many_at_the_same_density(spark, model):
+    docs = documents_of(spark, ["w1 blorp", "w1 blorp " * 3])
+    (_, short), (_, long) = rows_of(docs.select("doc_id", model.score("text")))
+    assert short < long
+
+
 def test_both_models_are_probability_distributions(model):
     models = model.models.get()
     words = models.words.to_numpy()
