@@ -33,10 +33,10 @@ _ROUNDING = 1e-9
 def voronoi_cells(
     space: ShingleSpace, members: DataFrame, sets: SizedTable, leaf_size: int
 ) -> DataFrame:
-    """The members of the final cells: `cell`, `set_id`, `is_resident`, `size`, `n_copies`,
+    """The members of the final cells, as `cell`, `set_id`, `is_resident`, `size` and `n_copies`.
 
-    the shingles in which a set `differs` from the cell's pivot, and whether it `is_core`: within
-    half the radius of the pivot, and hence linked with every other such set.
+    `differs` lists the shingles in which a set differs from the cell's pivot. It `is_core` if it is
+    within half the radius of that pivot, and hence linked with every other such set.
     """
     finished = []
     regions = materialize(_joinable(members, "region"), "region")
