@@ -70,6 +70,7 @@ class PerWorker(Generic[Helper]):
         slot = self._slot.value
         if "built" not in slot:
             slot["built"] = pickle.loads(slot["recipe"])()
+            del slot["recipe"]
         return slot["built"]
 
 
@@ -85,6 +86,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retur
         for texts in batches:
             for some in text_slices(texts):
                 yield compute(texts[some])
+            pa.default_memory_pool().release_unused()
 
     return by_slices(text_or_empty(text))
 

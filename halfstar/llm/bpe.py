@@ -24,7 +24,7 @@ from halfstar.llm.batches import PerWorker, Ragged, map_texts, text_or_empty
 from halfstar.llm.chunks import SPLIT_PATTERN, ChunkEncoder, chunk_offsets
 
 # How many verdicts on pairs of tokens a worker remembers.
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 17
 
 
 class BytePairCodec:
@@ -90,8 +90,9 @@ class PrefixTable:
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
         # For each start of a token, the tokens that it ends with, longest first.
+        tokens = {token: token for token in ranks}
         self._endings = {
-            start: [start[i:] for i in range(len(start)) if start[i:] in ranks]
+            start: tuple(tokens[start[i:]] for i in range(len(start)) if start[i:] in tokens)
             for start in {token[: i + 1] for token in ranks for i in range(len(token))}
         }
         self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._merges_into)
@@ -182,7 +183,8 @@ class _Codec:
         right = cuts[cuts > last].min(initial=len(data))
         changed = data[left:first].tobytes() + inserted.encode() + data[last:right].tobytes()
         before, after = np.searchsorted(token_offsets, [left, right])
-        return np.concatenate([ids[:before], self.encode(pa.array([changed])).values, ids[after:]])
+        (new_ids,) = self._encode_chunks([changed.decode()])
+        return np.concatenate([ids[:before], np.array(new_ids, np.int32), ids[after:]])
 
     def _spell(self, ids: np.ndarray) -> Ragged:
         tokens = self._tokens.take(ids)

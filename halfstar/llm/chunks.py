@@ -8,11 +8,10 @@ import os
 import string
 from array import array
 from collections.abc import Callable, Iterable, Sequence
-from itertools import compress
-from operator import not_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from halfstar.llm.batches import Ragged, is_among
 from halfstar.llm.words import WHITE_SPACE
@@ -21,8 +20,9 @@ from halfstar.llm.words import WHITE_SPACE
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The memory of chunks is emptied when it reaches this size. That costs time, never a result.
-MEMORY_BYTES = 160 << 20
-_ENTRY_BYTES = 120
+MEMORY_BYTES = 56 << 20
+_MEMORY_SCHEMA = pa.schema({"chunk": pa.binary(), "ids": pa.binary()})
+_MEMORY_PARTS = 256
 
 # The first bytes of all white space characters in UTF-8.
 _MAY_START_SPACE = WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
@@ -58,27 +58,35 @@ class ChunkEncoder:
 
     def __init__(self, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._encode_chunks = encode_chunks
-        self._packed_ids: dict[bytes, bytes] = {}
-        self._n_bytes = 0
+        self._memory = _MEMORY_SCHEMA.empty_table()
 
     def __call__(self, texts: pa.Array) -> Ragged:
         texts = Ragged.of_bytes(texts)
         cuts = chunk_offsets(texts)
         chunks = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._look_up(distinct), pa.large_binary()).take(chunks.indices)
-        id_bytes, offsets = Ragged.of_bytes(packed)
+        id_bytes, offsets = Ragged.of_bytes(self._look_up(chunks.dictionary).take(chunks.indices))
         return Ragged(id_bytes.view(np.int32), offsets[np.searchsorted(cuts, texts.offsets)] // 4)
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        if self._n_bytes > MEMORY_BYTES:
-            self._packed_ids, self._n_bytes = {}, 0
-        found = list(map(self._packed_ids.get, chunks))
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks, each as the bytes of 32-bit numbers."""
+        places = pc.index_in(self._memory["chunk"], chunks)
+        known_ids = self._memory["ids"].filter(places.is_valid())
+        known = places.drop_null().to_numpy()
+
         # In sorted order, an encoder can reuse its work on the start that two chunks share.
-        missing = sorted(compress(chunks, map(not_, found)))
-        encoded = self._encode_chunks(list(map(bytes.decode, missing)))
-        packed = [array("i", ids).tobytes() for ids in encoded]
-        new = dict(zip(missing, packed, strict=True))
-        self._packed_ids |= new
-        self._n_bytes += _ENTRY_BYTES * len(new) + sum(map(len, missing)) + sum(map(len, packed))
-        return list(map(new.get, chunks, found))
+        new = np.delete(np.arange(len(chunks)), known)
+        new = new[pc.sort_indices(chunks.take(new)).to_numpy()]
+        rows = np.empty(len(chunks), np.int64)
+        rows[np.concatenate([known, new])] = np.arange(len(chunks))
+        return pa.concat_arrays([*known_ids.chunks, self._learn(chunks.take(new))]).take(rows)
+
+    def _learn(self, chunks: pa.Array) -> pa.Array:
+        texts = chunks.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        packed = [array("i", ids).tobytes() for ids in self._encode_chunks(texts)]
+        ids = pa.array(packed, pa.binary())
+        if self._memory.get_total_buffer_size() > MEMORY_BYTES:
+            self._memory = _MEMORY_SCHEMA.empty_table()
+        elif self._memory["ids"].num_chunks > _MEMORY_PARTS:
+            self._memory = self._memory.combine_chunks()
+        self._memory = pa.concat_tables([self._memory, pa.table({"chunk": chunks, "ids": ids})])
+        return ids
