@@ -3,7 +3,7 @@
 import io
 import warnings
 import zipfile
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 
 from halfstar.operators.cleaning import usable
 from halfstar.sources.tables import RATING_SCHEMA, TABLE_SCHEMAS
@@ -100,8 +101,11 @@ def counting_rows(spark):
     first_stage = context._jsc.sc().dagScheduler().nextStageId()
     yield counts
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    stage_ids = range(first_stage, context._jsc.sc().dagScheduler().nextStageId())
-    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stage_ids]
+    stages = []
+    for stage_id in range(first_stage, context._jsc.sc().dagScheduler().nextStageId()):
+        # A long session forgets skipped stages first, and those moved no rows.
+        with suppress(Py4JJavaError):
+            stages.append(context._jsc.sc().statusStore().lastStageAttempt(stage_id))
     counts.read = sum(stage.inputRecords() for stage in stages)
     counts.written = sum(stage.outputRecords() for stage in stages)
     counts.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
