@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Write options for sorted tables that are read in narrow slices: a filter skips whole pages.
-SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+PAGE_ROWS = 2_000
+SMALL_PAGES = {"parquet.page.row.count.limit": str(PAGE_ROWS)}
 
 
 @dataclass(frozen=True)

@@ -12,11 +12,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halfstar.storage.folders import SMALL_PAGES, Folder
+from halfstar.storage.folders import PAGE_ROWS, SMALL_PAGES, Folder
 from halfstar.storage.scratch import small_frame
 from halfstar.storage.versions import Versions
 
@@ -28,6 +28,7 @@ SLOT_BITS = 24
 MAX_SOUGHT_SLOTS = 2_000
 
 _RUNS_FILE = "runs.json"
+_LONGEST_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 
 class _BatchedTable(ABC):
@@ -53,13 +54,27 @@ class _BatchedTable(ABC):
         slots = [slot for (slot,) in keys.select(self._slot).take(MAX_SOUGHT_SLOTS + 1)]
         if len(slots) > MAX_SOUGHT_SLOTS:
             return self.read()
-        sought = F.expr(f"_slot IN ({', '.join(map(str, slots or [-1]))})")
-        return self._combine([self._scan(run).where(sought) for run in self._runs()])
+        slots = sorted(set(slots)) or [-1]
+        return self._combine(
+            [self._scan(run).where(self._in_slots(slots, run)) for run in self._runs()]
+        )
 
     @abstractmethod
     def _merge(self, runs: list[DataFrame]) -> DataFrame:
         """The rows of two or more runs, given newest first."""
 
+    def _in_slots(self, slots: list[int], run: dict) -> Column:
+        """A test by which Parquet skips all pages of the run that hold none of the slots.
+
+        Pages are compared with each value of a short list, but only with the two ends of a long
+        one. So the slots are repeated in short lists, unless they touch nearly every page anyway.
+        """
+        step = max(int(self.spark.conf.get(_LONGEST_LIST_SETTING)), 1)
+        if len(slots) <= step or len(slots) * PAGE_ROWS >= 2 * run["n_rows"]:
+            return F.expr(_slot_among(slots))
+        short_lists = (_slot_among(slots[i : i + step]) for i in range(0, len(slots), step))
+        return F.expr(f"{_slot_among(slots)} AND ({' OR '.join(short_lists)})")
+
     def _combine(self, runs: list[DataFrame]) -> DataFrame:
         if not runs:
             return small_frame(self.spark, [], self.schema)
@@ -132,6 +147,10 @@ class KeyedTable(_BatchedTable):
         return changes.select(*self.columns).unionByName(untouched)
 
 
+def _slot_among(slots: list[int]) -> str:
+    return f"_slot IN ({', '.join(map(str, slots))})"
+
+
 def _n_of_like_size(runs: list[dict]) -> int:
     """How many of the newest runs are each at most twice as large as all newer ones together."""
     n_newer_rows = 0

@@ -80,6 +80,17 @@ def test_small_batches_neither_scan_nor_rewrite_a_large_table(spark, output, mon
     assert rows_of(table.read().groupBy("value").count()) == [("new", 4), ("old", 299_996)]
 
 
+@pytest.mark.parametrize("n_keys", [0, 11, 60])
+def test_a_batch_reads_about_one_page_per_key(spark, output, n_keys):
+    table = KeyedTable(output, SCHEMA, ["key"])
+    table.replace(spark.range(600_000).selectExpr("id AS key", "'old' AS value"))
+    batch = spark.range(n_keys).selectExpr("id AS key")
+    with counting_rows(spark) as rows:
+        found = rows_of(table.read_near(batch))
+    assert {(key, "old") for key in range(n_keys)} <= set(found)
+    assert rows.read <= 2_500 * n_keys
+
+
 def test_sizes_include_texts_and_arrays(spark):
     rows = spark.range(100).select(
         "id", F.repeat(F.lit("x"), 1000).alias("text"), F.array_repeat("id", 500).alias("numbers")
