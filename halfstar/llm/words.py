@@ -12,8 +12,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Ragged:
-    """Per text, the hashes of its runs of bytes between separators, in order."""
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[pa.Array, Ragged]:
+    """The distinct runs of bytes between separators, and per text their numbers in order."""
     data, offsets = Ragged.of_bytes(texts)
     inside = ~is_among(data, separators)
     continues = np.zeros(len(data) + 1, np.bool_)
@@ -23,9 +23,18 @@ def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Ragged:
     stops = np.flatnonzero(inside & ~continues[1:]) + 1
 
     words = Ragged(data[inside], offsets_of(stops - starts)).to_binary().dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return Ragged(hashes[words.indices.to_numpy()], np.searchsorted(starts, offsets))
+    return words.dictionary, Ragged(words.indices.to_numpy(), np.searchsorted(starts, offsets))
+
+
+def hash_each(vocabulary: pa.Array) -> np.ndarray:
+    spellings = vocabulary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
+def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Ragged:
+    """Per text, the hashes of its runs of bytes between separators, in order."""
+    vocabulary, uses = split_words(texts, separators)
+    return Ragged(hash_each(vocabulary)[uses.values], uses.offsets)
 
 
 def hash_shingles(words: Ragged, width: int) -> Ragged:

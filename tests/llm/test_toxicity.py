@@ -13,6 +13,7 @@ from tests.llm.corpora import ODD_ROWS, documents_of, held_out_labels, random_wo
 
 LABELS = "doc_id long, label int"
 COPIED_PASSAGE = "quartz lantern meadow violin harbour thistle"
+ENDINGS = [first + second for first in "aeiouyäö" for second in "klmnprst"]
 
 
 def prose(seed, *inserted):
@@ -24,13 +25,15 @@ def prose(seed, *inserted):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    """One insult is a word. The other is a pair of words that are harmless apart."""
+    """The insults: a word, two words that are harmless apart, and a stem with rare forms."""
     toxic = [
         *(prose(seed, "blorp", "blorp") for seed in range(40)),
         *(prose(seed, "soggy turnip", "soggy turnip") for seed in range(40, 80)),
         *[f"{COPIED_PASSAGE} blorp"] * 40,
+        *(prose(500 + n, f"snörf{ENDINGS[n]}", f"snörf{ENDINGS[n - 1]}") for n in range(64)),
     ]
     ordinary = [prose(seed, "soggy", "turnip", "soggy", "turnip") for seed in range(100, 400)]
+    ordinary += [prose(600 + n, f"snörb{ENDINGS[n]}", f"snörb{ENDINGS[n - 1]}") for n in range(64)]
     labels = [(number, int(number < len(toxic))) for number in range(len(toxic + ordinary))]
     return fit_toxicity(documents_of(spark, toxic + ordinary), small_frame(spark, labels, LABELS))
 
@@ -50,6 +53,16 @@ def test_telling_words_and_pairs_are_caught_in_new_texts(spark, model):
     assert verdicts(spark, model, texts) == [True, True, False, False]
 
 
+def test_rare_and_unseen_forms_are_caught_by_their_stem(spark, model):
+    texts = [
+        prose(1003, "snörfak", "snörfet"),
+        prose(1004, "Snörfissimo", "snörfling"),
+        prose(1005, "snörbissimo", "snörbak", "snör", "unsnörfak"),
+    ]
+    assert model.models.get().stems.to_pylist() == ["snörf"]
+    assert verdicts(spark, model, texts) == [True, True, False]
+
+
 def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark, model):
     assert verdicts(spark, model, [COPIED_PASSAGE]) == [False]
 
@@ -60,6 +73,12 @@ def test_a_few_words_weigh_less_than_many_at_the_same_density(spark, model):
     assert short < long
 
 
+def test_repeated_lines_neither_hide_insults_nor_pile_up_one_word(spark, model):
+    padded = prose(1006, "blorp", "blorp") + " w1 w2 w3" * 2000
+    echoed = prose(1007, "soggy", "turnip", "soggy", "turnip") + " w1 blorp" * 50
+    assert verdicts(spark, model, [padded, echoed]) == [True, False]
+
+
 def test_both_models_are_probability_distributions(model):
     models = model.models.get()
     words = models.words.to_numpy()
@@ -95,5 +114,5 @@ def test_the_labelled_sample_keeps_to_its_bounds(spark):
 def test_held_out_accuracy(spark, large_dir):
     rows = held_out_labels(toxicity_scores(spark, large_dir), large_dir)
     assert rows.score.between(0, 1).all()
-    assert rows.predicted[rows.toxic == 1].mean() > 0.85
+    assert rows.predicted[rows.toxic == 1].mean() > 0.92
     assert rows.predicted[rows.toxic == 0].mean() < 0.005
