@@ -26,6 +26,8 @@ RUNS_PER_MERGE = 8
 SLOT_BITS = 24
 # A batch with more keys than this is not looked up page by page, but by a scan.
 MAX_SOUGHT_SLOTS = 2_000
+# Nor is a run of which the batch's pages would make up more than this share.
+MAX_SOUGHT_SHARE = 0.25
 
 _RUNS_FILE = "runs.json"
 _LONGEST_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
@@ -67,10 +69,10 @@ class _BatchedTable(ABC):
         """A test by which Parquet skips all pages of the run that hold none of the slots.
 
         Pages are compared with each value of a short list, but only with the two ends of a long
-        one. So the slots are repeated in short lists, unless they touch nearly every page anyway.
+        one. So the slots are repeated in short lists, where that saves enough to pay for compiling.
         """
         step = max(int(self.spark.conf.get(_LONGEST_LIST_SETTING)), 1)
-        if len(slots) <= step or len(slots) * PAGE_ROWS >= 2 * run["n_rows"]:
+        if len(slots) <= step or len(slots) * PAGE_ROWS > MAX_SOUGHT_SHARE * run["n_rows"]:
             return F.expr(_slot_among(slots))
         short_lists = (_slot_among(slots[i : i + step]) for i in range(0, len(slots), step))
         return F.expr(f"{_slot_among(slots)} AND ({' OR '.join(short_lists)})")
