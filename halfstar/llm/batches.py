@@ -13,7 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are worked on in slices of about this size. A longer text is still taken whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 Helper = TypeVar("Helper")
 
@@ -86,13 +86,13 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retur
         for texts in batches:
             for some in text_slices(texts):
                 yield compute(texts[some])
-            pa.default_memory_pool().release_unused()
+                pa.default_memory_pool().release_unused()
 
     return by_slices(text_or_empty(text))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    return slices_of(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    return slices_of(pc.binary_length(texts).to_numpy(), n_bytes)
 
 
 def slices_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:

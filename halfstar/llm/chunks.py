@@ -20,7 +20,7 @@ from halfstar.llm.words import WHITE_SPACE
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The memory of chunks is emptied when it reaches this size. That costs time, never a result.
-MEMORY_BYTES = 56 << 20
+MEMORY_BYTES = 16 << 20
 _MEMORY_SCHEMA = pa.schema({"chunk": pa.binary(), "ids": pa.binary()})
 _MEMORY_PARTS = 256
 
@@ -56,8 +56,13 @@ def chunk_offsets(texts: Ragged) -> np.ndarray:
 class ChunkEncoder:
     """Turns texts into token ids, calling `encode_chunks` only for chunks that it has not met."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(
+        self,
+        encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]],
+        memory_bytes: int | None = None,
+    ):
         self._encode_chunks = encode_chunks
+        self._memory_bytes = memory_bytes
         self._memory = _MEMORY_SCHEMA.empty_table()
 
     def __call__(self, texts: pa.Array) -> Ragged:
@@ -84,7 +89,7 @@ class ChunkEncoder:
         texts = chunks.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         packed = [array("i", ids).tobytes() for ids in self._encode_chunks(texts)]
         ids = pa.array(packed, pa.binary())
-        if self._memory.get_total_buffer_size() > MEMORY_BYTES:
+        if self._memory.get_total_buffer_size() > (self._memory_bytes or MEMORY_BYTES):
             self._memory = _MEMORY_SCHEMA.empty_table()
         elif self._memory["ids"].num_chunks > _MEMORY_PARTS:
             self._memory = self._memory.combine_chunks()

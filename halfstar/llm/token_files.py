@@ -42,6 +42,9 @@ BLOCK_IDS = 1 << 16
 # How many ids the coder works on at once.
 BATCH_IDS = 1 << 22
 _COUNTING_TASKS = 8
+# The tokenizer's own tables are compact, which leaves room for longer slices and more known chunks.
+_SLICE_BYTES = 2 << 20
+_MEMORY_BYTES = 56 << 20
 
 _LAYOUT = {
     "precision_bits": rans.PRECISION_BITS,
@@ -197,7 +200,9 @@ def _library_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     def encode_whole(texts: pa.Array) -> Ragged:
         return Ragged.of_rows([np.array(encode(text), np.int32) for text in texts.to_pylist()])
 
-    return ChunkEncoder(encode_chunks) if _splits_as_usual(json.loads(definition)) else encode_whole
+    if _splits_as_usual(json.loads(definition)):
+        return ChunkEncoder(encode_chunks, _MEMORY_BYTES)
+    return encode_whole
 
 
 def _splits_as_usual(definition: dict) -> bool:
@@ -219,7 +224,8 @@ def _plain_type(n_symbols: int) -> str:
 def _pack_blocks(encoder: PerWorker, end_id: int, n_symbols: int, batches: Batches) -> Batches:
     """Tokenize one shard into plain blocks, whose `start` counts from the shard's own."""
     counts, position, shard = np.zeros(n_symbols, np.int64), 0, None
-    for docs in (batch[some] for batch in batches for some in text_slices(batch["text"])):
+    slices = (batch[some] for batch in batches for some in text_slices(batch["text"], _SLICE_BYTES))
+    for docs in slices:
         shard = docs["shard"][0].as_py()
         encoded = encoder.get()(docs["text"])
         ids = np.insert(encoded.values.astype(_plain_type(n_symbols)), encoded.offsets[1:], end_id)
