@@ -46,6 +46,23 @@ class Ragged(NamedTuple):
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    @property
+    def row_numbers(self) -> np.ndarray:
+        """The row of each value."""
+        return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
+
+    def sums(self) -> np.ndarray:
+        """The sum of each row, which is 0 for an empty one."""
+        filled = np.flatnonzero(self.lengths)
+        sums = np.zeros(len(self.offsets) - 1, np.result_type(self.values, np.int64))
+        sums[filled] = np.add.reduceat(self.values, self.offsets[filled], dtype=sums.dtype)
+        return sums
+
+    def take(self, rows: np.ndarray) -> "Ragged":
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        places = concatenated_ranges(self.offsets[rows], lengths)
+        return Ragged(self.values[places], offsets_of(lengths))
+
     def rows(self) -> Iterator[np.ndarray]:
         return (self.values[start:stop] for start, stop in pairwise(self.offsets.tolist()))
 

@@ -1,4 +1,4 @@
-"""Words and word sequences of a slice of texts, as 64-bit hashes."""
+"""Words and word sequences of a slice of texts, as exact numbers or as 64-bit hashes."""
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +12,34 @@ WHITE_SPACE = b" \t\n\v\f\r"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[pa.Array, Ragged]:
-    """The distinct runs of bytes between separators, and per text their numbers in order."""
-    data, offsets = Ragged.of_bytes(texts)
+def word_spans(texts: Ragged, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, Ragged]:
+    """Where each run of bytes between separators starts among the texts' bytes, and the runs."""
+    data, offsets = texts
     inside = ~is_among(data, separators)
     continues = np.zeros(len(data) + 1, np.bool_)
     continues[1:-1] = inside[:-1] & inside[1:]
     continues[offsets] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
     stops = np.flatnonzero(inside & ~continues[1:]) + 1
+    return starts, Ragged(data[inside], offsets_of(stops - starts))
+
+
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[pa.Array, Ragged]:
+    """The distinct runs of bytes between separators, and per text their numbers in order."""
+    data = Ragged.of_bytes(texts)
+    starts, spellings = word_spans(data, separators)
+    words = spellings.to_binary().dictionary_encode()
+    return words.dictionary, Ragged(words.indices.to_numpy(), np.searchsorted(starts, data.offsets))
+
+
+def numbered(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Equal numbers for equal values, counting from 0 in the order in which they first come."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
 
-    words = Ragged(data[inside], offsets_of(stops - starts)).to_binary().dictionary_encode()
-    return words.dictionary, Ragged(words.indices.to_numpy(), np.searchsorted(starts, offsets))
+def first_uses(numbers: np.ndarray) -> np.ndarray:
+    """Which of the numbers that `numbered` gave come for the first time."""
+    return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
 
 
 def hash_each(vocabulary: pa.Array) -> np.ndarray:
