@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.batches import text_or_empty
 from halfstar.operators.joins import lookup
-from halfstar.storage.scratch import materialize, to_scratch
+from halfstar.storage.scratch import materialize, small_frame, to_scratch
+
+# A text is long if fewer than this many like it would fill a sample's bytes.
+_LONG_TEXTS_PER_SAMPLE = 16
 
 _NEWTON_STEPS = 100
 _NEWTON_TOLERANCE = 1e-9
@@ -93,7 +96,8 @@ def sample_labelled(
     """Draw at most `max_rows` whole texts of each label, which hold at most `max_bytes` together.
 
     `labels` has `doc_id` and `label`. Null ids and labels other than 0 and 1 are ignored. An id
-    that comes more than once counts once, with its greatest label and its greatest text.
+    that comes more than once counts once, with its greatest label and its greatest text. A very
+    long text is taken only if there is room after the others.
     """
     valid = labels.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
     by_id = valid.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
@@ -112,11 +116,17 @@ def sample_labelled(
 
 
 def _within_bytes(rows: DataFrame, max_bytes: int) -> DataFrame:
-    """Of each label, the texts with the smallest draws that fit together."""
-    rows = rows.where(F.octet_length("text") <= max_bytes)
-    used, last_draw = [0, 0], [-1.0, -1.0]
-    for draw, label, size in sorted(rows.select("draw", "label", F.octet_length("text")).collect()):
-        used[label] += size
-        if used[label] <= max_bytes:
-            last_draw[label] = draw
-    return rows.where(F.col("draw") <= F.lit(last_draw)[F.col("label")])
+    """Take each label's texts in the order drawn, passing over those that no longer fit.
+
+    Texts that would take much of the room wait until the end, the shortest first.
+    """
+    turn = F.greatest(F.octet_length("text"), F.lit(max_bytes // _LONG_TEXTS_PER_SAMPLE))
+    sizes = rows.select(turn, "draw", "doc_id", "label", F.octet_length("text"))
+    used, passed_over = [0, 0], []
+    for *_, doc_id, label, size in sorted(sizes.collect()):
+        if used[label] + size <= max_bytes:
+            used[label] += size
+        else:
+            passed_over.append((doc_id,))
+    passed_over = small_frame(rows.sparkSession, passed_over, rows.select("doc_id").schema.toDDL())
+    return rows.join(F.broadcast(passed_over), "doc_id", "left_anti")
