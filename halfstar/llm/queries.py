@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.bpe import BytePairCodec
 from halfstar.llm.chunks import tokenizer_file
+from halfstar.llm.collocations.mining import top_collocations
 from halfstar.llm.digest_index import DigestIndex
 from halfstar.llm.jaccard.join import near_duplicate_groups
 from halfstar.llm.jaccard.space import ShingleSpace
@@ -17,15 +18,21 @@ from halfstar.llm.mixing import cyclic_weights, plan_mix
 from halfstar.llm.permutation_index import build_permutation_index
 from halfstar.llm.personal_data import BASE_KINDS, find_personal_data
 from halfstar.llm.quality import fit_quality, host_of, score_quality, section_of, visible_text
+from halfstar.llm.quality_rules import (
+    examples_from_documents,
+    examples_from_pages,
+    fit_line_labeller,
+)
 from halfstar.llm.tables import is_held_out, read_corpus, training_labels
 from halfstar.llm.token_files import write_token_files
 from halfstar.llm.toxicity import THRESHOLD, fit_toxicity
-from halfstar.storage.scratch import output_folder
+from halfstar.storage.scratch import output_folder, scratch_scope
 
 STREAM_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = (5, 2, 1)
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 
 def token_stream(
@@ -159,6 +166,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "rate")
 
 
+def content_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words and repetitions, its share of content, and if it stays."""
+    docs, labels = read_corpus(spark, data_dir), training_labels(spark, data_dir, "quality")
+    with scratch_scope():
+        furnished = examples_from_pages(read_corpus(spark, data_dir, "pages"))
+        labeller = fit_line_labeller(examples_from_documents(docs, labels).union(furnished))
+    return labeller.report(docs)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together most firmly."""
+    return top_collocations(read_corpus(spark, data_dir), COLLOCATIONS_PER_LANGUAGE)
+
+
 def _verdict(threshold: float) -> list[Column]:
     return [F.col("score"), (F.col("score") >= threshold).cast("int").alias("predicted")]
 
@@ -201,3 +222,38 @@ SELECT doc_id, n AS n_shingles,
        (SELECT count(*) FROM links WHERE a = sizes.doc_id) AS n_links
 FROM sizes
 """
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), words AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces
+), uses AS (
+    SELECT lang, unnest([w[i:i + more] FOR i IN range(1, len(w) - more + 1)]) AS p
+    FROM words, range(3) AS lengths(more)
+), counts AS (
+    SELECT lang, p, count(*) AS f FROM uses GROUP BY ALL
+), totals AS (
+    SELECT lang, CAST(sum(f) AS BIGINT) AS n FROM counts WHERE len(p) = 1 GROUP BY lang
+), cuts AS (
+    SELECT whole.lang, whole.p, whole.f AS a, k, head.p AS head, tail.p AS tail,
+           head.f AS l, tail.f AS r,
+           CAST(CAST(a AS HUGEINT) * a * 1000000 // (CAST(l AS HUGEINT) * r) AS BIGINT) AS score
+    FROM (SELECT *, unnest(range(1, len(p))) AS k FROM counts WHERE f >= 10) AS whole
+    JOIN counts AS head ON head.lang = whole.lang AND head.p = whole.p[:k]
+    JOIN counts AS tail ON tail.lang = whole.lang AND tail.p = whole.p[k + 1:]
+), parts AS (
+    SELECT lang, unnest([head, tail]) AS p, a AS longer FROM cuts
+), standing AS (
+    SELECT lang, array_to_string(p, ' ') AS phrase, a, l, r, score FROM cuts
+    WHERE NOT EXISTS (
+        FROM parts WHERE parts.lang = cuts.lang AND parts.p = cuts.p AND 100 * longer >= 50 * cuts.a)
+    QUALIFY row_number() OVER (PARTITION BY lang, p ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM standing JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
