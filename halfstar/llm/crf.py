@@ -15,6 +15,7 @@ from halfstar.llm.training import probability
 # For training only, sequences are cut into pieces of this length, which advance side by side.
 PIECE_LENGTH = 64
 
+_LEAST_SPREAD = 0.1
 _MAX_STEPS = 200
 _TOLERANCE = 1e-7
 
@@ -28,16 +29,21 @@ class ChainCrf:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: Ragged, penalty: float = 1.0) -> "ChainCrf":
-        """Fit on a row of features per element and a row of labels per sequence; zero without any."""
+        """Fit on a row of features per element and a row of labels per sequence.
+
+        The ridge `penalty` applies to weights in units of each feature's spread.
+        """
+        units = np.append(1 / np.maximum(features.std(axis=0), _LEAST_SPREAD), np.ones(4))
 
         def model_of(parameters: np.ndarray) -> ChainCrf:
-            return cls(parameters[:-4], parameters[-4:].reshape(2, 2))
+            weights, transitions = np.split(parameters * units, [features.shape[1]])
+            return cls(weights, transitions.reshape(2, 2))
 
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             fit, slope = model_of(parameters).log_likelihood(features, labels)
-            return penalty * parameters @ parameters / 2 - fit, penalty * parameters - slope
+            return penalty * parameters @ parameters / 2 - fit, penalty * parameters - units * slope
 
-        return model_of(_minimise(loss, np.zeros(features.shape[1] + 4)))
+        return model_of(_minimise(loss, np.zeros(len(units))))
 
     def log_likelihood(self, features: np.ndarray, labels: Ragged) -> tuple[float, np.ndarray]:
         """The log probability of the labels, and its gradient in the weights and transitions."""

@@ -186,6 +186,12 @@ def examples_from_pages(
 
 
 def _fit_chain(features: np.ndarray, labels: Ragged) -> ChainCrf:
-    if BOILERPLATE in labels.values and CONTENT in labels.values:
-        return ChainCrf.fit(features.astype(np.float64), labels)
-    return ChainCrf(np.zeros(N_FEATURES), np.zeros((2, 2)))
+    """A text with one label throughout was judged as a whole, and tells nothing of transitions.
+
+    Its lines are therefore taken one by one.
+    """
+    if BOILERPLATE not in labels.values or CONTENT not in labels.values:
+        return ChainCrf(np.zeros(N_FEATURES), np.zeros((2, 2)))
+    is_uniform = (labels.sums() == 0) | (labels.sums() == labels.lengths)
+    offsets = np.union1d(labels.offsets, np.flatnonzero(is_uniform[labels.row_numbers]))
+    return ChainCrf.fit(features.astype(np.float64), Ragged(labels.values, offsets))
