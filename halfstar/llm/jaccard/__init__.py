@@ -3,7 +3,7 @@
 - `space` says what the sets and the distance are.
 - `regions` gives the first division of the corpus, around pivot documents.
 - `voronoi` divides regions into cells around pivots, again and again while they are large.
-- `cells` joins within the final cells.
+- `cells` joins within the final cells, in `tiles`, after `crowds` has divided the largest again.
 - `join` puts these together and turns links into groups of near duplicates.
 
 One rule holds at every level. A set is a *resident* of exactly one region, and that region also

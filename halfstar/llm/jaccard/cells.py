@@ -1,26 +1,23 @@
 """The exact join within the final cells. Links are counted and spanned, never listed pair by pair.
 
-A cell's core is linked throughout by the triangle inequality, so a crowd of near copies costs one
-aggregate however large it is. Pairs with a member outside the core are compared in tiles of bounded
-size. Two sets differ from each other as their differences from the pivot do, and only those few
-shingles travel to a tile.
+Two sets differ from each other as their differences from the pivot do, so whether they link depends
+only on each one's `excess` and on how many differences they share (see `ShingleSpace.excess`).
+
+- If their excesses add up to 0 or less, the triangle inequality links them unseen. A crowd of near
+  copies thus costs one running total, however large it is.
+- Any other pair must share a difference. A small cell is searched for such pairs as one tile, and a
+  large one is first divided again, by those differences.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import Ragged, concatenated_ranges
+from halfstar.llm.jaccard.crowds import join_crowds
 from halfstar.llm.jaccard.space import ShingleSpace
-from halfstar.operators.joins import lookup, spread_by
+from halfstar.llm.jaccard.tiles import join_tiles, load_of
+from halfstar.operators.joins import lookup
 from halfstar.storage.scratch import materialize
 
-# A block is also full with about this many shingles per set that it may hold.
-SHINGLES_PER_SET = 1024
-
-_TILE = ("cell", "low_block", "high_block")
-
 
 def join_cells(space: ShingleSpace, members: DataFrame, block_size: int) -> DataFrame:
     """Rows of `set_id`, `n_links` and a `neighbour` that links lead to.
@@ -28,65 +25,38 @@ def join_cells(space: ShingleSpace, members: DataFrame, block_size: int) -> Data
     A set's `n_links` add up to the documents of other sets that it links with. The pairs of set
     and neighbour connect exactly what the links connect.
     """
-    is_core = F.col("is_core")
-    load = F.greatest(F.size("differs") / SHINGLES_PER_SET, F.lit(1.0)) / block_size
     cells = members.groupBy("cell").agg(
-        F.min(F.when(is_core, F.col("set_id"))).alias("core_id"),
-        F.sum(F.when(is_core, F.col("n_copies"))).alias("core_copies"),
-        F.ceil(F.sum(F.when(is_core, load).otherwise(0))).alias("core_blocks"),
-        F.ceil(F.sum(F.when(~is_core, load).otherwise(0))).alias("rim_blocks"),
+        (F.sum(load_of("differs")) > block_size).alias("is_crowd"), F.max("excess").alias("most")
     )
-    members = lookup(members, materialize(cells, "cell"), how="inner", read_again=True)
-    within_core = members.where("is_core AND is_resident").selectExpr(
-        "set_id", "core_copies - n_copies AS n_links", "core_id AS neighbour"
-    )
-    tiles = spread_by(_deal_to_tiles(members), *_TILE).groupBy(*_TILE)
-    compared = tiles.applyInArrow(
-        lambda tile: _join_tile(space, tile), "set_id long, n_links long, neighbour long"
+    undecided = materialize(cells.where("most > 0"), "cell", n_crowds=F.count_if("is_crowd"))
+    unsure = lookup(members, undecided.select("is_crowd"), how="inner", read_again=True)
+
+    whole_cells = unsure.where("NOT is_crowd").selectExpr(
+        "cell AS tile", "true AS is_host", "true AS is_seeker", "0 AS n_before",
+        "set_id", "is_resident", "excess", "n_copies", "differs",
     )
-    return within_core.unionByName(compared)
+    links = _sure_links(members).union(join_tiles(space, whole_cells, block_size))
+    if undecided.stats["n_crowds"]:
+        links = links.union(join_crowds(space, unsure.where("is_crowd"), block_size))
+    return links
 
 
-def _deal_to_tiles(members: DataFrame) -> DataFrame:
-    """Blocks of the rim count from 0 and those of the core from -1. No tile has two of the core."""
-    is_core, draw = F.col("is_core"), F.xxhash64("set_id")
-    block = F.when(is_core, -1 - F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, "rim_blocks"))
-    first_partner = F.when(is_core, 0).otherwise(-F.col("core_blocks"))
-    partner = F.explode(F.sequence(first_partner, F.col("rim_blocks") - 1))
-    paired = members.where("rim_blocks > 0").withColumn("block", block).withColumn("other", partner)
-    return paired.select(
+def _sure_links(members: DataFrame) -> DataFrame:
+    """A set links with all whose excess is at most minus its own, and so with the least of them."""
+    levels = members.groupBy("cell", "excess").agg(
+        F.sum("n_copies").alias("n"), F.min("set_id").alias("first")
+    )
+    # Each level is laid out twice: as a count at its excess, and as a question at the opposite.
+    laid_out = levels.selectExpr("cell", "first", "stack(2, excess, n, -excess, 0L) AS (place, n)")
+    so_far = Window.partitionBy("cell").orderBy("place", F.desc("n"))
+    answers = laid_out.select(
         "cell",
-        F.least("block", "other").alias("low_block"),
-        F.greatest("block", "other").alias("high_block"),
-        *("block", "set_id", "is_resident", "size", "n_copies", "differs"),
+        "n",
+        (-F.col("place")).alias("excess"),
+        F.sum("n").over(so_far).alias("n_sure"),
+        F.first(F.when(F.col("n") > 0, F.col("first")), True).over(so_far).alias("neighbour"),
     )
-
-
-def _join_tile(space: ShingleSpace, tile: pa.Table) -> pa.Table:
-    """Compare each resident with the tile's other block, or with its own if there is only one."""
-    ids, blocks, sizes, n_copies, is_resident = (
-        tile[name].to_numpy() for name in ("set_id", "block", "size", "n_copies", "is_resident")
+    answers = materialize(answers.where("n = 0 AND n_sure > 0").drop("n"), "cell", "excess")
+    return lookup(members.where("is_resident"), answers, how="inner").selectExpr(
+        "set_id", "n_sure - if(excess <= 0, n_copies, 0) AS n_links", "neighbour"
     )
-    sides = ids if tile["low_block"][0] == tile["high_block"][0] else blocks
-    differs = Ragged.of_lists(tile["differs"].combine_chunks())
-    n_differs = differs.lengths
-    order = np.argsort(differs.values)
-    shingles, holders = differs.values[order], np.repeat(np.arange(len(ids)), n_differs)[order]
-
-    n_links, groups = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for row, own in enumerate(differs.rows()):
-        if not is_resident[row]:
-            continue
-        starts = np.searchsorted(shingles, own)
-        postings = concatenated_ranges(starts, np.searchsorted(shingles, own, "right") - starts)
-        n_alike = np.bincount(holders[postings], minlength=len(ids))
-        n_apart = len(own) + n_differs - 2 * n_alike
-        n_either = (sizes[row] + sizes + n_apart) // 2
-        linked = space.links(n_either - n_apart, n_either) & (sides != sides[row])
-        n_links[row] = n_copies[linked].sum()
-        is_joined = np.zeros(len(ids), np.bool_)
-        is_joined[groups[linked]] = True
-        groups[is_joined[groups]] = groups[row]
-
-    found = pa.table({"set_id": ids, "n_links": n_links, "neighbour": ids[groups]})
-    return found.filter((n_links > 0) | (ids != ids[groups]))

@@ -46,6 +46,19 @@ class ShingleSpace:
         """Whether sets with this intersection and union link; for arrays and columns alike."""
         return n_shared * self.threshold.denominator >= n_either * self.threshold.numerator
 
+    def excess(self, n_differing, size):
+        """By how much a set that differs from a pivot in so many shingles overdraws its allowance.
+
+        At similarity t, two sets link if they differ in at most (1 - t) / (1 + t) of their sizes
+        together, so each brings an allowance of its own. The result is scaled to a whole number.
+        """
+        numerator, denominator = self.threshold.as_integer_ratio()
+        return n_differing * (denominator + numerator) - size * (denominator - numerator)
+
+    def overlap_links(self, n_alike, excesses):
+        """Whether two sets overdraw together, but share enough differences to make up for it."""
+        return (excesses > 0) & (self.excess(2 * n_alike, 0) >= excesses)
+
     def shingles(self, text: Column | str) -> Column:
         """The set as a sorted array."""
         return map_texts(text, lambda texts: self._sets(texts).to_lists(), "array<long>")

@@ -35,8 +35,8 @@ def voronoi_cells(
 ) -> DataFrame:
     """The members of the final cells, as `cell`, `set_id`, `is_resident`, `size` and `n_copies`.
 
-    `differs` lists the shingles in which a set differs from the cell's pivot. It `is_core` if it is
-    within half the radius of that pivot, and hence linked with every other such set.
+    `differs` lists the shingles in which a set differs from the cell's pivot, and `excess` is what
+    the space makes of their number.
     """
     finished = []
     regions = materialize(_joinable(members, "region"), "region")
@@ -82,11 +82,11 @@ def _place(space: ShingleSpace, members: DataFrame, sets: SizedTable) -> DataFra
 
     def visit(number: Column) -> Column:
         pivot = F.coalesce(F.get("pivots", number - 1), F.array().cast("array<long>"))
+        added, lacking = F.array_except(shingles, pivot), F.array_except(pivot, shingles)
         return F.struct(
             F.concat_ws("/", "region", number.cast("string")).alias("cell"),
             (F.col("is_resident") & (number == home)).alias("is_resident"),
-            F.array_except(shingles, pivot).alias("added"),
-            F.array_except(pivot, shingles).alias("lacking"),
+            F.concat(added, lacking).alias("differs"),
         )
 
     visits = measured.select(
@@ -96,10 +96,7 @@ def _place(space: ShingleSpace, members: DataFrame, sets: SizedTable) -> DataFra
         F.col("n_members").alias("region_size"),
         F.inline(F.transform(numbers, visit)),
     )
-    differs = F.concat("added", "lacking")
-    n_differing, n_either = F.size(differs).cast("long"), F.col("size") + F.size("lacking")
-    is_core = 2 * space.radius.denominator * n_differing <= space.radius.numerator * n_either
-    return visits.withColumns({"differs": differs, "is_core": is_core}).drop("added", "lacking")
+    return visits.withColumn("excess", space.excess(F.size("differs").cast("long"), F.col("size")))
 
 
 def _choose_pivots(space: ShingleSpace, members: DataFrame, sets: SizedTable) -> DataFrame:

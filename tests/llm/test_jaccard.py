@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm.jaccard.cells import join_cells
-from halfstar.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
+from halfstar.llm.jaccard.crowds import crowd_tiles, fold_twins
+from halfstar.llm.jaccard.join import LEAF_SIZE, drop_near_duplicates, near_duplicate_groups
 from halfstar.llm.jaccard.regions import first_regions
 from halfstar.llm.jaccard.space import ShingleSpace
 from halfstar.llm.jaccard.voronoi import voronoi_cells
@@ -97,10 +98,45 @@ def test_a_crowd_of_near_copies_is_joined_without_comparing_its_pairs(spark):
     texts = list(map(" ".join, edited))
     sets = sets_of(spark, texts, space)
     cells = voronoi_cells(space, first_regions(space, sets.frame), sets, leaf_size=64)
-    assert cells.where("NOT is_core").count() == 0 and cells.count() < 4 * len(texts)
+    assert cells.where("excess > 0").count() == 0 and cells.count() < 4 * len(texts)
     assert rows_of(join_cells(space, cells, 64), "n_links") == [(len(texts) - 1,)] * len(texts)
 
 
+def form_letters(n_letters, n_choices, places=range(20, 90, 30), n_filled=(3,)):
+    """A text of 100 words in which a few places are filled in, each from so many choices."""
+    draw, form, letters = random.Random(0), random_words(0, 100), []
+    for _ in range(n_letters):
+        filled = draw.sample(places, draw.choice(n_filled))
+        words = (f"x{draw.randrange(n_choices)}" if i in filled else w for i, w in enumerate(form))
+        letters.append(" ".join(words))
+    return letters
+
+
+@pytest.mark.parametrize("space", [ShingleSpace(3, 0.9), ShingleSpace(5, 0.8)], ids=str)
+def test_crowds_of_form_letters_have_the_groups_and_links_of_all_pairs(spark, set_conf, space):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    texts = [
+        *form_letters(400, 25),
+        *form_letters(300, 10**6, range(0, 100, 9), n_filled=(2, 3, 4)),
+        *form_letters(300, 2, range(3, 100, 12), n_filled=(3, 4, 5, 6)),
+    ]
+    expected = all_pairs_answer(texts, space)
+    assert 20 < len({group for _, _, group, _ in expected}) < 900
+    assert rows_of(near_duplicate_groups(documents_of(spark, texts), space, 16)) == expected
+
+
+def test_four_times_the_crowd_takes_about_four_times_the_tile_rows(spark):
+    def n_tile_rows(n):
+        texts = form_letters(n, n // 20) + form_letters(n, 10**9, range(100), n_filled=(1, 2, 3))
+        sets = sets_of(spark, texts, space)
+        _, twins = fold_twins(voronoi_cells(space, as_one_region(sets), sets, LEAF_SIZE))
+        return crowd_tiles(space, twins.frame, LEAF_SIZE).count()
+
+    space = ShingleSpace(3, 0.9)
+    few, many = n_tile_rows(2000), n_tile_rows(8000)
+    assert 0 < many < 6 * few
+
+
 def test_a_passage_that_all_texts_share_brings_none_together(spark):
     space, passage = ShingleSpace(3, 0.9), random_words(0, 80)
     texts = [" ".join(passage + random_words(seed, 20)) for seed in range(1, 300)]
