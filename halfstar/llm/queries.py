@@ -15,7 +15,7 @@ from halfstar.llm.jaccard.join import near_duplicate_groups
 from halfstar.llm.jaccard.space import ShingleSpace
 from halfstar.llm.licences import scan_licences
 from halfstar.llm.mixing import cyclic_weights, plan_mix
-from halfstar.llm.permutation_index import build_permutation_index
+from halfstar.llm.neighbours.index import build_permutation_index
 from halfstar.llm.personal_data import BASE_KINDS, find_personal_data
 from halfstar.llm.quality import fit_quality, host_of, score_quality, section_of, visible_text
 from halfstar.llm.quality_rules import (
@@ -135,6 +135,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(joined(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         joined(F.col("found")).alias("spans"),
+        F.size("found").cast("long").alias("n_spans"),
     )
 
 

@@ -1,13 +1,15 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from halfstar.llm import permutation_index
-from halfstar.llm.permutation_index import PermutationIndex, build_permutation_index
+from halfstar.functions.vectors import from_matrix
+from halfstar.llm.neighbours import files
+from halfstar.llm.neighbours.index import EXHAUSTIVE, PermutationIndex, build_permutation_index
 from halfstar.llm.queries import nearest_neighbours
-from halfstar.storage.scratch import small_frame
+from halfstar.storage.scratch import small_frame, to_scratch
 from tests.helpers import rows_of
 from tests.llm.corpora import with_clashing_columns
 
@@ -23,6 +25,11 @@ def true_neighbours(vectors, query_ids, k=10):
     return rows
 
 
+def table_of(spark, vectors):
+    columns = {"vec_id": np.arange(len(vectors)), "embedding": from_matrix(vectors)}
+    return to_scratch(spark.createDataFrame(pa.table(columns)))
+
+
 def recall_of(found, truth):
     pairs = {(query_id, vec_id) for query_id, _, vec_id, _ in found}
     return np.mean([(query_id, vec_id) in pairs for query_id, _, vec_id, _ in truth])
@@ -30,24 +37,52 @@ def recall_of(found, truth):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_many_shards_and_blocks_with_a_third_of_the_vectors_equal(spark, output, monkeypatch):
-    monkeypatch.setattr(permutation_index, "BLOCK_QUERIES", 40)
+    monkeypatch.setattr(files, "BLOCK_QUERIES", 40)
+    monkeypatch.setattr(files, "SHARD_POSTINGS", 300)
     vectors = np.random.default_rng(0).normal(size=(3000, 16))
     vectors[::3] = vectors[0]
-    rows = small_frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
-    build_permutation_index(rows, output, n_pivots=128, shard_rows=700)
+    rows = table_of(spark, vectors)
+    build_permutation_index(rows, output)
 
     index, queries = PermutationIndex(output), rows.where("vec_id % 20 = 0")
     truth = true_neighbours(vectors, range(0, 3000, 20))
-    assert index.shards.count() == 5 and index.rerank_share < 0.5
-    assert rows_of(index.search(queries, share=1.0)) == truth
-    recall = recall_of(rows_of(index.search(queries)), truth)
-    assert recall > 0.95
-    assert index.recall(queries) == pytest.approx(recall)
+    assert index.files.directory.frame.where("n_parts > 1").count() > 0
+    assert index.files.shards.selectExpr("max(size(points))").first()[0] < 3 * 300
+    assert index.n_scored_pairs(queries) < 150 * 3000 / 4 and index.reach.shortlist < 200
+    assert rows_of(index.search(queries, reach=EXHAUSTIVE)) == truth
+    assert recall_of(rows_of(index.search(queries)), truth) > 0.95
+
+
+def test_four_times_the_rows_and_queries_cost_at_most_eight_times_the_pairs(spark, output):
+    """Like real embeddings, these vary along far fewer directions than they have numbers."""
+    draw, work = np.random.default_rng(0), []
+    vectors = draw.normal(size=(32_000, 8)) @ draw.normal(size=(8, 64))
+    vectors += 0.1 * draw.normal(size=vectors.shape)
+    for n_rows in (8_000, 32_000):
+        rows = table_of(spark, vectors[:n_rows])
+        index = build_permutation_index(rows, output / str(n_rows))
+        work.append(index.n_scored_pairs(rows.where("vec_id % 100 = 0")))
+        assert index.recall(rows.where("vec_id % 100 = 0")) > 0.95
+        print(index.reach, work)
+    assert work[1] <= 8 * work[0] and work[1] < 320 * 32_000 / 20
+
+
+def test_vectors_of_every_length_find_their_like(spark, output):
+    draw, rows, truth = np.random.default_rng(0), [], []
+    for length, n_rows in ((2, 900), (3, 15), (5, 2), (7, 1)):
+        vectors, first = draw.normal(size=(n_rows, length)), len(rows)
+        own = true_neighbours(vectors, range(n_rows))
+        truth += [(first + query, rank, first + row, score) for query, rank, row, score in own]
+        rows += enumerate(vectors.tolist(), start=first)
+    table = small_frame(spark, rows, SCHEMA)
+    found = rows_of(build_permutation_index(table, output).search(table))
+    assert len(found) == len(truth) and recall_of(found, truth) > 0.95
+    assert found[9000:] == truth[9000:]
 
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark, output):
     good = [(1, [1.0, 0.0]), (3, [1.0, 1.0]), (3, [1.0, 1.0]), (2, [1.0, -1.0]), (2, [9.0, 9.0])]
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*good, (None, [1.0, 0.0]), *enumerate(unusable, start=4)]
     rows = with_clashing_columns(small_frame(spark, rows, SCHEMA))
     assert rows_of(build_permutation_index(rows, output).search(rows)) == [
