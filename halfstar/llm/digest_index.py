@@ -2,7 +2,9 @@
 
 The index is a Spark table that is bucketed and sorted by digest. A delivery is reduced to one row
 per digest, checked against the index by a sort-merge anti-join, and what is new is appended as one
-more published version. Only the delivery's digests are shuffled: never the index, and never a text.
+more published version. The anti-join is taken from an outer join, so that the same single walk also
+tells which row stays for each known text. Only the delivery's digests are shuffled: never the index,
+and never a text.
 """
 
 from collections.abc import Iterator
@@ -26,9 +28,9 @@ class DigestIndex:
 
     Texts are equal if their bytes are, and null equals empty. The first delivery to bring a text
     keeps it, in its row with the largest `doc_id`; a null id counts as the smallest. A delivery
-    that the index knows, by its tag or without one by its rows, is not added again and gets the
-    same answer as before, so a stopped job can be rerun. The first delivery fixes the number of
-    buckets, by default at the session's shuffle partitions.
+    that the index knows, by its tag or without one by its rows, keeps the texts that it brought
+    before and adds only those that it lacked then, so a job can be rerun. The first delivery fixes
+    the number of buckets, by default at the session's shuffle partitions.
     """
 
     def __init__(self, folder: Folder, n_buckets: int | None = None):
@@ -83,16 +85,10 @@ class DigestIndex:
         digested = docs.select(F.col("doc_id").cast("long"), *row_key(), digest)
         stored = materialize(digested, sums=fingerprint_sums(["doc_id", "digest"]))
         rows, tag = stored.frame, tag or fingerprint_from(stored.stats["sums"])
-        texts = to_scratch(
-            rows.groupBy("digest").agg(
-                F.max("doc_id").alias("last_id"), F.count("*").alias("group_size")
-            )
+        texts = rows.groupBy("digest").agg(
+            F.max("doc_id").alias("last_id"), F.count("*").alias("group_size")
         )
-        is_new = F.col("delivery") == self._append(texts, tag)
-        with self.table() as index:
-            known = self.merge_join(texts, index, "inner").withColumn("is_new", is_new)
-            copied = known.where("group_size > 1 OR NOT is_new").drop("last_id", "delivery")
-            copied = materialize(copied, "digest")
+        copied = materialize(self._append(texts, tag).where("group_size > 1 OR NOT is_new"), "digest")
 
         is_single = F.isnull("group_size")
         stays = F.col("is_new") & F.equal_null("doc_id", "keep_id")
@@ -105,17 +101,20 @@ class DigestIndex:
             *ROW_KEY,
         )
 
-    def _append(self, texts: DataFrame, tag: str) -> int:
-        """Add the texts that the index lacks, and give the delivery's number."""
+    def _append(self, texts: DataFrame, tag: str) -> DataFrame:
+        """Add the texts that the index lacks. Tells of each its `keep_id`, and whether it `is_new`."""
         earlier = [version.tag for version in self._versions.newest_first()][::-1]
-        if tag and tag in earlier:
-            return earlier.index(tag)
+        delivery = F.lit([*earlier, tag].index(tag))
         with self.table() as index:
-            new = self.merge_join(texts, index, "left_anti").select(
-                "digest", F.col("last_id").alias("keep_id"), F.lit(len(earlier)).alias("delivery")
-            )
-            self._publish(new, tag, is_whole=False)
-        return len(earlier)
+            met = to_scratch(self.merge_join(texts, index, "left"))
+        unknown = met.where(F.isnull("delivery")).select(
+            "digest", F.col("last_id").alias("keep_id"), delivery.alias("delivery")
+        )
+        if tag not in earlier or not unknown.isEmpty():
+            self._publish(unknown.repartition(self.n_buckets, "digest"), tag, is_whole=False)
+        return met.withColumn("is_new", F.coalesce("delivery", delivery) == delivery).selectExpr(
+            "digest", "group_size", "is_new", "if(is_new, last_id, keep_id) AS keep_id"
+        )
 
     def _publish(self, entries: DataFrame, tag: str, is_whole: bool) -> None:
         with self._versions.publish(tag) as version:

@@ -1,3 +1,5 @@
+import hashlib
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +10,14 @@ from halfstar.llm.digest_index import DigestIndex
 from halfstar.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates
 from halfstar.storage.folders import Folder
 from halfstar.storage.scratch import small_frame
-from tests.helpers import SimulatedStop, assert_same_table, physical_plan, rows_of, run_sql
+from tests.helpers import (
+    SimulatedStop,
+    assert_same_table,
+    counting_rows,
+    physical_plan,
+    rows_of,
+    run_sql,
+)
 
 DECISION = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -43,6 +52,34 @@ def test_later_deliveries_lose_to_earlier_ones_across_stops_and_compaction(
     assert not [table for table in spark.catalog.listTables() if "digest_index" in table.name]
 
 
+def test_random_deliveries_match_a_dictionary(spark, output):
+    """The last delivery comes under the tag of the first, as a rerun with other rows would."""
+    draw, index, owners = random.Random(0), DigestIndex(output, n_buckets=3), {}
+    for number, tag in enumerate("abca"):
+        ids = draw.sample(range(1000 * number, 1000 * number + 1000), 150)
+        texts = {doc_id: draw.choice([None, "", *map(str, range(200))]) for doc_id in ids}
+        expected = []
+        for doc_id in sorted(ids):
+            text = texts[doc_id] or ""
+            group = [other for other in ids if (texts[other] or "") == text]
+            owner, keep_id = owners.setdefault(text, (tag, max(group)))
+            keep_id = max(group) if owner == tag else keep_id
+            digest = hashlib.sha256(text.encode()).hexdigest()
+            expected.append((doc_id, keep_id, len(group), doc_id == keep_id, digest))
+        assert rows_of(index.add(delivery(spark, texts), tag)) == expected
+    with index.table() as table:
+        assert table.count() == len(owners)
+
+
+def test_a_delivery_scans_the_index_once(spark, output):
+    index = DigestIndex(output)
+    index.add(spark.range(50_000).selectExpr("id AS doc_id", "string(id) AS text"))
+    with counting_rows(spark) as rows:
+        decided = index.add(delivery(spark, {n: str(n) for n in range(49_900, 50_100)}))
+        assert decided.where("kept").count() == 100
+    assert 50_000 <= rows.read < 52_000 and rows.shuffled < 1_000
+
+
 def test_the_index_is_bucketed_and_sorted_and_never_shuffled(spark, output, capsys):
     index = DigestIndex(output, n_buckets=4)
     texts = spark.range(500).selectExpr("id AS doc_id", "string(id) AS text")
