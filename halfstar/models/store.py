@@ -1,10 +1,11 @@
 """Saving an additive model to a folder, and loading it without the ratings it came from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import Any
 
 from halfstar.models.bias import ITEM_USER_DAY, BiasModel, Fitting
 from halfstar.storage.folders import Folder
-from halfstar.storage.scratch import measure
+from halfstar.storage.scratch import SizedTable, measure
 from halfstar.storage.versions import Versions
 
 # Written last, so that a folder without it is known to be unfinished.
@@ -15,35 +16,48 @@ class IncompleteModelError(RuntimeError):
     """A saved model lacks some of what was to be written."""
 
 
+def write_tables(
+    folder: Folder, file_name: str, settings: Mapping[str, Any], tables: Mapping[str, SizedTable]
+) -> None:
+    """Write a model's tables, then its settings and the tables' layouts and sizes as JSON."""
+    described = {}
+    for name, table in tables.items():
+        schema = (folder / name).write(table.frame).schema.toDDL()
+        described[name] = {"schema": schema, "key": table.key, "n_rows": table.n_rows}
+    folder.write_json(file_name, {**settings, "tables": described})
+
+
+def read_tables(folder: Folder, file_name: str) -> tuple[dict[str, Any], dict[str, SizedTable]]:
+    """Read what `write_tables` wrote, refusing it if a table is missing or has lost rows."""
+    if not (folder / file_name).exists():
+        raise IncompleteModelError(f"{folder.path} has no {file_name}")
+    settings, tables = folder.read_json(file_name), {}
+    for name, expected in settings.pop("tables").items():
+        if not (folder / name).exists():
+            raise IncompleteModelError(f"{folder.path} has no table {name}")
+        table = tables[name] = measure((folder / name).read(expected["schema"]), *expected["key"])
+        if table.n_rows != expected["n_rows"]:
+            raise IncompleteModelError(
+                f"{folder.path} has {table.n_rows} rows in {name} instead of {expected['n_rows']}"
+            )
+    return settings, tables
+
+
 def write_model(model: BiasModel, folder: Folder) -> None:
-    """Write one Parquet table per effect, then the fit's settings and the tables' sizes as JSON."""
+    """Write one Parquet table per effect, and the fit's settings."""
     if not set(model.tables) <= set(ITEM_USER_DAY):
         raise ValueError(f"only item, user and day effects can be saved, not {model.method}")
-    described = {}
-    for effect, table in model.tables.items():
-        written = (folder / effect.kind).write(table.select("n", effect.column).frame)
-        described[effect.kind] = {"schema": written.schema.toDDL(), "n_rows": table.n_rows}
+    tables = {each.kind: table.select("n", each.column) for each, table in model.tables.items()}
     settings = {"mu": model.mu, "lam": model.lam, "fitting": model.fitting}
-    folder.write_json(DESCRIPTION_FILE, {**settings, "effects": described})
+    write_tables(folder, DESCRIPTION_FILE, settings, tables)
 
 
 def read_model(folder: Folder) -> BiasModel:
-    """Read what `write_model` wrote, refusing it if a table is missing or has lost rows."""
-    if not (folder / DESCRIPTION_FILE).exists():
-        raise IncompleteModelError(f"{folder.path} has no {DESCRIPTION_FILE}")
-    description = folder.read_json(DESCRIPTION_FILE)
+    """Read what `write_model` wrote, refusing it if it is incomplete."""
+    settings, tables = read_tables(folder, DESCRIPTION_FILE)
     effects = {effect.kind: effect for effect in ITEM_USER_DAY}
-    tables = {}
-    for kind, expected in description["effects"].items():
-        if not (folder / kind).exists():
-            raise IncompleteModelError(f"{folder.path} has no {kind} effects")
-        table = measure((folder / kind).read(expected["schema"]), *effects[kind].key)
-        if table.n_rows != expected["n_rows"]:
-            raise IncompleteModelError(
-                f"{folder.path} has {table.n_rows} {kind} effects instead of {expected['n_rows']}"
-            )
-        tables[effects[kind]] = table
-    return BiasModel(description["mu"], description["lam"], tables, Fitting(description["fitting"]))
+    by_effect = {effects[kind]: table for kind, table in tables.items()}
+    return BiasModel(settings["mu"], settings["lam"], by_effect, Fitting(settings["fitting"]))
 
 
 def save_model(model: BiasModel, model_folder: Folder) -> Folder:
@@ -58,10 +72,15 @@ def load_model(model_folder: Folder) -> BiasModel:
     return read_model(_newest_version(model_folder))
 
 
-def load_pinned_model(
+def load_pinned_model(model_folder: Folder, pin: Folder) -> BiasModel:
+    """The model of `pinned_version`."""
+    return read_model(pinned_version(model_folder, pin))
+
+
+def pinned_version(
     model_folder: Folder, pin: Folder, require: Callable[[BiasModel], None] | None = None
-) -> BiasModel:
-    """The model that was newest when `pin` was first used, so that a restarted job keeps it.
+) -> Folder:
+    """The version that was newest when `pin` was first used, so that a restarted job keeps it.
 
     A model for which `require` raises an error is not pinned.
     """
@@ -73,7 +92,7 @@ def load_pinned_model(
         folder.write_json("pin.json", {"model": version.path})
 
     pinned = Versions(pin).publish_once("pinned", record).read_json("pin.json")
-    return read_model(Folder(pin.spark, pinned["model"]))
+    return Folder(pin.spark, pinned["model"])
 
 
 def _newest_version(model_folder: Folder) -> Folder:

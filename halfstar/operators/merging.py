@@ -1,41 +1,8 @@
-"""Bringing a small delivery together with the rows of a large stored table that it touches."""
+"""Reducing rows to one per key, ahead of a merge."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.cleaning import PAIR
-from halfstar.operators.joins import lookup
-from halfstar.storage.incremental import AppendTable, KeyedTable
-from halfstar.storage.scratch import SizedTable, materialize
-
-
-def touched_rows(stored: AppendTable | KeyedTable, delivery: SizedTable) -> DataFrame:
-    """The stored rows with a key of the delivery. For few keys, few are read and none shuffled."""
-    return lookup(stored.read_near(delivery.frame), delivery.select(), how="left_semi")
-
-
-def with_stored(delivery: SizedTable, stored: KeyedTable) -> DataFrame:
-    """Add the struct `stored`: the stored row with the same key, or null if there is none."""
-    held = touched_rows(stored, delivery).select(*delivery.key, F.struct("*").alias("stored"))
-    return delivery.frame.join(held, list(delivery.key), "left")
-
-
-def superseding_events(events: DataFrame, current: KeyedTable) -> DataFrame:
-    """Each pair's newest event, if it beats the pair's current rating, which comes as `stored`.
-
-    In the same second the greater event id wins. A rating without one loses to any event.
-    """
-    newest = materialize(greatest_by(events, PAIR, "ts", "event_id", "rating"), *PAIR)
-    is_newer = "stored IS NULL OR (ts, event_id) > (stored.ts, stored.event_id)"
-    return with_stored(newest, current).where(is_newer)
-
-
-def added_to_stored(increments: SizedTable, stored: KeyedTable) -> DataFrame:
-    """The new totals of the increments' keys: each column plus the stored one of its name."""
-    columns = increments.frame.columns
-    held = touched_rows(stored, increments).select(*columns)
-    return sum_by(increments.frame.unionByName(held), *increments.key)
-
 
 def sum_by(rows: DataFrame, *key: str) -> DataFrame:
     """Sum every column outside the key, keeping its name."""

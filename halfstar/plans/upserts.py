@@ -1,7 +1,8 @@
 """Stored tables that take deliveries: current ratings, and the catalogue.
 
-A merge writes only the rows that change and publishes them in one step. A stopped merge therefore
-leaves the table as it was, and running a merge again finds nothing left to change.
+A merge deals the delivery into the table's buckets and walks both in order, so no stored row is
+shuffled. It writes only the rows that change and publishes them in one step. A stopped merge
+therefore leaves the table as it was, and running a merge again finds nothing left to change.
 """
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.catalogue import newest_entries
 from halfstar.operators.cleaning import PAIR, fingerprint, unusable, usable
-from halfstar.operators.merging import greatest_by, superseding_events, with_stored
+from halfstar.operators.merging import greatest_by
 from halfstar.sources.tables import FEED_SCHEMA, LINE_SCHEMA, MOVIE_SCHEMA, RATING_SCHEMA
 from halfstar.sources.text import accepted, forget_accepted_text, parse_movie_lines, rejected
 from halfstar.storage.folders import Folder
 from halfstar.storage.incremental import AppendTable, KeyedTable
-from halfstar.storage.scratch import materialize, scratch_scope, to_scratch
+from halfstar.storage.scratch import to_scratch
 
 
 class CurrentRatings:
@@ -36,11 +37,15 @@ class CurrentRatings:
         newest = greatest_by(usable(ratings), PAIR, "ts", "rating")
         self.table.replace(newest.selectExpr("*", "bigint(NULL) AS event_id", "'kept' AS outcome"))
 
-    @scratch_scope()
     def merge(self, feed: DataFrame) -> None:
-        """Apply events. Neither their order nor their division into batches matters."""
+        """Apply events. Neither their order nor their division into batches matters.
+
+        In the same second the greater event id wins, and a rating from the log loses to any event.
+        """
         self.quarantine.upsert(unusable(feed).distinct())
-        changes = superseding_events(usable(feed), self.table)
+        newest = greatest_by(usable(feed), PAIR, "ts", "event_id", "rating")
+        is_newer = "stored IS NULL OR (ts, event_id) > (stored.ts, stored.event_id)"
+        changes = self.table.with_stored(newest).where(is_newer)
         outcome = F.when(F.col("stored.outcome") != "inserted", "updated").otherwise("inserted")
         self.table.upsert(changes.withColumn("outcome", outcome))
 
@@ -65,8 +70,8 @@ class Catalogue:
         )
         parsed = to_scratch(forget_accepted_text(parse_movie_lines(lines)))
         self.quarantine.append(rejected(parsed), tag=fingerprint(parsed))
-        delivery = materialize(newest_entries(accepted(parsed), "line_id"), "item_id")
-        compared = with_stored(delivery, self.table).withColumn("outcome", outcome)
+        delivery = newest_entries(accepted(parsed), "line_id")
+        compared = self.table.with_stored(delivery).withColumn("outcome", outcome)
         changes = to_scratch(compared.where(F.isnotnull("outcome")).drop("stored"))
         self.table.upsert(changes)
         merged = self.table.read().join(changes.select("item_id", "outcome"), "item_id", "left")

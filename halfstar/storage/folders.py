@@ -68,6 +68,16 @@ class Folder:
             writer.saveAsTable(name, format="parquet", path=self.full_path)
             return self.spark.table(name)
 
+    def read_buckets(self, schema: str, n_buckets: int, *key: str) -> DataFrame:
+        """Scan what `write_buckets` wrote here, or in all the folders that the path is a glob of."""
+        location, columns = self.full_path.replace("\\", "\\\\").replace("'", "\\'"), ", ".join(key)
+        with passing_table_name(self.spark) as name:
+            self.spark.sql(f"""
+                CREATE TABLE {name} ({schema}) USING parquet LOCATION '{location}'
+                CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {n_buckets} BUCKETS
+            """)
+            return self.spark.table(name)
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path)

@@ -1,163 +1,130 @@
-"""Parquet tables that grow or change by batches, at a cost that follows the batch.
+"""Parquet tables that grow or change by batches.
 
-A table is a few runs of rows, each sorted by a hash of its key. Parquet's page statistics then let
-a batch read only the pages that may hold its keys. A batch adds one run, and runs are merged only
-with others of about their size, so a row is rewritten a logarithmic number of times.
-
-Every batch is one published version. A batch whose tag the table already has is skipped, so
-replaying one doubles nothing.
+A batch is one published version that holds only its own rows, so writing it reads and rewrites
+nothing. A batch whose tag the table already has is skipped, so replaying one doubles nothing.
+Readers put the batches together, until `compact` does that once for all of them.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halfstar.storage.folders import PAGE_ROWS, SMALL_PAGES, Folder
+from halfstar.storage.folders import Folder
 from halfstar.storage.scratch import small_frame
-from halfstar.storage.versions import Versions
+from halfstar.storage.versions import Versions, read_paths
 
-# The newest runs are merged when there are this many of about the same size.
-RUNS_PER_MERGE = 8
+_LAYOUT_FILE = "layout.json"
 
-SLOT_BITS = 24
-# A batch with more keys than this is not looked up page by page, but by a scan.
-MAX_SOUGHT_SLOTS = 2_000
-# Nor is a run of which the batch's pages would make up more than this share.
-MAX_SOUGHT_SHARE = 0.25
 
-_RUNS_FILE = "runs.json"
-_LONGEST_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+class _Layout(NamedTuple):
+    """The versions whose rows make up a table, oldest first."""
 
+    parts: list[str]
+    n_buckets: int
 
-class _BatchedTable(ABC):
-    """Rows can be found by the columns `found_by`, and lie in the order of `then_by` within."""
 
-    def __init__(
-        self, folder: Folder, schema: str, found_by: Sequence[str] = (), then_by: Sequence[str] = ()
-    ):
+class _BatchedTable(ABC):
+    def __init__(self, folder: Folder, schema: str):
         self.spark = folder.spark
         self.versions = Versions(folder)
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
-        types = StructType.fromDDL(schema)
-        located = [F.col(name).cast(types[name].dataType) for name in found_by or self.columns[:1]]
-        self._slot = F.shiftrightunsigned(F.xxhash64(*located), 64 - SLOT_BITS).cast("int")
-        self._order = ["_slot", *then_by]
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        return self._combine([self._scan(run) for run in self._runs()])
-
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """At least the rows that agree with one of `keys` in the columns that they are found by."""
-        slots = [slot for (slot,) in keys.select(self._slot).take(MAX_SOUGHT_SLOTS + 1)]
-        if len(slots) > MAX_SOUGHT_SLOTS:
-            return self.read()
-        slots = sorted(set(slots)) or [-1]
-        return self._combine(
-            [self._scan(run).where(self._in_slots(slots, run)) for run in self._runs()]
-        )
+        """The table as of its last finished batch."""
 
-    @abstractmethod
-    def _merge(self, runs: list[DataFrame]) -> DataFrame:
-        """The rows of two or more runs, given newest first."""
-
-    def _in_slots(self, slots: list[int], run: dict) -> Column:
-        """A test by which Parquet skips all pages of the run that hold none of the slots.
-
-        Pages are compared with each value of a short list, but only with the two ends of a long
-        one. So the slots are repeated in short lists, where that saves enough to pay for compiling.
-        """
-        step = max(int(self.spark.conf.get(_LONGEST_LIST_SETTING)), 1)
-        if len(slots) <= step or len(slots) * PAGE_ROWS > MAX_SOUGHT_SHARE * run["n_rows"]:
-            return F.expr(_slot_among(slots))
-        short_lists = (_slot_among(slots[i : i + step]) for i in range(0, len(slots), step))
-        return F.expr(f"{_slot_among(slots)} AND ({' OR '.join(short_lists)})")
-
-    def _combine(self, runs: list[DataFrame]) -> DataFrame:
-        if not runs:
-            return small_frame(self.spark, [], self.schema)
-        runs = [run.select(*self.columns) for run in runs]
-        return runs[0] if len(runs) == 1 else self._merge(runs)
+    def compact(self) -> list[str]:
+        """Rewrite the table as one part, and name the folders of rows that it no longer needs."""
+        parts = self._layout(self.versions).parts
+        if len(parts) < 2:
+            return []
+        self._publish(self.read(), "", is_whole=True)
+        return [self._rows(part).path for part in parts]
 
-    def _add_run(self, rows: DataFrame, older: list[dict], tag: str) -> None:
-        def write(version: Folder) -> None:
-            runs = [run for run in (self._write(rows, version, "rows"), *older) if run["n_rows"]]
-            if (n_alike := _n_of_like_size(runs)) >= RUNS_PER_MERGE:
-                merged = self._combine([self._scan(run) for run in runs[:n_alike]])
-                runs[:n_alike] = [self._write(merged, version, "merged")]
-            version.write_json(_RUNS_FILE, runs)
+    @abstractmethod
+    def _write(self, rows: DataFrame, folder: Folder, earlier: _Layout) -> None:
+        """Store one batch."""
 
-        if not (tag and self.versions.has(tag)):
-            self.versions.publish_once(tag, write)
+    def _publish(self, rows: DataFrame, tag: str, is_whole: bool) -> None:
+        versions = self.versions.as_listed()
+        if tag and versions.has(tag):
+            return
+        earlier = self._empty_layout() if is_whole else self._layout(versions)
+        fields = StructType.fromDDL(self.schema)
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        with versions.publish(tag) as version:
+            self._write(typed, self._rows(version.name), earlier)
+            layout = earlier._replace(parts=[*earlier.parts, version.name])
+            version.write_json(_LAYOUT_FILE, layout._asdict())
 
-    def _write(self, rows: DataFrame, version: Folder, name: str) -> dict:
-        slotted = rows.select(*self.columns, self._slot.alias("_slot"))
-        ordered = slotted.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
-        size = Observation()
-        (version / name).write(ordered.observe(size, F.count("*").alias("n_rows")), **SMALL_PAGES)
-        return {"path": f"{version.name}/{name}", **size.get}
+    def _layout(self, versions: Versions) -> _Layout:
+        latest = versions.latest()
+        return _Layout(**latest.folder.read_json(_LAYOUT_FILE)) if latest else self._empty_layout()
 
-    def _runs(self) -> list[dict]:
-        """The `path` and `n_rows` of each run, newest first."""
-        latest = self.versions.latest()
-        return latest.folder.read_json(_RUNS_FILE) if latest else []
+    def _empty_layout(self) -> _Layout:
+        return _Layout([], int(self.spark.conf.get("spark.sql.shuffle.partitions")))
 
-    def _scan(self, run: dict) -> DataFrame:
-        return (self.versions.folder / run["path"]).read(f"{self.schema}, _slot int")
+    def _rows(self, part: str) -> Folder:
+        return self.versions.folder / part / "rows"
 
 
 class AppendTable(_BatchedTable):
     """A table that only gains rows."""
 
+    def read(self) -> DataFrame:
+        paths = [self._rows(part).path for part in self._layout(self.versions).parts]
+        return read_paths(self.spark, paths, self.schema)
+
     def append(self, rows: DataFrame, tag: str = "") -> None:
-        self._add_run(rows, self._runs(), tag)
+        self._publish(rows, tag, is_whole=False)
 
-    def _merge(self, runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, runs)
+    def _write(self, rows: DataFrame, folder: Folder, earlier: _Layout) -> None:
+        folder.write(rows)
 
 
 class KeyedTable(_BatchedTable):
     """A table in which a batch replaces all earlier rows of each key that it mentions.
 
-    Rows are found by the whole key, or by the part of it that `found_by` names.
+    It is bucketed by the key, so neither reading it nor joining a delivery to it shuffles a stored
+    row. It has as many buckets as the session that last wrote it whole had shuffle partitions.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: list[str], found_by: Sequence[str] = ()):
-        super().__init__(folder, schema, found_by or key, key)
-        self.key = key
+    def __init__(self, folder: Folder, schema: str, key: Sequence[str]):
+        super().__init__(folder, schema)
+        self.key = list(key)
+
+    def read(self) -> DataFrame:
+        return self._read(self._layout(self.versions))
+
+    def with_stored(self, delivery: DataFrame) -> DataFrame:
+        """Add the struct `stored`: the stored row with the same key, or null if there is none."""
+        layout = self._layout(self.versions)
+        stored = self._read(layout).select(*self.key, F.struct("*").alias("stored"))
+        dealt = delivery.repartition(layout.n_buckets, *self.key)
+        return dealt.join(stored.hint("merge"), self.key, "left")
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make these rows the whole table."""
-        self._add_run(rows, [], tag)
+        self._publish(rows, tag, is_whole=True)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        self._add_run(rows, self._runs(), tag)
-
-    def _merge(self, runs: list[DataFrame]) -> DataFrame:
-        """The oldest run is the largest, and is only filtered by the keys of the others."""
-        *newer, oldest = runs
-        changes = newer[0]
-        if len(newer) > 1:
-            aged = (run.withColumn("age", F.lit(age)) for age, run in enumerate(newer))
-            place = F.rank().over(Window.partitionBy(*self.key).orderBy("age"))
-            changes = reduce(DataFrame.union, aged).withColumn("place", place).where("place = 1")
-        untouched = oldest.join(changes, self.key, "left_anti")
-        return changes.select(*self.columns).unionByName(untouched)
-
-
-def _slot_among(slots: list[int]) -> str:
-    return f"_slot IN ({', '.join(map(str, slots))})"
-
-
-def _n_of_like_size(runs: list[dict]) -> int:
-    """How many of the newest runs are each at most twice as large as all newer ones together."""
-    n_newer_rows = 0
-    for count, run in enumerate(runs):
-        if count and run["n_rows"] > 2 * n_newer_rows:
-            return count
-        n_newer_rows += run["n_rows"]
-    return len(runs)
+        self._publish(rows, tag, is_whole=False)
+
+    def _read(self, layout: _Layout) -> DataFrame:
+        if not layout.parts:
+            return small_frame(self.spark, [], self.schema)
+        any_part = self._rows("{" + ",".join(layout.parts) + "}")
+        rows = any_part.read_buckets(f"{self.schema}, _part int", layout.n_buckets, *self.key)
+        if len(layout.parts) > 1:
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_part")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.drop("_part", "_age")
+
+    def _write(self, rows: DataFrame, folder: Folder, earlier: _Layout) -> None:
+        dealt = rows.repartition(earlier.n_buckets, *self.key)
+        numbered = dealt.withColumn("_part", F.lit(len(earlier.parts)))
+        folder.write_buckets(numbered, earlier.n_buckets, *self.key)

@@ -27,6 +27,7 @@ from halfstar.session import is_local
 from halfstar.storage.folders import Folder
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES_SETTING = "spark.halfstar.releaseShuffles"
 
 # In-memory cost of a row in a hash table: one word per field, and a few more per row.
 _WORD_BYTES = 8
@@ -123,10 +124,13 @@ def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> D
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark drop the files of finished shuffles now, between two large steps of a job.
 
-    Spark's cleaner acts on garbage collection, which it otherwise forces only every half hour.
+    Spark's cleaner acts on garbage collection, which it otherwise forces only every half hour. A
+    collection pauses every job of the session, so where disk is ample, turn this off by setting
+    `RELEASE_SHUFFLES_SETTING` to false.
     """
-    gc.collect()
-    spark._jvm.System.gc()
+    if spark.conf.get(RELEASE_SHUFFLES_SETTING, "true").lower() == "true":
+        gc.collect()
+        spark._jvm.System.gc()
 
 
 def measure(rows: DataFrame, *key: str, **stats: Column) -> SizedTable:

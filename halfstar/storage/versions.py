@@ -36,8 +36,13 @@ class Version(NamedTuple):
 class Versions:
     """The versions inside one output folder."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, listed: list[Version] | None = None):
         self.folder = folder
+        self._listed = listed
+
+    def as_listed(self) -> "Versions":
+        """List the folder once, for several questions and at most one publication."""
+        return Versions(self.folder, self._attempts())
 
     def newest_first(self) -> Iterator[Version]:
         """The complete versions."""
@@ -73,14 +78,17 @@ class Versions:
 
         The scratch tables that `write` needs on the way are deleted afterwards.
         """
-        latest = self.latest()
+        versions = self.as_listed()
+        latest = versions.latest()
         if tag and latest is not None and latest.tag == tag:
             return latest.folder
-        with scratch_scope(), self.publish(tag) as folder:
+        with scratch_scope(), versions.publish(tag) as folder:
             write(folder)
         return folder
 
     def _attempts(self) -> list[Version]:
+        if self._listed is not None:
+            return self._listed
         names = filter(None, map(_VERSION_NAME.fullmatch, self.folder.children()))
         versions = [Version(int(name[1]), name[2] or "", self.folder / name[0]) for name in names]
         return sorted(versions, key=lambda version: version.number, reverse=True)

@@ -1,47 +1,62 @@
-"""Item and user effects, kept up to date from running sums."""
+"""Item and user effects, kept up to date from running sums in Spark's state store."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from halfstar.functions.numeric import shrunk_mean
 from halfstar.models.bias import DEFAULT_LAM, ITEM, ITEM_USER, USER, BiasModel, Fitting
-from halfstar.models.store import load_pinned_model
+from halfstar.models.store import pinned_version, read_model
 from halfstar.operators.cleaning import PAIR, usable
-from halfstar.operators.joins import lookup
-from halfstar.operators.merging import added_to_stored, sum_by, superseding_events
-from halfstar.sources.tables import EVENT_SCHEMA
+from halfstar.operators.joins import fits_broadcast, shuffle_partitions
+from halfstar.operators.merging import sum_by
 from halfstar.storage.folders import Folder
 from halfstar.storage.incremental import KeyedTable
-from halfstar.storage.scratch import materialize, to_scratch
+from halfstar.storage.scratch import to_scratch_buckets
 from halfstar.streaming.job import FeedJob
 
+# Of a user's ratings of a film, the one that sorts last by these is current.
+_NEWNESS = ("ts", "event_id", "rating")
+_CHANGE_COLUMNS = pd.Index(["item_id", "n", "total"])
+
 
 class ItemEffects(FeedJob):
     """Item effects over each user's current rating of each film; a replaced one stops counting.
 
-    Every batch moves the overall mean and with it every effect. So the job stores counts and sums,
-    which change only for the films in the batch, and `read` derives the effects from them.
+    One state holds the current ratings and passes on what an event changes, and a second adds that
+    up by film. Every batch moves the overall mean and with it every effect. So the job stores the
+    sums, which change only for the films in the batch, and `read` derives the effects from them.
     """
 
+    # Spark is wary of any second state because the first might hand it rows behind the watermark.
+    # There is no watermark here.
+    settings = {
+        **FeedJob.settings,
+        "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+    }
+
     def __init__(self, output: Folder, lam: float = DEFAULT_LAM):
         super().__init__(output)
         self.lam = lam
-        self.ratings = KeyedTable(output / "ratings", EVENT_SCHEMA, PAIR)
         self.sums = KeyedTable(output / "sums", "item_id long, n long, total double", ["item_id"])
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         # A redelivered event is never newer than the current rating, so no ids need remembering.
-        return usable(deliveries)
+        pairs = usable(deliveries).select(*PAIR, *_NEWNESS).groupBy(*PAIR)
+        changes = pairs.applyInPandasWithState(
+            _replace_rating,
+            outputStructType=self.sums.schema,
+            stateStructType="ts long, event_id long, rating double",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+        return sum_by(changes, "item_id")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        changes = to_scratch(superseding_events(batch, self.ratings))
-        differences = changes.selectExpr(
-            "item_id", "if(stored IS NULL, 1, 0) AS n", "rating - nvl(stored.rating, 0) AS total"
-        )
-        increments = materialize(sum_by(differences, "item_id"), "item_id")
-        # The sums go first: until the ratings change, a repeated batch finds the same changes.
-        self.sums.upsert(added_to_stored(increments, self.sums), tag)
-        self.ratings.upsert(changes, tag)
+        self.sums.upsert(batch, tag)
 
     def read(self) -> DataFrame:
         sums, n, total = self.sums.read(), F.col("n"), F.col("total")
@@ -53,33 +68,58 @@ class ItemEffects(FeedJob):
 class UserEffects(FeedJob):
     """User effects that start from a saved model's. Its mean and item effects stay as they are.
 
-    Each user's sum is recovered from their effect, which is possible only if that effect was fitted
-    right after the item effects and nothing else. Other models are refused.
+    The model's users enter the state with the first batch. Each one's sum is recovered from their
+    effect, which is possible only if that effect was fitted right after the item effects and
+    nothing else. Other models are refused.
     """
 
     def __init__(self, output: Folder, model_folder: Folder):
         super().__init__(output)
-        self.model = load_pinned_model(model_folder, output / "pinned_model", _require_user_sums)
-        schema = "user_id long, n_old long, n_new long, total double, b_u double"
+        self._saved = pinned_version(model_folder, output / "pinned_model", _require_user_sums)
+        self.model = read_model(self._saved)
+        schema = "user_id long, n_old long, n_new long, b_u double"
         self.users = KeyedTable(output / "users", schema, ["user_id"])
-        if self.users.versions.latest() is None:
-            fitted = self.model.tables[USER].frame
-            total = f"b_u * (n + {self.model.lam}D) AS total"
-            self.users.replace(fitted.selectExpr("*", "n AS n_old", "0L AS n_new", total))
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        reader = self.spark.readStream.schema(self.model.tables[USER].frame.schema)
+        fitted = reader.parquet((self._saved / USER.kind).path).selectExpr(
+            "user_id", "n AS n_old", "0L AS n_new", f"b_u * (n + {self.model.lam}D) AS total"
+        )
         residual = F.col("rating") - self.model.mu - F.zeroifnull(ITEM.column)
-        events = lookup(batch, self.model.tables[ITEM]).select(
+        events = super().prepare(deliveries).join(self._item_effects(), "item_id", "left")
+        events = events.select(
             "user_id", F.lit(0).alias("n_old"), F.lit(1).alias("n_new"), residual.alias("total")
         )
+        return sum_by(fitted.unionByName(events), "user_id")
+
+    def apply(self, batch: DataFrame, tag: str) -> None:
         b_u = shrunk_mean(F.col("total"), F.col("n_old") + F.col("n_new"), self.model.lam)
-        increments = materialize(sum_by(events, "user_id"), "user_id")
-        totals = added_to_stored(increments, self.users)
-        self.users.upsert(totals.withColumn("b_u", b_u), tag)
+        self.users.upsert(batch.withColumn("b_u", b_u), tag)
 
     def read(self) -> DataFrame:
         """The users who have events. The table `users` also holds all the others."""
-        return self.users.read().where("n_new > 0").drop("total")
+        return self.users.read().where("n_new > 0")
+
+    def _item_effects(self) -> DataFrame:
+        """In a form that no batch has to shuffle."""
+        items = self.model.tables[ITEM].select(ITEM.column)
+        if fits_broadcast(items):
+            return F.broadcast(items.frame)
+        return to_scratch_buckets(items.frame, shuffle_partitions(self.spark), "item_id")
+
+
+def _replace_rating(
+    pair: tuple[int, int], chunks: Iterator[pd.DataFrame], current: GroupState
+) -> Iterator[pd.DataFrame]:
+    """If one of a pair's events is its new current rating, give the change to the film's sums."""
+    newest = max(
+        max(zip(*(events[name].tolist() for name in _NEWNESS), strict=True)) for events in chunks
+    )
+    replaced = current.getOption
+    if replaced is None or newest > replaced:
+        current.update(newest)
+        n, total = (1, newest[-1]) if replaced is None else (0, newest[-1] - replaced[-1])
+        yield pd.DataFrame([(pair[1], n, total)], columns=_CHANGE_COLUMNS, dtype=object)
 
 
 def _require_user_sums(model: BiasModel) -> None:

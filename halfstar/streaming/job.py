@@ -1,14 +1,15 @@
 """What all jobs over the rating feed share: the source, exactly-once batches, and restarts.
 
 The feed is a folder into which a collector drops Parquet files. An event may come again, and may
-come years late, so no watermark is set and nothing is ever dropped for its age. The event ids seen
-so far live in Spark's state store, on disk rather than on the heap.
+come years late, so no watermark is set and nothing is ever dropped for its age. What a job has to
+remember lives in Spark's state store, on disk rather than on the heap, where a batch touches only
+its own keys. The job's tables just take the rows that changed.
 """
 
 import math
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from halfstar.operators.cleaning import fingerprint, usable
 from halfstar.session import is_local
 from halfstar.sources.tables import FEED_SCHEMA
 from halfstar.storage.folders import Folder
+from halfstar.storage.incremental import AppendTable, KeyedTable
 from halfstar.storage.scratch import materialize, scratch_scope
 from halfstar.storage.versions import Versions
 
@@ -41,6 +43,8 @@ class FeedJob(ABC):
     skip a batch whose tag they already carry, so a restart neither loses nor doubles anything.
     """
 
+    settings: Mapping[str, str] = STATE_STORE_DEFAULTS
+
     def __init__(self, output: Folder):
         self.output = output
         self.spark = output.spark
@@ -70,7 +74,7 @@ class FeedJob(ABC):
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self._on_batch)
         )
-        with _starting, _state_defaults(self.spark):
+        with _starting, _state_defaults(self.spark, self.settings):
             return writer.start()
 
     def catch_up(self, feed_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -87,6 +91,11 @@ class FeedJob(ABC):
                 feed.repartition(n_batches * files_per_batch).write.parquet(inbox, mode="append")
         return self.catch_up(inbox, files_per_batch)
 
+    def compact(self) -> list[str]:
+        """Between two runs, rewrite each table as one part. Names the folders no longer needed."""
+        tables = (own for own in vars(self).values() if isinstance(own, AppendTable | KeyedTable))
+        return [path for table in tables for path in table.compact()]
+
     @scratch_scope()
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch updates the streaming state exactly once, however often it is read then.
@@ -96,9 +105,9 @@ class FeedJob(ABC):
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings while a query starts; it takes its own copy of them."""
-    defaults = dict(STATE_STORE_DEFAULTS)
+    defaults = dict(settings)
     if is_local(spark):
         # Every partition opens a store of its own, and one machine has no use for Spark's 200.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

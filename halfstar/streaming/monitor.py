@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.store import load_pinned_model
-from halfstar.operators.merging import added_to_stored
+from halfstar.operators.merging import sum_by
 from halfstar.sources.tables import EVENT_SCHEMA
 from halfstar.storage.folders import Folder
 from halfstar.storage.incremental import AppendTable, KeyedTable
-from halfstar.storage.scratch import materialize, to_scratch
+from halfstar.storage.scratch import to_scratch
 from halfstar.streaming.job import FeedJob
 
 
@@ -27,9 +27,10 @@ class ErrorMonitor(FeedJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         predicted = to_scratch(self.model.predict(batch))
-        increments = materialize(_daily_sums(predicted), "received_date")
         self.predictions.append(predicted.where(F.isnotnull("pred")), tag)
-        self.days.upsert(added_to_stored(increments, self.days), tag)
+        # The calendar keeps this table small enough to be written whole.
+        days = self.days.read().unionByName(_daily_sums(predicted))
+        self.days.replace(sum_by(days, "received_date"), tag)
 
     def read(self) -> DataFrame:
         return self.days.read().select(

@@ -1,83 +1,131 @@
 """Each user's sittings: runs of ratings with no long pause between them."""
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from halfstar.operators.joins import lookup
-from halfstar.operators.profiles import mean_ratings
-from halfstar.sources.tables import RATING_SCHEMA
 from halfstar.storage.folders import Folder
-from halfstar.storage.incremental import AppendTable, KeyedTable
-from halfstar.storage.scratch import SizedTable, materialize, to_scratch
+from halfstar.storage.incremental import KeyedTable
 from halfstar.streaming.job import FeedJob
 
 # The longest pause, in seconds, that does not end a sitting.
 SESSION_GAP = 1800
 
+# A period is the next power of two of seconds above this many gaps: six days by default.
+GAPS_PER_PERIOD = 256
+
+_PIECE_FIELDS = "start_ts long, end_ts long, n long, total double, items array<long>"
+_COLUMNS = pd.Index(["user_id", "period", "start_ts", "end_ts", "n", "total", "items", "n_items"])
+
 
 class RatingSessions(FeedJob):
-    """Rebuilds only the sessions that a batch can change, since a late event can join any two.
+    """Keeps every session open in Spark's state store, since a late event can join any two.
 
-    Those are each user's sessions from the batch's first event of theirs to its last. A session
-    that has been joined to an earlier one stays in the table with `n` 0.
+    The state is divided by user and period, so an event touches only a few days of even the busiest
+    account. The table holds the sessions of each period. The few near a period's edge also list
+    their `items`, and are joined to those across the edge when the table is read.
     """
 
     def __init__(self, output: Folder, gap: int = SESSION_GAP):
         super().__init__(output)
         self.gap = gap
-        self.events = AppendTable(output / "events", RATING_SCHEMA, ["user_id"], ["ts", "item_id"])
         self.sessions = KeyedTable(
             output / "sessions",
-            "user_id long, start_ts long, end_ts long, n long, n_items long, avg_rating double",
-            ["user_id", "start_ts"],
-            found_by=["user_id"],
+            f"user_id long, period long, {_PIECE_FIELDS}, n_items long",
+            ["user_id", "period"],
         )
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        self.events.append(batch, tag)
-        arrived = _span_per_user(batch.selectExpr("user_id", "ts AS start_ts", "ts AS end_ts"))
-        pause = F.expr("greatest(try_subtract(first_ts, end_ts), try_subtract(start_ts, last_ts))")
-        stored = lookup(self.sessions.read_near(arrived.frame).where("n > 0"), arrived, how="inner")
-        reopened = stored.where(pause <= self.gap).select("user_id", "start_ts", "end_ts")
-        reopened = to_scratch(reopened)
-
-        spans = _span_per_user(reopened.union(arrived.frame))
-        history = self.events.read_near(spans.frame).where(
-            F.col("ts").between(spans.stats["earliest"], spans.stats["latest"])
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        period_bits = (self.gap * GAPS_PER_PERIOD).bit_length()
+        period = F.shiftright("ts", period_bits).alias("period")
+        events = super().prepare(deliveries).select("user_id", period, "ts", "rating", "item_id")
+        return events.groupBy(*self.sessions.key).applyInPandasWithState(
+            partial(_extend_period, self.gap, period_bits),
+            outputStructType=self.sessions.schema,
+            stateStructType=f"pieces array<struct<{_PIECE_FIELDS}>>",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
-        events = lookup(history, spans, how="inner").where("ts BETWEEN first_ts AND last_ts")
-        rebuilt = sessions_of(to_scratch(events.select(*self.events.columns)), self.gap)
-        changes = rebuilt.join(reopened.drop("end_ts"), self.sessions.key, "full")
-        self.sessions.upsert(changes.fillna({"n": 0}), tag)
+
+    def apply(self, batch: DataFrame, tag: str) -> None:
+        self.sessions.upsert(batch, tag)
 
     def read(self) -> DataFrame:
-        return self.sessions.read().where("n > 0")
+        """Per user and session: `start_ts`, `end_ts`, `n`, `n_items` and `avg_rating`."""
+        pieces = self.sessions.read()
+        joined = _join_across_edges(pieces.where(F.isnotnull("items")), self.gap)
+        sessions = pieces.where(F.isnull("items")).select(joined.columns).union(joined)
+        return sessions.withColumn("avg_rating", F.col("total") / F.col("n")).drop("total")
 
 
-def sessions_of(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Per user and session: `start_ts`, `end_ts`, `n`, `n_items` and `avg_rating`.
+@dataclass
+class _Piece:
+    """As much of a session as lies in one period."""
 
-    Time is cut into slots as long as the gap. Ratings in one slot always share a session, so only a
-    user's occupied slots are put in order. The calendar bounds those, however much the user rates.
-    """
-    slotted = ratings.withColumn("slot", F.floor(F.col("ts") / gap))
-    slots = slotted.groupBy("user_id", "slot").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.try_subtract("first_ts", F.lag("last_ts").over(in_order)) <= gap
-    opened = slots.withColumn("opening", F.when(continues, None).otherwise(F.col("first_ts")))
-    starts = opened.select("user_id", "slot", F.max("opening").over(in_order).alias("start_ts"))
-    return mean_ratings(
-        lookup(slotted, materialize(starts, "user_id", "slot")),
-        ["user_id", "start_ts"],
-        F.max("ts").alias("end_ts"),
-        F.count_distinct("item_id").alias("n_items"),
-    )
+    start_ts: int
+    end_ts: int
+    n: int
+    total: float
+    items: set[int]
 
+    def take_in(self, later: "_Piece") -> None:
+        self.end_ts = max(self.end_ts, later.end_ts)
+        self.n += later.n
+        self.total += later.total
+        self.items |= later.items
 
-def _span_per_user(periods: DataFrame) -> SizedTable:
-    spans = periods.groupBy("user_id").agg(
-        F.min("start_ts").alias("first_ts"), F.max("end_ts").alias("last_ts")
+    def to_row(self, with_items: bool) -> tuple:
+        items = list(self.items) if with_items else None
+        return self.start_ts, self.end_ts, self.n, self.total, items
+
+
+def _extend_period(
+    gap: int,
+    period_bits: int,
+    key: tuple[int, int],
+    chunks: Iterator[pd.DataFrame],
+    state: GroupState,
+) -> Iterator[pd.DataFrame]:
+    """Add events to a user's period, and give all its pieces anew."""
+    pieces = [_Piece(*sums, set(items)) for *sums, items in (state.get[0] if state.exists else ())]
+    for chunk in chunks:
+        events = zip(*(chunk[name].tolist() for name in ("ts", "rating", "item_id")), strict=True)
+        pieces += [_Piece(ts, ts, 1, rating, {item}) for ts, rating, item in events]
+        pieces = _join_near(pieces, gap)
+    state.update(([piece.to_row(with_items=True) for piece in pieces],))
+
+    def is_near_edge(piece: _Piece) -> bool:
+        return (piece.start_ts - gap) >> period_bits != (piece.end_ts + gap) >> period_bits
+
+    rows = [(*key, *piece.to_row(is_near_edge(piece)), len(piece.items)) for piece in pieces]
+    yield pd.DataFrame(rows, columns=_COLUMNS, dtype=object)
+
+
+def _join_near(pieces: list[_Piece], gap: int) -> list[_Piece]:
+    joined: list[_Piece] = []
+    for piece in sorted(pieces, key=lambda piece: piece.start_ts):
+        if joined and piece.start_ts - joined[-1].end_ts <= gap:
+            joined[-1].take_in(piece)
+        else:
+            joined.append(piece)
+    return joined
+
+
+def _join_across_edges(pieces: DataFrame, gap: int) -> DataFrame:
+    """A user has at most two such pieces per period, however much they rate."""
+    in_order = Window.partitionBy("user_id").orderBy("start_ts")
+    continues = F.try_subtract("start_ts", F.lag("end_ts").over(in_order)) <= gap
+    opened = pieces.withColumn("opening", F.when(continues, None).otherwise(F.col("start_ts")))
+    started = opened.withColumn("start_ts", F.max("opening").over(in_order))
+    by_item = started.select("*", F.posexplode("items").alias("place", "item_id"))
+    return by_item.groupBy("user_id", "start_ts").agg(
+        F.max("end_ts").alias("end_ts"),
+        F.expr("sum(n) FILTER (WHERE place = 0) AS n"),
+        F.count_distinct("item_id").alias("n_items"),
+        F.expr("sum(total) FILTER (WHERE place = 0) AS total"),
     )
-    return materialize(spans, "user_id", earliest=F.min("first_ts"), latest=F.max("last_ts"))

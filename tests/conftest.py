@@ -58,15 +58,18 @@ def output(spark, tmp_path):
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def change(key, value):
-        changed.append(key)
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

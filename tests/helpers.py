@@ -115,15 +115,18 @@ class SimulatedStop(Exception):
     """Stands for a job being killed."""
 
 
-def stop_at_write(monkeypatch, path_part):
+def stop_at_write(monkeypatch, path_part, methods=("write", "write_buckets")):
     """Make the next table write to a matching path fail, with its files left behind."""
-    real_write = Folder.write
+    stops = [path_part]
 
-    def write(folder, *args, **kwargs):
-        if path_part not in folder.path:
-            return real_write(folder, *args, **kwargs)
-        monkeypatch.setattr(Folder, "write", real_write)
-        real_write(folder, *args, **kwargs)
-        raise SimulatedStop(folder.path)
+    def stopping(real_write):
+        def write(folder, *args, **kwargs):
+            written = real_write(folder, *args, **kwargs)
+            if stops and path_part in folder.path:
+                raise SimulatedStop(stops.pop())
+            return written
 
-    monkeypatch.setattr(Folder, "write", write)
+        return write
+
+    for name in methods:
+        monkeypatch.setattr(Folder, name, stopping(getattr(Folder, name)))

@@ -140,7 +140,7 @@ def test_an_incomplete_model_is_refused(train, output, monkeypatch):
     for part in Path(save_model(model, output).path).glob("user/*.parquet"):
         pq.write_table(pq.read_table(part).slice(1), part)
         part.with_name(f".{part.name}.crc").unlink()
-    with pytest.raises(IncompleteModelError, match="user effects"):
+    with pytest.raises(IncompleteModelError, match="rows in user instead of"):
         load_model(output)
 
 

@@ -1,12 +1,20 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.storage import incremental
 from halfstar.storage.incremental import AppendTable, KeyedTable
-from halfstar.storage.scratch import materialize, measure, scratch_scope, shared_folder, small_frame
+from halfstar.storage.scratch import (
+    RELEASE_SHUFFLES_SETTING,
+    materialize,
+    measure,
+    release_shuffles,
+    scratch_scope,
+    shared_folder,
+    small_frame,
+)
 from halfstar.storage.versions import NothingPublishedError, Versions, publish_table, read_published
 from tests.helpers import SimulatedStop, counting_rows, rows_of, stop_at_write
 
@@ -46,10 +54,12 @@ def test_a_repeated_batch_is_appended_once(spark, output):
     for tag in ("batch-0", "batch-0", "batch-1", "batch-0"):
         table.append(small_frame(spark, [(1, tag)], SCHEMA), tag)
     assert rows_of(table.read()) == [(1, "batch-0"), (1, "batch-1")]
+    assert len(table.compact()) == 2 and table.compact() == []
+    table.append(small_frame(spark, [(1, "again")], SCHEMA), "batch-1")
+    assert rows_of(table.read()) == [(1, "batch-0"), (1, "batch-1")]
 
 
-def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, output, monkeypatch):
-    monkeypatch.setattr(incremental, "RUNS_PER_MERGE", 4)
+def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, output, set_conf):
     table = KeyedTable(output, SCHEMA, ["key"])
     batches = [
         [(1, "a"), (2, "a"), (2, "b")],
@@ -60,37 +70,27 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, output, mon
         [(4, "g")],
     ]
     expected = []
-    for batch in batches:
+    for number, batch in enumerate(batches, start=1):
+        set_conf("spark.sql.shuffle.partitions", number)
         table.upsert(small_frame(spark, batch, SCHEMA))
+        if number == 4:
+            superseded = table.compact()
         expected = [row for row in expected if row[0] not in dict(batch)] + batch
         assert rows_of(table.read()) == sorted(expected)
-    assert [run.parent.name for run in Path(output.path).glob("*/merged")] == ["v000004"]
+    assert [Path(path).parent.name for path in superseded] == [f"v00000{n}" for n in range(1, 5)]
+    assert not any(path in file for path in superseded for file in table.read().inputFiles())
 
 
-def test_small_batches_neither_scan_nor_rewrite_a_large_table(spark, output, monkeypatch):
-    monkeypatch.setattr(incremental, "RUNS_PER_MERGE", 2)
+def test_writing_a_batch_neither_reads_nor_rewrites_a_large_table(spark, output):
     table = KeyedTable(output, SCHEMA, ["key"])
     table.replace(spark.range(300_000).selectExpr("id AS key", "'old' AS value"))
     with counting_rows(spark) as rows:
         for key in range(4):
-            batch = small_frame(spark, [(key, "new")], SCHEMA)
-            assert (key, "old") in rows_of(table.read_near(batch))
-            table.upsert(batch)
-    assert 0 < rows.read < 20_000 and rows.written < 20
+            table.upsert(small_frame(spark, [(key, "new")], SCHEMA))
+    assert (rows.read, rows.written) == (0, 4)
     assert rows_of(table.read().groupBy("value").count()) == [("new", 4), ("old", 299_996)]
 
 
-@pytest.mark.parametrize("n_keys", [0, 11, 60])
-def test_a_batch_reads_about_one_page_per_key(spark, output, n_keys):
-    table = KeyedTable(output, SCHEMA, ["key"])
-    table.replace(spark.range(600_000).selectExpr("id AS key", "'old' AS value"))
-    batch = spark.range(n_keys).selectExpr("id AS key")
-    with counting_rows(spark) as rows:
-        found = rows_of(table.read_near(batch))
-    assert {(key, "old") for key in range(n_keys)} <= set(found)
-    assert rows.read <= 2_500 * n_keys
-
-
 def test_sizes_include_texts_and_arrays(spark):
     rows = spark.range(100).select(
         "id", F.repeat(F.lit("x"), 1000).alias("text"), F.array_repeat("id", 500).alias("numbers")
@@ -119,3 +119,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("conf, n_collections", [({}, 1), ({RELEASE_SHUFFLES_SETTING: "false"}, 0)])
+def test_forced_garbage_collection_can_be_turned_off(conf, n_collections):
+    session = Mock(conf=conf)
+    release_shuffles(session)
+    assert session._jvm.System.gc.call_count == n_collections

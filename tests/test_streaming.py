@@ -7,18 +7,19 @@ from pyspark.errors import StreamingQueryException
 
 from halfstar.models.bias import Fitting
 from halfstar.models.store import load_model, load_pinned_model, save_model
-from halfstar.operators.cleaning import usable
 from halfstar.plans.scoring import fit_and_save
 from halfstar.queries import streams
 from halfstar.queries.inputs import catalogue
-from halfstar.sources.tables import read_table
+from halfstar.sources.tables import FEED_SCHEMA, read_table
 from halfstar.storage.folders import Folder
+from halfstar.storage.scratch import small_frame
 from halfstar.streaming.effects import ItemEffects, UserEffects
 from halfstar.streaming.ingest import RatingIngest
 from halfstar.streaming.monitor import ErrorMonitor
 from halfstar.streaming.profile import DailyProfile
 from halfstar.streaming.sessions import RatingSessions
 from tests.helpers import (
+    SimulatedStop,
     assert_same_table,
     counting_rows,
     ratings_of,
@@ -75,7 +76,7 @@ def test_daily_profile_restarts(output, run_with_a_stop):
 
 
 def test_item_effects_restart(output, run_with_a_stop):
-    run_with_a_stop(lambda: ItemEffects(output), "ratings", streams.STREAM_ITEM_EFFECTS_SQL)
+    run_with_a_stop(lambda: ItemEffects(output), "sums", streams.STREAM_ITEM_EFFECTS_SQL)
 
 
 def test_user_effects_restart(output, model_folder, run_with_a_stop):
@@ -97,25 +98,54 @@ def test_sessions_restart(output, run_with_a_stop):
 
 
 def test_a_batch_that_was_applied_but_not_acknowledged_is_not_added_again(
-    spark, output, model_folder
+    output, model_folder, tmp_path, monkeypatch
 ):
-    job, batch = UserEffects(output, model_folder), ratings_of(spark, [(77777, 2, 4.0, 0)])
-    for tag in ("batch-0", "batch-0", "batch-1"):
+    def apply_and_stop(job, batch, tag):
+        monkeypatch.undo()
         job.apply(batch, tag)
-    assert rows_of(job.read(), "user_id", "n_old", "n_new") == [(77777, 0, 2)]
+        raise SimulatedStop
 
+    inbox = tmp_path / "inbox"
+    write_table(inbox, "rating_feed", [(1, 77777, 2, 4.0, 0, datetime(2021, 1, 1))], "a")
+    monkeypatch.setattr(UserEffects, "apply", apply_and_stop)
+    with pytest.raises(StreamingQueryException, match="SimulatedStop"):
+        UserEffects(output, model_folder).catch_up(str(inbox))
+    write_table(inbox, "rating_feed", [(2, 77777, 2, 4.0, 0, datetime(2021, 1, 1))], "b")
+    effects = UserEffects(output, model_folder).catch_up(str(inbox))
+    assert rows_of(effects, "user_id", "n_old", "n_new") == [(77777, 0, 2)]
 
-@pytest.mark.parametrize("kind", [RatingSessions, ItemEffects, UserEffects])
-def test_one_event_reads_a_small_part_of_a_long_history(spark, output, model_folder, kind):
-    def events(start, stop):
-        columns = "id % 100000 AS user_id", "id % 90001 AS item_id", "3D AS rating", "id AS ts"
-        return usable(spark.range(start, stop).selectExpr("id AS event_id", *columns))
 
+@pytest.mark.parametrize("kind", [RatingSessions, ItemEffects, UserEffects])
+def test_a_batch_costs_the_same_after_ten_times_the_history(
+    spark, output, model_folder, tmp_path, kind
+):
+    def deliver(start, stop):
+        columns = "id AS user_id", "id AS item_id", "3D AS rating", "id AS ts"
+        events = spark.range(start, stop, numPartitions=1).selectExpr("id AS event_id", *columns)
+        events.write.parquet(inbox, mode="append")
+        with counting_rows(spark) as rows:
+            job.start(inbox).awaitTermination()
+        return rows
+
+    inbox = str(tmp_path / "inbox")
     job = UserEffects(output, model_folder) if kind is UserEffects else kind(output)
-    job.apply(events(0, 200_000), "history")
-    with counting_rows(spark) as rows:
-        job.apply(events(200_000, 200_001), "one")
-    assert 0 < rows.read < 20_000 and 0 < rows.written < 20
+    _, early, _, late = map(deliver, (0, 3_000, 6_000, 30_000), (3_000, 6_000, 30_000, 33_000))
+    assert late == early and 3_000 <= late.read < 4 * 3_000
+    assert job.read().count() == 33_000
+
+
+def test_sessions_are_joined_across_the_edges_of_periods(spark, output):
+    """With a gap of 3 seconds a period has 1,024, and the first user never pauses for long."""
+    times = {1: range(-1500, 2500, 3), 2: [1020, 1024], 3: [1021, 1024], 4: [500, 503, 507]}
+    ratings = [(user, ts % 7, ts % 5 + 0.5, ts) for user in times for ts in times[user]]
+    events = [(number, *rating, None) for number, rating in enumerate(ratings)]
+    sittings = [(1, times[1]), (2, [1020]), (2, [1024]), (3, times[3]), (4, [500, 503]), (4, [507])]
+    sessions = RatingSessions(output, gap=3).replay(small_frame(spark, events, FEED_SCHEMA))
+    assert rows_of(sessions) == [
+        (user, own[0], own[-1], len(own), len({ts % 7 for ts in own}), pytest.approx(mean))
+        for user, own in sittings
+        for mean in [sum(ts % 5 + 0.5 for ts in own) / len(own)]
+    ]
 
 
 def test_a_replayed_feed_is_dropped_into_the_inbox_once(spark, odd_dir, output):

@@ -17,7 +17,14 @@ from halfstar.sources.tables import (
 from halfstar.sources.text import read_lines, read_numbered_lines
 from halfstar.storage.scratch import small_frame
 from halfstar.storage.versions import read_published
-from tests.helpers import SimulatedStop, assert_same_table, rows_of, run_sql, stop_at_write
+from tests.helpers import (
+    SimulatedStop,
+    assert_same_table,
+    counting_rows,
+    rows_of,
+    run_sql,
+    stop_at_write,
+)
 
 
 def test_a_rating_file_is_loaded_once_with_bad_lines_set_aside(spark, tmp_path, output):
@@ -85,6 +92,24 @@ def test_merging_in_any_batches_and_after_a_stop_gives_the_same_rows(
     assert_same_table(current.table.read().toArrow(), run_sql(RATING_UPSERT_SQL, odd_dir))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_large_merges_and_reading_the_table_shuffle_no_stored_row(spark, output):
+    def ratings(n_rows, ts):
+        columns = "id AS user_id", "if(id % 3 = 0, 0, id % 999) AS item_id", "3D AS rating"
+        feed_columns = "id AS event_id", "timestamp_ntz'2021-01-01' AS received_at"
+        return spark.range(n_rows).selectExpr(*columns, f"{ts}L AS ts", *feed_columns)
+
+    current = CurrentRatings(output)
+    current.load(ratings(400_000, ts=0))
+    for ts in (1, 2):
+        with counting_rows(spark) as rows:
+            current.merge(ratings(20_000, ts))
+        assert rows.written == 20_000 and rows.shuffled in (20_000, 40_000, 60_000)
+    with counting_rows(spark) as rows:
+        assert rows_of(current.table.read().groupBy("ts").count()) == [(0, 380_000), (2, 20_000)]
+    assert rows.shuffled < 100
+
+
 def test_a_catalogue_delivery_can_be_stopped_and_repeated(spark, output, monkeypatch):
     films = [(1, "A", None), (2, "B", "X"), (3, None, None)]
     lines = ["1::Z::Z", "1::A", "2::B::X", "4::D::Y", "four::D::Y"]
