@@ -1,23 +1,26 @@
 """From a folder of zipped exports to a catalogue and a table of ratings with title, genres and day.
 
-The output folder has two parts. `loads` gains a version whenever new archives turn up, holding
-their parsed lines, their quarantine and the list of files dealt with. Those lists are what keeps an
-archive from being loaded twice. `tables` then gains the catalogue and the new load's ratings. An
-earlier load's ratings are written again only if the catalogue now says something else of a film
-that they name.
-
-A file is dealt with once. To repair a failed upload, send it again under a new name.
+The output folder has two parts. `loads` gains a version for each lot of new archives, holding their
+parsed lines, their quarantine and the list of files dealt with. Those lists are what keeps a file
+from being read twice and an id from being loaded twice. `tables` then gains the catalogue and the
+new ratings, in buckets by film. An earlier bucket is written again only if the catalogue now says
+something else of a film in it.
+
+Of files with the same id, the first readable one loads and the others are set aside. To repair a
+failed upload, send it again under another name with the same id; to add ratings, take a new id.
 """
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.catalogue import newest_entries, with_film
 from halfstar.operators.cleaning import RATING_FIELDS, with_day
 from halfstar.operators.joins import lookup
-from halfstar.sources.archives import ArchiveFolder, of_member
+from halfstar.sources.archive_folders import ArchiveFolder, ArchiveOptions
+from halfstar.sources.archives import of_member
 from halfstar.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA
 from halfstar.sources.text import (
     accepted,
@@ -29,20 +32,34 @@ from halfstar.sources.text import (
 from halfstar.sources.zip_members import MOVIES_MEMBER, RATINGS_MEMBER
 from halfstar.storage.folders import Folder
 from halfstar.storage.scratch import materialize, scratch_scope, to_scratch
-from halfstar.storage.versions import Version, Versions, read_paths, read_versions
+from halfstar.storage.versions import Versions, read_paths
+
+logger = logging.getLogger(__name__)
+
+# The most files in one load. A stopped ingest keeps the loads that it has finished.
+FILES_PER_LOAD = 50_000
+
+N_FILM_BUCKETS = 16
+
+# Why a readable file is set aside: it cannot be read whole, or a loaded file has its id, either
+# with the same lines or with others. Files that were too large are taken up once they can be read.
+TOO_LARGE, REPEATED_ID, TAKEN_ID = "too_large", "repeated_archive_id", "archive_id_taken"
 
 _FILE_SCHEMA = "archive_id long, file_name string"
 _LINE_SCHEMA = f"{_FILE_SCHEMA}, member string, line_no long, line string"
 _LOAD_SCHEMAS = {
     "files": f"{_FILE_SCHEMA}, digest string, reason string",
-    "rating_lines": f"{_LINE_SCHEMA}, status string, {RATING_SCHEMA}, load string",
+    "rating_lines": f"{_LINE_SCHEMA}, status string, {RATING_SCHEMA}",
     "movie_lines": f"{_LINE_SCHEMA}, status string, {MOVIE_SCHEMA}",
     "quarantine": f"{_LINE_SCHEMA}, reason string",
 }
 ENRICHED_SCHEMA = f"archive_id long, {RATING_SCHEMA}, day date, title string, genres string"
 
-# For each load, the version of the tables that holds its ratings.
-_PARTS_FILE = "parts.json"
+# The `loads` that a version of the tables covers, and the `parts` that hold their ratings, each as
+# the name of a version and a bucket.
+_CONTENTS_FILE = "contents.json"
+
+Part = tuple[str, int]
 
 
 @dataclass(frozen=True)
@@ -56,95 +73,140 @@ class IngestedArchives:
     def current(cls, output: Folder) -> "IngestedArchives":
         return cls(output, Versions(output / "tables").current())
 
+    @property
+    def loads(self) -> list[str]:
+        return self.version.read_json(_CONTENTS_FILE)["loads"]
+
+    @property
+    def parts(self) -> set[Part]:
+        return set(map(tuple, self.version.read_json(_CONTENTS_FILE)["parts"]))
+
     def ratings(self) -> DataFrame:
-        parts = self.version.read_json(_PARTS_FILE)
-        folders = [self.output / f"tables/{parts[load]}/ratings/load={load}" for load in parts]
-        paths = [folder.path for folder in folders if folder.exists()]
-        return read_paths(self.output.spark, paths, ENRICHED_SCHEMA)
+        return _read_parts(self.output, self.parts)
 
     def catalogue(self) -> DataFrame:
         return (self.version / "catalogue").read(MOVIE_SCHEMA)
 
     def quarantine(self) -> DataFrame:
-        """Files and lines that were set aside, each with a `reason`."""
-        loads = self.version.read_json(_PARTS_FILE)
-        paths = [(self.output / f"loads/{load}/quarantine").path for load in loads]
-        return read_paths(self.output.spark, paths, _LOAD_SCHEMAS["quarantine"])
+        """Files and lines that stand aside, each with a `reason`."""
+        entries = _loaded(self.output, self.loads, "quarantine")
+        since_read = _loaded(self.output, self.loads, "files").where(~_was_too_large())
+        waiting = entries.where(_was_too_large()).join(since_read, "file_name", "left_anti")
+        return entries.where(~_was_too_large()).unionByName(waiting)
 
 
-def ingest_archives(archive_dir: str, output: Folder) -> IngestedArchives:
+def ingest_archives(
+    archive_dir: str, output: Folder, options: ArchiveOptions = ArchiveOptions()
+) -> IngestedArchives:
     """Load the archives that no earlier run has loaded, and bring the tables up to date."""
-    _load_new_files(ArchiveFolder(output.spark, archive_dir), Versions(output / "loads"))
-    loads = list(Versions(output / "loads").newest_first())
-    tag = f"load-{loads[0].number if loads else 0}"
-    Versions(output / "tables").publish_once(tag, lambda new: _write_tables(output, loads, new))
-    return IngestedArchives.current(output)
+    with scratch_scope():
+        inbox, n_files = ArchiveFolder(output.spark, archive_dir, options), FILES_PER_LOAD
+        while n_files == FILES_PER_LOAD:
+            n_files = _load_next_files(inbox, output)
+            logger.info("dealt with %d new files", n_files)
+    loads = _load_names(output)
+    tag = f"loads-{len(loads)}"
+    tables = Versions(output / "tables")
+    return IngestedArchives(output, tables.publish_once(tag, lambda v: _write(output, loads, v)))
 
 
 @scratch_scope()
-def _load_new_files(inbox: ArchiveFolder, loads: Versions) -> None:
-    known = _loaded(loads.folder, list(loads.newest_first()), "files")
-    new = materialize(inbox.files().join(known, "file_name", "left_anti"))
-    if new.n_rows == 0:
-        return
-    unpacked = inbox.unpack(new.frame)
-    files = to_scratch(_with_reason(unpacked.outcomes(), known))
+def _load_next_files(inbox: ArchiveFolder, output: Folder) -> int:
+    """Publish a load of the earliest new files, and tell how many there were."""
+    known = _loaded(output, _load_names(output), "files")
+    waiting = known.groupBy("file_name").agg(F.every(_was_too_large()).alias("is_waiting"))
+    listed = inbox.files().join(waiting, "file_name", "left")
+    new = listed.where(F.isnull("is_waiting") | F.col("is_waiting") & inbox.can_read())
+    lot = materialize(new.orderBy("archive_id", "file_name").limit(FILES_PER_LOAD))
+    if lot.n_rows == 0:
+        return 0
+
+    unpacked = inbox.unpack(lot.frame)
+    unread = lot.frame.where(~inbox.can_read()).select("archive_id", "file_name")
+    files = _with_reason(unpacked.outcomes(), known).unionByName(
+        unread.withColumn("reason", F.lit(TOO_LARGE)), allowMissingColumns=True
+    )
+    files = to_scratch(files)
     bad_files = files.where(F.isnotnull("reason")).drop("digest")
     texts = unpacked.lines(without=bad_files)
     parsed = {
         "rating_lines": parse_rating_lines(of_member(texts, RATINGS_MEMBER), crlf=False),
         "movie_lines": parse_movie_lines(of_member(texts, MOVIES_MEMBER), crlf=False),
     }
-    with loads.publish() as load:
+    with Versions(output / "loads").publish() as load:
         quarantine = bad_files
         for name, lines in parsed.items():
-            lines = forget_accepted_text(lines).withColumn("load", F.lit(load.name))
-            bad_lines = rejected((load / name).write(lines)).selectExpr(
+            bad_lines = rejected((load / name).write(forget_accepted_text(lines))).selectExpr(
                 "archive_id", "member", "line_no", "line", "status AS reason"
             )
             quarantine = quarantine.unionByName(bad_lines, allowMissingColumns=True)
         (load / "quarantine").write(quarantine)
         (load / "files").write(files)
+    return lot.n_rows
 
 
 def _with_reason(outcomes: DataFrame, known: DataFrame) -> DataFrame:
-    """Why a file is set aside: it is damaged, or has both the id and the lines of a loaded one."""
-    same = ["archive_id", "digest"]
-    loaded = known.where(F.isnull("reason")).select(*same, F.lit(True).alias("was_loaded"))
-    place = F.row_number().over(Window.partitionBy(*same).orderBy("file_name"))
+    """Add why a file is set aside: it is damaged, or another has its id. Null if it loads."""
+    loaded = known.where(F.isnull("reason")).select("archive_id", F.col("digest").alias("loaded"))
+    readable_first = Window.partitionBy("archive_id").orderBy(F.isnull("digest"), "file_name")
+    earlier = readable_first.rowsBetween(Window.unboundedPreceding, -1)
+    rival = F.coalesce("loaded", F.first("digest").over(earlier))
     reason = F.coalesce(
         F.concat(F.lit("unreadable: "), "problem"),
-        F.when(F.col("was_loaded") | (place > 1), "repeated_archive_id"),
+        F.when(rival == F.col("digest"), REPEATED_ID).when(rival.isNotNull(), TAKEN_ID),
     )
-    return outcomes.join(loaded, same, "left").select(*same, "file_name", reason.alias("reason"))
+    compared = outcomes.join(loaded, "archive_id", "left")
+    return compared.select("archive_id", "file_name", "digest", reason.alias("reason"))
 
 
-def _write_tables(output: Folder, loads: list[Version], version: Folder) -> None:
+def _write(output: Folder, loads: list[str], version: Folder) -> None:
+    """Write the catalogue, the new loads' ratings, and the published parts that went stale."""
     entries = accepted(_loaded(output, loads, "movie_lines"))
-    catalogue = (version / "catalogue").write(
-        newest_entries(entries, "archive_id", "file_name", "member", "line_no")
-    )
-    parts = _parts_still_right(output, loads, catalogue)
-    to_write = [load for load in loads if load.folder.name not in parts]
-    lines = accepted(_loaded(output, to_write, "rating_lines"))
-    ratings = with_day(lines.select("load", "archive_id", *RATING_FIELDS))
-    (version / "ratings").write(with_film(ratings, catalogue, "title", "genres"), ["load"])
-    version.write_json(_PARTS_FILE, parts | {load.folder.name: version.name for load in to_write})
-
-
-def _parts_still_right(output: Folder, loads: list[Version], catalogue: DataFrame) -> dict:
-    """The published parts that name no film whose catalogue entry is new or has changed."""
-    if Versions(output / "tables").latest() is None:
-        return {}
-    published = IngestedArchives.current(output)
-    parts = published.version.read_json(_PARTS_FILE)
+    catalogue = newest_entries(entries, "archive_id", "member", "line_no")
+    catalogue = (version / "catalogue").write(catalogue)
+
+    new_loads, parts, stale = set(loads), set(), set()
+    if latest := Versions(output / "tables").latest():
+        published = IngestedArchives(output, latest.folder)
+        new_loads, parts = new_loads - set(published.loads), published.parts
+        stale = _stale_parts(published, catalogue)
+
+    columns = ["archive_id", *RATING_FIELDS]
+    fresh = accepted(_loaded(output, sorted(new_loads), "rating_lines")).select(columns)
+    ratings = with_day(fresh.union(_read_parts(output, stale).select(columns)))
+    bucket = F.pmod(F.xxhash64("item_id"), F.lit(N_FILM_BUCKETS))
+    bucketed = ratings.withColumn("bucket", bucket).hint("rebalance", "bucket")
+    enriched = with_film(bucketed, catalogue, "title", "genres")
+    named = (version / "ratings").write(enriched, ["bucket"]).select("bucket", "item_id").distinct()
+    (version / "films").write(named.withColumn("version", F.lit(version.name)))
+
+    written = (version / "ratings").children()
+    added = {(version.name, n) for n in range(N_FILM_BUCKETS) if f"bucket={n}" in written}
+    version.write_json(_CONTENTS_FILE, {"loads": loads, "parts": sorted(parts - stale | added)})
+
+
+def _stale_parts(published: IngestedArchives, catalogue: DataFrame) -> set[Part]:
+    """The parts that name a film whose catalogue entry is new or has changed. No rating is read."""
     changed = materialize(catalogue.subtract(published.catalogue()).select("item_id"), "item_id")
-    if changed.n_rows:
-        named = _loaded(output, loads, "rating_lines").select("load", "item_id").distinct()
-        for (load,) in lookup(named, changed, how="left_semi").select("load").distinct().collect():
-            parts.pop(load, None)
-    return parts
+    lists = {(published.output / f"tables/{name}/films").path for name, _ in published.parts}
+    schema = "version string, bucket long, item_id long"
+    named = lookup(read_paths(catalogue.sparkSession, sorted(lists), schema), changed, how="semi")
+    return published.parts & set(map(tuple, named.drop("item_id").distinct().collect()))
+
+
+def _read_parts(output: Folder, parts: set[Part]) -> DataFrame:
+    paths = [(output / f"tables/{name}/ratings/bucket={n}").path for name, n in sorted(parts)]
+    return read_paths(output.spark, paths, ENRICHED_SCHEMA)
+
+
+def _load_names(output: Folder) -> list[str]:
+    return [load.folder.name for load in Versions(output / "loads").newest_first()]
+
+
+def _loaded(output: Folder, loads: list[str], table: str) -> DataFrame:
+    paths = [(output / f"loads/{name}/{table}").path for name in loads]
+    return read_paths(output.spark, paths, _LOAD_SCHEMAS[table])
 
 
-def _loaded(output: Folder, loads: list[Version], name: str) -> DataFrame:
-    return read_versions(output.spark, loads, name, _LOAD_SCHEMAS[name])
+def _was_too_large() -> Column:
+    return F.col("reason").eqNullSafe(TOO_LARGE)

@@ -9,7 +9,8 @@ from halfstar.plans.text_load import load_movie_lines, load_rating_lines
 from halfstar.plans.upserts import Catalogue, CurrentRatings
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.inputs import catalogue
-from halfstar.sources.archives import UnpackedArchives, describe_archives, export_archives
+from halfstar.sources.archive_folders import export_archives
+from halfstar.sources.archives import UnpackedArchives, describe_archives
 from halfstar.sources.tables import read_table
 from halfstar.storage.scratch import output_folder
 from halfstar.storage.versions import publish_table

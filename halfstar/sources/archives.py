@@ -1,95 +1,32 @@
 """Zip archives that hold `ratings.dat` and `movies.dat`, at the top or in any folder."""
 
-import io
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
-from typing import Any, BinaryIO
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.functions.text import MAX_DIGITS
-from halfstar.operators.cleaning import fingerprint
 from halfstar.operators.joins import lookup, spread_by
 from halfstar.sources import zip_members
-from halfstar.sources.task_files import TaskFolder
-from halfstar.storage.folders import Folder
 from halfstar.storage.scratch import materialize, to_scratch
-from halfstar.storage.versions import Versions
 
 _IDENTITY = ("archive_id", "file_name")
 
 
-def archive_id_of(file_name: Column) -> Column:
-    """The number or date that ends the name: 42 of `export-00042.zip`, 202101 of `a-2021-01.zip`.
-
-    The id puts uploads in order; different exports may share one. A name without a number gets a
-    negative id from its hash, so it counts as an early upload.
-    """
-    ending = F.regexp_extract(file_name, r"(?i)((?:\A-)?[0-9]+(?:[-_.][0-9]+)*)\.zip\z", 1)
-    number = F.regexp_replace(ending, "(?<=[0-9])[-_.]", "").try_cast("long")
-    return F.coalesce(number, -1 - F.pmod(F.xxhash64(file_name), F.lit(10**MAX_DIGITS)))
-
-
-class ArchiveFolder:
-    """The zip files that a folder holds at one moment. Tasks open them, so they may be any size."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        folder = self._folder = TaskFolder.of(Folder(spark, path))
-
-        def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"file_name": pa.array(folder.file_names(), pa.string())})
-
-        name = F.col("file_name")
-        listed = spark.range(0, 1, numPartitions=1).mapInArrow(list_files, "file_name string")
-        zips = listed.where(name.rlike(r"(?is)\A[^._].*\.zip\z"))
-        self._files = to_scratch(zips.select(archive_id_of(name).alias("archive_id"), name))
-
-    def files(self) -> DataFrame:
-        """`archive_id` and `file_name`."""
-        return self._files
-
-    def unpack(self, files: DataFrame) -> "UnpackedArchives":
-        """Inflate some of the files; the others are not opened."""
-        return UnpackedArchives(spread_by(files, "file_name"), "file_name", self._folder.open)
-
-
-def export_archives(archives: DataFrame, output: Folder) -> Folder:
-    """Publish a table of uploads as files named `<archive_id>.zip`, unless that has been done."""
-    uploads = archives.select("archive_id", "content")
-
-    def write(version: Folder) -> None:
-        file_system, path = version.hadoop()
-        file_system.mkdirs(path)
-        folder = TaskFolder.of(version)
-
-        def write_files(rows: Iterator[Row]) -> None:
-            for archive_id, content in rows:
-                folder.write(f"{archive_id}.zip", content)
-
-        uploads.foreachPartition(write_files)
-
-    return Versions(output).publish_once(fingerprint(uploads), write)
-
-
 class UnpackedArchives:
     """Archives inflated once into stored blocks of text, spread evenly whatever their sizes.
 
-    Each has an `archive_id`, a `file_name`, and a `source` column that `open_source` makes a stream
-    of. Damage may show only in the checksum at a member's end, so the lines of a damaged archive
-    are left out when the blocks are read.
+    Each has an `archive_id`, a `file_name` and its `content`. Where that is null, `open_file` makes
+    a stream from the name. Damage may show only in the checksum at a member's end, so the lines of
+    a damaged archive are left out when the blocks are read.
     """
 
-    def __init__(
-        self,
-        archives: DataFrame,
-        source: str = "content",
-        open_source: Callable[[Any], BinaryIO] = io.BytesIO,
-    ):
-        blocks = archives.select(*_IDENTITY, F.col(source).alias("source")).mapInArrow(
-            partial(zip_members.unpack, open_source), from_arrow_schema(zip_members.BLOCK_SCHEMA)
+    def __init__(self, archives: DataFrame, open_file: Callable[[str], BinaryIO] | None = None):
+        blocks = archives.select(*_IDENTITY, "content").mapInArrow(
+            partial(zip_members.unpack, open_file), from_arrow_schema(zip_members.BLOCK_SCHEMA)
         )
         self._blocks = to_scratch(spread_by(blocks, *_IDENTITY, "member", "first_line_no"))
 

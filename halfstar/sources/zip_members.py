@@ -13,7 +13,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import islice
-from typing import Any, BinaryIO
+from typing import BinaryIO
 
 import pyarrow as pa
 
@@ -68,14 +68,18 @@ def summarize(content: bytes) -> dict:
 
 
 def unpack(
-    open_source: Callable[[Any], BinaryIO], batches: Iterator[pa.RecordBatch]
+    open_file: Callable[[str], BinaryIO] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn rows of `archive_id`, `file_name` and `source` into bounded batches of text blocks."""
+    """Turn rows of `archive_id`, `file_name` and `content` into bounded batches of text blocks."""
+
+    def stream_of(file_name: str, content: bytes | None) -> BinaryIO:
+        return open_file(file_name) if open_file and content is None else io.BytesIO(content)
+
     blocks = (
         {"archive_id": archive_id.as_py(), "file_name": file_name.as_py(), **block}
         for batch in batches
-        for archive_id, file_name, source in zip(*batch.columns, strict=True)
-        for block in _text_blocks(open_source(source.as_py()))
+        for archive_id, file_name, content in zip(*batch.columns, strict=True)
+        for block in _text_blocks(stream_of(file_name.as_py(), content.as_py()))
     )
     while some_blocks := list(islice(blocks, BLOCKS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(some_blocks, BLOCK_SCHEMA)

@@ -6,19 +6,21 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.plans import archive_ingest
 from halfstar.plans.archive_ingest import IngestedArchives, ingest_archives
 from halfstar.queries import loading
-from halfstar.sources.archives import (
+from halfstar.sources.archive_folders import (
     ArchiveFolder,
-    UnpackedArchives,
-    describe_archives,
+    ArchiveOptions,
+    archive_id_per_series,
     export_archives,
 )
+from halfstar.sources.archives import UnpackedArchives, describe_archives
 from halfstar.sources.tables import TABLE_SCHEMAS
 from halfstar.storage.scratch import small_frame
 from halfstar.storage.versions import read_published
 from tests import brute_force
-from tests.helpers import DAY, SimulatedStop, rows_of, stop_at_write, zip_of
+from tests.helpers import DAY, SimulatedStop, counting_rows, rows_of, stop_at_write, zip_of
 
 
 def uploads_of(spark, *contents):
@@ -74,10 +76,13 @@ def test_entries_with_the_same_path_give_all_their_lines(spark):
 
 def test_archive_ids_come_from_file_names(spark, tmp_path):
     named = {"export-00042.zip": 42, "-5.zip": -5, "a b+%41 7.ZIP": 7, "a-2021-01.zip": 202101}
-    for name in (*named, "latest.zip", "notes.txt"):
+    (tmp_path / "year=2020").mkdir()
+    for name in (*named, "latest.zip", "notes.txt", ".8.zip", "year=2020/export-00042.zip"):
         (tmp_path / name).write_bytes(b"" if name == "-5.zip" else b"x")
     folder = ArchiveFolder(spark, str(tmp_path))
-    ids = dict(rows_of(folder.unpack(folder.files()).outcomes(), "file_name", "archive_id"))
+    outcomes = folder.unpack(folder.files()).outcomes()
+    assert outcomes.count() == len(named) + 1
+    ids = dict(rows_of(outcomes, "file_name", "archive_id"))
     assert ids.pop("latest.zip") < 0
     assert ids == named
 
@@ -88,12 +93,78 @@ def test_different_exports_all_load_whatever_their_names_and_sizes(tmp_path, out
     for name, size in sizes.items():
         members = {"ratings.dat": f"{size}::1::4::0\n" * size}
         (tmp_path / name).write_bytes(zip_of(members, zipfile.ZIP_STORED))
-    loaded = ingest_archives(str(tmp_path), output)
+    options = ArchiveOptions(archive_id_per_series, stream_large=True)
+    loaded = ingest_archives(str(tmp_path), output, options)
+    assert loaded.ratings().select("archive_id").distinct().count() == len(sizes)
     counts = loaded.ratings().groupBy("user_id").count()
     assert rows_of(counts) == sorted((size, size) for size in sizes.values())
     assert loaded.quarantine().count() == 0
 
 
+def write_export(path, n_ratings):
+    lines = "".join(f"{user}::{user}::4::0\n" for user in range(n_ratings))
+    path.write_bytes(zip_of({"ratings.dat": lines}, zipfile.ZIP_STORED))
+
+
+def test_a_folder_that_only_spark_can_open_is_loaded(spark, tmp_path, output):
+    write_export(tmp_path / "export +%41 1.zip", 3)
+    (tmp_path / "export-2.zip").write_bytes(b"")
+    mount = "fs.viewfs.mounttable.uploads.link./inbox"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    loaded = ingest_archives("viewfs://uploads/inbox/", output)
+    assert rows_of(loaded.ratings(), "archive_id", "user_id") == [(1, 0), (1, 1), (1, 2)]
+    assert rows_of(loaded.quarantine(), "file_name") == [("export-2.zip",)]
+
+
+def test_no_id_is_loaded_twice_within_a_load_or_across_loads(tmp_path, output, monkeypatch):
+    monkeypatch.setattr(archive_ingest, "FILES_PER_LOAD", 3)
+    (tmp_path / "a-broken-7.zip").write_bytes(b"x")
+    for name, size in {"export-7": 5, "export-fixed-7": 6, "later-7": 7, "same-7": 5}.items():
+        write_export(tmp_path / f"{name}.zip", size)
+    loaded = ingest_archives(str(tmp_path), output)
+    assert len(loaded.loads) == 2
+    assert rows_of(loaded.ratings().groupBy("archive_id").count()) == [(7, 5)]
+    assert rows_of(loaded.quarantine(), "file_name", "reason")[1:] == [
+        ("export-fixed-7.zip", "archive_id_taken"),
+        ("later-7.zip", "archive_id_taken"),
+        ("same-7.zip", "repeated_archive_id"),
+    ]
+
+
+def test_a_large_file_waits_in_quarantine_until_it_may_be_streamed(tmp_path, output):
+    write_export(tmp_path / "1.zip", 2)
+    write_export(tmp_path / "2.zip", 500)
+    loaded = ingest_archives(str(tmp_path), output, ArchiveOptions(max_whole_bytes=1000))
+    assert loaded.ratings().count() == 2
+    assert rows_of(loaded.quarantine(), "file_name", "reason") == [("2.zip", "too_large")]
+    assert ingest_archives(str(tmp_path), output, ArchiveOptions(max_whole_bytes=1000)) == loaded
+
+    streaming = ArchiveOptions(max_whole_bytes=1000, stream_large=True)
+    loaded = ingest_archives(str(tmp_path), output, streaming)
+    assert (loaded.ratings().count(), loaded.quarantine().count()) == (502, 0)
+
+
+def test_only_the_wanted_files_are_opened(spark, tmp_path):
+    for number in range(40):
+        write_export(tmp_path / f"{number}.zip", 1)
+    folder = ArchiveFolder(spark, str(tmp_path))
+    wanted = folder.files().where("archive_id < 3")
+    wanted = small_frame(spark, wanted.collect(), wanted.schema.toDDL())
+    with counting_rows(spark) as rows:
+        folder.unpack(wanted)
+    assert rows.read == 3
+
+
+def test_a_changed_film_rewrites_only_its_own_bucket(tmp_path, output):
+    write_export(tmp_path / "1.zip", 4000)
+    before = ingest_archives(str(tmp_path), output)
+    (tmp_path / "2.zip").write_bytes(zip_of({"movies.dat": "7::Seven::A"}))
+    after = ingest_archives(str(tmp_path), output)
+    assert len(after.parts) == archive_ingest.N_FILM_BUCKETS
+    assert len(after.parts - before.parts) == 1
+    assert rows_of(after.ratings().groupBy("title").count()) == [(None, 3999), ("Seven", 1)]
+
+
 def test_old_ratings_are_rewritten_only_when_one_of_their_films_changes(tmp_path, output):
     def deliver(number, film_line):
         members = {"ratings.dat": f"1::{number}::4::0", "movies.dat": film_line}
