@@ -2,6 +2,7 @@ import random
 from itertools import combinations, permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from halfstar.models.bias import ITEM_USER, fit_bias_model
@@ -112,6 +113,28 @@ def test_five_users_who_share_many_films_give_few_pair_rows(spark):
     assert [neighbour for *_, neighbour in found] == expected.ravel().tolist()
 
 
+@pytest.mark.parametrize("n_hot", [0, 3])
+def test_small_tiles_give_only_final_pairs_with_or_without_hot_films(spark, n_hot):
+    draw, rated = np.random.default_rng(2), np.zeros((20_000, 2_000), np.float32)
+    for user, own in enumerate(rated):
+        own[draw.choice(2_000 if user % 10 else 100, 6, replace=False)] = 1
+    rated[::3, :n_hot] = 1
+    users, items = np.nonzero(rated)
+    residuals = rated * draw.integers(-40, 41, rated.shape, np.int8)
+    table = {"user_id": users, "item_id": items, "residual": residuals[users, items].astype(float)}
+    cells = spark.createDataFrame(pa.table(table))
+
+    n_common, squares = (rated.T @ rated).astype(float), (residuals.T**2 @ rated).astype(float)
+    cosine = residuals.T @ residuals / np.sqrt(np.maximum(squares * squares.T, 1))
+    expected = cosine * n_common / (n_common + 25) * (n_common >= 5) * (1 - np.eye(2_000))
+    pairs = shortlisted_pairs(cells, 10, 5, tile_work=5_000).toPandas()
+    assert pairs.n_common.min() >= 5 and not pairs.duplicated(["item_id", "neighbour_id"]).any()
+    np.testing.assert_allclose(pairs.similarity, expected[pairs.item_id, pairs.neighbour_id])
+    tenth_best = np.maximum(np.sort(expected, axis=1)[:, [-10]], 1e-9)
+    best = set(zip(*np.nonzero(expected >= tenth_best), strict=True))
+    assert best <= set(zip(pairs.item_id, pairs.neighbour_id, strict=True))
+
+
 def assert_nearly_all_similar_pairs(found, sets):
     large = sorted((user, items) for user, items in sets.items() if len(items) >= 10)
     expected = {
