@@ -15,6 +15,7 @@ from halfstar.operators.cleaning import RatingColumns
 from halfstar.operators.sampling import Draw
 from halfstar.operators.splits import HOLDOUT_DRAW, TEST_DRAW, SplitSettings
 from halfstar.plans.archive_ingest import ingest_archives
+from halfstar.plans.ensembling import build_ensemble, score_with_ensemble
 from halfstar.plans.factorisation import fit_factors_and_save, fold_in_users, load_factor_model
 from halfstar.plans.scoring import (
     fit_and_save,
@@ -27,10 +28,11 @@ from halfstar.plans.text_load import load_movie_lines, load_rating_lines
 from halfstar.plans.upserts import Catalogue, CurrentRatings
 from halfstar.queries.index import all_queries, writes_output
 from halfstar.session import get_session
+from halfstar.sources.archive_folders import ArchiveOptions, archive_id_of, archive_id_per_series
 from halfstar.sources.tables import FEED_SCHEMA, MOVIE_SCHEMA, RATING_SCHEMA
 from halfstar.sources.text import read_lines, read_numbered_lines
 from halfstar.storage.folders import Folder
-from halfstar.storage.versions import publish_table
+from halfstar.storage.versions import publish_table, read_published
 from halfstar.streaming.effects import ItemEffects, UserEffects
 from halfstar.streaming.ingest import RatingIngest
 from halfstar.streaming.job import FILES_PER_BATCH, FeedJob
@@ -51,12 +53,13 @@ PATH_HELP = {
     "data": "folder of <table>.parquet inputs",
     "output": "folder to publish into",
 }
+COMPACT_HELP = "afterwards, rewrite all batches as one and list the folders that can be deleted"
 
 
 def study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the whole study on zipped exports, or carry on with a stopped one."""
-    settings = _study_settings(args, RatingColumns())
-    return run_archive_study(args.archives, Folder(spark, args.output), settings, args.trends)
+    output, settings = Folder(spark, args.output), _study_settings(args, RatingColumns())
+    return run_archive_study(args.archives, output, settings, args.trends, _archive_options(args))
 
 
 def study_table(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -68,7 +71,8 @@ def study_table(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load new zipped exports into a catalogue and a table of ratings."""
-    return ingest_archives(args.archives, Folder(spark, args.output)).ratings()
+    output = Folder(spark, args.output)
+    return ingest_archives(args.archives, output, _archive_options(args)).ratings()
 
 
 def load_ratings(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -87,6 +91,8 @@ def merge_ratings(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.start_from:
         current.load(Folder(spark, args.start_from).read(RATING_SCHEMA))
     current.merge(Folder(spark, args.feed).read(FEED_SCHEMA))
+    if args.compact:
+        _report_superseded(current.table.compact())
     return current.table.read()
 
 
@@ -131,6 +137,20 @@ def fold_in(spark: SparkSession, args: Namespace) -> DataFrame:
     return fold_in_users(ratings, feed, Folder(spark, args.model))
 
 
+def fit_ensemble(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Blend four models on a study's sets, save them in <output>/ensemble, and show their errors."""
+    output, movies = Folder(spark, args.output), Folder(spark, args.movies).read(MOVIE_SCHEMA)
+    sets = Study(Folder(spark, args.ratings).read(RATING_SCHEMA), output).sets
+    build_ensemble(sets, movies, output / "ensemble")
+    return read_published(spark, (output / "ensemble").path, "errors").orderBy("set_name", "rmse")
+
+
+def score_ensemble(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Predict rows with a saved ensemble."""
+    rows = Folder(spark, args.rows).read()
+    return score_with_ensemble(Folder(spark, args.model), rows, Folder(spark, args.output))
+
+
 def stream_ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land arriving ratings in a table, each once."""
     movies = Folder(spark, args.movies).read(MOVIE_SCHEMA)
@@ -191,12 +211,16 @@ def build_parser() -> argparse.ArgumentParser:
         metavar=("USER", "ITEM", "RATING", "TIME"),
         help="what the table calls its columns",
     )
-    for studying in (add(study, "archives", "output"), of_table):
+    of_archives = add(study, "archives", "output")
+    for studying in (of_archives, of_table):
         _add_study_options(studying)
-    add(ingest, "archives", "output")
+    for ingesting in (of_archives, add(ingest, "archives", "output")):
+        _add_archive_options(ingesting)
     add(load_ratings, "text", "output")
     add(load_movies, "text", "output")
-    for merge in (add(merge_ratings, "feed", "store"), add(merge_movies, "text", "store")):
+    merging = add(merge_ratings, "feed", "store")
+    merging.add_argument("--compact", action="store_true", help=COMPACT_HELP)
+    for merge in (merging, add(merge_movies, "text", "store")):
         merge.add_argument("--start-from", help="Parquet table that first replaces the stored one")
 
     fitting = add(fit, "ratings", "model")
@@ -206,6 +230,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(refresh, "ratings", "feed", "model")
     add(fit_factors, "ratings", "model")
     add(fold_in, "ratings", "feed", "model")
+    add(fit_ensemble, "ratings", "movies", "output")
+    add(score_ensemble, "model", "rows", "output")
 
     for stream in (
         add(stream_ingest, "feed", "movies", "output"),
@@ -217,6 +243,7 @@ def build_parser() -> argparse.ArgumentParser:
     ):
         stream.add_argument("--every", help="keep running, with a batch every, say, '5 minutes'")
         stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+        stream.add_argument("--compact", action="store_true", help=COMPACT_HELP)
 
     querying = add(query, "data")
     querying.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
@@ -253,6 +280,28 @@ def _add_study_options(command: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_archive_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--ids-per-series", action="store_true", help="eu-1.zip and us-1.zip are different exports"
+    )
+    command.add_argument(
+        "--max-whole-bytes",
+        type=int,
+        default=ArchiveOptions.max_whole_bytes,
+        help="the largest file that Spark hands to a task whole; default: %(default)s",
+    )
+    command.add_argument(
+        "--stream-large",
+        action="store_true",
+        help="let tasks open larger files through PyArrow, instead of setting them aside",
+    )
+
+
+def _archive_options(args: Namespace) -> ArchiveOptions:
+    id_of = archive_id_per_series if args.ids_per_series else archive_id_of
+    return ArchiveOptions(id_of, args.max_whole_bytes, args.stream_large)
+
+
 def _study_settings(args: Namespace, columns: RatingColumns) -> StudySettings:
     draws = Draw(args.holdout_share, args.holdout_seed), Draw(args.test_share, args.test_seed)
     return StudySettings(columns, SplitSettings(*draws), args.lambdas)
@@ -260,4 +309,11 @@ def _study_settings(args: Namespace, columns: RatingColumns) -> StudySettings:
 
 def _follow_feed(job: FeedJob, args: Namespace) -> DataFrame:
     job.start(args.feed, args.files_per_batch, args.every).awaitTermination()
+    if args.compact:
+        _report_superseded(job.compact())
     return job.read()
+
+
+def _report_superseded(folders: list[str]) -> None:
+    for folder in folders:
+        print(f"no longer needed: {folder}")

@@ -1,8 +1,11 @@
 """Plain single-machine versions of what the library computes, to compare it with."""
 
+import hashlib
 import io
+import math
 import re
 import zipfile
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -17,9 +20,9 @@ def usable(data_dir, table="ratings"):
     return rows.assign(day=(rows.ts + DAY // 2) // DAY)
 
 
-def with_effects(train, rows, lam=5, keys=("item_id", "user_id", "day")):
+def with_effects(train, rows, lam=5, keys=("item_id", "user_id", "day"), mu=None):
     """The warm rows, with a column `b_<key>` per effect fitted on `train`, and the `residual`."""
-    mu = train.rating.mean()
+    mu = train.rating.mean() if mu is None else mu
     left, rows = train.rating - mu, rows.assign(residual=rows.rating - mu)
     for key in keys:
         effects = left.groupby(train[key]).sum() / (train.groupby(key).size() + lam)
@@ -30,6 +33,47 @@ def with_effects(train, rows, lam=5, keys=("item_id", "user_id", "day")):
     return rows.dropna()
 
 
+def modelling_sets(data_dir, holdout=(Fraction(1, 10), 1), test=(Fraction(1, 2), 2)):
+    """The rows of `dev`, `validation`, `train` and `test`, given each draw's share and seed."""
+
+    def split(rows, share, seed):
+        pairs = zip(rows.user_id, rows.item_id, strict=True)
+        hashes = [hashlib.md5(f"{seed}:{user}:{item}".encode()).hexdigest() for user, item in pairs]
+        hashes = pd.Series(hashes, rows.index)
+        inner_breaks = np.unique(rows.rating.quantile([0, 0.25, 0.5, 0.75, 1]))[1:-1]
+        strata = hashes.groupby(np.searchsorted(inner_breaks, rows.rating))
+        drawn = hashes <= strata.transform(lambda own: sorted(own)[math.ceil(len(own) * share) - 1])
+        rest = rows[~drawn]
+        return rest, drawn & rows.user_id.isin(rest.user_id) & rows.item_id.isin(rest.item_id)
+
+    rows = usable(data_dir)
+    _, is_validation = split(rows, *holdout)
+    dev = rows[~is_validation]
+    train, is_test = split(dev, *test)
+    return {"dev": dev, "validation": rows[is_validation], "train": train, "test": dev[is_test]}
+
+
+def study(sets, lambdas):
+    """The test error at each shrinkage, and the errors of the seven steps."""
+    train, test, mu = sets["train"], sets["test"], sets["train"].rating.mean()
+
+    def rmse(residuals):
+        return math.sqrt((residuals**2).mean())
+
+    keys = ("item_id", "user_id", "day")
+    errors = [rmse(with_effects(train, test, 0, keys[:n]).residual) for n in range(4)]
+
+    frequency = np.log10(train.groupby("day").day.transform("size")) / 4
+    by_item = train.assign(frequency=frequency).groupby("item_id").mean()
+    b_i = (by_item.rating - mu) / (1 - by_item.frequency / 1000)
+    b_u = (train.rating - mu - train.item_id.map(b_i)).groupby(train.user_id).mean()
+    errors.insert(3, rmse(test.rating - mu - test.item_id.map(b_i) - test.user_id.map(b_u)))
+
+    curve = {lam: rmse(with_effects(train, test, lam).residual) for lam in lambdas}
+    final = with_effects(sets["dev"], sets["validation"], min(curve, key=curve.get), mu=mu)
+    return curve, [*errors, min(curve.values()), rmse(final.residual)]
+
+
 def archive_members(data_dir):
     """Per archive id: its content, and the lines of each wanted member, or None if unreadable."""
     archives = {}
