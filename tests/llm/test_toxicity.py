@@ -1,11 +1,19 @@
 """The insults here are made up for the tests."""
 
+import math
+import shutil
+from collections import Counter, defaultdict
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm.queries import toxicity_scores
-from halfstar.llm.toxicity import THRESHOLD, fit_toxicity
+from halfstar.llm.tables import is_held_out, read_corpus
+from halfstar.llm.toxicity import THRESHOLD, ToxicitySettings, fit_toxicity, gather_counts, smooth
+from halfstar.llm.toxicity_tuning import best_settings, cross_validate_toxicity
 from halfstar.llm.training import sample_labelled
 from halfstar.storage.scratch import small_frame
 from tests.helpers import rows_of
@@ -89,6 +97,98 @@ def test_both_models_are_probability_distributions(model):
         np.testing.assert_allclose(listed + rest, 1)
 
 
+def kneser_ney_by_dictionaries(labelled, min_evidence):
+    """A function of label, previous word and word. The edge of a text is the empty word."""
+    befores, pair_firsts, word_firsts = (defaultdict(set) for _ in range(3))
+    for text, label in labelled:
+        words, seen = ["", "", *text.split(), ""], set()
+        for before, *pair in zip(words, words[1:], words[2:], strict=False):
+            pair, word = tuple(pair), pair[1]
+            befores[label, pair].add(before)
+            for expression, firsts in ((pair, pair_firsts), (word, word_firsts)):
+                if expression not in seen:
+                    firsts[label, expression].add((before, pair))
+            seen |= {pair, word}
+    pairs = {pair for _, pair in befores}
+    own = [Counter(pair[1] for of, pair in befores if of == label) for label in (0, 1)]
+    shared = Counter(word for _, word in pairs)
+    sizes = [1 + sum(len(word_firsts[label, word]) for word in shared) for label in (0, 1)]
+    shares = [size / sum(sizes) for size in sizes]
+
+    def is_telling(expression, firsts):
+        uses = [len(firsts[label, expression]) for label in (0, 1)]
+        terms = (n * math.log(n / sum(uses) / shares[label]) for label, n in enumerate(uses) if n)
+        return sum(terms) >= min_evidence
+
+    def discounted(counts, word, lower, is_listed=lambda word: True):
+        kept = {w: max(n - 0.75, 0) / counts.total() for w, n in (+counts).items() if is_listed(w)}
+        return kept.get(word, 0) + (1 - sum(kept.values())) * lower
+
+    def by_shared(word):
+        return discounted(shared, word, 2**-32)
+
+    telling = {word for word in shared if is_telling(word, word_firsts)}
+    by_class = [{w: discounted(own[label], w, by_shared(w)) for w in telling} for label in (0, 1)]
+    left = [(1 - sum(taken.values())) / (1 - sum(map(by_shared, telling))) for taken in by_class]
+
+    def probability(label, previous, word):
+        following, both = Counter(), {}
+        for pair in (pair for pair in pairs if pair[0] == previous):
+            both[pair[1]] = following[pair[1]] = len(befores[0, pair]) + len(befores[1, pair])
+            if pair[1] in telling or is_telling(pair, pair_firsts):
+                following[pair[1]] = len(befores[label, pair]) / shares[label]
+            if both[pair[1]] < 3:
+                following[pair[1]] = both[pair[1]]
+        alone = by_class[label].get(word, left[label] * by_shared(word))
+        return discounted(following, word, alone, lambda listed: both[listed] >= 3)
+
+    return probability
+
+
+def test_the_evidence_matches_kneser_ney_models_made_of_dictionaries(spark):
+    """Words of two letters are too short to have stems."""
+
+    def text(seed, inserted):
+        words = [f"{a}{b}" for a, b in np.random.default_rng(seed).choice(list("abcde"), (25, 2))]
+        return " ".join([*words[:9], inserted, *words[9:]])
+
+    insertions = [("xx", 1), ("yy zz", 1), ("yy aa zz", 0), ("zz", 0), ("yy", 0)] * 30
+    labelled = [(text(seed, words), label) for seed, (words, label) in enumerate(insertions)]
+    models = smooth(*gather_counts(small_frame(spark, labelled, "text string, label int")), 8.0)
+    probability = kneser_ney_by_dictionaries(labelled, 8.0)
+
+    def log_ratio(*pair):
+        return math.log(probability(1, *pair) / probability(0, *pair))
+
+    new = ["", "qq", "xx ab " * 4, *(text(900 + n, insertions[n][0]) for n in range(5))]
+    expected = []
+    for words in (["", *one.split(), ""] for one in new):
+        weights = {pair: 2 - 1 / n for pair, n in Counter(pairwise(words)).items()}
+        total = sum(w * (log_ratio(*pair) - log_ratio("qq", "qq")) for pair, w in weights.items())
+        expected.append((total, sum(weights.values())))
+    np.testing.assert_allclose(models.evidence(pa.array(new)), expected, atol=1e-9)
+    assert min(expected[3][0], expected[4][0]) > 2 + max(total for total, _ in expected[5:])
+
+
+def test_cross_validation_rejects_settings_that_memorise_or_learn_nothing(spark):
+    texts = [prose(seed, *["blorp"] * (seed % 3 == 0)) for seed in range(240)]
+    docs = documents_of(spark, texts)
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS label")
+    trials = cross_validate_toxicity(docs, labels, (0.0, 12.0, 999.0), (64,), n_folds=2)
+    assert best_settings(trials) == ToxicitySettings(12.0, 64)
+    errors = dict(rows_of(trials, "min_evidence", F.expr("n_missed + n_false_alarms")))
+    assert errors[12.0] == 0 < min(errors[0.0], errors[999.0])
+
+
+def test_no_score_depends_on_a_held_out_label(spark, small_dir, tmp_path):
+    shutil.copy(f"{small_dir}/documents.parquet", tmp_path)
+    flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = read_corpus(spark, small_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    scores, with_flipped = (rows_of(toxicity_scores(spark, str(d))) for d in (small_dir, tmp_path))
+    assert scores == with_flipped
+
+
 def test_odd_rows_are_kept_with_their_columns(model, odd_docs, no_docs):
     kept = model.drop_toxic(odd_docs)
     assert (kept.columns, kept.count()) == (odd_docs.columns, len(ODD_ROWS))
@@ -111,6 +211,15 @@ def test_the_labelled_sample_keeps_to_its_bounds(spark):
         assert sample.n_labelled == (296, 4)
 
 
+@pytest.mark.parametrize("n_long_bytes, n_kept", [(510, 50), (995, 49), (5000, 49)])
+def test_one_long_labelled_text_evicts_no_other(spark, n_long_bytes, n_kept):
+    drawn_first = spark.range(50).orderBy(F.xxhash64("id")).first().id
+    texts = ["x" * (n_long_bytes if number == drawn_first else 10) for number in range(50)]
+    docs = documents_of(spark, texts)
+    sample = sample_labelled(docs, docs.withColumn("label", F.lit(1)), 100, 1000)
+    assert sample.rows.count() == n_kept
+
+
 def test_held_out_accuracy(spark, large_dir):
     rows = held_out_labels(toxicity_scores(spark, large_dir), large_dir)
     assert rows.score.between(0, 1).all()
