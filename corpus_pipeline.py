@@ -1,66 +1,110 @@
 """From raw documents to the token ids of a training mix.
 
-    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR [--index-dir INDEX_DIR]
 
 Each stage reads what the one before it wrote, and publishes its own rows as Parquet. If the job is
-stopped, the same command carries on after the last finished stage.
+stopped, the same command carries on after the last finished stage. If a setting is changed, its
+stage and the later ones are done again.
 
 All stages take a null text for empty and work on whole texts. All but the last return their input's
 columns, whatever those are, and an empty table stays empty.
 """
 
 import argparse
+import hashlib
+from dataclasses import dataclass, replace
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.chunks import tokenizer_file
 from halfstar.llm.digest_index import DigestIndex
 from halfstar.llm.jaccard.join import drop_near_duplicates
 from halfstar.llm.jaccard.space import ShingleSpace
 from halfstar.llm.mixing import cyclic_weights, mix
-from halfstar.llm.queries import SOURCE_WEIGHTS, encode_with_digests
+from halfstar.llm.queries import BPE_RANKS, SOURCE_WEIGHTS, encode_with_digests
 from halfstar.llm.tables import read_corpus, training_labels
-from halfstar.llm.toxicity import fit_toxicity
+from halfstar.llm.toxicity import THRESHOLD, ToxicitySettings, fit_toxicity
 from halfstar.session import get_session
 from halfstar.storage.folders import Folder
 from halfstar.storage.scratch import output_folder
-from halfstar.storage.versions import Versions
+from halfstar.storage.versions import Versions, settings_tag
 
 
-def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+@dataclass(frozen=True)
+class Settings:
+    """What the stages can be told.
+
+    Runs that share an `index_dir` drop the texts of each other's crawls; without one, a run only
+    drops its own copies. A `crawl` is known by this name, or by default by its files.
+    """
+
+    toxicity: ToxicitySettings = ToxicitySettings()
+    max_toxicity: float = THRESHOLD
+    index_dir: str | None = None
+    crawl: str = ""
+    near_copies: ShingleSpace = ShingleSpace(width=5, similarity=0.8)
+    source_weights: tuple[float, ...] = SOURCE_WEIGHTS
+    tokenizer_dir: str | None = None
+
+    def by_stage(self) -> dict[str, object]:
+        """What each stage's result depends on, besides its input."""
+        ranks = Path(tokenizer_file(BPE_RANKS, self.tokenizer_dir)).read_bytes()
+        return {
+            "toxicity": (self.toxicity, self.max_toxicity),
+            "exact_dedup": (self.index_dir, self.crawl),
+            "jaccard_join": self.near_copies,
+            "mixing": self.source_weights,
+            "bpe": hashlib.sha256(ranks).hexdigest(),
+        }
+
+
+def remove_toxic(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Drop the rows that score 0.7 or more under models of the folder's labelled documents.
 
     Rows are judged by their text alone, so repeats stay or go together.
     """
-    model = fit_toxicity(read_corpus(spark, sf_dir), training_labels(spark, sf_dir, "toxic"))
-    return model.drop_toxic(docs)
+    labelled, labels = read_corpus(spark, sf_dir), training_labels(spark, sf_dir, "toxic")
+    return fit_toxicity(labelled, labels, settings.toxicity).drop_toxic(docs, settings.max_toxicity)
 
 
-def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row per text: that with the largest id, and one with a null id only as the last."""
-    return DigestIndex(output_folder(spark, None, "digests")).drop_copies(docs)
+def remove_exact_copies(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Keep one row per new text: that with the largest id, where a null id is the smallest."""
+    index = DigestIndex(output_folder(spark, settings.index_dir, "digests"))
+    return index.drop_copies(docs, settings.crawl)
 
 
-def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_near_copies(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are four fifths the same.
 
     Texts without words belong to no group and stay. Of repeated rows, one stays.
     """
-    return drop_near_duplicates(docs, ShingleSpace(width=5, similarity=0.8))
+    return drop_near_duplicates(docs, settings.near_copies)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix_sources(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Repeat each row up to three times or drop it, so that the sources get their shares of words.
 
     Copies keep their id. A null source is a source of its own, and texts without words stay once.
     """
-    return mix(docs, cyclic_weights(*SOURCE_WEIGHTS))
+    return mix(docs, cyclic_weights(*settings.source_weights))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """One row of token ids per row of the mix, with digests of the ids and of their decoding."""
-    return encode_with_digests(docs)
+    return encode_with_digests(docs, settings.tokenizer_dir)
 
 
 STAGES = [
@@ -72,28 +116,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Apply the stages to the folder's documents, and return what the last one wrote.
 
-    A stage is skipped if the output holds its rows for the same input files.
+    Only the five standard columns of the documents are read. A stage is skipped if the output holds
+    its rows for the same input files, and the same settings of it and of all stages before it.
     """
-    output = output_folder(spark, output_dir, "corpus")
-    tag = _input_tag(spark, sf_dir)
+    output, tag = output_folder(spark, output_dir, "corpus"), _files_tag(spark, sf_dir, "documents")
+    settings = replace(settings, crawl=settings.crawl or tag)
+    tag, by_stage = tag + _files_tag(spark, sf_dir, "labels"), settings.by_stage()
 
     def write(stage, docs: DataFrame, version: Folder) -> None:
-        (version / "rows").write(stage(spark, docs, sf_dir))
+        (version / "rows").write(stage(spark, docs, sf_dir, settings))
 
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
+        tag = settings_tag((tag, by_stage[name]))
         version = Versions(output / name).publish_once(tag, partial(write, stage, docs))
         docs = (version / "rows").read()
     return docs
 
 
-def _input_tag(spark: SparkSession, sf_dir: str) -> str:
-    """A digest of the names, sizes and times of the files of the documents and their labels."""
-    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
+def _files_tag(spark: SparkSession, sf_dir: str, table: str) -> str:
+    """A digest of the names, sizes and times of a table's files."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(f"{sf_dir}/{table}.parquet")
     digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return f"{(digest or 0) % 2**64:016x}"
 
@@ -102,8 +151,13 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="folder in which each stage publishes its rows")
-    arguments = parser.parse_args()
-    encoded = run(get_session("corpus-pipeline"), arguments.data_dir, arguments.output_dir)
+    parser.add_argument("--index-dir", help="folder that remembers the texts of all crawls")
+    parser.add_argument("--crawl", default="", help="this crawl's name in that index")
+    parser.add_argument("--max-toxicity", type=float, default=THRESHOLD, help="score to drop from")
+    parser.add_argument("--tokenizer-dir", help="folder of the vocabulary; default: TOKENIZER_DIR")
+    arguments = vars(parser.parse_args())
+    folders = arguments.pop("data_dir"), arguments.pop("output_dir")
+    encoded = run(get_session("corpus-pipeline"), *folders, Settings(**arguments))
     encoded.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
 
 
