@@ -31,7 +31,8 @@ class CollocationRule:
     absorbing_share: Fraction = Fraction(1, 2)
 
     def __post_init__(self) -> None:
-        if not 2 <= self.min_words <= self.max_words or min(self.min_count, self.absorbing_share) <= 0:
+        is_positive = self.min_count > 0 and self.absorbing_share > 0
+        if not (is_positive and 2 <= self.min_words <= self.max_words):
             raise ValueError(f"impossible settings: {self}")
 
 
@@ -52,7 +53,7 @@ def score_collocations(docs: DataFrame, rule: CollocationRule = CollocationRule(
 def top_collocations(
     docs: DataFrame, k: int, rule: CollocationRule = CollocationRule()
 ) -> DataFrame:
-    """Each language's best `k`, with their `rank`: by score, then count, then the phrase's bytes."""
+    """Each language's best `k` with their `rank`: by score, then count, then the phrase's bytes."""
     best, order = score_collocations(docs, rule), [F.desc("score"), F.desc("a"), "phrase"]
     n_shortlists = shuffle_partitions(docs.sparkSession)
     while n_shortlists > 1:

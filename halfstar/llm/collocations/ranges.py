@@ -41,7 +41,7 @@ MARKS_PER_RANGE = 256
 class PrefixRanges:
     """Consecutive ranges of paths in their sorted order. Each but the first starts at a boundary.
 
-    A boundary may lie anywhere, also among the phrases that begin with one very common word or pair.
+    A boundary may lie anywhere, also among the phrases that begin with a very common word or pair.
     """
 
     boundaries: Paths
@@ -89,9 +89,8 @@ def shard_paths(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Paths
 def _longest_paths(langs: pa.Array, texts: pa.Array, width: int) -> tuple[pa.Array, np.ndarray]:
     """For each word of the texts, the longest path that starts with it."""
     data, offsets = Ragged.of_bytes(texts)
-    starts, words = word_spans(
-        Ragged(np.frombuffer(data.tobytes().lower(), np.uint8), offsets), WHITE_SPACE + PHRASE_BREAKS
-    )
+    lowered = Ragged(np.frombuffer(data.tobytes().lower(), np.uint8), offsets)
+    starts, words = word_spans(lowered, WHITE_SPACE + PHRASE_BREAKS)
     symbols, places = sorted_symbols(pa.concat_arrays([langs.cast(pa.binary()), words.to_binary()]))
     of_langs, of_words = np.split(places, [len(langs)])
     text_numbers = Ragged(starts, np.searchsorted(starts, offsets)).row_numbers

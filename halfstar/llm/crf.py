@@ -55,7 +55,8 @@ class ChainCrf:
 
         given, later = labels.values, np.flatnonzero(places)
         taken = np.bincount(2 * given[later - 1] + given[later], minlength=4)
-        score = evidence @ given - np.logaddexp(0, evidence).sum() + taken @ self.transitions.ravel()
+        score = evidence @ given - np.logaddexp(0, evidence).sum()
+        score += taken @ self.transitions.ravel()
         return score - log_total, np.append((given - ones) @ features, taken - transitions.ravel())
 
     def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -3,8 +3,8 @@
 The index is a Spark table that is bucketed and sorted by digest. A delivery is reduced to one row
 per digest, checked against the index by a sort-merge anti-join, and what is new is appended as one
 more published version. The anti-join is taken from an outer join, so that the same single walk also
-tells which row stays for each known text. Only the delivery's digests are shuffled: never the index,
-and never a text.
+tells which row stays for each known text. Only the delivery's digests are shuffled: never the
+index, and never a text.
 """
 
 from collections.abc import Iterator
@@ -88,7 +88,8 @@ class DigestIndex:
         texts = rows.groupBy("digest").agg(
             F.max("doc_id").alias("last_id"), F.count("*").alias("group_size")
         )
-        copied = materialize(self._append(texts, tag).where("group_size > 1 OR NOT is_new"), "digest")
+        decided = self._append(texts, tag)
+        copied = materialize(decided.where("group_size > 1 OR NOT is_new"), "digest")
 
         is_single = F.isnull("group_size")
         stays = F.col("is_new") & F.equal_null("doc_id", "keep_id")
@@ -102,7 +103,7 @@ class DigestIndex:
         )
 
     def _append(self, texts: DataFrame, tag: str) -> DataFrame:
-        """Add the texts that the index lacks. Tells of each its `keep_id`, and whether it `is_new`."""
+        """Add the texts that the index lacks. Gives each one's `keep_id`, and if it `is_new`."""
         earlier = [version.tag for version in self._versions.newest_first()][::-1]
         delivery = F.lit([*earlier, tag].index(tag))
         with self.table() as index:

@@ -51,7 +51,7 @@ def join_crowds(space: ShingleSpace, members: DataFrame, block_size: int) -> Dat
 
 
 def fold_twins(members: DataFrame) -> tuple[DataFrame, SizedTable]:
-    """The members that share any difference, with just those in `differs`; and one row per family."""
+    """The members that share any difference, with just those in `differs`; and their families."""
     member = ("cell", "set_id", "is_resident", "excess", "n_copies")
     postings = members.select(*member, F.explode("differs").alias("shingle"))
     shared = materialize(postings.groupBy(*_GROUP).count().where("count > 1"), *_GROUP)
@@ -67,7 +67,8 @@ def fold_twins(members: DataFrame) -> tuple[DataFrame, SizedTable]:
         F.sum("n_copies").alias("n_copies"),
         F.first("differs").alias("differs"),
     )
-    return members, materialize(families.withColumn("number", F.monotonically_increasing_id()), *_TWIN)
+    numbered = families.withColumn("number", F.monotonically_increasing_id())
+    return members, materialize(numbered, *_TWIN)
 
 
 def crowd_tiles(space: ShingleSpace, twins: DataFrame, block_size: int) -> DataFrame:
@@ -76,7 +77,8 @@ def crowd_tiles(space: ShingleSpace, twins: DataFrame, block_size: int) -> DataF
     posted = lookup(twins, least).select("*", F.posexplode("differs").alias("n_before", "shingle"))
     excess, n_left = F.col("excess"), (F.size("differs") - F.col("n_before")).cast("long")
     may_host = space.overlap_links(n_left, F.greatest(2 * excess, F.lit(1)))
-    may_seek = (excess > 0) & space.overlap_links(n_left, F.greatest(excess + F.col("least"), F.lit(1)))
+    with_nearest = F.greatest(excess + F.col("least"), F.lit(1))
+    may_seek = (excess > 0) & space.overlap_links(n_left, with_nearest)
     roles = F.array_compact(F.array(F.when(may_host, True), F.when(may_seek, False)))
     posted = to_scratch(posted.withColumn("is_host", F.explode(roles)))
 
@@ -94,7 +96,7 @@ def crowd_tiles(space: ShingleSpace, twins: DataFrame, block_size: int) -> DataF
         .withColumn("own", F.pmod(F.xxhash64("leader"), n_own))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_other - 1)))
         .selectExpr(
-            "concat_ws(' ', cell, shingle, if(is_host, own, other), if(is_host, other, own)) AS tile",
+            "concat_ws(' ', cell, shingle, if(is_host, own, other), if(is_host, other, own)) tile",
             *("is_host", "NOT is_host AS is_seeker", "n_before", "number AS set_id"),
             *("true AS is_resident", "excess", "n_copies", "differs"),
         )

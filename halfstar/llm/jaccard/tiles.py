@@ -24,8 +24,8 @@ def join_tiles(space: ShingleSpace, rows: DataFrame, block_size: int) -> DataFra
     """Compare, in each `tile`, every set that `is_seeker` with each that `is_host` and comes first.
 
     Sets come in the order of `excess` and `set_id`. A pair is left to another tile if it shares any
-    of the first `n_before` shingles in which the seeker `differs`. Gives rows of `set_id`, `n_links`
-    and `neighbour`, where only a set that `is_resident` gets its links counted.
+    of the first `n_before` shingles in which the seeker `differs`. Gives rows of `set_id`,
+    `n_links` and `neighbour`, where only a set that `is_resident` gets its links counted.
     """
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

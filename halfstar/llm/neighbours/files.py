@@ -51,10 +51,14 @@ class InvertedFiles:
         n_shards = max(math.ceil((directory.stats["total"] or 0) / SHARD_POSTINGS), n_buckets)
 
         shard = _shard_of(F.pmod(F.xxhash64("point"), "n_parts"), n_shards)
-        dealt = lookup(postings, directory).withColumn("shard", shard).repartition(n_buckets, "shard")
+        dealt = lookup(postings, directory).withColumn("shard", shard)
         entries = F.sort_array(F.collect_list(F.struct("file", "point", "order"))).alias("all")
-        packed = dealt.groupBy("shard").agg(entries)
-        packed = packed.selectExpr("shard", "all.file files", "all.point points", "all.order orders")
+        packed = (
+            dealt.repartition(n_buckets, "shard")
+            .groupBy("shard")
+            .agg(entries)
+            .selectExpr("shard", "all.file AS files", "all.point AS points", "all.order AS orders")
+        )
         shards = (folder / "shards").write_buckets(packed, n_buckets, "shard")
         folder.write_json(_LAYOUT_FILE, {"n_shards": n_shards, "n_buckets": n_buckets})
         return cls(shards, directory, n_shards, n_buckets)
@@ -113,12 +117,14 @@ def _visit_shard(
 
     A point counts only in the first of the query's files that it is posted in, so it comes once.
     """
-    files, points, (order_bytes, offsets) = files.to_numpy(), points.to_numpy(), Ragged.of_bytes(orders)
+    files, points = files.to_numpy(), points.to_numpy()
+    order_bytes, offsets = Ragged.of_bytes(orders)
     orders = Ragged(order_bytes.view(PIVOT), offsets // PIVOT.itemsize)
     place_of, found = np.full(MAX_PIVOTS, MAX_PIVOTS, np.int32), [np.empty((3, 0), np.int64)]
     for visit in visits.to_pylist():
-        starts, stops = (np.searchsorted(files, visit["wanted"], side) for side in ("left", "right"))
-        met, own_order = concatenated_ranges(starts, stops - starts), np.frombuffer(visit["order"], PIVOT)
+        starts, stops = (np.searchsorted(files, visit["wanted"], end) for end in ("left", "right"))
+        met = concatenated_ranges(starts, stops - starts)
+        own_order = np.frombuffer(visit["order"], PIVOT)
         if not len(met):
             continue
         place_of[own_order] = np.arange(len(own_order))

@@ -81,7 +81,7 @@ class PermutationIndex:
             nearest = F.collect_list(F.struct("score", "vec_id")).alias("nearest")
             lists = self._nearest_rows(near, k + 1).groupBy("query").agg(nearest)
             askers = asked.members.toDF("query", "query_id")
-            others = F.filter(F.sort_array("nearest"), lambda row: row["vec_id"] != F.col("query_id"))
+            others = F.expr("filter(sort_array(nearest), near -> near.vec_id != query_id)")
             return (
                 lookup(askers, materialize(lists, "query"), how="inner")
                 .select("query_id", F.posexplode(F.slice(others, 1, k)))
@@ -94,7 +94,7 @@ class PermutationIndex:
     def recall(self, queries: DataFrame, k: int = 10, max_queries: int = 1024) -> float:
         """The share of the nearest other vectors that searches find, against brute force.
 
-        It is measured on at most `max_queries` of the queries, and is 1 if there is nothing to find.
+        It is measured on at most `max_queries` of the queries, and is 1 with nothing to find.
         """
         probes = _sample(Points.of(queries).vectors, max_queries)
         truth = nearest_by_brute_force(self._vectors, probes.frame.toArrow(), k)
@@ -196,13 +196,16 @@ def _files_needed(
     """How many files the probes have to read to meet this share of their true neighbours."""
     everything = _as_queries(probes, pivots, EXHAUSTIVE)
     in_turn = everything.select("query", F.posexplode("files").alias("turn", "file"))
-    posted = _describe(neighbours, pivots, N_POSTED, N_POSTED).withColumn("file", F.explode("files"))
+    posted = _describe(neighbours, pivots, N_POSTED, N_POSTED)
+    posted = posted.withColumn("file", F.explode("files"))
     first = in_turn.join(posted, ["query", "file"]).groupBy("query", "point").agg(F.min("turn"))
     turns = first.toArrow()["min(turn)"].to_numpy()
     return 1 + int(np.quantile(turns, share, method="higher")) if len(turns) else MAX_PIVOTS
 
 
-def _shortlist_needed(files: InvertedFiles, probes: DataFrame, truth: DataFrame, share: float) -> int:
+def _shortlist_needed(
+    files: InvertedFiles, probes: DataFrame, truth: DataFrame, share: float
+) -> int:
     """Lengthen the probes' shortlists until they hold this share of the true neighbours."""
     truth = truth.select("query", "point", F.lit(True).alias("is_true"))
     size, n_needed = 1000, math.ceil(share * truth.count())

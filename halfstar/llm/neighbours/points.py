@@ -33,7 +33,8 @@ class Points:
         """
         rows = table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
         is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
-        rows = rows.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0))
+        is_zero = F.forall("embedding", lambda x: x == 0)
+        rows = rows.where(F.isnotnull("vec_id") & is_finite & ~is_zero)
         rows = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
         halves = {f"half_{seed}": F.xxhash64(F.lit(seed), "embedding") for seed in range(2)}
         rows = to_scratch(rows.withColumns(halves))

@@ -1,9 +1,9 @@
 """Periodic runs: stretches in which a text says the same words over and over.
 
 Such loops come from broken generators and keyword stuffing, and a model trained on them learns to
-loop too. They are found exactly, whatever their period, through a dictionary of basic factors (Karp,
-Miller and Rosenberg, 1972). A basic factor is a stretch of 1, 2, 4, ... words, and equal ones get
-the same name, made from the names of their halves.
+loop too. They are found exactly, whatever their period, through a dictionary of basic factors
+(Karp, Miller and Rosenberg, 1972). A basic factor is a stretch of 1, 2, 4, ... words, and equal
+ones get the same name, made from the names of their halves.
 
 Inside a run, a factor at least as long as the period comes again exactly one period later, and no
 sooner. At the least such length, its next occurrences therefore form an arithmetic progression

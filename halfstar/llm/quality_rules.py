@@ -52,7 +52,7 @@ class RetentionRule:
 
 @dataclass(frozen=True)
 class LineLabeller:
-    """Labels every line that has a word. A null or blank text has none, and a content share of 0."""
+    """Labels every line that has a word. A null or blank text has none, and no content."""
 
     crf: ChainCrf
 
@@ -85,7 +85,8 @@ class LineLabeller:
         repetitive. Any other is kept if its `content_share`, by characters, reaches the rule's.
         """
         judged = self._judge(docs, F.col("doc_id"), rule)
-        return judged.select("doc_id", *_COUNTS, "base_failed", "kept", "content_share", *_LINE_COUNTS)
+        verdict = "base_failed", "kept", "content_share"
+        return judged.select("doc_id", *_COUNTS, *verdict, *_LINE_COUNTS)
 
     def keep(self, docs: DataFrame, rule: RetentionRule = RetentionRule()) -> DataFrame:
         """The rows that are kept, repeats included, unchanged and with all their columns."""
@@ -177,7 +178,8 @@ def examples_from_pages(
         lines = F.regexp_replace(markup, _LINE_END, "\n")
         plain = F.regexp_replace(F.replace(lines, F.lit("&copy;"), F.lit("©")), "<[^<>]*>", "")
         label = F.when(place % 2 == 1, BOILERPLATE).otherwise(UNLABELLED)
-        return F.struct(F.regexp_replace(plain, r"&#?\w+;", " ").alias("text"), label.alias("label"))
+        text = F.regexp_replace(plain, r"&#?\w+;", " ")
+        return F.struct(text.alias("text"), label.alias("label"))
 
     docs = pages.select(F.col("page_id").alias("doc_id"), F.col("html").alias("text"))
     sample = sample_labelled(docs, docs.withColumn("label", F.lit(CONTENT)), max_rows, max_bytes)

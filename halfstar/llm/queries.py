@@ -251,7 +251,7 @@ WITH pieces AS (
 ), standing AS (
     SELECT lang, array_to_string(p, ' ') AS phrase, a, l, r, score FROM cuts
     WHERE NOT EXISTS (
-        FROM parts WHERE parts.lang = cuts.lang AND parts.p = cuts.p AND 100 * longer >= 50 * cuts.a)
+        FROM parts WHERE parts.lang = cuts.lang AND parts.p = cuts.p AND 2 * longer >= cuts.a)
     QUALIFY row_number() OVER (PARTITION BY lang, p ORDER BY score, k) = 1
 )
 SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,

@@ -102,8 +102,8 @@ def test_composing_looks_up_what_each_automaton_accepts(asked, known):
 def test_an_automaton_has_one_state_per_depth_and_set_of_continuations(counts):
     prefixes = {phrase[:n] for phrase in counts for n in range(WIDTH + 1)}
     continuations = {
-        (len(head), frozenset((p[len(head) :], counts[p]) for p in counts if p[: len(head)] == head))
-        for head in prefixes
+        (depth, frozenset((p[depth:], n) for p, n in counts.items() if p[:depth] == head))
+        for depth, head in zip(map(len, prefixes), prefixes, strict=True)
     }
     assert len(automata_of([counts]).finals.values) == len(continuations)
 

@@ -1,12 +1,16 @@
+import shutil
 from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
+from corpus_pipeline import Settings
 from halfstar.llm.jaccard.space import ShingleSpace
+from halfstar.llm.queries import BPE_RANKS
 from halfstar.llm.tables import read_corpus
 from halfstar.storage.versions import read_published
 from tests.helpers import SimulatedStop, rows_of, stop_at_write
+from tests.llm.corpora import documents_of
 from tests.llm.test_jaccard import all_pairs_answer
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -44,6 +48,41 @@ def test_a_stopped_run_carries_on_and_every_stage_takes_effect(
     assert encoded.ids.map(len).tolist() == encoded.n_tokens.tolist()
 
 
+def test_a_changed_setting_redoes_its_stage_and_the_later_ones(
+    spark, small_dir, output, tmp_path, monkeypatch
+):
+    def redone(**changes):
+        done.clear()
+        corpus_pipeline.run(spark, small_dir, output.path, Settings(**changes))
+        return done
+
+    def recording(name):
+        return lambda spark, docs, *_: done.append(name) or docs.limit(1)
+
+    done = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recording(name)) for name in STAGES])
+    assert redone() == list(STAGES) and redone() == []
+    for content in (b"one vocabulary", b"another in its place"):
+        (tmp_path / BPE_RANKS).write_bytes(content)
+        assert redone(tokenizer_dir=str(tmp_path)) == ["bpe"]
+    assert redone(source_weights=(1,)) == ["mixing", "bpe"]
+    assert redone(source_weights=(1,), max_toxicity=0.5) == list(STAGES)
+
+
+def test_a_second_crawl_is_checked_against_the_first(spark, small_dir, tmp_path, monkeypatch):
+    def run(crawl, output_name):
+        settings = Settings(index_dir=str(tmp_path / "index"))
+        folders = f"{tmp_path}/{crawl}", f"{tmp_path}/{output_name}"
+        kept = corpus_pipeline.run(spark, *folders, settings)
+        return [text for (text,) in rows_of(kept, "text")]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("exact_dedup", STAGES["exact_dedup"])])
+    for crawl, texts in {"may": "abb", "june": "bcc"}.items():
+        documents_of(spark, texts).write.parquet(f"{tmp_path}/{crawl}/documents.parquet")
+        shutil.copy(f"{small_dir}/labels.parquet", tmp_path / crawl)
+    assert [run("may", "x"), run("june", "y"), run("may", "z")] == [["a", "b"], ["c"], ["a", "b"]]
+
+
 @pytest.mark.parametrize(
     "name, expected_ids",
     [
