@@ -138,7 +138,7 @@ def fold_in(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def fit_ensemble(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Blend four models on a study's sets, save them in <output>/ensemble, and show their errors."""
+    """Blend four models on a study's sets, save them in <output>/ensemble, and show the errors."""
     output, movies = Folder(spark, args.output), Folder(spark, args.movies).read(MOVIE_SCHEMA)
     sets = Study(Folder(spark, args.ratings).read(RATING_SCHEMA), output).sets
     build_ensemble(sets, movies, output / "ensemble")

@@ -1,4 +1,4 @@
-"""Folders of zip files, listed and read by Spark with the session's file systems and credentials."""
+"""Folders of zip files, which Spark lists and reads with its own file systems and credentials."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -32,7 +32,7 @@ def archive_id_of(file_name: Column) -> Column:
 
 
 def archive_id_per_series(file_name: Column) -> Column:
-    """For folders in which `eu-1.zip` and `us-1.zip` are different exports. Both precede `eu-2.zip`."""
+    """For folders where `eu-1.zip` and `us-1.zip` are two exports. Both precede `eu-2.zip`."""
     series = F.pmod(F.xxhash64(F.regexp_replace(file_name, _NUMBERED_ENDING, "")), F.lit(_N_SERIES))
     numbered = F.try_add(F.try_multiply(_number_in(file_name), F.lit(_N_SERIES)), series)
     return F.coalesce(numbered, _hashed_id(file_name))

@@ -69,7 +69,7 @@ class Folder:
             return self.spark.table(name)
 
     def read_buckets(self, schema: str, n_buckets: int, *key: str) -> DataFrame:
-        """Scan what `write_buckets` wrote here, or in all the folders that the path is a glob of."""
+        """Scan what `write_buckets` wrote here, or in all folders that the path is a glob of."""
         location, columns = self.full_path.replace("\\", "\\\\").replace("'", "\\'"), ", ".join(key)
         with passing_table_name(self.spark) as name:
             self.spark.sql(f"""
