@@ -1,9 +1,9 @@
 """Document quality, by hierarchical empirical Bayes over hosts and their paths.
 
-A classifier weighs the evidence in each text. The prior that this evidence starts from is learnt
-from the document's neighbours: a path's share of good documents is shrunk towards its host's, and a
-host's towards that of the corpus. How strongly is estimated from the corpus too, by the variance at
-each level, so where sites say nothing about quality they move no score.
+A classifier weighs the evidence in each text: its form and its wording. The prior that this starts
+from is learnt from the document's neighbours: a path's share of good documents is shrunk towards
+its host's, and a host's towards that of the corpus. How strongly is estimated from the corpus too,
+by the variance at each level, so where sites say nothing about quality they move no score.
 """
 
 import math
@@ -17,14 +17,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import from_matrix
-from halfstar.llm.batches import Ragged, map_texts
+from halfstar.llm.batches import PerWorker, Ragged, map_texts
 from halfstar.llm.training import Logistic, sample_labelled
+from halfstar.llm.wording import (
+    N_EVIDENCE,
+    count_wording,
+    scramble,
+    spelling_order,
+    wording_evidence,
+)
 from halfstar.llm.words import WHITE_SPACE, distinct_per_row, hash_shingles, hash_words
 from halfstar.operators.joins import lookup
 from halfstar.storage.scratch import materialize, scratch_scope, to_scratch
 
-# The bound on the labelled sample, for each class.
+# The bounds on the labelled sample, for each class.
 MAX_ROWS_PER_CLASS = 20_000
+MAX_BYTES_PER_CLASS = 64 << 20
+
+# Labels seldom show gibberish that has the form of prose, and never every language. So each good
+# text is shown twice more, with this much of its weight: scrambled, as a bad one; and as a good one
+# in another language, whose wording lies this part of the way from the scrambled text's to its own.
+VARIANT_WEIGHT = 0.1
+FOREIGN_FAMILIARITY = 1 / 3
 
 # A prior is worth between this many documents, and never rules a verdict out.
 PRIOR_STRENGTHS = (1.0, 1e9)
@@ -40,20 +54,24 @@ _BYTE_KINDS = (
     b"!?",
     b"#$%&*+/<=>@[\\]^_`{|}~",
 )
-N_FEATURES = 2 * len(_BYTE_KINDS) + 8
+N_FORM_FEATURES = 2 * len(_BYTE_KINDS) + 9
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """Logistic regression on a text's length, repetition and kinds of characters."""
+    """Logistic regression on a text's length, repetition, kinds of characters and wording."""
 
     model: Logistic
+    wording_scores: PerWorker[np.ndarray]
     base_rate: float
 
     def log_odds(self, text: Column | str) -> Column:
         """The log odds that a whole text is good, if nothing is known about where it is from."""
-        model = self.model
-        return map_texts(text, lambda some: pa.array(model.log_odds(_features(some))), "double")
+
+        def judge(texts: pa.Array) -> pa.Array:
+            return pa.array(self.model.log_odds(_features(texts, self.wording_scores.get())))
+
+        return map_texts(text, judge, "double")
 
 
 @dataclass(frozen=True)
@@ -66,17 +84,40 @@ class SitePriors:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, max_rows_per_class: int = MAX_ROWS_PER_CLASS
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows_per_class: int = MAX_ROWS_PER_CLASS,
+    max_bytes_per_class: int = MAX_BYTES_PER_CLASS,
 ) -> QualityClassifier:
     """Learn from a bounded sample of the documents that `labels` gives a `label` of 0 or 1.
 
-    Without any label, every text has even odds.
+    Without any label, every text has even odds. A script that no good labelled text is in looks
+    like gibberish.
     """
+
+    def describe(texts: pa.Array) -> pa.Array:
+        as_new, *as_counted = tables.get()
+        rows = np.hstack([_features(scramble(texts), as_new), _features(texts, *as_counted)])
+        return from_matrix(rows)
+
     with scratch_scope():
-        sample = sample_labelled(docs, labels, max_rows_per_class)
-        features = map_texts("text", lambda some: from_matrix(_features(some)), "array<double>")
-        model = Logistic.fit(*sample.to_arrays(features, N_FEATURES), penalty=1.0)
-    return QualityClassifier(model, sample.base_rate)
+        sample = sample_labelled(docs, labels, max_rows_per_class, max_bytes_per_class)
+        wording = count_wording(sample.rows)
+        tables = PerWorker(docs.sparkSession, lambda: list(map(wording.scores, (None, 0, 1))))
+        ends = np.cumsum([N_FORM_FEATURES + N_EVIDENCE, N_FORM_FEATURES, N_EVIDENCE, N_EVIDENCE])
+        x, y, weights = sample.to_arrays(map_texts("text", describe, "array<double>"), ends[-1])
+
+    (scrambled, form, if_bad, if_good), good = np.hsplit(x, ends[:-1]), y == 1
+    unfamiliar = scrambled[:, N_FORM_FEATURES:]
+    foreign = np.hstack([form, unfamiliar + FOREIGN_FAMILIARITY * (if_good - unfamiliar)])
+    labelled = np.hstack([form, np.where(good[:, None], if_good, if_bad)])
+    model = Logistic.fit(
+        np.vstack([labelled, scrambled[good], foreign[good]]),
+        np.append(y, np.repeat([0, 1], good.sum())),
+        np.append(weights, np.tile(VARIANT_WEIGHT * weights[good], 2)),
+        penalty=1.0,
+    )
+    return QualityClassifier(model, PerWorker(docs.sparkSession, wording.scores), sample.base_rate)
 
 
 def score_quality(
@@ -218,8 +259,8 @@ def _path_priors(paths: DataFrame, priors: SitePriors) -> DataFrame:
     )
 
 
-def _features(texts: pa.Array) -> np.ndarray:
-    """One row of `N_FEATURES` per text."""
+def _features(texts: pa.Array, *wording_scores: np.ndarray) -> np.ndarray:
+    """Per text: `N_FORM_FEATURES`, then the evidence of its wording under each table of scores."""
     data = Ragged.of_bytes(texts)
     histograms = np.stack([np.bincount(row, minlength=256) for row in data.rows()])
     kinds = np.column_stack([histograms[:, list(kind)].sum(axis=1) for kind in _BYTE_KINDS])
@@ -241,5 +282,7 @@ def _features(texts: pa.Array) -> np.ndarray:
             1 / (words.lengths + 1),
             np.log1p(data.lengths) - length,
             length - np.log1p(lines.lengths),
+            list(map(spelling_order, data.rows())),
+            wording_evidence(texts, *wording_scores),
         ]
     )

@@ -1,6 +1,12 @@
 """Hosts and pages here are made up for the tests."""
 
+import random
+import re
+import shutil
+import string
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,9 +20,10 @@ from halfstar.llm.quality import (
     visible_text,
 )
 from halfstar.llm.queries import document_quality, page_quality
+from halfstar.llm.tables import is_held_out, read_corpus, training_labels
 from halfstar.storage.scratch import small_frame
 from tests.helpers import rows_of
-from tests.llm.corpora import ODD_ROWS, held_out_labels
+from tests.llm.corpora import ODD_ROWS, documents_of, held_out_labels
 
 EVIDENCE = "doc_id long, host string, path string, log_odds double"
 
@@ -43,6 +50,38 @@ def test_an_undecided_text_follows_its_path_then_its_host_then_the_corpus(spark)
     assert rows.host_quality[5] < rows.host_quality[3] < rows.host_quality[2]
 
 
+def test_the_posteriors_match_a_pandas_version(spark):
+    draw = np.random.default_rng(2)
+    rows = pd.DataFrame({"host": draw.zipf(1.5, 400) % 25, "path": draw.integers(4, size=400)})
+    site_effects = draw.normal(size=(25, 1)) * 2 + draw.normal(size=(25, 4))
+    rows["log_odds"] = site_effects[rows.host, rows.path] + draw.normal(size=400)
+    rows = rows.astype({"host": str, "path": str}).assign(good=1 / (1 + np.exp(-rows.log_odds)))
+    paths = rows.assign(n=1.0, squares=rows.good**2).groupby(["host", "path"], as_index=False).sum()
+    priors = estimate_priors(spark.createDataFrame(paths), 0.5)
+
+    def host_posterior(own):
+        """A normal model: each path's mean is its host's, plus the path's and the texts' noise."""
+        means = own.groupby("path").good.agg(["mean", "size"])
+        precisions = 1 / (1 / priors.path_strength + 1 / means["size"])
+        precision = precisions.sum() + priors.host_strength
+        weighted = precisions @ means["mean"] + priors.host_strength * priors.mean
+        return weighted / precision, precision
+
+    expected = []
+    for row in rows.itertuples():
+        host = rows[rows.host == row.host]
+        mean, precision = host_posterior(host[host.path != row.path])
+        worth = 1 / (1 / priors.path_strength + 1 / precision)
+        own = host.good[host.path == row.path]
+        with_and_without = own, own.drop(row.Index)
+        path, prior = ((x.sum() + worth * mean) / (len(x) + worth) for x in with_and_without)
+        odds = np.exp(row.log_odds) * prior / (1 - prior) / (0.6 / 0.4)
+        expected.append((row.Index, odds / (1 + odds), row.good, host_posterior(host)[0], path))
+    evidence = small_frame(spark, list(rows.drop(columns="good").itertuples()), EVIDENCE)
+    np.testing.assert_allclose(rows_of(shrink_by_site(evidence, 0.6)), expected)
+    assert sum((score > 0.5) != (text > 0.5) for _, score, text, *_ in expected) > 10
+
+
 def test_the_strengths_of_the_priors_are_recovered(spark):
     draw, paths = np.random.default_rng(1), []
     for host in range(1500):
@@ -91,6 +130,44 @@ def test_held_out_accuracy(spark, medium_dir):
     assert rows.predicted[rows.quality == 0].mean() < 0.1
 
 
+def with_random_letters(text):
+    draw = random.Random(text)
+    return re.sub("[a-z]", lambda _: draw.choice(string.ascii_lowercase), text)
+
+
+def test_good_texts_with_random_letters_are_rejected(spark, medium_dir):
+    docs, labels = read_corpus(spark, medium_dir), read_corpus(spark, medium_dir, "labels")
+    classifier = fit_quality(docs, training_labels(spark, medium_dir, "quality"))
+    good = rows_of(docs.join(labels, "doc_id").where("quality = 1"), "text")
+    garbled = documents_of(spark, [with_random_letters(text) for (text,) in good])
+    assert garbled.where(classifier.log_odds("text") < 0).count() > 0.97 * len(good)
+
+
+def test_texts_of_the_same_form_are_told_apart_by_their_words(spark):
+    def text(seed):
+        telling = "winner casino jackpot" if seed % 2 else "winter garden harvest"
+        return " ".join(["the", "and", "of"] * (5 + seed % 7) + telling.split())
+
+    docs = documents_of(spark, list(map(text, range(120))))
+    labels = docs.where("doc_id < 100").selectExpr("doc_id", "1 - doc_id % 2 AS label")
+    accepted = docs.where("doc_id >= 100").where(fit_quality(docs, labels).log_odds("text") > 0)
+    assert rows_of(accepted, "doc_id") == [(number,) for number in range(100, 120, 2)]
+
+
+def test_pages_are_judged_by_their_articles(spark, medium_dir, tmp_path):
+    for name in ("documents", "labels"):
+        shutil.copy(f"{medium_dir}/{name}.parquet", tmp_path)
+    docs = read_corpus(spark, medium_dir).withColumn("held_out", is_held_out())
+    rows = held_out_labels(docs, medium_dir)
+    articles = [*rows.text, *map(with_random_letters, rows.text[:20])]
+    html = [f"<nav>Home</nav><p>{text}</p><footer>Imprint</footer>" for text in articles]
+    urls = [f"https://site{number % 9}.example.org/a/1" for number in range(len(html))]
+    pages = pd.DataFrame({"url": urls, "html": html}).reset_index(names="page_id")
+    pages.to_parquet(tmp_path / "pages.parquet")
+    verdicts = page_quality(spark, str(tmp_path)).toPandas().sort_values("page_id").predicted
+    assert np.mean(verdicts == [*rows.quality, *[0] * 20]) > 0.96
+
+
 def test_every_page_is_scored_and_most_are_good(spark, small_dir):
     pages = page_quality(spark, small_dir).toPandas()
     assert sorted(pages.page_id) == list(range(50))
