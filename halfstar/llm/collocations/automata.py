@@ -94,11 +94,11 @@ class Automata:
         state_owners, finals, degrees, arcs = map(np.concatenate, zip(*layers, strict=True))
         order = np.argsort(state_owners, kind="stable")
         leaving = Ragged(arcs, offsets_of(degrees)).take(order)
-        sizes = np.bincount(state_owners)
+        _, sizes = np.unique(state_owners, return_counts=True)
         return cls(
             paths.labels.shape[1],
             paths.symbols,
-            Ragged(finals[order], offsets_of(sizes[sizes > 0])),
+            Ragged(finals[order], offsets_of(sizes)),
             Ragged(leaving.values >> 32, leaving.offsets),
             _inverse(order)[leaving.values & _LOW_HALF],
         )

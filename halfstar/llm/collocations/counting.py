@@ -1,14 +1,18 @@
 """Exact counts of all frequent phrases of a corpus, and of the parts into which each can be cut.
 
 1. Each shard of texts becomes a count automaton, cut by prefix range.
-2. A range's automata are united, their weights summed, and the rare phrases pruned.
-3. Each range makes an acceptor of its phrases' parts, cut by the ranges that hold those. There it
+2. Where ranges have several slots, a range's automata are shared among that many tasks, united in
+   part, and cut again by slot. No automaton is ever cut into more than a few thousand.
+3. A slot's automata are united, their weights summed, and the rare phrases pruned. What is left of
+   neighbouring slots is joined into blocks.
+4. Each block makes an acceptor of its phrases' parts, cut by the blocks that hold those. There it
    is composed with the counts, and the result goes back.
 
-A phrase is one path per shard however often it occurs, and a part is asked for once per range
+A phrase is one path per shard however often it occurs, and a part is asked for once per block
 however many phrases have it. So no word or language is a hot key.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,42 +23,49 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import PerWorker, Ragged, offsets_of, text_or_empty
+from halfstar.llm.batches import Ragged, offsets_of, text_or_empty
 from halfstar.llm.collocations.automata import NONE, Automata, Paths
 from halfstar.llm.collocations.ranges import PrefixRanges, balanced_ranges, shard_paths
 from halfstar.operators.joins import shuffle_partitions
-from halfstar.storage.scratch import to_scratch
+from halfstar.storage.scratch import materialize, to_scratch
 
 UNKNOWN_LANGUAGE = "und"
 
-# A range's automata are unpacked in lots of about this size, however many there are.
+# About the most pieces into which an automaton is cut on its way to the slots.
+FAN_OUT = 4096
+# Packed automata are opened in lots of about this size, and a block has about this size.
 LOT_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 20
 
-_PARCEL_SCHEMA = "range long, sender long, automaton binary"
+_PARCEL_SCHEMA = "address long, sender long, automaton binary"
 _PHRASE_SCHEMA = """
     lang string, phrase string, count long, heads array<long>, tails array<long>,
     longer long, n_words long
 """
 
-# The senders of the parcels that come first in a range: its counts, and its longer phrases' counts.
+# The senders of the parcels that come first in a block: its counts, and its longer phrases' counts.
 _COUNTS, _LONGER = -2, -1
 
 
 class _Parcel(NamedTuple):
-    range: int
+    """A packed automaton on its way to a slot or a block."""
+
+    address: int
     sender: int
     automaton: bytes
 
 
 @dataclass(frozen=True)
 class PhraseCounts:
-    """The frequent phrases of a corpus: a stored table with one automaton per prefix range."""
+    """The frequent phrases of a corpus: a stored table with one automaton per block of slots."""
 
     automata: DataFrame
-    ranges: PerWorker[PrefixRanges]
+    ranges: PrefixRanges
+    slots_per_block: int
     width: int
 
     def with_parts(self, min_words: int = 2) -> DataFrame:
@@ -64,12 +75,11 @@ class PhraseCounts:
         ... word. `longer` is the count of the commonest listed phrase that has it inside, or 0, and
         `n_words` counts all words of the language.
         """
-        ask = partial(_ask_for_parts, self.ranges, self.width, min_words)
-        questions = _per_range(self.automata, ask, _PARCEL_SCHEMA)
-        answer = partial(_answer, self.width)
-        answers = _per_range(self.automata.union(questions), answer, _PARCEL_SCHEMA)
+        ask = partial(_ask_for_parts, self.ranges, self.slots_per_block, self.width, min_words)
+        questions = _deliver(self.automata, ask)
+        answers = _deliver(self.automata.union(questions), partial(_answer, self.width))
         spell = partial(_spell_out, self.width, min_words)
-        return _per_range(self.automata.union(answers), spell, _PHRASE_SCHEMA)
+        return _deliver(self.automata.union(answers), spell, _PHRASE_SCHEMA)
 
 
 def count_phrases(docs: DataFrame, max_words: int, min_count: int) -> PhraseCounts:
@@ -77,32 +87,29 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int) -> PhraseCoun
     width = max_words + 1
     lang = text_or_empty(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)))
     texts = docs.select(lang.alias("lang"), text_or_empty().alias("text"))
-    balanced = balanced_ranges(texts, width)
-    ranges = PerWorker(docs.sparkSession, lambda: balanced)
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for paths in shard_paths(batches, width):
-            owners = ranges.get().locate(paths)
-            yield _parcels(Automata.of_sorted(paths, owners), owners, _COUNTS)
+    ranges = balanced_ranges(texts, width)
 
-    def unite(number: int, parcels: Iterator[_Parcel]) -> Iterator[pa.RecordBatch]:
-        held: list[bytes] = []
-        for lot in _lots(parcels):
-            held = _united(held, width, np.add) + [parcel.automaton for parcel in lot]
-        frequent = Automata.unpack(held, width).union(least=min_count)
-        if len(frequent.weights):
-            yield _parcels(Automata.of(frequent), [number], _COUNTS)
+    parcels = texts.mapInArrow(partial(_build, ranges, width), _PARCEL_SCHEMA)
+    span = ranges.slots_per_range
+    while span > 1:
+        span = math.ceil(span / FAN_OUT)
+        parcels = _deliver(parcels, partial(_cut_again, ranges, span, width))
+    frequent = materialize(_deliver(parcels, partial(_unite, width, min_count)))
 
-    united = _per_range(texts.mapInArrow(build, _PARCEL_SCHEMA), unite, _PARCEL_SCHEMA)
-    return PhraseCounts(to_scratch(united), ranges, width)
+    n_blocks = max(frequent.n_bytes / BLOCK_BYTES, shuffle_partitions(docs.sparkSession))
+    span = math.ceil(ranges.n_slots / n_blocks)
+    by_block = frequent.frame.withColumn("address", F.expr(f"address DIV {span}"))
+    blocks = to_scratch(_deliver(by_block, partial(_unite, width, min_count)))
+    frequent.discard()
+    return PhraseCounts(blocks, ranges, span, width)
 
 
-def _per_range(
+def _deliver(
     parcels: DataFrame,
     work: Callable[[int, Iterator[_Parcel]], Iterator[pa.RecordBatch]],
-    schema: str,
+    schema: str = _PARCEL_SCHEMA,
 ) -> DataFrame:
-    """Deal the ranges out to the partitions in turn, and stream each one's parcels by sender."""
+    """Deal the addresses out to the partitions in turn, and stream each one's parcels by sender."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
@@ -110,20 +117,52 @@ def _per_range(
             for batch in batches
             for row in zip(*batch.columns, strict=True)
         )
-        for number, own in groupby(rows, attrgetter("range")):
-            yield from work(number, own)
+        for address, own in groupby(rows, attrgetter("address")):
+            yield from work(address, own)
             pa.default_memory_pool().release_unused()
 
     n_partitions = shuffle_partitions(parcels.sparkSession)
-    dealt = parcels.repartitionById(n_partitions, F.col("range").cast("int"))
-    return dealt.sortWithinPartitions("range", "sender").mapInArrow(run, schema)
+    dealt = parcels.repartitionById(n_partitions, F.col("address").cast("int"))
+    return dealt.sortWithinPartitions("address", "sender").mapInArrow(run, schema)
+
+
+def _build(
+    ranges: PrefixRanges, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Which of a range's slots a task sends to goes by its number, so that a retry picks alike."""
+    turn = TaskContext.get().partitionId() % ranges.slots_per_range
+    for paths in shard_paths(batches, width):
+        addresses = ranges.ranges_of(paths) * ranges.slots_per_range + turn
+        yield _parcels(Automata.of_sorted(paths, addresses), addresses, _COUNTS)
+
+
+def _cut_again(
+    ranges: PrefixRanges, span: int, width: int, address: int, parcels: Iterator[_Parcel]
+) -> Iterator[pa.RecordBatch]:
+    """Send each path on to one of the `span` neighbouring slots that include its own."""
+    for lot in _lots(parcels):
+        paths = Automata.unpack([parcel.automaton for parcel in lot], width).union()
+        addresses = ranges.slots_of(paths) // span * span + address % span
+        yield _parcels(Automata.of(paths, addresses), addresses, _COUNTS)
+
+
+def _unite(
+    width: int, min_count: int, address: int, parcels: Iterator[_Parcel]
+) -> Iterator[pa.RecordBatch]:
+    held: list[bytes] = []
+    for lot in _lots(parcels):
+        held = _united(held, width, np.add) + [parcel.automaton for parcel in lot]
+    frequent = Automata.unpack(held, width).union(least=min_count)
+    if len(frequent.weights):
+        yield _parcels(Automata.of(frequent), np.array([address]), _COUNTS)
 
 
 def _ask_for_parts(
-    ranges: PerWorker[PrefixRanges],
+    ranges: PrefixRanges,
+    slots_per_block: int,
     width: int,
     min_words: int,
-    number: int,
+    address: int,
     parcels: Iterator[_Parcel],
 ) -> Iterator[pa.RecordBatch]:
     """A part is asked for with the weight of the commonest phrase that has it."""
@@ -136,21 +175,21 @@ def _ask_for_parts(
         parts += [_words_of(longer, 0, cut), _words_of(longer, cut, width)]
     _, labels, weights = zip(*parts, strict=True)
     asked = Paths(phrases.symbols, np.concatenate(labels), np.concatenate(weights))
-    owners = ranges.get().locate(asked)
-    yield _parcels(Automata.of(asked, owners, np.maximum), owners, number)
+    holders = ranges.slots_of(asked) // slots_per_block
+    yield _parcels(Automata.of(asked, holders, np.maximum), holders, address)
 
 
-def _answer(width: int, number: int, parcels: Iterator[_Parcel]) -> Iterator[pa.RecordBatch]:
-    """A part is at least as frequent as its phrase, so a range that is asked has the answer."""
+def _answer(width: int, address: int, parcels: Iterator[_Parcel]) -> Iterator[pa.RecordBatch]:
+    """A part is at least as frequent as its phrase, so a block that is asked has the answer."""
     counts, asked = Automata.unpack([next(parcels).automaton], width), []
     for lot in _lots(parcels):
         _, senders, questions = zip(*lot, strict=True)
         answers, question_numbers = Automata.unpack(questions, width).compose(counts)
         askers = np.array(senders)[question_numbers]
-        yield _parcels(Automata.of(answers, askers), askers, number)
+        yield _parcels(Automata.of(answers, askers), askers, address)
         asked = _united([*asked, *questions], width, np.maximum)
     if asked:
-        yield pa.record_batch({"range": [number], "sender": [_LONGER], "automaton": asked})
+        yield pa.record_batch({"address": [address], "sender": [_LONGER], "automaton": asked})
 
 
 def _spell_out(
@@ -203,10 +242,11 @@ def _united(packed: list[bytes], width: int, plus: np.ufunc) -> list[bytes]:
     return packed and Automata.of(Automata.unpack(packed, width).union(plus)).pack()
 
 
-def _parcels(automata: Automata, owners: Iterable[int], sender: int) -> pa.RecordBatch:
-    numbers = np.flatnonzero(np.bincount(owners))
-    senders = np.full(len(numbers), sender)
-    return pa.record_batch({"range": numbers, "sender": senders, "automaton": automata.pack()})
+def _parcels(automata: Automata, owners: np.ndarray, sender: int) -> pa.RecordBatch:
+    """Address each automaton to the owner that it was built for."""
+    addresses = pc.unique(owners).sort()
+    senders = np.full(len(addresses), sender)
+    return pa.record_batch({"address": addresses, "sender": senders, "automaton": automata.pack()})
 
 
 def _lots(parcels: Iterator[_Parcel]) -> Iterator[list[_Parcel]]:

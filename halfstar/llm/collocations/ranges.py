@@ -3,6 +3,7 @@
 A path is a language followed by the words of a phrase. The language alone counts all its words.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import Ragged, is_among, text_slices
+from halfstar.llm.batches import Ragged, is_among, offsets_of, text_slices
 from halfstar.llm.collocations.automata import NONE, Paths, sort_keys, sorted_symbols
-from halfstar.llm.words import WHITE_SPACE, word_spans
+from halfstar.llm.words import WHITE_SPACE, hash_each, hash_shingles, word_spans
 from halfstar.operators.joins import shuffle_partitions
 from halfstar.operators.ordering import number_rows
 from halfstar.storage.scratch import materialize, scratch_scope
@@ -25,16 +26,16 @@ PHRASE_BREAKS = b".,;:!?\n\v\f\r"
 SHARD_BYTES = 3 << 20
 SHARD_WORDS = 600_000
 
-# Ranges are made for about this many of the shards' paths each. There are at most MAX_RANGES, and
+# A task unites about this many of the shards' paths at a time. There are at most MAX_RANGES, and
 # the words of their boundaries are cut to BOUNDARY_BYTES, which bounds what every task is sent.
-RANGE_PATHS = 1_000_000
-MAX_RANGES = 1 << 19
-BOUNDARY_BYTES = 24
+SLOT_PATHS = 1_000_000
+MAX_RANGES = 4096
+BOUNDARY_BYTES = 32
 
 # Boundaries come from excerpts that make up this share of the texts. They only balance the load.
 EXCERPT_SHARE = 0.01
 EXCERPT_BYTES = 256
-MARKS_PER_RANGE = 256
+MARKS_PER_SLOT = 256
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,23 @@ class PrefixRanges:
     """Consecutive ranges of paths in their sorted order. Each but the first starts at a boundary.
 
     A boundary may lie anywhere, also among the phrases that begin with a very common word or pair.
+    Where a range is too much for one task, a hash of the path divides it into several slots.
     """
 
     boundaries: Paths
+    slots_per_range: int
 
-    def locate(self, paths: Paths) -> np.ndarray:
-        """The number of each path's range."""
+    @property
+    def n_slots(self) -> int:
+        return (len(self.boundaries.labels) + 1) * self.slots_per_range
+
+    def slots_of(self, paths: Paths) -> np.ndarray:
+        symbols = np.append(hash_each(paths.symbols), np.uint64(0))[paths.labels]
+        as_words = Ragged(symbols.ravel(), offsets_of(np.full(*symbols.shape)))
+        within_range = hash_shingles(as_words, symbols.shape[1]).values % self.slots_per_range
+        return self.ranges_of(paths) * self.slots_per_range + within_range.astype(np.int64)
+
+    def ranges_of(self, paths: Paths) -> np.ndarray:
         bounds = self.boundaries
         _, places = sorted_symbols(pa.concat_arrays([bounds.symbols, paths.symbols]))
         of_bounds, of_paths = (np.append(p, NONE) for p in np.split(places, [len(bounds.symbols)]))
@@ -59,7 +71,7 @@ class PrefixRanges:
 
 def balanced_ranges(texts: DataFrame, width: int) -> PrefixRanges:
     """Ranges for rows of `lang` and `text`: one per shuffle partition, or more if need be."""
-    step = max(round(RANGE_PATHS * EXCERPT_SHARE / MARKS_PER_RANGE), 1)
+    step = max(round(SLOT_PATHS * EXCERPT_SHARE / MARKS_PER_SLOT), 1)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for paths in shard_paths(batches, width):
@@ -70,11 +82,11 @@ def balanced_ranges(texts: DataFrame, width: int) -> PrefixRanges:
     with scratch_scope():
         marks = _excerpts(texts).mapInArrow(mark, "mark array<binary>")
         marks = materialize(marks.select(short.alias("mark")))
-        per_range = min(marks.n_rows // shuffle_partitions(texts.sparkSession), MARKS_PER_RANGE)
+        per_range = min(marks.n_rows // shuffle_partitions(texts.sparkSession), MARKS_PER_SLOT)
         per_range = max(per_range, marks.n_rows // MAX_RANGES + 1)
         chosen = number_rows(marks.frame, ["mark"], "place").where(f"place % {per_range} = 0")
         boundaries = chosen.toArrow().sort_by("place")["mark"].combine_chunks()
-    return PrefixRanges(Paths.of_lists(boundaries, width))
+    return PrefixRanges(Paths.of_lists(boundaries, width), math.ceil(per_range / MARKS_PER_SLOT))
 
 
 def shard_paths(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Paths]:

@@ -113,25 +113,30 @@ def test_paths_sort_rightly_when_their_labels_do_not_fit_one_number():
     assert rows[np.argsort(sort_keys(rows.T))].tolist() == sorted(rows.tolist())
 
 
-@pytest.mark.parametrize("rule", [CollocationRule(), CollocationRule(3, 5, 3, Fraction(2, 3))])
+@pytest.mark.parametrize(
+    "rule, max_ranges", [(CollocationRule(), 4096), (CollocationRule(3, 5, 3, Fraction(2, 3)), 4)]
+)
 @pytest.mark.usefixtures("as_if_large")
-def test_many_shards_ranges_and_lots_give_what_counters_give(spark, monkeypatch, rule):
-    small = {"SHARD_BYTES": 4000, "SHARD_WORDS": 700, "RANGE_PATHS": 300, "EXCERPT_SHARE": 0.5}
-    for name, value in small.items():
+def test_many_shards_slots_and_lots_give_what_counters_give(spark, monkeypatch, rule, max_ranges):
+    """With four ranges, each has so many slots that the automata are cut twice more."""
+    small = {"SHARD_BYTES": 4000, "SHARD_WORDS": 700, "SLOT_PATHS": 300, "EXCERPT_SHARE": 0.5}
+    for name, value in {**small, "MAX_RANGES": max_ranges}.items():
         monkeypatch.setattr(ranges, name, value)
-    monkeypatch.setattr(counting, "LOT_BYTES", 2000)
+    for name, value in {"LOT_BYTES": 2000, "BLOCK_BYTES": 500, "FAN_OUT": 3}.items():
+        monkeypatch.setattr(counting, name, value)
     rows = [*skewed_rows(200), *[("en", text) for text in AWKWARD_TEXTS * 10], ("de", "ja " * 900)]
     found = top_collocations(small_frame(spark, rows, "lang string, text string"), 150, rule)
     assert rows_of(found) == ranked_with_counters(rows, 150, rule)
 
 
-def test_ranges_divide_the_phrases_of_a_hot_language_and_pair(spark, monkeypatch):
-    monkeypatch.setattr(ranges, "EXCERPT_SHARE", 0.3)
-    monkeypatch.setattr(ranges, "RANGE_PATHS", 5000)
+@pytest.mark.parametrize("max_ranges", [4096, 4])
+def test_slots_divide_the_phrases_of_a_hot_language_and_pair(spark, monkeypatch, max_ranges):
+    for name, value in {"EXCERPT_SHARE": 0.3, "SLOT_PATHS": 5000, "MAX_RANGES": max_ranges}.items():
+        monkeypatch.setattr(ranges, name, value)
     texts = [" ".join(f"of the w{row}-{n}" for n in range(80)) for row in range(300)]
     rows = pa.record_batch({"lang": ["en"] * len(texts), "text": texts})
     balanced = balanced_ranges(spark.createDataFrame(pa.table(rows)), WIDTH)
-    loads = np.bincount(balanced.locate(*shard_paths([rows], WIDTH)))
+    loads = np.bincount(balanced.slots_of(*shard_paths([rows], WIDTH)))
     assert len(loads) > 20 and loads.max() < 2 * 5000
 
 
