@@ -1,7 +1,7 @@
 """Building a permutation index, setting how far its searches reach, and searching it."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,7 @@ from halfstar.storage.scratch import (
     keep_only_result,
     materialize,
     scratch_scope,
+    small_frame,
     to_scratch,
 )
 from halfstar.storage.versions import Versions
@@ -40,9 +41,13 @@ MAX_PIVOT_BYTES = 64 << 20
 # The reach of a search is what finds TARGET_RECALL of the true neighbours of this many points.
 CALIBRATION_QUERIES = 128
 TARGET_RECALL = 0.98
+MAX_MEASURED_QUERIES = 1024
 
 _REACH_FILE = "reach.json"
 _VECTOR_SCHEMA = "point long, embedding array<double>"
+_COST_SCHEMA = """
+    n_files long, shortlist long, n_queries long, recall double, n_scored long, n_reranked long
+"""
 
 
 class Reach(NamedTuple):
@@ -91,29 +96,37 @@ class PermutationIndex:
         return keep_only_result(queries.sparkSession, compute)
 
     @scratch_scope()
-    def recall(self, queries: DataFrame, k: int = 10, max_queries: int = 1024) -> float:
-        """The share of the nearest other vectors that searches find, against brute force.
-
-        It is measured on at most `max_queries` of the queries, and is 1 with nothing to find.
+    def costs(
+        self,
+        queries: DataFrame,
+        reaches: Sequence[Reach] = (),
+        k: int = 10,
+        max_queries: int = MAX_MEASURED_QUERIES,
+    ) -> DataFrame:
+        """Per reach, by default the index's own: the `recall` of a search, and its work.
+
+        Both are measured on `n_queries` distinct vectors, a sample of at most `max_queries`. Recall
+        is against brute force, and is 1 with nothing to find. `n_scored` counts the postings that
+        those queries read, and `n_reranked` the distances that they have measured.
         """
         probes = _sample(Points.of(queries).vectors, max_queries)
-        truth = nearest_by_brute_force(self._vectors, probes.frame.toArrow(), k)
-        found = self._nearest_points(probes, k + 1, self.reach).drop("score")
-        was_found = F.isnotnull("position").cast("double")
-        compared = truth.join(found, ["query", "point"], "left")
-        return compared.agg(F.coalesce(F.avg(was_found), F.lit(1.0))).first()[0]
-
-    @scratch_scope()
-    def n_scored_pairs(self, queries: DataFrame, reach: Reach | None = None) -> int:
-        """The work of a search: how many postings its queries read between them."""
-        described = _as_queries(Points.of(queries).vectors, self._pivots, reach or self.reach)
-        return self.files.n_postings_read(described)
+        truth = to_scratch(nearest_by_brute_force(self._vectors, probes.frame.toArrow(), k))
+        rows = []
+        for reach in reaches or [self.reach]:
+            described = _as_queries(probes, self._pivots, reach)
+            listed = materialize(self.files.shortlist(described, reach.shortlist))
+            compared = truth.join(listed.frame, ["query", "point"], "left")
+            recall = compared.agg(F.expr("nvl(avg(double(place IS NOT NULL)), 1)")).first()[0]
+            work = self.files.n_postings_read(described), listed.n_rows
+            rows.append((*reach, probes.n_rows, recall, *work))
+        return small_frame(queries.sparkSession, rows, _COST_SCHEMA)
 
     def _nearest_points(self, asked: SizedTable, count: int, reach: Reach) -> DataFrame:
         """Rerank the shortlists. Only their vectors are looked at, and the stored ones stay put."""
-        listed = self.files.shortlist(_as_queries(asked, self._pivots, reach), reach.shortlist)
+        described = _as_queries(asked, self._pivots, reach)
+        listed = to_scratch(self.files.shortlist(described, max(reach.shortlist, count)))
         own = asked.rename_key("query").select(F.col("embedding").alias("own"))
-        dealt = lookup(to_scratch(listed), own).repartition(self.files.n_buckets, "point")
+        dealt = lookup(listed, own).repartition(self.files.n_buckets, "point")
         measured = dealt.join(self._vectors.hint("merge"), "point").select(
             "query", "point", distance("own", "embedding").alias("score")
         )
@@ -151,7 +164,7 @@ def build_permutation_index(
         n_files = _files_needed(pivots, probes, lookup(stored, truth, how="inner"), share)
         described = _as_queries(probes, pivots, EXHAUSTIVE._replace(n_files=n_files))
         shortlist = _shortlist_needed(files, described, truth.frame, target_recall)
-        version.write_json(_REACH_FILE, Reach(n_files, max(shortlist, k + 1))._asdict())
+        version.write_json(_REACH_FILE, Reach(n_files, shortlist)._asdict())
     return PermutationIndex(output)
 
 

@@ -9,6 +9,7 @@ like and where they stand, and documents that were judged as a whole show prose
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ _HIDDEN = r"(?is)<(script|style|title)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)|\x00"
 _LINE_END = r"(?i)</(p|div|li|tr|h\d)>|<br\s*/?>"
 _LINE_WITH_A_WORD = r"[^\x20\x09-\x0D][^\n]*"
 
+_UNTRAINED = ChainCrf(np.zeros(N_FEATURES), np.zeros((2, 2)))
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _LINE_COUNTS = ("n_lines", "n_boilerplate_lines")
 _MEASURES = ", ".join(f"{name} long" for name in (*_COUNTS, *_LINE_COUNTS, "content_chars"))
@@ -121,8 +124,8 @@ class LineLabeller:
         return pa.StructArray.from_arrays(list(map(lines.per_text, per_line.values())), per_line)
 
 
-def fit_line_labeller(examples: DataFrame) -> LineLabeller:
-    """Learn from a bounded table of texts, such as the two functions below give.
+def fit_line_labeller(*examples: DataFrame) -> LineLabeller:
+    """Learn from bounded tables of texts, such as the two functions below give.
 
     Each row has an array of `passages` in reading order, whose `label` holds for all lines of their
     `text`. A first model of the wholly labelled texts fills in the labels that others leave open.
@@ -138,12 +141,14 @@ def fit_line_labeller(examples: DataFrame) -> LineLabeller:
         features = lines.features().astype(np.float32)
         return Ragged(features.ravel(), lines.offsets * N_FEATURES).to_lists()
 
-    table = examples.select(
+    if not examples:
+        return LineLabeller(_UNTRAINED)
+    table = reduce(DataFrame.union, examples).select(
         F.xxhash64("passages").alias("draw"),
         F.flatten(F.transform("passages", line_labels)).alias("labels"),
         map_texts(F.array_join("passages.text", "\n"), line_features, "array<float>").alias("x"),
-    ).toArrow()
-    table = table.sort_by("draw")
+    )
+    table = table.toArrow().sort_by("draw")
     labels, features = (Ragged.of_lists(table[name].combine_chunks()) for name in ("labels", "x"))
     features, is_open = features.values.reshape(-1, N_FEATURES), labels.values == UNLABELLED
 
@@ -193,7 +198,7 @@ def _fit_chain(features: np.ndarray, labels: Ragged) -> ChainCrf:
     Its lines are therefore taken one by one.
     """
     if BOILERPLATE not in labels.values or CONTENT not in labels.values:
-        return ChainCrf(np.zeros(N_FEATURES), np.zeros((2, 2)))
+        return _UNTRAINED
     is_uniform = (labels.sums() == 0) | (labels.sums() == labels.lengths)
     offsets = np.union1d(labels.offsets, np.flatnonzero(is_uniform[labels.row_numbers]))
     return ChainCrf.fit(features.astype(np.float64), Ragged(labels.values, offsets))

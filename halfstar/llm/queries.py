@@ -4,6 +4,8 @@ Where the real output is bulky, as token ids are, a query returns digests by whi
 compared. Those that write take an `output_dir`, and otherwise use a new shared folder.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +25,17 @@ from halfstar.llm.quality_rules import (
     examples_from_pages,
     fit_line_labeller,
 )
-from halfstar.llm.tables import is_held_out, read_corpus, training_labels
+from halfstar.llm.tables import has_table, is_held_out, read_corpus, training_labels
 from halfstar.llm.token_files import write_token_files
 from halfstar.llm.toxicity import THRESHOLD, fit_toxicity
+from halfstar.llm.toxicity_tuning import cross_validate_toxicity
 from halfstar.storage.scratch import output_folder, scratch_scope
 
 STREAM_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = (5, 2, 1)
+REACH_FACTORS = (1 / 8, 1 / 4, 1 / 2, 1, 2)
 COLLOCATIONS_PER_LANGUAGE = 2000
 
 
@@ -119,6 +123,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), *_verdict(THRESHOLD))
 
 
+def toxicity_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate the toxicity model's two settings within the training labels, best first."""
+    labels = training_labels(spark, data_dir, "toxic")
+    return cross_validate_toxicity(read_corpus(spark, data_dir), labels)
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the four base kinds."""
     found = read_corpus(spark, data_dir).select("doc_id", find_personal_data("text").alias("found"))
@@ -161,6 +171,17 @@ def nearest_neighbours(
     return index.search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
+def neighbour_search_costs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Index all embeddings, and show what recall costs as searches read fewer or more files."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    index = build_permutation_index(vectors, output_folder(spark, output_dir, "vectors"))
+    n_files = {math.ceil(index.reach.n_files * factor) for factor in REACH_FACTORS}
+    reaches = [index.reach._replace(n_files=n) for n in sorted(n_files)]
+    return index.costs(vectors, reaches)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document."""
     plan = plan_mix(read_corpus(spark, data_dir), cyclic_weights(*SOURCE_WEIGHTS))
@@ -168,11 +189,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts of words and repetitions, its share of content, and if it stays."""
-    docs, labels = read_corpus(spark, data_dir), training_labels(spark, data_dir, "quality")
+    """Each document's counts of words and repetitions, its share of content, and if it stays.
+
+    What content looks like is learnt from the folder's `labels` and `pages`, as far as it has them.
+    """
+    docs, examples = read_corpus(spark, data_dir), []
     with scratch_scope():
-        furnished = examples_from_pages(read_corpus(spark, data_dir, "pages"))
-        labeller = fit_line_labeller(examples_from_documents(docs, labels).union(furnished))
+        if has_table(spark, data_dir, "labels"):
+            labels = training_labels(spark, data_dir, "quality")
+            examples.append(examples_from_documents(docs, labels))
+        if has_table(spark, data_dir, "pages"):
+            examples.append(examples_from_pages(read_corpus(spark, data_dir, "pages")))
+        labeller = fit_line_labeller(*examples)
     return labeller.report(docs)
 
 

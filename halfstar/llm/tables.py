@@ -18,6 +18,10 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return (Folder(spark, data_dir) / f"{name}.parquet").read(CORPUS_SCHEMAS[name])
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return (Folder(spark, data_dir) / f"{name}.parquet").exists()
+
+
 def is_held_out() -> Column:
     """A fixed third of the ids, whose labels no model sees, so that accuracy can be measured."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

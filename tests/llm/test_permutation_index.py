@@ -48,7 +48,7 @@ def test_many_shards_and_blocks_with_a_third_of_the_vectors_equal(spark, output,
     truth = true_neighbours(vectors, range(0, 3000, 20))
     assert index.files.directory.frame.where("n_parts > 1").count() > 0
     assert index.files.shards.selectExpr("max(size(points))").first()[0] < 3 * 300
-    assert index.n_scored_pairs(queries) < 150 * 3000 / 4 and index.reach.shortlist < 200
+    assert index.costs(queries).first().n_scored < 150 * 3000 / 4 and index.reach.shortlist < 200
     assert rows_of(index.search(queries, reach=EXHAUSTIVE)) == truth
     assert recall_of(rows_of(index.search(queries)), truth) > 0.95
 
@@ -61,9 +61,12 @@ def test_four_times_the_rows_and_queries_cost_at_most_eight_times_the_pairs(spar
     for n_rows in (8_000, 32_000):
         rows = table_of(spark, vectors[:n_rows])
         index = build_permutation_index(rows, output / str(n_rows))
-        work.append(index.n_scored_pairs(rows.where("vec_id % 100 = 0")))
-        assert index.recall(rows.where("vec_id % 100 = 0")) > 0.95
-        print(index.reach, work)
+        costs = index.costs(rows.where("vec_id % 100 = 0")).first()
+        assert costs.recall > 0.95
+        work.append(costs.n_scored)
+    found = rows_of(index.search(rows.where("vec_id % 100 = 0")))
+    truth = true_neighbours(vectors, range(0, n_rows, 100))
+    assert costs.recall == pytest.approx(recall_of(found, truth))
     assert work[1] <= 8 * work[0] and work[1] < 320 * 32_000 / 20
 
 
