@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.catalogue import enrich_ratings
 from halfstar.operators.cleaning import RATING_FIELDS
-from halfstar.plans.archive_ingest import ingest_archives
+from halfstar.plans.archive_ingest import IngestedArchives, ingest_archives
 from halfstar.plans.text_load import load_movie_lines, load_rating_lines
 from halfstar.plans.upserts import Catalogue, CurrentRatings
 from halfstar.queries import sql_parts as sql
@@ -36,9 +36,21 @@ def archive_member_lines(
 
 def archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the uploaded archives into one table of ratings with title, genres and day."""
+    return _ingest_uploads(spark, data_dir, output_dir).ratings()
+
+
+def archive_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the uploaded archives, and list every file and line that was set aside, and why."""
+    set_aside = _ingest_uploads(spark, data_dir, output_dir).quarantine()
+    return set_aside.select("archive_id", "member", "line_no", "line", "reason")
+
+
+def _ingest_uploads(spark: SparkSession, data_dir: str, output_dir: str | None) -> IngestedArchives:
     output = output_folder(spark, output_dir, "archive_ingest")
     inbox = export_archives(read_table(spark, data_dir, "rating_archives"), output / "inbox")
-    return ingest_archives(inbox.path, output).ratings()
+    return ingest_archives(inbox.path, output)
 
 
 def rating_text_load(

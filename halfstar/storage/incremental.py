@@ -117,7 +117,8 @@ class KeyedTable(_BatchedTable):
     def _read(self, layout: _Layout) -> DataFrame:
         if not layout.parts:
             return small_frame(self.spark, [], self.schema)
-        any_part = self._rows("{" + ",".join(layout.parts) + "}")
+        numbers = ",".join(part.partition("-")[0] for part in layout.parts)
+        any_part = self._rows("{" + numbers + "}{,-*}")
         rows = any_part.read_buckets(f"{self.schema}, _part int", layout.n_buckets, *self.key)
         if len(layout.parts) > 1:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_part")))

@@ -13,6 +13,9 @@ import pyarrow.parquet as pq
 
 from tests.helpers import DAY
 
+_ID, _SECONDS = " *(-?[0-9]{1,18}) *", " *(-?[0-9]{1,10}) *"
+_RATING_LINE = re.compile(f"{_ID}::{_ID}:: *(-?[0-9]{{1,18}}(?:[.][0-9]+)?) *::{_SECONDS}")
+
 
 def usable(data_dir, table="ratings"):
     rows = pq.read_table(f"{data_dir}/{table}.parquet").drop_null().to_pandas()
@@ -102,20 +105,27 @@ def archive_lines(data_dir):
 
 def archive_ratings(data_dir):
     """Tuples of archive id, the four rating fields, title and genres."""
-    whole, ts = " *(-?[0-9]{1,18}) *", " *(-?[0-9]{1,10}) *"
-    rating_line = re.compile(f"{whole}::{whole}:: *(-?[0-9]{{1,18}}(?:[.][0-9]+)?) *::{ts}")
     ratings, films = [], {}
     for archive_id, member, _, line in archive_lines(data_dir):
         if member.endswith("movies.dat"):
             item, title, genres = (line.split("::", 2) + ["", ""])[:3]
-            if re.fullmatch(whole, item):
+            if re.fullmatch(_ID, item):
                 films[int(item)] = (title, genres)
-        elif found := rating_line.fullmatch(line):
+        elif found := _RATING_LINE.fullmatch(line):
             user, item, rating, seconds = found.groups()
             ratings.append((archive_id, int(user), int(item), float(rating), int(seconds)))
     return [(*row, *films.get(row[2], (None, None))) for row in ratings]
 
 
+def rejected_archive_lines(data_dir):
+    def is_accepted(member, line):
+        if member.endswith("movies.dat"):
+            return re.fullmatch(_ID, line.split("::")[0])
+        return _RATING_LINE.fullmatch(line)
+
+    return [row for row in archive_lines(data_dir) if not is_accepted(row[1], row[3])]
+
+
 def series(data_dir):
     """The four trend series, each indexed by its x."""
     rows = usable(data_dir)

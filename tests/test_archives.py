@@ -49,12 +49,18 @@ def test_manifest_matches_a_plain_unzip(spark, data_dir):
     assert rows_of(loading.archive_manifest(spark, data_dir)) == expected
 
 
-def test_ingest_matches_a_plain_parse(spark, data_dir):
+def test_ingest_matches_a_plain_parse_and_accounts_for_the_rest(spark, data_dir, output):
     expected = [
         (*row[:5], date(1970, 1, 1) + timedelta((row[4] + DAY // 2) // DAY), *row[5:])
         for row in brute_force.archive_ratings(data_dir)
     ]
-    assert rows_of(loading.archive_ingest(spark, data_dir)) == sorted(expected)
+    assert rows_of(loading.archive_ingest(spark, data_dir, output.path)) == sorted(expected)
+
+    set_aside = loading.archive_quarantine(spark, data_dir, output.path).drop("reason")
+    archives = brute_force.archive_members(data_dir)
+    unreadable = [(key,) for key, (_, members) in sorted(archives.items()) if members is None]
+    assert rows_of(set_aside.where("member IS NULL"), "archive_id") == unreadable
+    assert rows_of(set_aside.dropna()) == brute_force.rejected_archive_lines(data_dir)
 
 
 @pytest.mark.usefixtures("as_if_large")
