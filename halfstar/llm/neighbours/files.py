@@ -69,10 +69,10 @@ class InvertedFiles:
         shards = (folder / "shards").read_buckets(_SHARD_SCHEMA, layout["n_buckets"], "shard")
         return cls(shards, measure((folder / "directory").read(), "file"), **layout)
 
-    def shortlist(self, queries: DataFrame, size: int) -> DataFrame:
-        """For each `query` with its `order` and `files`, the points that the footrule puts first.
+    def shortlist(self, queries: DataFrame, max_footrule: int, at_least: int) -> DataFrame:
+        """For each `query` with its `order` and `files`, every `point` met within the footrule.
 
-        Each comes with its `place`, and all that tie for the last are taken.
+        If those are fewer than `at_least`, the next best fill the list, with all that tie.
         """
         part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
         reads = self._reads(queries).withColumn("part", part)
@@ -88,9 +88,10 @@ class InvertedFiles:
             .agg(F.collect_list(F.struct("query", "order", "wanted")).alias("visits"))
         )
         met = blocks.join(self.shards.hint("merge"), "shard")
-        candidates = met.mapInArrow(partial(_visit_shards, size), _CANDIDATE_SCHEMA)
-        place = F.expr("rank() OVER (PARTITION BY query ORDER BY footrule)")
-        return candidates.withColumn("place", place).where(F.col("place") <= size).drop("footrule")
+        ranked = met.mapInArrow(partial(_visit_shards, max_footrule, at_least), _CANDIDATE_SCHEMA)
+        ranked = ranked.selectExpr("*", "rank() OVER (PARTITION BY query ORDER BY footrule) place")
+        is_listed = (F.col("footrule") <= max_footrule) | (F.col("place") <= at_least)
+        return ranked.where(is_listed).select("query", "point")
 
     def n_postings_read(self, queries: DataFrame) -> int:
         return self._reads(queries).agg(F.zeroifnull(F.sum("size"))).first()[0]
@@ -104,23 +105,30 @@ def _shard_of(part: Column, n_shards: int) -> Column:
     return (F.pmod(F.xxhash64("file"), F.lit(n_shards)) + part) % n_shards
 
 
-def _visit_shards(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _visit_shards(
+    max_footrule: int, at_least: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in zip(*batch.select(["files", "points", "orders", "visits"]).columns, strict=True):
-            yield _visit_shard(size, *(cell.values for cell in row))
+            listed = [np.empty((3, 0), np.int64)]
+            for query, points, distances in _meetings(*(cell.values for cell in row)):
+                last_needed = np.sort(distances)[:at_least].max(initial=0)
+                near = np.flatnonzero(distances <= max(max_footrule, last_needed))
+                listed.append([np.full(len(near), query), points[near], distances[near]])
+            yield pa.record_batch(list(np.hstack(listed)), ["query", "point", "footrule"])
 
 
-def _visit_shard(
-    size: int, files: pa.Array, points: pa.Array, orders: pa.Array, visits: pa.Array
-) -> pa.RecordBatch:
-    """Each query's best postings in its wanted files.
+def _meetings(
+    files: pa.Array, points: pa.Array, orders: pa.Array, visits: pa.Array
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per visit to a shard: the query, the points in its wanted files, and their footrules.
 
     A point counts only in the first of the query's files that it is posted in, so it comes once.
     """
     files, points = files.to_numpy(), points.to_numpy()
     order_bytes, offsets = Ragged.of_bytes(orders)
     orders = Ragged(order_bytes.view(PIVOT), offsets // PIVOT.itemsize)
-    place_of, found = np.full(MAX_PIVOTS, MAX_PIVOTS, np.int32), [np.empty((3, 0), np.int64)]
+    place_of = np.full(MAX_PIVOTS, MAX_PIVOTS, np.int32)
     for visit in visits.to_pylist():
         starts, stops = (np.searchsorted(files, visit["wanted"], end) for end in ("left", "right"))
         met = concatenated_ranges(starts, stops - starts)
@@ -131,10 +139,4 @@ def _visit_shard(
         places = place_of[orders.take(met).values].reshape(len(met), -1)
         is_first = places[:, :N_POSTED].min(axis=1) == place_of[files[met] % MAX_PIVOTS]
         place_of[own_order] = MAX_PIVOTS
-
-        met, distances = met[is_first], footrules(places[is_first])
-        if len(met) > size:
-            is_near = distances <= np.partition(distances, size - 1)[size - 1]
-            met, distances = met[is_near], distances[is_near]
-        found.append([np.full(len(met), visit["query"]), points[met], distances])
-    return pa.record_batch(list(np.concatenate(found, axis=1)), ["query", "point", "footrule"])
+        yield visit["query"], points[met[is_first]], footrules(places[is_first])

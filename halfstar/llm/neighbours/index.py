@@ -1,7 +1,7 @@
 """Building a permutation index, setting how far its searches reach, and searching it."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.batches import PerWorker
 from halfstar.llm.neighbours.files import InvertedFiles
-from halfstar.llm.neighbours.pivots import (
-    MAX_PIVOTS,
-    N_POSTED,
-    ORDER_LENGTH,
-    QUERY_ORDER_LENGTH,
-    Pivots,
-)
+from halfstar.llm.neighbours.pivots import MAX_PIVOTS, N_POSTED, PIVOT, Pivots, footrules, horizons
 from halfstar.llm.neighbours.points import Points, distance, nearest_by_brute_force
 from halfstar.llm.training import hash_sample
 from halfstar.operators.joins import lookup, spread_by
@@ -46,15 +40,15 @@ MAX_MEASURED_QUERIES = 1024
 _REACH_FILE = "reach.json"
 _VECTOR_SCHEMA = "point long, embedding array<double>"
 _COST_SCHEMA = """
-    n_files long, shortlist long, n_queries long, recall double, n_scored long, n_reranked long
+    n_files long, max_footrule long, n_queries long, recall double, n_scored long, n_reranked long
 """
 
 
 class Reach(NamedTuple):
-    """How many inverted files a query reads, and how many of the points met are reranked."""
+    """How many inverted files a query reads, and up to which footrule it reranks what it meets."""
 
     n_files: int
-    shortlist: int
+    max_footrule: int
 
 
 EXHAUSTIVE = Reach(MAX_PIVOTS, 2**31 - 1)
@@ -110,13 +104,13 @@ class PermutationIndex:
         those queries read, and `n_reranked` the distances that they have measured.
         """
         probes = _sample(Points.of(queries).vectors, max_queries)
-        truth = to_scratch(nearest_by_brute_force(self._vectors, probes.frame.toArrow(), k))
+        truth = materialize(nearest_by_brute_force(self._vectors, probes.frame.toArrow(), k))
         rows = []
         for reach in reaches or [self.reach]:
             described = _as_queries(probes, self._pivots, reach)
-            listed = materialize(self.files.shortlist(described, reach.shortlist))
-            compared = truth.join(listed.frame, ["query", "point"], "left")
-            recall = compared.agg(F.expr("nvl(avg(double(place IS NOT NULL)), 1)")).first()[0]
+            listed = materialize(self.files.shortlist(described, reach.max_footrule, k + 1))
+            n_missed = truth.frame.join(listed.frame, ["query", "point"], "left_anti").count()
+            recall = 1 - n_missed / max(truth.n_rows, 1)
             work = self.files.n_postings_read(described), listed.n_rows
             rows.append((*reach, probes.n_rows, recall, *work))
         return small_frame(queries.sparkSession, rows, _COST_SCHEMA)
@@ -124,7 +118,7 @@ class PermutationIndex:
     def _nearest_points(self, asked: SizedTable, count: int, reach: Reach) -> DataFrame:
         """Rerank the shortlists. Only their vectors are looked at, and the stored ones stay put."""
         described = _as_queries(asked, self._pivots, reach)
-        listed = to_scratch(self.files.shortlist(described, max(reach.shortlist, count)))
+        listed = to_scratch(self.files.shortlist(described, reach.max_footrule, count))
         own = asked.rename_key("query").select(F.col("embedding").alias("own"))
         dealt = lookup(listed, own).repartition(self.files.n_buckets, "point")
         measured = dealt.join(self._vectors.hint("merge"), "point").select(
@@ -154,17 +148,15 @@ def build_permutation_index(
         (version / "members").write(points.members)
         (version / "pivots").write(_draw_pivots(points.vectors))
         pivots, spread = _read_pivots(version), spread_by(points.vectors.frame, "point")
-        files = InvertedFiles.write(_describe(spread, pivots, ORDER_LENGTH, N_POSTED), version)
+        described = _describe(spread, lambda vectors: pivots.get().describe_points(vectors))
+        files = InvertedFiles.write(described, version)
         stored = (version / "vectors").write_buckets(spread, files.n_buckets, "point")
 
-        probes = _sample(points.vectors, CALIBRATION_QUERIES)
-        truth = materialize(nearest_by_brute_force(stored, probes.frame.toArrow(), k), "point")
-        # The files and the shortlist may each lose half of what may be lost.
-        share = (1 + target_recall) / 2
-        n_files = _files_needed(pivots, probes, lookup(stored, truth, how="inner"), share)
-        described = _as_queries(probes, pivots, EXHAUSTIVE._replace(n_files=n_files))
-        shortlist = _shortlist_needed(files, described, truth.frame, target_recall)
-        version.write_json(_REACH_FILE, Reach(n_files, shortlist)._asdict())
+        probes = _sample(points.vectors, CALIBRATION_QUERIES).frame.toArrow()
+        truth = materialize(nearest_by_brute_force(stored, probes, k), "point")
+        neighbours = lookup(stored, truth, how="inner").toArrow()
+        reach = _calibrate(pivots.get(), probes, neighbours, target_recall)
+        version.write_json(_REACH_FILE, reach._asdict())
     return PermutationIndex(output)
 
 
@@ -176,57 +168,47 @@ def _draw_pivots(points: SizedTable) -> DataFrame:
     """They are drawn by another hash than the points that calibrate the search."""
     n_affordable = MAX_PIVOT_BYTES * points.n_rows // max(points.n_bytes, 1)
     count = min(math.ceil(PIVOT_SCALE * points.n_rows**PIVOT_POWER), n_affordable, MAX_PIVOTS)
-    return hash_sample(points.frame, "embedding", points.n_rows, count)
+    drawn = hash_sample(points.frame, "embedding", points.n_rows, count).toArrow().sort_by("draw")
+    seen_from = pa.array(horizons(drawn["embedding"].combine_chunks()))
+    return points.frame.sparkSession.createDataFrame(drawn.append_column("horizon", seen_from))
 
 
 def _read_pivots(version: Folder) -> PerWorker[Pivots]:
-    drawn = (version / "pivots").read(_VECTOR_SCHEMA).toArrow().sort_by("point")
-    pivots = Pivots.of(drawn["embedding"].combine_chunks())
+    pivots = Pivots.of((version / "pivots").read().toArrow().sort_by("point"))
     return PerWorker(version.spark, lambda: pivots)
 
 
-def _describe(
-    points: DataFrame, pivots: PerWorker[Pivots], order_length: int, n_files: int
-) -> DataFrame:
+def _describe(points: DataFrame, describe: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """A stored copy of the rows with an `order` and `files` in place of the `embedding`."""
 
     @F.arrow_udf("order binary, files array<long>")
-    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pivots.get().describe(vectors, order_length, n_files) for vectors in batches)
+    def description(vectors: pa.Array) -> pa.Array:
+        return describe(vectors)
 
-    described = points.withColumn("embedding", describe("embedding"))
+    described = points.withColumn("embedding", description("embedding"))
     return to_scratch(described.select("*", "embedding.*").drop("embedding"))
 
 
 def _as_queries(points: SizedTable, pivots: PerWorker[Pivots], reach: Reach) -> DataFrame:
     queries = points.rename_key("query").select("embedding").frame
-    return _describe(queries, pivots, QUERY_ORDER_LENGTH, reach.n_files)
-
-
-def _files_needed(
-    pivots: PerWorker[Pivots], probes: SizedTable, neighbours: DataFrame, share: float
-) -> int:
-    """How many files the probes have to read to meet this share of their true neighbours."""
-    everything = _as_queries(probes, pivots, EXHAUSTIVE)
-    in_turn = everything.select("query", F.posexplode("files").alias("turn", "file"))
-    posted = _describe(neighbours, pivots, N_POSTED, N_POSTED)
-    posted = posted.withColumn("file", F.explode("files"))
-    first = in_turn.join(posted, ["query", "file"]).groupBy("query", "point").agg(F.min("turn"))
-    turns = first.toArrow()["min(turn)"].to_numpy()
-    return 1 + int(np.quantile(turns, share, method="higher")) if len(turns) else MAX_PIVOTS
-
-
-def _shortlist_needed(
-    files: InvertedFiles, probes: DataFrame, truth: DataFrame, share: float
-) -> int:
-    """Lengthen the probes' shortlists until they hold this share of the true neighbours."""
-    truth = truth.select("query", "point", F.lit(True).alias("is_true"))
-    size, n_needed = 1000, math.ceil(share * truth.count())
-    while n_needed:
-        listed = files.shortlist(probes, size).join(truth, ["query", "point"], "left")
-        places = listed.agg(F.collect_list(F.when(F.col("is_true"), F.col("place")))).first()[0]
-        if len(places) >= n_needed:
-            return sorted(places)[n_needed - 1]
-        if (size := 16 * size) > EXHAUSTIVE.shortlist:
-            break
-    return EXHAUSTIVE.shortlist
+    return _describe(queries, lambda vectors: pivots.get().describe_queries(vectors, reach.n_files))
+
+
+def _calibrate(pivots: Pivots, probes: pa.Table, neighbours: pa.Table, recall: float) -> Reach:
+    """The reach at which probes meet and shortlist this share of the neighbours that name them.
+
+    The files and the footrule may each lose half of what may be lost.
+    """
+
+    def orders(described: pa.Array) -> list[np.ndarray]:
+        return [np.frombuffer(order, PIVOT) for order in described.field("order").to_pylist()]
+
+    if not neighbours.num_rows:
+        return EXHAUSTIVE
+    asking = pivots.describe_queries(probes["embedding"].combine_chunks(), MAX_PIVOTS)
+    places_of = dict(zip(probes["point"], map(np.argsort, orders(asking)), strict=True))
+    posted = pivots.describe_points(neighbours["embedding"].combine_chunks())
+    pairs = zip(neighbours["query"], orders(posted), strict=True)
+    places = [places_of[query][order] for query, order in pairs]
+    needs = [(own[:N_POSTED].min() + 1, footrules(own[None])[0]) for own in places]
+    return Reach(*np.quantile(needs, (1 + recall) / 2, axis=0, method="higher").tolist())

@@ -1,6 +1,6 @@
 """Describing a vector by the order in which it sees the pivots."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,21 +19,35 @@ N_POSTED = 8
 # A query tells the places of this many. All other pivots count as coming right after them.
 QUERY_ORDER_LENGTH = 1024
 
+# A point sees a pivot only from up to this many times that pivot's distance to the nearest before
+# it. A tight cluster's pivots thus describe its members, and do not fill other points' orders.
+# Queries see all pivots, so that they find such members from outside too.
+HORIZON = 3
+
 # The most distances between vectors and pivots that are held at once.
 _BLOCK_CELLS = 1 << 21
 
 
 @dataclass(frozen=True)
 class Pivots:
-    """A matrix of pivots for each length of vector. Only equally long vectors are ever compared."""
+    """For each length of vector: a matrix of pivots, and the squares of their horizons."""
 
-    matrices: Mapping[int, np.ndarray]
+    by_length: Mapping[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
-    def of(cls, vectors: pa.Array) -> "Pivots":
-        return cls({matrix.shape[1]: matrix for _, matrix in by_length(vectors)})
+    def of(cls, table: pa.Table) -> "Pivots":
+        """From rows of `embedding` and `horizon`."""
+        squares = table["horizon"].to_numpy() ** 2
+        groups = by_length(table["embedding"].combine_chunks())
+        return cls({matrix.shape[1]: (matrix, squares[rows]) for rows, matrix in groups})
+
+    def describe_points(self, vectors: pa.Array) -> pa.Array:
+        return self._describe(vectors, ORDER_LENGTH, N_POSTED, sees_all=False)
+
+    def describe_queries(self, vectors: pa.Array, n_files: int) -> pa.Array:
+        return self._describe(vectors, max(QUERY_ORDER_LENGTH, n_files), n_files, sees_all=True)
 
-    def describe(self, vectors: pa.Array, order_length: int, n_files: int) -> pa.Array:
+    def _describe(self, vectors: pa.Array, n_pivots: int, n_files: int, sees_all: bool) -> pa.Array:
         """Per vector: the `order` of its nearest pivots as bytes, and the `files` of the first.
 
         A length so rare that it has no pivot gets a single file, and the origin as its pivot.
@@ -41,8 +55,8 @@ class Pivots:
         described, places = [], []
         for rows, matrix in by_length(vectors):
             length = matrix.shape[1]
-            pivots = self.matrices.get(length, np.zeros((1, length)))
-            orders = _nearest(pivots, matrix, max(order_length, n_files))
+            pivots, squares = self.by_length.get(length, (np.zeros((1, length)), np.inf))
+            orders = _nearest(pivots, np.inf if sees_all else squares, matrix, n_pivots)
             files = length * MAX_PIVOTS + orders[:, :n_files].astype(np.int64)
             fields = _rows_of(orders).to_binary(), _rows_of(files).to_lists()
             described.append(pa.StructArray.from_arrays(fields, ["order", "files"]))
@@ -50,6 +64,17 @@ class Pivots:
         return pa.concat_arrays(described).take(np.argsort(np.concatenate(places)))
 
 
+def horizons(pivots: pa.Array) -> np.ndarray:
+    """From how far each pivot is seen. Those that a point does not see end its order."""
+    squares = np.empty(len(pivots))
+    for rows, matrix in by_length(pivots):
+        numbers = np.arange(len(rows))
+        for some, apart in _squared_distances(matrix, matrix):
+            is_earlier = numbers < numbers[some, None]
+            squares[rows[some]] = apart.min(axis=1, initial=np.inf, where=is_earlier)
+    return HORIZON * np.sqrt(np.maximum(squares, 0))
+
+
 def footrules(places: np.ndarray) -> np.ndarray:
     """Per row of the places that a point's pivots have in a query's order: how far they moved.
 
@@ -61,17 +86,29 @@ def footrules(places: np.ndarray) -> np.ndarray:
     return np.abs(moves).sum(axis=1, dtype=np.int64)
 
 
-def _nearest(pivots: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
-    centre, count = pivots.mean(axis=0), min(count, len(pivots))
-    pivots, step = pivots - centre, max(_BLOCK_CELLS // len(pivots), 1)
-    half_squares, orders = (pivots**2).sum(axis=1) / 2, np.empty((len(vectors), count), PIVOT)
-    for start in range(0, len(vectors), step):
-        remoteness = half_squares - (vectors[start : start + step] - centre) @ pivots.T
-        near = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
-        in_order = np.argsort(np.take_along_axis(remoteness, near, axis=1), axis=1)
-        orders[start : start + step] = np.take_along_axis(near, in_order, axis=1)
+def _nearest(
+    pivots: np.ndarray, squared_horizons: np.ndarray, vectors: np.ndarray, count: int
+) -> np.ndarray:
+    orders = np.empty((len(vectors), min(count, len(pivots))), PIVOT)
+    for some, apart in _squared_distances(vectors, pivots):
+        np.add(apart, apart.max(axis=1, keepdims=True), apart, where=apart > squared_horizons)
+        near = np.argpartition(apart, orders.shape[1] - 1, axis=1)[:, :count]
+        in_order = np.argsort(np.take_along_axis(apart, near, axis=1), axis=1)
+        orders[some] = np.take_along_axis(near, in_order, axis=1)
     return orders
 
 
+def _squared_distances(
+    vectors: np.ndarray, pivots: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    centre, step = pivots.mean(axis=0), max(_BLOCK_CELLS // len(pivots), 1)
+    pivots = pivots - centre
+    factors = np.column_stack([-2 * pivots, (pivots**2).sum(axis=1), np.ones(len(pivots))]).T
+    for start in range(0, len(vectors), step):
+        block = vectors[start : start + step] - centre
+        terms = np.column_stack([block, np.ones(len(block)), (block**2).sum(axis=1)])
+        yield slice(start, start + step), terms @ factors
+
+
 def _rows_of(matrix: np.ndarray) -> Ragged:
     return Ragged(matrix.ravel(), offsets_of(np.full(*matrix.shape)))

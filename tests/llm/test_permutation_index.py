@@ -48,7 +48,8 @@ def test_many_shards_and_blocks_with_a_third_of_the_vectors_equal(spark, output,
     truth = true_neighbours(vectors, range(0, 3000, 20))
     assert index.files.directory.frame.where("n_parts > 1").count() > 0
     assert index.files.shards.selectExpr("max(size(points))").first()[0] < 3 * 300
-    assert index.costs(queries).first().n_scored < 150 * 3000 / 4 and index.reach.shortlist < 200
+    costs = index.costs(queries).first()
+    assert costs.n_scored < 150 * 3000 / 4 and costs.n_reranked < 200 * costs.n_queries
     assert rows_of(index.search(queries, reach=EXHAUSTIVE)) == truth
     assert recall_of(rows_of(index.search(queries)), truth) > 0.95
 
@@ -70,6 +71,16 @@ def test_four_times_the_rows_and_queries_cost_at_most_eight_times_the_pairs(spar
     assert work[1] <= 8 * work[0] and work[1] < 320 * 32_000 / 20
 
 
+def test_a_tight_cluster_is_searched_well_from_inside_and_outside(spark, output):
+    vectors = np.random.default_rng(0).normal(size=(3000, 16))
+    vectors[::3] = vectors[0] / 2 + 1e-3 * vectors[::3]
+    rows = table_of(spark, vectors)
+    found = rows_of(build_permutation_index(rows, output).search(rows.where("vec_id < 300")))
+    to_cluster = [row for row in true_neighbours(vectors, range(300)) if row[2] % 3 == 0]
+    assert recall_of(found, [row for row in to_cluster if row[0] % 3 == 0]) > 0.95
+    assert recall_of(found, [row for row in to_cluster if row[0] % 3 != 0]) > 0.9
+
+
 def test_vectors_of_every_length_find_their_like(spark, output):
     draw, rows, truth = np.random.default_rng(0), [], []
     for length, n_rows in ((2, 900), (3, 15), (5, 2), (7, 1)):
