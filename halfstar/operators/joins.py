@@ -14,6 +14,9 @@ from halfstar.storage.scratch import SizedTable, to_scratch, to_scratch_buckets
 BROADCAST_BYTES_SETTING = "spark.halfstar.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+# The most that a task holds of its own part of a join's smaller side.
+HASH_TABLE_BYTES = 32 << 20
+
 # Share of the rows that is inspected to find hot keys. It affects balance only, never a result.
 HOT_KEY_SAMPLE = 0.01
 
@@ -98,6 +101,17 @@ def lookup(
     return to_scratch(joined) if hot and read_again else joined
 
 
+def rows_with_keys(bucketed: DataFrame, keys: SizedTable, n_buckets: int) -> DataFrame:
+    """The rows of a bucketed table that have one of the keys. Only the keys are shuffled.
+
+    If their measured size allows it, each bucket's are held in memory and no row is sorted either.
+    """
+    keys = keys.select()
+    method = "shuffle_hash" if keys.n_bytes <= n_buckets * HASH_TABLE_BYTES else "merge"
+    dealt = keys.frame.repartition(n_buckets, *keys.key).hint(method)
+    return bucketed.join(dealt, list(keys.key), "left_semi")
+
+
 class ClusteredRows:
     """Rows stored after one shuffle by a key, with hot keys salted, for several uses of it."""
 

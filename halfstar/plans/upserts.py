@@ -1,8 +1,8 @@
 """Stored tables that take deliveries: current ratings, and the catalogue.
 
-A merge deals the delivery into the table's buckets and walks both in order, so no stored row is
-shuffled. It writes only the rows that change and publishes them in one step. A stopped merge
-therefore leaves the table as it was, and running a merge again finds nothing left to change.
+A merge deals the delivery into the table's buckets, so no stored row is shuffled. It writes only
+the rows that change and publishes them in one step. A stopped merge therefore leaves the table as
+it was, and running a merge again finds nothing left to change.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from halfstar.sources.tables import FEED_SCHEMA, LINE_SCHEMA, MOVIE_SCHEMA, RATI
 from halfstar.sources.text import accepted, forget_accepted_text, parse_movie_lines, rejected
 from halfstar.storage.folders import Folder
 from halfstar.storage.incremental import AppendTable, KeyedTable
-from halfstar.storage.scratch import to_scratch
+from halfstar.storage.scratch import scratch_scope, to_scratch
 
 
 class CurrentRatings:
@@ -37,6 +37,7 @@ class CurrentRatings:
         newest = greatest_by(usable(ratings), PAIR, "ts", "rating")
         self.table.replace(newest.selectExpr("*", "bigint(NULL) AS event_id", "'kept' AS outcome"))
 
+    @scratch_scope()
     def merge(self, feed: DataFrame) -> None:
         """Apply events. Neither their order nor their division into batches matters.
 

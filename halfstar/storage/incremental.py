@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfstar.operators.joins import rows_with_keys, shuffle_partitions
 from halfstar.storage.folders import Folder
-from halfstar.storage.scratch import small_frame
+from halfstar.storage.scratch import materialize, small_frame
 from halfstar.storage.versions import Versions, read_paths
 
 _LAYOUT_FILE = "layout.json"
@@ -66,7 +67,7 @@ class _BatchedTable(ABC):
         return _Layout(**latest.folder.read_json(_LAYOUT_FILE)) if latest else self._empty_layout()
 
     def _empty_layout(self) -> _Layout:
-        return _Layout([], int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return _Layout([], shuffle_partitions(self.spark))
 
     def _rows(self, part: str) -> Folder:
         return self.versions.folder / part / "rows"
@@ -98,13 +99,20 @@ class KeyedTable(_BatchedTable):
         self.key = list(key)
 
     def read(self) -> DataFrame:
-        return self._read(self._layout(self.versions))
+        layout = self._layout(self.versions)
+        return self._newest(self._scan(layout), layout)
 
     def with_stored(self, delivery: DataFrame) -> DataFrame:
-        """Add the struct `stored`: the stored row with the same key, or null if there is none."""
-        layout = self._layout(self.versions)
-        stored = self._read(layout).select(*self.key, F.struct("*").alias("stored"))
-        dealt = delivery.repartition(layout.n_buckets, *self.key)
+        """Add the struct `stored`: the stored row with the same key, or null if there is none.
+
+        Only the range of keys that the delivery spans is read.
+        """
+        layout, first = self._layout(self.versions), F.col(self.key[0])
+        sized = materialize(delivery, *self.key, low=F.min(first), high=F.max(first))
+        spanned = self._scan(layout).where(first.between(sized.stats["low"], sized.stats["high"]))
+        touched = self._newest(rows_with_keys(spanned, sized, layout.n_buckets), layout)
+        stored = touched.select(*self.key, F.struct("*").alias("stored"))
+        dealt = sized.frame.repartition(layout.n_buckets, *self.key)
         return dealt.join(stored.hint("merge"), self.key, "left")
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
@@ -114,12 +122,14 @@ class KeyedTable(_BatchedTable):
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         self._publish(rows, tag, is_whole=False)
 
-    def _read(self, layout: _Layout) -> DataFrame:
+    def _scan(self, layout: _Layout) -> DataFrame:
         if not layout.parts:
             return small_frame(self.spark, [], self.schema)
         numbers = ",".join(part.partition("-")[0] for part in layout.parts)
         any_part = self._rows("{" + numbers + "}{,-*}")
-        rows = any_part.read_buckets(f"{self.schema}, _part int", layout.n_buckets, *self.key)
+        return any_part.read_buckets(f"{self.schema}, _part int", layout.n_buckets, *self.key)
+
+    def _newest(self, rows: DataFrame, layout: _Layout) -> DataFrame:
         if len(layout.parts) > 1:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_part")))
             rows = rows.withColumn("_age", age).where("_age = 1")

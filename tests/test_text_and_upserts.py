@@ -94,17 +94,17 @@ def test_merging_in_any_batches_and_after_a_stop_gives_the_same_rows(
 
 @pytest.mark.usefixtures("as_if_large")
 def test_large_merges_and_reading_the_table_shuffle_no_stored_row(spark, output):
-    def ratings(n_rows, ts):
+    def ratings(step, ts):
         columns = "id AS user_id", "if(id % 3 = 0, 0, id % 999) AS item_id", "3D AS rating"
         feed_columns = "id AS event_id", "timestamp_ntz'2021-01-01' AS received_at"
-        return spark.range(n_rows).selectExpr(*columns, f"{ts}L AS ts", *feed_columns)
+        return spark.range(0, 400_000, step).selectExpr(*columns, f"{ts}L AS ts", *feed_columns)
 
     current = CurrentRatings(output)
-    current.load(ratings(400_000, ts=0))
+    current.load(ratings(1, ts=0))
     for ts in (1, 2):
         with counting_rows(spark) as rows:
-            current.merge(ratings(20_000, ts))
-        assert rows.written == 20_000 and rows.shuffled in (20_000, 40_000, 60_000)
+            current.merge(ratings(20, ts))
+        assert rows.written == 2 * 20_000 and rows.shuffled == 2 * 20_000
     with counting_rows(spark) as rows:
         assert rows_of(current.table.read().groupBy("ts").count()) == [(0, 380_000), (2, 20_000)]
     assert rows.shuffled < 100
