@@ -1,11 +1,12 @@
 """Building a permutation index, setting how far its searches reach, and searching it."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ CALIBRATION_QUERIES = 128
 TARGET_RECALL = 0.98
 MAX_MEASURED_QUERIES = 1024
 
+_DESCRIBED_AT_ONCE = 1024
 _REACH_FILE = "reach.json"
 _VECTOR_SCHEMA = "point long, embedding array<double>"
 _COST_SCHEMA = """
@@ -117,8 +119,7 @@ class PermutationIndex:
 
     def _nearest_points(self, asked: SizedTable, count: int, reach: Reach) -> DataFrame:
         """Rerank the shortlists. Only their vectors are looked at, and the stored ones stay put."""
-        described = _as_queries(asked, self._pivots, reach)
-        listed = to_scratch(self.files.shortlist(described, reach.max_footrule, count))
+        listed = self._shortlists(asked, count, reach)
         own = asked.rename_key("query").select(F.col("embedding").alias("own"))
         dealt = lookup(listed, own).repartition(self.files.n_buckets, "point")
         measured = dealt.join(self._vectors.hint("merge"), "point").select(
@@ -126,6 +127,19 @@ class PermutationIndex:
         )
         return to_scratch(top_k(measured, ["query"], ["score", "point"], count))
 
+    def _shortlists(self, asked: SizedTable, count: int, reach: Reach) -> DataFrame:
+        """A query that meets fewer than `count` points in its own files goes on to read all."""
+        described = _as_queries(asked, self._pivots, reach)
+        listed = to_scratch(self.files.shortlist(described, reach.max_footrule, count))
+        if reach.n_files >= MAX_PIVOTS:
+            return listed
+        served = listed.groupBy("query").count().where(F.col("count") >= count).select("query")
+        wanting = materialize(asked.frame.join(served.toDF("point"), "point", "left_anti"), "point")
+        if wanting.n_rows == 0:
+            return listed
+        again = self._shortlists(wanting, count, reach._replace(n_files=MAX_PIVOTS))
+        return listed.join(served, "query").union(again)
+
     def _nearest_rows(self, near: DataFrame, count: int) -> DataFrame:
         """Of a point's rows, only those with the `count` smallest ids can be among the nearest."""
         copies = top_k(self._members.where("vec_id != point"), ["point"], ["vec_id"], count)
@@ -169,6 +183,8 @@ def _draw_pivots(points: SizedTable) -> DataFrame:
     n_affordable = MAX_PIVOT_BYTES * points.n_rows // max(points.n_bytes, 1)
     count = min(math.ceil(PIVOT_SCALE * points.n_rows**PIVOT_POWER), n_affordable, MAX_PIVOTS)
     drawn = hash_sample(points.frame, "embedding", points.n_rows, count).toArrow().sort_by("draw")
+    n_bytes = 8 * pc.list_value_length(drawn["embedding"]).to_numpy().astype(np.int64)
+    drawn = drawn.filter(np.cumsum(n_bytes) <= MAX_PIVOT_BYTES)
     seen_from = pa.array(horizons(drawn["embedding"].combine_chunks()))
     return points.frame.sparkSession.createDataFrame(drawn.append_column("horizon", seen_from))
 
@@ -182,8 +198,10 @@ def _describe(points: DataFrame, describe: Callable[[pa.Array], pa.Array]) -> Da
     """A stored copy of the rows with an `order` and `files` in place of the `embedding`."""
 
     @F.arrow_udf("order binary, files array<long>")
-    def description(vectors: pa.Array) -> pa.Array:
-        return describe(vectors)
+    def description(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            for start in range(0, len(vectors), _DESCRIBED_AT_ONCE):
+                yield describe(vectors.slice(start, _DESCRIBED_AT_ONCE))
 
     described = points.withColumn("embedding", description("embedding"))
     return to_scratch(described.select("*", "embedding.*").drop("embedding"))

@@ -42,22 +42,24 @@ class Pivots:
         return cls({matrix.shape[1]: (matrix, squares[rows]) for rows, matrix in groups})
 
     def describe_points(self, vectors: pa.Array) -> pa.Array:
-        return self._describe(vectors, ORDER_LENGTH, N_POSTED, sees_all=False)
+        return self._describe(vectors, ORDER_LENGTH, N_POSTED, is_query=False)
 
     def describe_queries(self, vectors: pa.Array, n_files: int) -> pa.Array:
-        return self._describe(vectors, max(QUERY_ORDER_LENGTH, n_files), n_files, sees_all=True)
+        return self._describe(vectors, max(QUERY_ORDER_LENGTH, n_files), n_files, is_query=True)
 
-    def _describe(self, vectors: pa.Array, n_pivots: int, n_files: int, sees_all: bool) -> pa.Array:
+    def _describe(self, vectors: pa.Array, n_pivots: int, n_files: int, is_query: bool) -> pa.Array:
         """Per vector: the `order` of its nearest pivots as bytes, and the `files` of the first.
 
-        A length so rare that it has no pivot gets a single file, and the origin as its pivot.
+        A length too rare to have a whole order of pivots is searched in full. If it has no pivot,
+        it gets the origin.
         """
         described, places = [], []
         for rows, matrix in by_length(vectors):
             length = matrix.shape[1]
             pivots, squares = self.by_length.get(length, (np.zeros((1, length)), np.inf))
-            orders = _nearest(pivots, np.inf if sees_all else squares, matrix, n_pivots)
-            files = length * MAX_PIVOTS + orders[:, :n_files].astype(np.int64)
+            orders = _nearest(pivots, np.inf if is_query else squares, matrix, n_pivots)
+            reads_all = is_query and len(pivots) < ORDER_LENGTH
+            files = length * MAX_PIVOTS + (orders if reads_all else orders[:, :n_files]).astype(int)
             fields = _rows_of(orders).to_binary(), _rows_of(files).to_lists()
             described.append(pa.StructArray.from_arrays(fields, ["order", "files"]))
             places.append(rows)

@@ -7,7 +7,12 @@ import pytest
 
 from halfstar.functions.vectors import from_matrix
 from halfstar.llm.neighbours import files
-from halfstar.llm.neighbours.index import EXHAUSTIVE, PermutationIndex, build_permutation_index
+from halfstar.llm.neighbours.index import (
+    EXHAUSTIVE,
+    PermutationIndex,
+    Reach,
+    build_permutation_index,
+)
 from halfstar.llm.queries import nearest_neighbours
 from halfstar.storage.scratch import small_frame, to_scratch
 from tests.helpers import rows_of
@@ -89,9 +94,11 @@ def test_vectors_of_every_length_find_their_like(spark, output):
         truth += [(first + query, rank, first + row, score) for query, rank, row, score in own]
         rows += enumerate(vectors.tolist(), start=first)
     table = small_frame(spark, rows, SCHEMA)
-    found = rows_of(build_permutation_index(table, output).search(table))
+    index = build_permutation_index(table, output)
+    found = rows_of(index.search(table))
     assert len(found) == len(truth) and recall_of(found, truth) > 0.95
     assert found[9000:] == truth[9000:]
+    assert index.search(table.where("vec_id < 50"), 60, Reach(1, 0)).count() == 50 * 60
 
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark, output):
