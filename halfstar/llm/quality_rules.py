@@ -31,7 +31,8 @@ MAX_EXAMPLE_BYTES = 3 << 20
 # Elements that hold page furniture, by their name or their class, and those that show nothing.
 _FURNITURE = (
     r"(?is)<(?=(?:nav|header|footer|aside)\b"
-    r"|\w+\s[^<>]*\bclass=[\"']?(?:ads?|menu|banner|sidebar)\b)(\w+).*?(?:</\1\s*>|\z)"
+    r"|(?:div|section|ul)\s[^<>]*\bclass=[\"']?(?:ads?|menu|banner|sidebar)\b)"
+    r"(\w+).*?(?:</\1\s*>|\z)"
 )
 _HIDDEN = r"(?is)<(script|style|title)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)|\x00"
 _LINE_END = r"(?i)</(p|div|li|tr|h\d)>|<br\s*/?>"

@@ -260,11 +260,12 @@ WITH pieces AS (
     FROM documents
 ), words AS (
     SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces
+), places AS (
+    SELECT lang, unnest(w) AS one, unnest(w[2:]) AS two, unnest(w[3:]) AS three FROM words
 ), uses AS (
-    SELECT lang, unnest([w[i:i + more] FOR i IN range(1, len(w) - more + 1)]) AS p
-    FROM words, range(3) AS lengths(more)
+    SELECT lang, unnest([[one], [one, two], [one, two, three]]) AS p FROM places
 ), counts AS (
-    SELECT lang, p, count(*) AS f FROM uses GROUP BY ALL
+    SELECT lang, p, count(*) AS f FROM uses WHERE p[-1] IS NOT NULL GROUP BY ALL
 ), totals AS (
     SELECT lang, CAST(sum(f) AS BIGINT) AS n FROM counts WHERE len(p) = 1 GROUP BY lang
 ), cuts AS (
