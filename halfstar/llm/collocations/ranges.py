@@ -23,8 +23,8 @@ from halfstar.storage.scratch import materialize, scratch_scope
 PHRASE_BREAKS = b".,;:!?\n\v\f\r"
 
 # A shard holds about this much text, and a longer text gives a shard per this many words.
-SHARD_BYTES = 3 << 20
-SHARD_WORDS = 600_000
+SHARD_BYTES = 3 << 19
+SHARD_WORDS = 300_000
 
 # A task unites about this many of the shards' paths at a time. There are at most MAX_RANGES, and
 # the words of their boundaries are cut to BOUNDARY_BYTES, which bounds what every task is sent.
