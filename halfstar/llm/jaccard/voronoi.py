@@ -41,7 +41,8 @@ def voronoi_cells(
     finished = []
     regions = materialize(_joinable(members, "region"), "region")
     while True:
-        members = lookup(members, regions.select("n_members"), how="inner", read_again=True)
+        sizes = regions.select("n_members", "n_residents")
+        members = lookup(members, sizes, how="inner", read_again=True)
         placed = to_scratch(_place(space, members, sets))
         release_shuffles(placed.sparkSession)
 
@@ -59,9 +60,9 @@ def voronoi_cells(
 def _joinable(members: DataFrame, *key: str) -> DataFrame:
     """The regions or cells that have a resident and anyone to compare it with."""
     sized = members.groupBy(*key).agg(
-        F.count("*").alias("n_members"), F.max("is_resident").alias("has_resident")
+        F.count("*").alias("n_members"), F.count_if("is_resident").alias("n_residents")
     )
-    return sized.where("has_resident AND n_members > 1").drop("has_resident")
+    return sized.where("n_residents > 0 AND n_members > 1")
 
 
 def _place(space: ShingleSpace, members: DataFrame, sets: SizedTable) -> DataFrame:
@@ -111,8 +112,11 @@ def _choose_pivots(space: ShingleSpace, members: DataFrame, sets: SizedTable) ->
         offsets = offsets_of([len(pivots) for pivots in found])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pivots)
 
-    residents = members.where("is_resident").select("region", "set_id")
-    drawn = top_k(residents, ["region"], [F.xxhash64("region", "set_id")], PIVOT_SAMPLE)
+    # Thinning first keeps the rows of a large region that meet in one task near the sample's size.
+    draw = F.xxhash64("region", "set_id") / 2.0**64 + 0.5
+    is_likely = F.col("is_resident") & (draw * F.col("n_residents") <= 4 * PIVOT_SAMPLE)
+    likely = members.where(is_likely).select("region", "set_id")
+    drawn = top_k(likely, ["region"], [draw], PIVOT_SAMPLE)
     in_order = F.sort_array(F.collect_list(F.struct("position", "shingles")))["shingles"]
     sampled = lookup(drawn, sets, how="inner", may_broadcast=False)
     samples = sampled.groupBy("region").agg(in_order.alias("sample"))
