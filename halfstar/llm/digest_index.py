@@ -5,12 +5,15 @@ per digest, checked against the index by a sort-merge anti-join, and what is new
 more published version. The anti-join is taken from an outer join, so that the same single walk also
 tells which row stays for each known text. Only the delivery's digests are shuffled: never the
 index, and never a text.
+
+The oldest live version has one sorted file per bucket, so it is walked as it lies. Only those
+appended since are sorted together, until `compact` makes one version of all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.rows import ROW_KEY, keep_once, row_key
@@ -21,6 +24,13 @@ from halfstar.storage.scratch import materialize, to_scratch
 from halfstar.storage.versions import Version, Versions
 
 _LAYOUT_FILE = "layout.json"
+_ENTRY = ("keep_id", "delivery")
+
+# These have Spark read each bucket in one task, and rely on its order if it is a single file.
+_BUCKET_SCAN_SETTINGS = {
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
 
 
 class DigestIndex:
@@ -54,12 +64,13 @@ class DigestIndex:
 
     def compact(self) -> None:
         """Rewrite the index as one sorted file per bucket, in place of one per delivery."""
-        with self.table() as index:
+        with _sorted_buckets(self.spark), self.table() as index:
             self._publish(index.repartition(self.n_buckets, "digest"), "", is_whole=True)
 
     @contextmanager
-    def table(self) -> Iterator[DataFrame]:
+    def table(self, versions: Sequence[Version] | None = None) -> Iterator[DataFrame]:
         """The index as a bucketed table of `digest`, `keep_id` and `delivery`, for this block."""
+        versions = self._live_versions() if versions is None else versions
         with passing_table_name(self.spark) as name:
             self.spark.sql(f"""
                 CREATE TABLE {name} (digest BINARY, keep_id BIGINT, delivery INT, version INT)
@@ -69,7 +80,7 @@ class DigestIndex:
             """)
             parts = [
                 f"PARTITION (version = {number}) LOCATION {_location(folder / 'digests')}"
-                for number, _, folder in self._live_versions()
+                for number, _, folder in versions
             ]
             if parts:
                 self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(parts)}")
@@ -80,6 +91,21 @@ class DigestIndex:
         dealt = digests.repartition(self.n_buckets, "digest")
         return dealt.join(index.hint("merge"), "digest", how)
 
+    @contextmanager
+    def with_entries(self, digests: DataFrame) -> Iterator[DataFrame]:
+        """For this block, the digests with their `keep_id` and `delivery`, or nulls if unknown."""
+        live = list(self._live_versions())
+        with _sorted_buckets(self.spark), self.table(live[-1:]) as oldest:
+            met = self.merge_join(digests, oldest, "left")
+            if len(live) < 2:
+                yield met
+                return
+            with self.table(live[:-1]) as appended:
+                later = appended.select("digest", F.struct(*_ENTRY).alias("later"))
+                either = {name: F.coalesce(name, f"later.{name}") for name in _ENTRY}
+                met = met.join(later.hint("merge"), "digest", "left")
+                yield met.withColumns(either).drop("later")
+
     def _decide(self, docs: DataFrame, tag: str) -> DataFrame:
         digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
         digested = docs.select(F.col("doc_id").cast("long"), *row_key(), digest)
@@ -106,8 +132,8 @@ class DigestIndex:
         """Add the texts that the index lacks. Gives each one's `keep_id`, and if it `is_new`."""
         earlier = [version.tag for version in self._versions.newest_first()][::-1]
         delivery = F.lit([*earlier, tag].index(tag))
-        with self.table() as index:
-            met = to_scratch(self.merge_join(texts, index, "left"))
+        with self.with_entries(texts) as found:
+            met = to_scratch(found)
         unknown = met.where(F.isnull("delivery")).select(
             "digest", F.col("last_id").alias("keep_id"), delivery.alias("delivery")
         )
@@ -129,6 +155,18 @@ class DigestIndex:
                 return
 
 
+@contextmanager
+def _sorted_buckets(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _BUCKET_SCAN_SETTINGS}
+    for key, value in _BUCKET_SCAN_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def _location(folder: Folder) -> str:
     escaped = folder.full_path.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -97,6 +97,23 @@ def test_the_index_is_bucketed_and_sorted_and_never_shuffled(spark, output, caps
     assert plan.count("Exchange") == 1
 
 
+def test_only_the_delivery_and_the_appended_versions_are_sorted(spark, output, capsys):
+    def sorts_and_shuffles():
+        with index.with_entries(asked) as found:
+            plan = physical_plan(found, capsys)
+            assert found.where("keep_id = id").count() == found.dropna().count() == n_indexed
+        return plan.count("Sort ["), plan.count("Exchange")
+
+    index, steps = DigestIndex(output, n_buckets=4), []
+    asked = spark.range(2000).selectExpr("id", "unhex(sha2(string(id), 256)) AS digest")
+    for n_indexed in (500, 1000, 1500):
+        index.add(spark.range(n_indexed).selectExpr("id AS doc_id", "string(id) AS text"))
+        steps.append(sorts_and_shuffles())
+    index.compact()
+    assert len(list(Path(output.path).glob("v000004/digests/*.parquet"))) == 4
+    assert [*steps, sorts_and_shuffles()] == [(1, 1), (1, 1), (2, 1), (1, 1)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows(odd_docs, output):
     index = DigestIndex(output)
