@@ -1,4 +1,4 @@
-"""A folder of plain files that Python tasks list, read and write themselves.
+"""A folder of plain files that Python tasks read and write themselves.
 
 Spark hands a task a file only whole, as a value of at most 2 GiB. These streams have no such limit.
 They go through PyArrow, which reaches local, HDFS, S3, GCS and Azure paths with the credentials of
@@ -12,7 +12,7 @@ from functools import cached_property
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 
 from halfstar.storage.folders import Folder
 
@@ -33,11 +33,6 @@ class TaskFolder:
         uri = file_system.makeQualified(path).toUri().toASCIIString()
         return cls(uri.replace("s3a://", "s3://", 1))
 
-    def file_names(self) -> list[str]:
-        file_system, root = self._place
-        entries = file_system.get_file_info(FileSelector(root))
-        return [entry.base_name for entry in entries if entry.is_file]
-
     def open(self, name: str) -> BinaryIO:
         """A seekable stream."""
         file_system, root = self._place
