@@ -12,6 +12,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Further settings for short runs on one machine. A virtual one may be slow to hand out memory that
+# has not been touched yet, so the JVM asks for it in large pages and reuses a small young heap.
+ONE_MACHINE = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -Xmn768m"
+    ),
+}
+
 
 def get_session(name: str = "halfstar", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The master, memory and `spark.checkpoint.dir` come from `spark-submit` or from `settings`."""

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from halfstar.session import get_session
+from halfstar.session import ONE_MACHINE, get_session
 from halfstar.storage.folders import Folder
 from tests import odd_tables
 from tests.helpers import AS_IF_LARGE
@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     session = get_session(
         "halfstar-tests",
         {
+            **ONE_MACHINE,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
