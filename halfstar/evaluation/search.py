@@ -1,35 +1,49 @@
 """The test error of many additive models at the cost of about one.
 
 An item's count and residual sum do not depend on any setting, so they are aggregated once, and each
-candidate's item effect is a formula over them. Users and then days get an array with one effect per
-distinct way of fitting them, and a single aggregate over the test rows gives every error. The
-number of scans and shuffles is therefore the same for one candidate and for sixty-four.
-
-The training rows are shuffled by user once, for both the user sums and the join that follows. In
-cross-validation, a row is copied to the folds that it trains only after that shuffle.
+candidate's item effect is a formula over them. Training and test rows then take those sums to the
+block of their user. There each fold's and candidate's user effects are fitted, applied and dropped,
+and only sums per day come out, from which the day effects and every error follow. What is shuffled
+per rating is therefore the same for one candidate and for sixty-four, and nothing is kept per user.
 """
 
 import math
 import statistics
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import RANKING_DECIMALS, numeric_grid
 from halfstar.functions.vectors import vector_of
 from halfstar.models.frequency import FrequencyScale
-from halfstar.operators.joins import ClusteredRows, HotKeys, lookup
+from halfstar.operators.blocks import (
+    PARTIAL_SUMS_SCHEMA,
+    BlockUsers,
+    SplitSums,
+    collect_split_sums,
+    count_blocks,
+    with_user_block,
+)
+from halfstar.operators.joins import HotKeys, lookup
 from halfstar.operators.sampling import fold_of
-from halfstar.storage.scratch import SizedTable, materialize, scratch_scope, small_frame, to_scratch
+from halfstar.storage.scratch import materialize, scratch_scope, small_frame, to_scratch
 
 LAMBDA_GRID = numeric_grid(0, 10, 0.25)
 N_FOLDS, FOLD_SEED = 5, 3
 
-# Spark stops generating fused code for rows of over 100 fields, so longer lists go in parts.
+# A block gives a row per fold, day and candidate, so longer lists of candidates go in parts.
 MAX_CANDIDATES_PER_PASS = 64
 
+ROWS_PER_BLOCK = 500_000
+
+# Of the residuals after item and user effects: those of the training rows and of the scored rows.
+_DAY_SUMS = ("n_train", "train_sum", "n_scored", "n_defined", "scored_sum", "scored_squares")
+_DAY_SCHEMA = "fold int, fit int, day date, " + ", ".join(f"{name} double" for name in _DAY_SUMS)
+
 
 class Candidate(NamedTuple):
     """The shrinkage of each effect, or None to leave the effect out."""
@@ -53,8 +67,9 @@ class Scores(NamedTuple):
 
 def score_candidates(train: DataFrame, test: DataFrame, candidates: Sequence[Candidate]) -> Scores:
     """Fit on `train`, and score the `test` rows whose user and item occur in it."""
-    train, test = train.withColumn("own_fold", F.lit(-1)), test.withColumn("own_fold", F.lit(0))
-    return _score_folds(train, test, candidates, 1).get(0, Scores(0, [None] * len(candidates)))
+    columns = "user_id", "item_id", "day", "rating"
+    rows = train.selectExpr(*columns, "-1 AS own_fold").union(test.selectExpr(*columns, "0"))
+    return _score_folds(rows, candidates, 1).get(0, Scores(0, [None] * len(candidates)))
 
 
 @scratch_scope()
@@ -67,7 +82,7 @@ def cross_validate(
     """Per candidate: the mean and standard deviation of the errors of the folds that score."""
     own_fold = fold_of(n_folds, seed).cast("int").alias("own_fold")
     folded = to_scratch(ratings.select("user_id", "item_id", "day", "rating", own_fold))
-    folds = _score_folds(folded, folded, candidates, n_folds).values()
+    folds = _score_folds(folded, candidates, n_folds).values()
     errors = [[fold.rmse[index] for fold in folds] for index in range(len(candidates))]
     return [
         (statistics.fmean(own) if own else None, statistics.stdev(own) if len(own) > 1 else None)
@@ -91,72 +106,74 @@ def table_with_best(
 
 
 def _score_folds(
-    train: DataFrame, test: DataFrame, candidates: Sequence[Candidate], n_folds: int
+    rows: DataFrame, candidates: Sequence[Candidate], n_folds: int
 ) -> dict[int, Scores]:
-    """Each fold scores the test rows whose `own_fold` it is, by a fit on all other train rows."""
+    """Each fold scores the rows whose `own_fold` it is, by a fit on all other rows."""
     scores: dict[int, Scores] = {}
     for start in range(0, len(candidates), MAX_CANDIDATES_PER_PASS):
         part = candidates[start : start + MAX_CANDIDATES_PER_PASS]
-        for fold, n, errors in _score_in_one_pass(train, test, part, n_folds):
+        for fold, n, errors in _score_in_one_pass(rows, part, n_folds):
             scores.setdefault(fold, Scores(n, [])).rmse.extend(errors)
     return scores
 
 
 @scratch_scope()
 def _score_in_one_pass(
-    train: DataFrame, test: DataFrame, candidates: Sequence[Candidate], n_folds: int
+    rows: DataFrame, candidates: Sequence[Candidate], n_folds: int
 ) -> list[tuple]:
-    """Follow each candidate's residual, as SQL, through the item, user and day effects."""
-    train = train.select("own_fold", "user_id", "item_id", "day", "rating")
-    hot = HotKeys.find_each(train, [("user_id",), ("item_id",), ("day",)])
-    items = _ItemSums(train, n_folds, any(candidate.frequency for candidate in candidates))
-    residuals = [_residual_after_item(candidate) for candidate in candidates]
-
-    by_user = ClusteredRows(lookup(train, items.table, how="inner"), hot["user_id",])
-    copies = by_user.frame.withColumn("fold", F.explode(F.lit(list(range(n_folds)))))
-    lams = [candidate.lam_user for candidate in candidates]
-    users, residuals = _fit_effects(items.for_training(copies), "user_id", "b_u", residuals, lams)
-    tables = [items.table, users]
-
-    lams = [candidate.lam_day for candidate in candidates]
-    if any(lam is not None for lam in lams):
-        by_day = items.for_training(by_user.join(users))
-        days, residuals = _fit_effects(by_day, "day", "b_t", residuals, lams)
-        tables.append(days)
-
-    scored = items.of_fold(lookup(test.withColumnRenamed("own_fold", "fold"), *tables))
-    scored = scored.where("item_n > 0 AND b_u IS NOT NULL")
-    errors = vector_of(f"sqrt(sum(pow({residual}, 2)) / count(*))" for residual in residuals)
-    return scored.groupBy("fold").agg(F.count("*"), errors.alias("rmse")).collect()
+    """Follow each candidate's residuals through the item, user and day effects."""
+    hot = HotKeys.find_each(rows, [("user_id",), ("item_id",), ("day",)])["user_id",]
+    items = _ItemSums(rows, n_folds, any(candidate.frequency for candidate in candidates)).table
+    before_days = [candidate._replace(lam_day=None) for candidate in candidates]
+    fits = _UserFits(list(dict.fromkeys(before_days)), items.stats["means"])
+
+    n_blocks = count_blocks(rows.sparkSession, items.stats["n_ratings"] or 0, ROWS_PER_BLOCK)
+    with_sums = lookup(rows, items, how="inner").drop("item_id").dropna(subset="user_id")
+    dealt = with_user_block(with_sums, hot, n_blocks)
+    blocks = dealt.repartitionById(n_blocks, "block").groupBy("block")
+    split: SplitSums = {}
+    if hot.hashes:
+        parts = blocks.applyInArrow(lambda block: fits.partial_sums(block), PARTIAL_SUMS_SCHEMA)
+        split = collect_split_sums(parts)
+    days = (
+        blocks.applyInArrow(lambda block: fits.day_sums(block, split), _DAY_SCHEMA)
+        .groupBy("fold", "fit", "day")
+        .agg(*(F.sum(name).alias(name) for name in _DAY_SUMS))
+    )
+    errors = vector_of(
+        _error_sql(fits.candidates.index(fit), candidate.lam_day)
+        for fit, candidate in zip(before_days, candidates, strict=True)
+    )
+    n = F.expr("bigint(sum(n_scored) FILTER (WHERE fit = 0))")
+    return days.where("n_scored > 0").groupBy("fold").agg(n, errors.alias("rmse")).collect()
+
+
+def _error_sql(fit: int, lam_day: float | None) -> str:
+    """Aggregate over days: the error that is left when each one's effect is taken off its rows."""
+    b_t = "0D"
+    if lam_day is not None:
+        b_t = f"if(n_train > 0 AND day IS NOT NULL, train_sum / (n_train + {lam_day}D), 0D)"
+    squares = f"greatest(0D, scored_squares - {b_t} * (2 * scored_sum - n_defined * {b_t}))"
+    total = f"sum({squares}) FILTER (WHERE fit = {fit} AND n_defined > 0)"
+    return f"sqrt({total} / sum(n_scored) FILTER (WHERE fit = 0))"
 
 
 class _ItemSums:
     """One row per item, with its sums over the training rows of every fold side by side."""
 
-    def __init__(self, train: DataFrame, n_folds: int, with_frequency: bool):
+    def __init__(self, rows: DataFrame, n_folds: int, with_frequency: bool):
         self._folds = range(n_folds)
         sums = {"item_n": "count(*)", "item_sum": "sum(rating)"}
         if with_frequency:
-            days = train.groupBy("day").agg(*self._per_fold({"day_count": "count(*)"}))
-            train = lookup(train, materialize(days, "day"))
+            days = rows.groupBy("day").agg(*self._per_fold({"day_count": "count(*)"}))
+            rows = lookup(rows, materialize(days, "day"))
             sums["item_ln_freq"] = "avg(ln(day_count_{fold}))"
-        self._names = list(sums)
-        means = vector_of(f"sum(item_sum_{fold}) / sum(item_n_{fold})" for fold in self._folds)
-        by_item = train.groupBy("item_id").agg(*self._per_fold(sums))
-        self.table = materialize(by_item, "item_id", means=means)
-
-    def of_fold(self, rows: DataFrame) -> DataFrame:
-        """Pick the sums of each row's `fold`, and take its mean off them and off the rating."""
-        own = {
-            name: self._pick([F.col(f"{name}_{fold}") for fold in self._folds])
-            for name in self._names
-        }
-        mu = self._pick([F.lit(mean).cast("double") for mean in self.table.stats["means"]])
-        own["item_total"] = own["item_sum"] - own["item_n"] * mu
-        return rows.withColumns({**own, "centred": F.col("rating") - mu})
-
-    def for_training(self, copies: DataFrame) -> DataFrame:
-        return self.of_fold(copies.where("fold != own_fold"))
+        means = vector_of(
+            f"try_divide(sum(item_sum_{fold}), sum(item_n_{fold}))" for fold in self._folds
+        )
+        by_item = rows.groupBy("item_id").agg(F.count("*").alias("n"), *self._per_fold(sums))
+        stored = materialize(by_item, "item_id", means=means, n_ratings=F.sum("n"))
+        self.table = stored.select(*(f"{name}_{fold}" for name in sums for fold in self._folds))
 
     def _per_fold(self, aggregates: dict[str, str]) -> list[Column]:
         return [
@@ -165,32 +182,81 @@ class _ItemSums:
             for fold in self._folds
         ]
 
-    @staticmethod
-    def _pick(values: list[Column]) -> Column:
-        picked, *others = values
-        for fold, value in enumerate(others, start=1):
-            picked = F.when(F.col("fold") == fold, value).otherwise(picked)
-        return picked
-
-
-def _residual_after_item(candidate: Candidate) -> str:
-    if candidate.lam_item is None:
-        return "centred"
-    b_i = f"item_total / (item_n + {candidate.lam_item}D)"
-    if scale := candidate.frequency:
-        b_i = f"try_divide({b_i}, 1 + item_ln_freq / {math.log(scale.log_base) * scale.divisor}D)"
-    return f"centred - {b_i}"
-
-
-def _fit_effects(
-    rows: DataFrame, key: str, name: str, residuals: list[str], lams: list[float | None]
-) -> tuple[SizedTable, list[str]]:
-    """Effects as an array per fold and key, and each candidate's residual less its effect."""
-    wanted = list(zip(residuals, lams, strict=True))
-    fits = list(dict.fromkeys(fit for fit in wanted if fit[1] is not None))
-    effects = vector_of(f"sum({residual}) / (count(*) + {lam}D)" for residual, lam in fits)
-    fitted = rows.groupBy("fold", key).agg(effects.cast("array<double>").alias(name))
-    return materialize(fitted, "fold", key), [
-        residual if lam is None else f"{residual} - nvl({name}[{fits.index((residual, lam))}], 0)"
-        for residual, lam in wanted
-    ]
+
+class _UserFits(NamedTuple):
+    """The distinct ways of fitting items and users, and each fold's mean rating."""
+
+    candidates: list[Candidate]
+    means: list[float | None]
+
+    def partial_sums(self, block: pa.Table) -> pa.Table:
+        """For the split users: `_user_sums` of every fold and candidate, one after the other."""
+        block = block.filter(block["is_split"])
+        users, sums = BlockUsers(block), []
+        for fold in range(len(self.means)):
+            sums += [own for _, own in self._user_sums(block, users, fold)]
+        return users.partial_sums(np.vstack(sums))
+
+    def day_sums(self, block: pa.Table, split: SplitSums) -> pa.Table:
+        """A block's part of `_DAY_SUMS`, per fold, candidate and day."""
+        users, tables = BlockUsers(block), []
+        days = block["day"].combine_chunks().dictionary_encode(null_encoding="encode")
+        n_days = len(days.dictionary)
+
+        def per_day(slots: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(slots, values, 3 * n_days).reshape(3, n_days)[:2].astype(float)
+
+        for fold in range(len(self.means)):
+            for fit, (residual, sums) in enumerate(self._user_sums(block, users, fold)):
+                n, total = users.complete(sums, split, slice(2 * len(tables), 2 * len(tables) + 2))
+                if fit == 0:
+                    # A row is trained on (0), scored (1), or neither (2).
+                    is_cold = (n[users.of_row] == 0) | (block[f"item_n_{fold}"].to_numpy() == 0)
+                    role = np.where(block["own_fold"].to_numpy() == fold, 1 + is_cold, 0)
+                    slots = role * n_days + days.indices.to_numpy()
+                    n_train, n_scored = per_day(slots)
+                if (lam := self.candidates[fit].lam_user) is not None:
+                    residual = residual - _divide(total, n + lam, 0.0)[users.of_row]
+                n_defined, is_undefined = n_scored, np.isnan(residual)
+                if is_undefined.any():
+                    n_defined = per_day(slots, ~is_undefined)[1]
+                    residual = np.where(is_undefined, 0.0, residual)
+                train_sum, scored_sum = per_day(slots, residual)
+                squares = per_day(slots, residual * residual)[1]
+                key = np.full(n_days, fold, np.int32), np.full(n_days, fit, np.int32)
+                values = n_train, train_sum, n_scored, n_defined, scored_sum, squares
+                names = ["fold", "fit", "day", *_DAY_SUMS]
+                tables.append(pa.table([*key, days.dictionary, *values], names))
+        return pa.concat_tables(tables)
+
+    def _user_sums(
+        self, block: pa.Table, users: BlockUsers, fold: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per candidate: the residuals after item effects, and each user's training count and sum.
+
+        A residual is NaN where a frequency scale of zero leaves the item's effect undefined.
+        """
+
+        def of_item(name: str) -> np.ndarray:
+            return block[f"item_{name}_{fold}"].fill_null(0).to_numpy().astype(float)
+
+        mu, n_users = self.means[fold] or 0.0, len(users.ids)
+        centred, item_n = block["rating"].to_numpy() - mu, of_item("n")
+        item_total = of_item("sum") - item_n * mu
+        trained = np.where(block["own_fold"].to_numpy() != fold, users.of_row, n_users)
+        counts = np.bincount(trained, minlength=n_users)[:n_users]
+        for candidate in self.candidates:
+            residual = defined = centred
+            if candidate.lam_item is not None:
+                b_i = _divide(item_total, item_n + candidate.lam_item, 0.0)
+                if scale := candidate.frequency:
+                    by = 1 + of_item("ln_freq") / (math.log(scale.log_base) * scale.divisor)
+                    b_i = _divide(b_i, by, np.nan)
+                residual = centred - b_i
+                defined = np.where(np.isnan(b_i), 0.0, residual) if scale else residual
+            totals = np.bincount(trained, defined, n_users)[:n_users]
+            yield residual, np.stack([counts, totals], dtype=float)
+
+
+def _divide(totals: np.ndarray, by: np.ndarray, otherwise: float) -> np.ndarray:
+    return np.divide(totals, by, out=np.full(len(by), otherwise), where=by != 0)

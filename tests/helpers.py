@@ -40,6 +40,15 @@ def ratings_of(spark, rows):
     return usable(small_frame(spark, rows, RATING_SCHEMA))
 
 
+def random_ratings(spark, n_rows, hot_share=0.0):
+    """Ratings by 3,000 users of 30 films on 40 days in 11 years; user 0 gives `hot_share`."""
+    draw = np.random.default_rng(n_rows)
+    users = draw.integers(3000, size=n_rows) * (draw.random(n_rows) >= hot_share)
+    items, halves, days = (draw.integers(n, size=n_rows) for n in (30, 10, 40))
+    columns = (own.tolist() for own in (users, items, (halves + 1) / 2, days * 100 * DAY))
+    return ratings_of(spark, list(zip(*columns, strict=True)))
+
+
 def write_table(folder, name, rows, file_name=None):
     """Write tuples as one of the input tables."""
     fields = [field.split() for field in TABLE_SCHEMAS[name].split(", ")]
