@@ -14,9 +14,11 @@ never seen, first back off to their stem: the class says how likely the stem is,
 counts say which form it takes.
 """
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,19 +28,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.vectors import from_matrix
-from halfstar.llm.batches import PerWorker, Ragged, map_texts, offsets_of, text_slices
+from halfstar.llm.batches import (
+    PerWorker,
+    Ragged,
+    map_texts,
+    offsets_of,
+    text_or_empty,
+    text_slices,
+)
 from halfstar.llm.stems import STEM_LENGTHS, choose_stems, stem_numbers
-from halfstar.llm.training import LabelledSample, Logistic, probability, sample_labelled
+from halfstar.llm.training import LabelledTexts, Logistic, all_labelled, probability
 from halfstar.llm.words import WHITE_SPACE, hash_each, split_words
-from halfstar.storage.scratch import release_shuffles, scratch_scope, to_scratch
+from halfstar.operators.joins import spread_by
+from halfstar.storage.scratch import (
+    materialize,
+    release_shuffles,
+    scratch_scope,
+    small_frame,
+    to_scratch,
+)
 
 THRESHOLD = 0.7
 
-# The bounds on the labelled sample, for each class. The models hold no more words than the sample,
-# and no more pairs than a third of them.
-MAX_ROWS_PER_CLASS = 10_000
-MAX_BYTES_PER_CLASS = 32 << 20
+# The pairs are hashed into a shard per this many bytes of text. The shards are counted in several
+# passes, so that only a part of all uses of words lies in a shuffle at any time.
+TEXT_BYTES_PER_SHARD = 4 << 20
+COUNTING_PASSES = 4
 
 DISCOUNT = 0.75
 # A pair with a smaller count passes all of it on to the single-word model.
@@ -51,13 +66,19 @@ MIN_STEM_DOCS = 2
 
 # Scores are calibrated as if this share of texts were ordinary ones in an unknown language.
 UNKNOWN_SHARE = 0.05
+CALIBRATION_PENALTY = 0.1
 
 # Words are known by 32 bits of their hash. Zero stands for the edge of a text.
 _WORD_BITS = 32
 _WORD_MASK = (1 << _WORD_BITS) - 1
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-_USES = "array<struct<before: int, pair: long, new_word: boolean, new_pair: boolean>>"
+
+# A pair after a word in texts of one label, and whether it or its last word is new in any of them.
+_USE = np.dtype([("pair", "<i8"), ("before", "<u4"), ("label", "u1"), ("news", "u1")])
+_NEW_PAIR, _NEW_WORD = 1, 2
+_PAIR_COUNTS = [f"{name}_{label}" for name in ("n", "docs", "word_docs") for label in (0, 1)]
+_PAIRS_PER_SLICE = 100_000
 
 
 @dataclass(frozen=True)
@@ -161,49 +182,47 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    settings: ToxicitySettings = ToxicitySettings(),
-    max_rows_per_class: int = MAX_ROWS_PER_CLASS,
-    max_bytes_per_class: int = MAX_BYTES_PER_CLASS,
+    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
-    """Learn from a bounded sample of the documents that `labels` gives a `label` of 0 or 1.
+    """Learn from all the documents that `labels` gives a `label` of 0 or 1.
 
     Without any label, every text scores 0.5. With one class only, every text is taken for it.
     """
     with scratch_scope():
-        sample = sample_labelled(docs, labels, max_rows_per_class, max_bytes_per_class)
-        smoothed = smooth(*gather_counts(sample.rows), settings.min_evidence)
-        models, (evidence, truth, weights) = weigh_sample(smoothed, sample)
-    del smoothed
+        labelled = all_labelled(docs, labels)
+        smoothed = smooth(*gather_counts(labelled.rows), settings.min_evidence)
+        pa.default_memory_pool().release_unused()
+        models = PerWorker(docs.sparkSession, lambda built=smoothed: built)
+        del smoothed
+        calibration = _calibrate(models, settings, labelled)
     release_shuffles(docs.sparkSession)
-    pa.default_memory_pool().release_unused()
-    return ToxicityModel(models, settings, calibrate(settings.per_word(evidence), truth, weights))
-
-
-def weigh_sample(
-    models: ClassModels, sample: LabelledSample
-) -> tuple[PerWorker[ClassModels], tuple[np.ndarray, ...]]:
-    """Send the models to the tasks, and get each sampled text's evidence, label and weight."""
-    shared = PerWorker(sample.rows.sparkSession, lambda: models)
+    return ToxicityModel(models, settings, calibration)
 
-    def weigh(texts: pa.Array) -> pa.Array:
-        return from_matrix(shared.get().evidence(texts))
 
-    return shared, sample.to_arrays(map_texts("text", weigh, "array<double>"), 2)
+def _calibrate(
+    models: PerWorker[ClassModels], settings: ToxicitySettings, labelled: LabelledTexts
+) -> Logistic:
+    """Map ratios to probabilities by a logistic fit to labelled ones and to unknown words."""
 
+    def ratios(texts: pa.Array) -> pa.Array:
+        return pa.array(settings.per_word(models.get().evidence(texts))[:, 0])
 
-def calibrate(ratios: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Logistic:
-    """Map ratios to probabilities by a logistic fit to labelled ones and to unknown words."""
-    if 0 in labels:
-        ratios, labels = np.vstack([ratios, [0.0]]), np.append(labels, 0)
-        weights = np.append(weights, UNKNOWN_SHARE * weights.sum())
-    return Logistic.fit(ratios, labels, weights, penalty=0.1)
+    weighed = labelled.rows.select(map_texts("text", ratios, "double").alias("x"), "label")
+    stored = materialize(weighed, n_toxic=F.count_if(F.col("label") == 1))
+    n_rows, n_toxic = stored.n_rows, stored.stats["n_toxic"]
+    ordinary = (1 - labelled.base_rate) * n_rows / max(n_rows - n_toxic, 1)
+    toxic = labelled.base_rate * n_rows / max(n_toxic, 1)
+    rows = stored.frame.withColumn("weight", F.get(F.lit([ordinary, toxic]), "label"))
+    if n_toxic < n_rows:
+        unknown = [(0.0, 0, UNKNOWN_SHARE * (ordinary * (n_rows - n_toxic) + toxic * n_toxic))]
+        rows = rows.union(small_frame(rows.sparkSession, unknown, rows.schema.toDDL()))
+    return Logistic.fit_table(rows, CALIBRATION_PENALTY)
 
 
+@scratch_scope()
 def gather_counts(labelled: DataFrame) -> tuple[pa.Table, pa.Table]:
     """The counts of every word and of the pairs to be listed, from rows of `text` and `label`."""
-    pairs = to_scratch(_count_pairs(labelled))
+    pairs = _count_pairs(labelled)
     words = pairs.groupBy(F.col("pair").bitwiseAND(_WORD_MASK).alias("word")).agg(
         F.count("*").alias("shared"),
         *(F.count_if(F.col(f"n_{label}") > 0).alias(f"n_{label}") for label in (0, 1)),
@@ -214,7 +233,7 @@ def gather_counts(labelled: DataFrame) -> tuple[pa.Table, pa.Table]:
     words = words.join(contexts.agg(F.sum(both).alias("n_after")), "word")
     words = words.join(_spellings(labelled), "word")
     common = pairs.where(both >= MIN_PAIR_COUNT).drop("word_docs_0", "word_docs_1")
-    return words.toArrow().sort_by("word"), common.toArrow().sort_by("pair")
+    return words.toArrow().sort_by("word"), common.orderBy("pair").toArrow()
 
 
 def _spellings(labelled: DataFrame) -> DataFrame:
@@ -232,18 +251,49 @@ def _spellings(labelled: DataFrame) -> DataFrame:
 
 def _count_pairs(labelled: DataFrame) -> DataFrame:
     """Per pair and class: its count, and in how many texts it, or its last word, first shows."""
-    uses = labelled.select("label", F.inline(map_texts("text", _uses, _USES)))
-    distinct = uses.groupBy("label", "before", "pair").agg(
-        F.max("new_word").alias("new_word"), F.max("new_pair").alias("new_pair")
-    )
-    counted = {"n": F.lit(True), "docs": F.col("new_pair"), "word_docs": F.col("new_word")}
-    return distinct.groupBy("pair").agg(
-        *(
-            F.count_if((F.col("label") == label) & condition).alias(f"{name}_{label}")
-            for name, condition in counted.items()
-            for label in (0, 1)
-        )
-    )
+    n_bytes = labelled.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    n_shards = math.ceil(n_bytes / TEXT_BYTES_PER_SHARD)
+    n_passes = min(COUNTING_PASSES, n_shards)
+    texts = labelled.select("label", text_or_empty().alias("text"))
+    schema = "pair long, " + ", ".join(f"{name} int" for name in _PAIR_COUNTS)
+
+    def count(shards: range) -> DataFrame:
+        uses = texts.mapInArrow(partial(_deal_uses, shards), "shard long, uses binary")
+        by_shard = spread_by(uses, "shard").groupBy("shard")
+        return to_scratch(by_shard.applyInArrow(_count_shard, schema))
+
+    parts = []
+    for first in range(n_passes):
+        parts.append(count(range(first, n_shards, n_passes)))
+        release_shuffles(labelled.sparkSession)
+    return reduce(DataFrame.union, parts)
+
+
+def _deal_uses(shards: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slice of the texts, the packed uses that fall into each of some of the shards."""
+    for batch in batches:
+        for some in text_slices(batch["text"]):
+            uses = _uses(batch["text"][some], batch["label"][some].to_numpy(), shards)
+            shard_of = _shard_of(uses["pair"], shards)
+            filled, sizes = np.unique(shard_of, return_counts=True)
+            packed = uses[np.argsort(shard_of, kind="stable")].view(np.uint8)
+            rows = Ragged(packed, offsets_of(sizes * _USE.itemsize)).to_binary()
+            yield pa.record_batch({"shard": filled, "uses": rows})
+
+
+def _shard_of(pairs: np.ndarray, shards: range) -> np.ndarray:
+    return (pd.util.hash_array(pairs) % shards.stop).astype(np.int64)
+
+
+def _count_shard(shard: pa.Table) -> pa.Table:
+    uses = _merge_uses(np.frombuffer(b"".join(shard["uses"].to_pylist()), _USE))
+    pairs, pair_of = np.unique(uses["pair"], return_inverse=True)
+    counts = [
+        np.bincount(pair_of[counted & (uses["label"] == label)], minlength=len(pairs))
+        for counted in (True, uses["news"] & _NEW_PAIR > 0, uses["news"] & _NEW_WORD > 0)
+        for label in (0, 1)
+    ]
+    return pa.table([pairs, *(pa.array(n, pa.int32()) for n in counts)], ["pair", *_PAIR_COUNTS])
 
 
 def smooth(words: pa.Table, pairs: pa.Table, min_evidence: float) -> ClassModels:
@@ -257,27 +307,33 @@ def smooth(words: pa.Table, pairs: pa.Table, min_evidence: float) -> ClassModels
     telling_words = (_evidence(word_docs, class_shares) >= min_evidence) | (stem_of >= 0)
     word_probability, stem_weight = _word_probabilities(words, telling_words, stem_of)
 
-    context = word_index.get_indexer(pair_keys >> _WORD_BITS & _WORD_MASK)
-    telling_pairs = _evidence(_by_class(pairs, "docs"), class_shares) >= min_evidence
-    telling_pairs |= telling_words[word_index.get_indexer(pair_keys & _WORD_MASK)]
-    own = _by_class(pairs, "n")
-    shared = own.sum(axis=0)
-    counts = np.where(telling_pairs, own / class_shares, shared)
-    discounted = np.maximum(counts - DISCOUNT, 0)
-
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return _sum_by(context, values, len(word_index))
+    context = np.empty(len(pair_keys), np.int32)
+    discounted = np.zeros((2, len(pair_keys) + 1))
+    totals = np.tile(words["n_after"].to_numpy().astype(np.float64), (2, 1))
+    for start in range(0, len(pair_keys), _PAIRS_PER_SLICE):
+        some = slice(start, min(start + _PAIRS_PER_SLICE, len(pair_keys)))
+        context[some] = word_index.get_indexer(pair_keys[some] >> _WORD_BITS & _WORD_MASK)
+        telling_pairs = _evidence(_by_class(pairs[some], "docs"), class_shares) >= min_evidence
+        telling_pairs |= telling_words[word_index.get_indexer(pair_keys[some] & _WORD_MASK)]
+        own = _by_class(pairs[some], "n")
+        shared = own.sum(axis=0)
+        counts = np.where(telling_pairs, own / class_shares, shared)
+        discounted[:, some] = np.maximum(counts - DISCOUNT, 0)
+        totals += _sum_by(context[some], counts - shared, len(word_index))
 
     # What is not given to listed pairs is handed down; an unused context hands down everything.
-    totals = np.maximum(words["n_after"].to_numpy() + per_context(counts - shared), 1)
+    totals = np.maximum(totals, 1)
+    handed_down = 1 - _sum_by(context, discounted[:, :-1], len(word_index)) / totals
+    for of_class, total in zip(discounted, totals, strict=True):
+        of_class[:-1] /= total[context]
     return ClassModels(
         words=word_index,
         word_probability=word_probability,
         stems=stems,
         stem_weight=stem_weight,
-        backoff_weight=_with_unlisted(1 - per_context(discounted) / totals, 1),
-        pairs=pd.Index(pair_keys),
-        pair_probability=_with_unlisted(discounted / totals[:, context], 0),
+        backoff_weight=_with_unlisted(handed_down, 1),
+        pairs=pd.Index(pair_keys, copy=False),
+        pair_probability=discounted,
     )
 
 
@@ -362,22 +418,27 @@ def _count_within_rows(rows: Ragged) -> np.ndarray:
     return np.bincount(codes)[codes]
 
 
-def _uses(texts: pa.Array) -> pa.Array:
-    """Per text, each pair with the word before it, and whether it or its last word is new there."""
+def _uses(texts: pa.Array, labels: np.ndarray, shards: range) -> np.ndarray:
+    """The distinct uses, in some texts, of the pairs of some shards."""
     words = _tokenize(texts).words
-    previous = np.roll(words.values, 1)
-    uses = pd.DataFrame(
-        {
-            "text": np.repeat(np.arange(len(texts)), words.lengths),
-            "word": words.values,
-            "pair": _pair(previous, words.values),
-        }
-    )
-    fields = {
-        "before": np.where(previous == 0, 0, np.roll(previous, 1)).astype(np.int32),
-        "pair": uses["pair"].to_numpy(),
-        "new_word": ~uses.duplicated(["text", "word"]).to_numpy(),
-        "new_pair": ~uses.duplicated(["text", "pair"]).to_numpy(),
-    }
-    rows = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return pa.ListArray.from_arrays(pa.array(words.offsets, pa.int32()), rows)
+    previous, text_of = np.roll(words.values, 1), words.row_numbers
+    pairs = _pair(previous, words.values)
+    own = np.flatnonzero(_shard_of(pairs, shards) % shards.step == shards.start)
+    new_word = ~pd.Index(_pair(text_of, words.values)).duplicated()[own]
+    new_pair = ~pd.Index(_pair(text_of[own], pd.factorize(pairs[own])[0])).duplicated()
+    uses = np.empty(len(own), _USE)
+    uses["pair"], uses["label"] = pairs[own], labels[text_of[own]]
+    uses["before"] = np.where(previous[own] == 0, 0, previous[own - 1])
+    uses["news"] = new_pair * _NEW_PAIR + new_word * _NEW_WORD
+    return _merge_uses(uses)
+
+
+def _merge_uses(uses: np.ndarray) -> np.ndarray:
+    """Sort uses by their pair, and make one of those that differ only in their news."""
+    rest = uses["before"].astype(np.int64) << 1 | uses["label"]
+    keys = np.unique(uses["pair"], return_inverse=True)[1] << _WORD_BITS + 1 | rest
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    merged = uses[order[starts]]
+    merged["news"] = np.bitwise_or.reduceat(uses["news"][order], starts)
+    return merged

@@ -5,24 +5,30 @@ from collections.abc import Sequence
 from dataclasses import astuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.vectors import from_matrix
+from halfstar.llm.batches import PerWorker, map_texts
 from halfstar.llm.toxicity import (
-    MAX_BYTES_PER_CLASS,
-    MAX_ROWS_PER_CLASS,
+    CALIBRATION_PENALTY,
     THRESHOLD,
+    UNKNOWN_SHARE,
+    ClassModels,
     ToxicitySettings,
-    calibrate,
     gather_counts,
     smooth,
-    weigh_sample,
 )
-from halfstar.llm.training import probability, sample_labelled
+from halfstar.llm.training import LabelledTexts, Logistic, probability, sample_labelled
 from halfstar.storage.scratch import scratch_scope, small_frame
 
 N_FOLDS = 4
 
+# The bounds, for each class, on the labelled sample on which settings are compared.
+MAX_ROWS_PER_CLASS = 10_000
+MAX_BYTES_PER_CLASS = 32 << 20
+
 # Each grid is a geometric series from far too little to far too much.
 EVIDENCE_LEVELS = (4.0, 5.7, 8.0, 11.3, 16.0, 22.6, 32.0)
 PRIOR_WORDS = (8, 16, 32, 64, 128, 256, 512, 1024, 2048)
@@ -42,7 +48,7 @@ def cross_validate_toxicity(
 ) -> DataFrame:
     """Per pair of settings, best first: how models do on the labelled texts that they did not see.
 
-    The texts are the bounded sample of `fit_toxicity`. Folds go by the text, so that copies share
+    The texts are a bounded sample of those labelled. Folds go by the text, so that copies share
     one. Each fold's counts are gathered once for all settings.
     """
     sample = sample_labelled(docs, labels, MAX_ROWS_PER_CLASS, MAX_BYTES_PER_CLASS)
@@ -54,10 +60,10 @@ def cross_validate_toxicity(
             counts = gather_counts(sample.rows.where(fold_of != fold))
         unseen = folds[:, 0] == fold
         for level in evidence_levels:
-            _, (evidence, truth, weights) = weigh_sample(smooth(*counts, level), sample)
+            evidence, truth, weights = _weigh_sample(smooth(*counts, level), sample)
             for settings in (ToxicitySettings(level, n) for n in prior_words):
                 ratios = settings.per_word(evidence)
-                fitted = calibrate(ratios[~unseen], truth[~unseen], weights[~unseen])
+                fitted = _calibrate(ratios[~unseen], truth[~unseen], weights[~unseen])
                 log_odds = fitted.log_odds(ratios[unseen])
                 totals[settings] += _errors(log_odds, truth[unseen], weights[unseen] / len(truth))
     trials = [(*astuple(tried), loss, int(a), int(b)) for tried, (loss, a, b) in totals.items()]
@@ -70,6 +76,24 @@ def best_settings(trials: DataFrame) -> ToxicitySettings:
     return ToxicitySettings(best.min_evidence, best.prior_words)
 
 
+def _weigh_sample(models: ClassModels, sample: LabelledTexts) -> tuple[np.ndarray, ...]:
+    """Each sampled text's evidence, label and weight."""
+    shared = PerWorker(sample.rows.sparkSession, lambda: models)
+
+    def weigh(texts: pa.Array) -> pa.Array:
+        return from_matrix(shared.get().evidence(texts))
+
+    return sample.to_arrays(map_texts("text", weigh, "array<double>"), 2)
+
+
+def _calibrate(ratios: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Logistic:
+    """The calibration of `fit_toxicity`, on local arrays."""
+    if 0 in labels:
+        ratios, labels = np.vstack([ratios, [0.0]]), np.append(labels, 0)
+        weights = np.append(weights, UNKNOWN_SHARE * weights.sum())
+    return Logistic.fit(ratios, labels, weights, CALIBRATION_PENALTY)
+
+
 def _errors(log_odds: np.ndarray, truth: np.ndarray, weights: np.ndarray) -> np.ndarray:
     flagged = probability(log_odds) >= THRESHOLD
     loss = weights @ (np.logaddexp(0, log_odds) - truth * log_odds)

@@ -1,4 +1,4 @@
-"""What the classifiers share: a bounded sample of labelled texts, and logistic regression on it."""
+"""What the classifiers share: labelled texts, all or a sample, and logistic regression."""
 
 from dataclasses import dataclass
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.batches import text_or_empty
 from halfstar.operators.joins import lookup
-from halfstar.storage.scratch import materialize, small_frame, to_scratch
+from halfstar.storage.scratch import SizedTable, materialize, small_frame, to_scratch
 
 # A text is long if fewer than this many like it would fill a sample's bytes.
 _LONG_TEXTS_PER_SAMPLE = 16
@@ -18,7 +18,7 @@ _NEWTON_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
-class LabelledSample:
+class LabelledTexts:
     """Whole texts with a `label` of 0 or 1, and how many of each label there were to draw from."""
 
     rows: DataFrame
@@ -73,6 +73,42 @@ class Logistic:
         slopes = beta[:-1] / spread
         return cls(slopes, float(beta[-1] - slopes @ centre), loss(beta))
 
+    @classmethod
+    def fit_table(cls, rows: DataFrame, penalty: float) -> "Logistic":
+        """Like `fit`, for a table of any size with one feature `x`, a `label` and a `weight`."""
+        x, label, weight = map(F.col, ("x", "label", "weight"))
+        n_rows, total = _repeatable_sums(rows, F.lit(1), x)
+        if n_rows == 0:
+            return cls(np.zeros(1), 0.0, 0.0)
+        centre = total / n_rows
+        spread = (_repeatable_sums(rows, (x - centre) ** 2)[0] / n_rows) ** 0.5
+        spread = spread if spread > 1e-9 else np.inf
+        z = (x - centre) / spread
+
+        def loss_and_step(beta: np.ndarray) -> tuple[float, np.ndarray]:
+            log_odds = z * float(beta[0]) + float(beta[1])
+            softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+            p = F.exp(log_odds - softplus)
+            miss, bend = label - p, p * (1 - p)
+            terms = softplus - label * log_odds, miss * z, miss, bend * z * z, bend * z, bend
+            loss, *gradient, a, b, c = _repeatable_sums(rows, *(weight * term for term in terms))
+            hessian = np.array([[a, b], [b, c]]) + penalty * np.eye(2)
+            step = np.linalg.solve(hessian, gradient - penalty * beta)
+            return loss + penalty * beta @ beta / 2, step
+
+        beta = np.zeros(2)
+        loss, step = loss_and_step(beta)
+        for _ in range(_NEWTON_STEPS):
+            if np.abs(step).max() < _NEWTON_TOLERANCE:
+                break
+            new_loss, new_step = loss_and_step(beta + step)
+            if new_loss > loss * (1 + _NEWTON_TOLERANCE):
+                step /= 2
+            else:
+                beta, loss, step = beta + step, new_loss, new_step
+        slopes = beta[:1] / spread
+        return cls(slopes, float(beta[1] - slopes[0] * centre), loss)
+
     def log_odds(self, x: np.ndarray) -> np.ndarray:
         return x @ self.slopes + self.intercept
 
@@ -90,19 +126,33 @@ def hash_sample(rows: DataFrame, key: str, n_rows: int, limit: int) -> DataFrame
     return drawn.where(F.col("draw") <= (2 * limit + 20) / n_rows).orderBy("draw", key).limit(limit)
 
 
+def all_labelled(docs: DataFrame, labels: DataFrame) -> LabelledTexts:
+    """Every labelled text, by the rules of `sample_labelled` for ids and labels.
+
+    Only the texts of ids that come more than once are brought together.
+    """
+    known, counts = _label_per_id(labels)
+    ids = lookup(docs.select("doc_id"), known, how="inner").groupBy("doc_id", "label")
+    ids = materialize(ids.agg((F.count("*") > 1).alias("recurs")), "doc_id", n=F.count_if("recurs"))
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    rows = lookup(texts, ids.where(~F.col("recurs")).select("label"), how="inner", read_again=True)
+    if n_recurring := ids.stats["n"]:
+        rivals = lookup(texts, ids.where(F.col("recurs"), n_recurring), how="inner")
+        greatest = rivals.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+        rows = rows.unionByName(to_scratch(greatest))
+    return LabelledTexts(rows, counts)
+
+
 def sample_labelled(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int | None = None
-) -> LabelledSample:
+) -> LabelledTexts:
     """Draw at most `max_rows` whole texts of each label, which hold at most `max_bytes` together.
 
     `labels` has `doc_id` and `label`. Null ids and labels other than 0 and 1 are ignored. An id
     that comes more than once counts once, with its greatest label and its greatest text. A very
     long text is taken only if there is room after the others.
     """
-    valid = labels.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
-    by_id = valid.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    known = materialize(by_id, n_ones=F.count_if(F.col("label") == 1))
-    counts = (known.n_rows - known.stats["n_ones"], known.stats["n_ones"])
+    known, counts = _label_per_id(labels)
     zeros, ones = (
         hash_sample(known.frame.where(F.col("label") == label), "doc_id", count, max_rows)
         for label, count in enumerate(counts)
@@ -112,7 +162,21 @@ def sample_labelled(
     rows = to_scratch(
         texts.groupBy("doc_id", "label", "draw").agg(F.max(text_or_empty()).alias("text"))
     )
-    return LabelledSample(rows if max_bytes is None else _within_bytes(rows, max_bytes), counts)
+    return LabelledTexts(rows if max_bytes is None else _within_bytes(rows, max_bytes), counts)
+
+
+def _label_per_id(labels: DataFrame) -> tuple[SizedTable, tuple[int, int]]:
+    """Each id's greatest valid label, and how many ids have 0 and 1."""
+    valid = labels.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
+    by_id = valid.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    known = materialize(by_id, "doc_id", n_ones=F.count_if(F.col("label") == 1))
+    return known, (known.n_rows - known.stats["n_ones"], known.stats["n_ones"])
+
+
+def _repeatable_sums(rows: DataFrame, *terms: Column) -> list[float]:
+    """Decimals add up to the same in any order, which floating-point numbers do not."""
+    sums = rows.agg(*(F.sum(term.cast("decimal(38, 20)")) for term in terms)).first()
+    return [float(total or 0) for total in sums]
 
 
 def _within_bytes(rows: DataFrame, max_bytes: int) -> DataFrame:

@@ -10,11 +10,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.llm import toxicity
 from halfstar.llm.queries import toxicity_scores
 from halfstar.llm.tables import is_held_out, read_corpus
 from halfstar.llm.toxicity import THRESHOLD, ToxicitySettings, fit_toxicity, gather_counts, smooth
 from halfstar.llm.toxicity_tuning import best_settings, cross_validate_toxicity
-from halfstar.llm.training import sample_labelled
+from halfstar.llm.training import Logistic, all_labelled, sample_labelled
 from halfstar.storage.scratch import small_frame
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_ROWS, documents_of, held_out_labels, random_words
@@ -202,6 +203,35 @@ def test_learning_from_no_labels_or_from_one_class(odd_docs, label, low, high):
     assert all(low <= score <= high for (score,) in rows_of(odd_docs.select(model.score("text"))))
 
 
+def test_every_labelled_text_is_counted_however_many_there_are(spark):
+    docs = documents_of(spark, [f"word{number}" for number in range(12_000)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 500) AS label"))
+    assert len(model.models.get().words) == 12_000 + 1
+
+
+def test_counts_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
+    texts = [(" ".join(random_words(seed % 50, 60, 20)), seed % 3 % 2) for seed in range(90)]
+    labelled = small_frame(spark, texts, "text string, label int")
+    in_one = gather_counts(labelled)
+    monkeypatch.setattr(toxicity, "TEXT_BYTES_PER_SHARD", 2_000)
+    assert gather_counts(labelled) == in_one and in_one[1].num_rows > 100
+
+
+def test_a_repeated_id_is_learnt_once_with_its_greatest_text_and_label(spark):
+    docs = small_frame(spark, [(1, "a"), (1, "b"), (2, None), (3, "c")], "doc_id long, text string")
+    labels = small_frame(spark, [(1, 0), (1, 1), (2, 0), (3, 7)], LABELS)
+    found = rows_of(all_labelled(docs, labels).rows, "doc_id", "text", "label")
+    assert found == [(1, "b", 1), (2, "", 0)]
+
+
+def test_a_logistic_fit_to_a_table_equals_that_to_arrays(spark):
+    x, noise, weights = np.random.default_rng(1).random((3, 500))
+    labels = (x > noise).astype(int)
+    table = spark.createDataFrame(pa.table({"x": x, "label": labels, "weight": weights}))
+    found, expected = Logistic.fit_table(table, 0.1), Logistic.fit(x[:, None], labels, weights, 0.1)
+    np.testing.assert_allclose(found.log_odds(x[:, None]), expected.log_odds(x[:, None]), atol=1e-7)
+
+
 def test_the_labelled_sample_keeps_to_its_bounds(spark):
     docs = documents_of(spark, ["ten bytes."] * 300)
     labels = docs.select("doc_id", (F.col("doc_id") < 4).cast("int").alias("label"))
