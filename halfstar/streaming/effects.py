@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,15 @@ from halfstar.operators.merging import sum_by
 from halfstar.storage.folders import Folder
 from halfstar.storage.incremental import KeyedTable
 from halfstar.storage.scratch import to_scratch_buckets
+from halfstar.storage.versions import Versions
 from halfstar.streaming.job import FeedJob
 
 # Of a user's ratings of a film, the one that sorts last by these is current.
 _NEWNESS = ("ts", "event_id", "rating")
-_CHANGE_COLUMNS = pd.Index(["item_id", "n", "total"])
+_RATING = np.dtype([(name, "<f8" if name == "rating" else "<i8") for name in (*PAIR, *_NEWNESS)])
+
+# A shard takes 40 bytes per pair of user and film: 2.4 MB when there are a billion in all.
+N_SHARDS = 16_384
 
 
 class ItemEffects(FeedJob):
@@ -29,6 +34,9 @@ class ItemEffects(FeedJob):
     One state holds the current ratings and passes on what an event changes, and a second adds that
     up by film. Every batch moves the overall mean and with it every effect. So the job stores the
     sums, which change only for the films in the batch, and `read` derives the effects from them.
+
+    The current ratings are hashed into `n_shards` entries of the state, since visiting an entry
+    costs far more than merging a rating into it. The number is fixed when the job first starts.
     """
 
     # Spark is wary of any second state because the first might hand it rows behind the watermark.
@@ -38,18 +46,23 @@ class ItemEffects(FeedJob):
         "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
     }
 
-    def __init__(self, output: Folder, lam: float = DEFAULT_LAM):
+    def __init__(self, output: Folder, lam: float = DEFAULT_LAM, n_shards: int = N_SHARDS):
         super().__init__(output)
         self.lam = lam
+        self.n_shards = n_shards
         self.sums = KeyedTable(output / "sums", "item_id long, n long, total double", ["item_id"])
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
+        layout = Versions(self.output / "shards").publish_once(
+            "layout", lambda folder: folder.write_json("n_shards.json", self.n_shards)
+        )
+        shard = F.pmod(F.xxhash64(*PAIR), F.lit(layout.read_json("n_shards.json"))).alias("shard")
         # A redelivered event is never newer than the current rating, so no ids need remembering.
-        pairs = usable(deliveries).select(*PAIR, *_NEWNESS).groupBy(*PAIR)
-        changes = pairs.applyInPandasWithState(
-            _replace_rating,
+        shards = usable(deliveries).select(shard, *PAIR, *_NEWNESS).groupBy("shard")
+        changes = shards.applyInPandasWithState(
+            _replace_ratings,
             outputStructType=self.sums.schema,
-            stateStructType="ts long, event_id long, rating double",
+            stateStructType="ratings binary",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
@@ -108,18 +121,29 @@ class UserEffects(FeedJob):
         return to_scratch_buckets(items.frame, shuffle_partitions(self.spark), "item_id")
 
 
-def _replace_rating(
-    pair: tuple[int, int], chunks: Iterator[pd.DataFrame], current: GroupState
+def _replace_ratings(
+    shard: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """If one of a pair's events is its new current rating, give the change to the film's sums."""
-    newest = max(
-        max(zip(*(events[name].tolist() for name in _NEWNESS), strict=True)) for events in chunks
-    )
-    replaced = current.getOption
-    if replaced is None or newest > replaced:
-        current.update(newest)
-        n, total = (1, newest[-1]) if replaced is None else (0, newest[-1] - replaced[-1])
-        yield pd.DataFrame([(pair[1], n, total)], columns=_CHANGE_COLUMNS, dtype=object)
+    """Merge events into a shard's current ratings, and give the changes to their films' sums."""
+    current = np.frombuffer(state.get[0] if state.exists else b"", _RATING)
+    changes = []
+    for chunk in chunks:
+        events = np.empty(len(chunk), _RATING)
+        for name in _RATING.names:
+            events[name] = chunk[name].to_numpy()
+        is_touched = np.isin(current["user_id"], events["user_id"])
+        rivals = np.concatenate([events, current[is_touched]])
+        # The sort is stable, so a stored rating comes after any redelivery of it.
+        order = np.lexsort([rivals[name] for name in reversed(_RATING.names)])
+        rivals, was_current = rivals[order], order >= len(events)
+        is_current = np.append(rivals[PAIR][1:] != rivals[PAIR][:-1], True)
+        current = np.concatenate([current[~is_touched], rivals[is_current]])
+        signs = is_current.astype(np.int64) - was_current
+        changes.append((rivals[signs != 0], signs[signs != 0]))
+    changed, n = map(np.concatenate, zip(*changes, strict=True))
+    if len(changed):
+        state.update((current.tobytes(),))
+        yield pd.DataFrame({"item_id": changed["item_id"], "n": n, "total": n * changed["rating"]})
 
 
 def _require_user_sums(model: BiasModel) -> None:

@@ -134,6 +134,22 @@ def test_a_batch_costs_the_same_after_ten_times_the_history(
     assert job.read().count() == 33_000
 
 
+def test_a_batch_visits_few_entries_of_the_state_of_current_ratings(spark, output, tmp_path):
+    def deliver(job, rating, ts):
+        columns = "id AS user_id", "id % 2 AS item_id", f"{rating}D AS rating", f"{ts} AS ts"
+        events = spark.range(3_000).selectExpr(f"id + {rating} * 3000 AS event_id", *columns)
+        events.write.parquet(inbox, mode="append")
+        query = job.start(inbox)
+        query.awaitTermination()
+        return sum(state.numRowsUpdated for state in query.lastProgress.stateOperators)
+
+    inbox = str(tmp_path / "inbox")
+    assert deliver(ItemEffects(output, n_shards=16), 2, "1L") == 16 + 2
+    assert deliver(ItemEffects(output, n_shards=64), 4, "id % 2") == 16 + 1
+    found = rows_of(ItemEffects(output).read(), "item_id", "n", "avg_rating")
+    assert found == [(0, 1_500, 2.0), (1, 1_500, 4.0)]
+
+
 def test_sessions_are_joined_across_the_edges_of_periods(spark, output):
     """With a gap of 3 seconds a period has 1,024, and the first user never pauses for long."""
     times = {1: range(-1500, 2500, 3), 2: [1020, 1024], 3: [1021, 1024], 4: [500, 503, 507]}
