@@ -1,11 +1,11 @@
 """Predicting each calendar year from the years before it, with all years fitted at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import shrunk_mean
 from halfstar.models.bias import DEFAULT_LAM
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import HotKeys, lookup, spread_by
 from halfstar.operators.profiles import rating_sums
 from halfstar.storage.scratch import SizedTable, materialize, small_frame
 
@@ -18,20 +18,20 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     dated = ratings.withColumn("year", F.year("day")).dropna(subset="year")
     item_years = rating_sums(dated, ["item_id", "year"]).frame
     history = _history_per_year(item_years)
-    items = _item_effects(item_years, history, lam)
-    users = _user_effects(dated, items, lam)
-
-    warm = F.isnotnull("b_i") & F.isnotnull("b_u")
-    miss = F.when(warm, F.col("rating") - F.col("mu"))
-    errors = (
-        lookup(dated.withColumnRenamed("year", "test_year"), items, users)
-        .groupBy("test_year")
-        .agg(
-            F.count_if(warm).alias("n_warm"),
-            F.count_if(~warm).alias("n_cold"),
-            F.sqrt(F.avg(miss**2)).alias("rmse_mean"),
-            F.sqrt(F.avg((miss - F.col("b_i") - F.col("b_u")) ** 2)).alias("rmse"),
-        )
+    users = _sums_per_user(dated, _item_effects(item_years, history, lam), history)
+
+    def over_warm(value: Column | str) -> Column:
+        return F.sum(F.when(F.col("n_before") > 0, F.zeroifnull(value)))
+
+    # The squared error after a user's effect follows from sums that were taken without it.
+    b_u = shrunk_mean(F.col("sum_before"), F.col("n_before"), lam)
+    squares = F.col("squares") - b_u * (2 * F.col("sum_known") - F.col("n_known") * b_u)
+    n_warm = F.zeroifnull(over_warm("n_known"))
+    errors = users.groupBy("test_year").agg(
+        n_warm.alias("n_warm"),
+        (F.sum("n") - n_warm).alias("n_cold"),
+        F.sqrt(F.try_divide(over_warm("misses"), n_warm)).alias("rmse_mean"),
+        F.sqrt(F.try_divide(over_warm(F.greatest(squares, F.lit(0.0))), n_warm)).alias("rmse"),
     )
     years = small_frame(ratings.sparkSession, history, "test_year int, n_train long, mu double")
     return years.drop("mu").join(errors, "test_year")
@@ -50,22 +50,44 @@ def _history_per_year(item_years: DataFrame) -> list[tuple[int, int, float]]:
 def _item_effects(
     item_years: DataFrame, history: list[tuple[int, int, float]], lam: float
 ) -> SizedTable:
-    """`mu` and `b_i` per item and test year."""
-    means = F.create_map(*(F.lit(value) for year, _, mu in history for value in (year, mu)))
-    later = item_years.select(
-        "*", F.explode(means.cast("map<int, double>")).alias("test_year", "mu")
-    ).where("year < test_year")
-    b_i = shrunk_mean(F.sum(F.col("total") - F.col("n") * F.col("mu")), F.sum("n"), lam)
-    effects = later.groupBy("item_id", "test_year", "mu").agg(b_i.alias("b_i"))
-    return materialize(effects, "item_id", "test_year")
-
-
-def _user_effects(dated: DataFrame, items: SizedTable, lam: float) -> SizedTable:
-    """`b_u` per user and test year. A rating is copied only for years in which its user returns."""
-    active = dated.groupBy("user_id").agg(F.collect_set("year").alias("years"))
-    returning = materialize(active.where(F.size("years") > 1), "user_id")
-    later = lookup(dated, returning, how="inner", read_again=True)
-    later = later.withColumn("test_year", F.explode("years")).where("year < test_year")
-    b_u = shrunk_mean(F.sum(F.col("rating") - F.col("mu") - F.col("b_i")), F.count("*"), lam)
-    effects = lookup(later, items).groupBy("user_id", "test_year").agg(b_u.alias("b_u"))
-    return materialize(effects, "user_id", "test_year")
+    """Per item, its `effects` in the order of the test years; null until it has been rated."""
+
+    def effect(test_year: int, mu: float) -> Column:
+        n = F.when(F.col("year") < test_year, F.col("n"))
+        return shrunk_mean(F.sum(F.col("total") - n * mu), F.sum(n), lam)
+
+    effects = F.array(*(effect(year, mu) for year, _, mu in history)).cast("array<double>")
+    return materialize(item_years.groupBy("item_id").agg(effects.alias("effects")), "item_id")
+
+
+def _sums_per_user(
+    dated: DataFrame, items: SizedTable, history: list[tuple[int, int, float]]
+) -> DataFrame:
+    """Per user and test year: sums of what the item effects leave, before that year and in it.
+
+    A rating is copied to its test years only after its one shuffle by user.
+    """
+    hot = HotKeys.find_each(dated, [("user_id",), ("item_id",)])["user_id",]
+    rows = lookup(dated, items).select("user_id", "year", "rating", "effects")
+    if hot.hashes:
+        rows = spread_by(rows.withColumn("salt", hot.salt(rows)), "user_id", "salt")
+    else:
+        rows = spread_by(rows, "user_id")
+    years = F.lit([year for year, _, _ in history]).cast("array<int>")
+    means = F.lit([mu for _, _, mu in history]).cast("array<double>")
+    copies = (
+        rows.select("user_id", "year", "rating", F.posexplode("effects").alias("place", "b_i"))
+        .withColumn("test_year", F.get(years, "place"))
+        .where("year <= test_year")
+        .withColumn("miss", F.col("rating") - F.get(means, "place"))
+    )
+    known = "FILTER (WHERE year = test_year AND b_i IS NOT NULL)"
+    return copies.groupBy("user_id", "test_year").agg(
+        F.expr("count_if(year < test_year) AS n_before"),
+        F.expr("sum(miss - b_i) FILTER (WHERE year < test_year) AS sum_before"),
+        F.expr("count_if(year = test_year) AS n"),
+        F.expr(f"count(*) {known} AS n_known"),
+        F.expr(f"sum(miss - b_i) {known} AS sum_known"),
+        F.expr(f"sum((miss - b_i) * (miss - b_i)) {known} AS squares"),
+        F.expr(f"sum(miss * miss) {known} AS misses"),
+    )
