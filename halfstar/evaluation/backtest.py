@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import shrunk_mean
 from halfstar.models.bias import DEFAULT_LAM
-from halfstar.operators.joins import HotKeys, lookup, spread_by
+from halfstar.operators.joins import HotKeys, lookup, partitions_for
 from halfstar.operators.profiles import rating_sums
 from halfstar.storage.scratch import SizedTable, materialize, small_frame
 
@@ -69,10 +69,9 @@ def _sums_per_user(
     """
     hot = HotKeys.find_each(dated, [("user_id",), ("item_id",)])["user_id",]
     rows = lookup(dated, items).select("user_id", "year", "rating", "effects")
-    if hot.hashes:
-        rows = spread_by(rows.withColumn("salt", hot.salt(rows)), "user_id", "salt")
-    else:
-        rows = spread_by(rows, "user_id")
+    key = ("user_id", "salt") if hot.hashes else ("user_id",)
+    n_partitions = partitions_for(dated.sparkSession, hot.n_rows)
+    rows = rows.withColumn("salt", hot.salt(rows)).repartition(n_partitions, *key)
     years = F.lit([year for year, _, _ in history]).cast("array<int>")
     means = F.lit([mu for _, _, mu in history]).cast("array<double>")
     copies = (
