@@ -1,13 +1,7 @@
 """Each user's sittings: runs of ratings with no long pause between them."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from halfstar.storage.folders import Folder
 from halfstar.storage.incremental import KeyedTable
@@ -20,7 +14,6 @@ SESSION_GAP = 1800
 GAPS_PER_PERIOD = 256
 
 _PIECE_FIELDS = "start_ts long, end_ts long, n long, total double, items array<long>"
-_COLUMNS = pd.Index(["user_id", "period", "start_ts", "end_ts", "n", "total", "items", "n_items"])
 
 
 class RatingSessions(FeedJob):
@@ -34,6 +27,7 @@ class RatingSessions(FeedJob):
     def __init__(self, output: Folder, gap: int = SESSION_GAP):
         super().__init__(output)
         self.gap = gap
+        self._period_bits = (gap * GAPS_PER_PERIOD).bit_length()
         self.sessions = KeyedTable(
             output / "sessions",
             f"user_id long, period long, {_PIECE_FIELDS}, n_items long",
@@ -41,19 +35,12 @@ class RatingSessions(FeedJob):
         )
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
-        period_bits = (self.gap * GAPS_PER_PERIOD).bit_length()
-        period = F.shiftright("ts", period_bits).alias("period")
-        events = super().prepare(deliveries).select("user_id", period, "ts", "rating", "item_id")
-        return events.groupBy(*self.sessions.key).applyInPandasWithState(
-            partial(_extend_period, self.gap, period_bits),
-            outputStructType=self.sessions.schema,
-            stateStructType=f"pieces array<struct<{_PIECE_FIELDS}>>",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+        period = F.shiftright("ts", self._period_bits).alias("period")
+        events = F.collect_list(F.struct("ts", "rating", "item_id")).alias("events")
+        return super().prepare(deliveries).groupBy("user_id", period).agg(events)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        self.sessions.upsert(batch, tag)
+        self.sessions.upsert(_cut_into_pieces(batch, self.gap, self._period_bits), tag)
 
     def read(self) -> DataFrame:
         """Per user and session: `start_ts`, `end_ts`, `n`, `n_items` and `avg_rating`."""
@@ -63,57 +50,28 @@ class RatingSessions(FeedJob):
         return sessions.withColumn("avg_rating", F.col("total") / F.col("n")).drop("total")
 
 
-@dataclass
-class _Piece:
-    """As much of a session as lies in one period."""
-
-    start_ts: int
-    end_ts: int
-    n: int
-    total: float
-    items: set[int]
-
-    def take_in(self, later: "_Piece") -> None:
-        self.end_ts = max(self.end_ts, later.end_ts)
-        self.n += later.n
-        self.total += later.total
-        self.items |= later.items
-
-    def to_row(self, with_items: bool) -> tuple:
-        items = list(self.items) if with_items else None
-        return self.start_ts, self.end_ts, self.n, self.total, items
-
-
-def _extend_period(
-    gap: int,
-    period_bits: int,
-    key: tuple[int, int],
-    chunks: Iterator[pd.DataFrame],
-    state: GroupState,
-) -> Iterator[pd.DataFrame]:
-    """Add events to a user's period, and give all its pieces anew."""
-    pieces = [_Piece(*sums, set(items)) for *sums, items in (state.get[0] if state.exists else ())]
-    for chunk in chunks:
-        events = zip(*(chunk[name].tolist() for name in ("ts", "rating", "item_id")), strict=True)
-        pieces += [_Piece(ts, ts, 1, rating, {item}) for ts, rating, item in events]
-        pieces = _join_near(pieces, gap)
-    state.update(([piece.to_row(with_items=True) for piece in pieces],))
-
-    def is_near_edge(piece: _Piece) -> bool:
-        return (piece.start_ts - gap) >> period_bits != (piece.end_ts + gap) >> period_bits
-
-    rows = [(*key, *piece.to_row(is_near_edge(piece)), len(piece.items)) for piece in pieces]
-    yield pd.DataFrame(rows, columns=_COLUMNS, dtype=object)
-
-
-def _join_near(pieces: list[_Piece], gap: int) -> list[_Piece]:
-    joined: list[_Piece] = []
-    for piece in sorted(pieces, key=lambda piece: piece.start_ts):
-        if joined and piece.start_ts - joined[-1].end_ts <= gap:
-            joined[-1].take_in(piece)
-        else:
-            joined.append(piece)
-    return joined
+def _cut_into_pieces(periods: DataFrame, gap: int, period_bits: int) -> DataFrame:
+    """From all `events` of a user's period: as much of each session as lies in it."""
+    in_order = Window.partitionBy("user_id", "period").orderBy("ts")
+    continues = F.col("ts") - F.lag("ts").over(in_order) <= gap
+    pieces = (
+        periods.select("user_id", "period", F.inline("events"))
+        .withColumn("opening", F.when(continues, None).otherwise(F.col("ts")))
+        .withColumn("start_ts", F.max("opening").over(in_order))
+        .groupBy("user_id", "period", "start_ts")
+        .agg(
+            F.max("ts").alias("end_ts"),
+            F.count("*").alias("n"),
+            F.sum("rating").alias("total"),
+            F.collect_set("item_id").alias("items"),
+        )
+    )
+    last = (1 << period_bits) - 1
+    start, end = (F.col(name).bitwiseAND(last) for name in ("start_ts", "end_ts"))
+    is_near_edge = (start < gap) | (end > last - gap)
+    return pieces.withColumns(
+        {"n_items": F.size("items"), "items": F.when(is_near_edge, F.col("items"))}
+    )
 
 
 def _join_across_edges(pieces: DataFrame, gap: int) -> DataFrame:

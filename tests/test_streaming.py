@@ -22,6 +22,7 @@ from tests.helpers import (
     SimulatedStop,
     assert_same_table,
     counting_rows,
+    physical_plan,
     ratings_of,
     rows_of,
     run_sql,
@@ -150,6 +151,12 @@ def test_a_batch_visits_few_entries_of_the_state_of_current_ratings(spark, outpu
     assert found == [(0, 1_500, 2.0), (1, 1_500, 4.0)]
 
 
+def test_sessions_are_kept_without_a_call_of_python_per_user(spark, output, tmp_path, capsys):
+    deliveries = spark.readStream.schema(FEED_SCHEMA).parquet(str(tmp_path))
+    plan = physical_plan(RatingSessions(output).prepare(deliveries), capsys)
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 def test_sessions_are_joined_across_the_edges_of_periods(spark, output):
     """With a gap of 3 seconds a period has 1,024, and the first user never pauses for long."""
     times = {1: range(-1500, 2500, 3), 2: [1020, 1024], 3: [1021, 1024], 4: [500, 503, 507]}
