@@ -15,7 +15,7 @@ from itertools import accumulate, groupby, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.ordering import OrderStatistics
+from halfstar.operators.ordering import OrderStatistics, sort_in_runs
 from halfstar.storage.folders import SMALL_PAGES
 from halfstar.storage.scratch import small_frame, to_scratch
 
@@ -112,7 +112,7 @@ def draw_stratified(ratings: DataFrame, share: Fraction, seed: int) -> DataFrame
 def enter_lotteries(ratings: DataFrame, *draws: Draw) -> DataFrame:
     """Store the rows once with their bucket in each draw; each takes from what the last one left.
 
-    Within a file, rows lie in about the order in which they will be drawn. Reading only the drawn
+    In long runs, rows lie in about the order in which they will be drawn. Reading only the drawn
     rows, the others, or those at the cut-off therefore skips the rest.
     """
     buckets = {
@@ -126,7 +126,7 @@ def enter_lotteries(ratings: DataFrame, *draws: Draw) -> DataFrame:
         for draw, place in zip(draws, places, strict=True)
     ]
     order = F.coalesce(*likely_drawn, places[-1])
-    return to_scratch(ratings.withColumns(buckets).sortWithinPartitions(order), **SMALL_PAGES)
+    return to_scratch(sort_in_runs(ratings.withColumns(buckets), order), **SMALL_PAGES)
 
 
 def hold_lottery(entrants: DataFrame, draw: Draw) -> Sample:

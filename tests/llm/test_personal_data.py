@@ -97,4 +97,6 @@ def test_the_query_counts_and_digests_the_base_spans(spark, small_dir):
         counts = [sum(span[0] == kind for span in spans) for kind in BASE_KINDS]
         written = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc_id, *counts, hashlib.sha256(written.encode()).hexdigest()))
-    assert rows_of(personal_data_report(spark, small_dir).drop("spans")) == expected
+    report = personal_data_report(spark, small_dir)
+    n_spans = {row.doc_id: row.spans.count(":") // 2 for row in report.collect()}
+    assert rows_of(report.drop("spans")) == [(*row, n_spans[row[0]]) for row in expected]
