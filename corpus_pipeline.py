@@ -7,7 +7,8 @@ stopped, the same command carries on after the last finished stage. If a setting
 stage and the later ones are done again.
 
 All stages take a null text for empty and work on whole texts. All but the last return their input's
-columns, whatever those are, and an empty table stays empty.
+columns, whatever those are, and an empty table stays empty. Those that hand texts to Python limit
+the session's Arrow batches to 4 MiB, unless it has a limit of its own.
 """
 
 import argparse
@@ -19,6 +20,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.batches import limit_batches
 from halfstar.llm.chunks import tokenizer_file
 from halfstar.llm.digest_index import DigestIndex
 from halfstar.llm.jaccard.join import drop_near_duplicates
@@ -68,6 +70,7 @@ def remove_toxic(
 
     Rows are judged by their text alone, so repeats stay or go together.
     """
+    limit_batches(spark)
     labelled, labels = read_corpus(spark, sf_dir), training_labels(spark, sf_dir, "toxic")
     return fit_toxicity(labelled, labels, settings.toxicity).drop_toxic(docs, settings.max_toxicity)
 
@@ -87,6 +90,7 @@ def remove_near_copies(
 
     Texts without words belong to no group and stay. Of repeated rows, one stays.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs, settings.near_copies)
 
 
@@ -104,6 +108,7 @@ def encode(
     spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
     """One row of token ids per row of the mix, with digests of the ids and of their decoding."""
+    limit_batches(spark)
     return encode_with_digests(docs, settings.tokenizer_dir)
 
 

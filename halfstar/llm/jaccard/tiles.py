@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import Ragged, concatenated_ranges, slices_of
+from halfstar.llm.batches import Ragged, concatenated_ranges, release_memory, slices_of
 from halfstar.llm.jaccard.space import ShingleSpace
 from halfstar.llm.words import numbered
 from halfstar.operators.joins import spread_by
@@ -29,7 +29,8 @@ def join_tiles(space: ShingleSpace, rows: DataFrame, block_size: int) -> DataFra
     """
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_join_together(space, tiles) for tiles in _whole_tiles(batches, block_size))
+        yield from (_join_together(space, tiles) for tiles in _whole_tiles(batches, block_size))
+        release_memory()
 
     in_order = spread_by(rows, "tile").sortWithinPartitions("tile")
     return in_order.mapInArrow(join, "set_id long, n_links long, neighbour long")

@@ -33,6 +33,7 @@ from halfstar.llm.batches import (
     Ragged,
     map_texts,
     offsets_of,
+    release_memory,
     text_or_empty,
     text_slices,
 )
@@ -116,6 +117,9 @@ class ClassModels:
 
     Columns follow the entries of the matching index, and the last is for what is not listed. The
     probability of an unlisted word with one of the `stems` is multiplied by that stem's weight.
+
+    Pairs far outnumber words, but few of their counts differ. So they are a plain sorted array, and
+    each only names the column of `discounted` that holds its counts.
     """
 
     words: pd.Index
@@ -123,15 +127,19 @@ class ClassModels:
     stems: pa.Array
     stem_weight: np.ndarray
     backoff_weight: np.ndarray
-    pairs: pd.Index
-    pair_probability: np.ndarray
+    context_total: np.ndarray
+    pairs: np.ndarray
+    pair_column: np.ndarray
+    discounted: np.ndarray
 
     def probabilities(
         self, previous: np.ndarray, words: np.ndarray, stems: np.ndarray | int = -1
     ) -> np.ndarray:
         """Under each model, the probability of each word after the one before it."""
-        direct = self.pair_probability.take(self.pairs.get_indexer(_pair(previous, words)), axis=1)
-        weight = self.backoff_weight.take(self.words.get_indexer(previous), axis=1)
+        context = self.words.get_indexer(previous)
+        columns = self.pair_column[_places_in(self.pairs, _pair(previous, words))]
+        direct = self.discounted.take(columns, axis=1) / self.context_total.take(context, axis=1)
+        weight = self.backoff_weight.take(context, axis=1)
         listed = self.words.get_indexer(words)
         weight *= self.stem_weight.take(np.where(listed < 0, stems, -1), axis=1)
         return direct + weight * self.word_probability.take(listed, axis=1)
@@ -191,7 +199,7 @@ def fit_toxicity(
     with scratch_scope():
         labelled = all_labelled(docs, labels)
         smoothed = smooth(*gather_counts(labelled.rows), settings.min_evidence)
-        pa.default_memory_pool().release_unused()
+        release_memory()
         models = PerWorker(docs.sparkSession, lambda built=smoothed: built)
         del smoothed
         calibration = _calibrate(models, settings, labelled)
@@ -233,7 +241,9 @@ def gather_counts(labelled: DataFrame) -> tuple[pa.Table, pa.Table]:
     words = words.join(contexts.agg(F.sum(both).alias("n_after")), "word")
     words = words.join(_spellings(labelled), "word")
     common = pairs.where(both >= MIN_PAIR_COUNT).drop("word_docs_0", "word_docs_1")
-    return words.toArrow().sort_by("word"), common.orderBy("pair").toArrow()
+    word_counts = words.toArrow().sort_by("word")
+    release_memory()
+    return word_counts, common.orderBy("pair").toArrow()
 
 
 def _spellings(labelled: DataFrame) -> DataFrame:
@@ -298,7 +308,7 @@ def _count_shard(shard: pa.Table) -> pa.Table:
 
 def smooth(words: pa.Table, pairs: pa.Table, min_evidence: float) -> ClassModels:
     """The two models of what `gather_counts` gave."""
-    word_index, pair_keys = pd.Index(words["word"].to_numpy()), pairs["pair"].to_numpy()
+    word_index = pd.Index(words["word"].to_numpy())
     word_docs = _by_class(words, "docs")
     class_shares = (word_docs.sum(axis=1, keepdims=True) + 1) / (word_docs.sum() + 2)
     spellings = words["spelling"].combine_chunks()
@@ -306,34 +316,40 @@ def smooth(words: pa.Table, pairs: pa.Table, min_evidence: float) -> ClassModels
     stem_of = stem_numbers(spellings, stems)
     telling_words = (_evidence(word_docs, class_shares) >= min_evidence) | (stem_of >= 0)
     word_probability, stem_weight = _word_probabilities(words, telling_words, stem_of)
+    release_memory()
 
-    context = np.empty(len(pair_keys), np.int32)
-    discounted = np.zeros((2, len(pair_keys) + 1))
+    pair_keys = pairs["pair"].to_numpy()
+    pair_column, distinct = np.zeros(len(pair_keys) + 1, np.uint32), np.zeros((2, 1))
     totals = np.tile(words["n_after"].to_numpy().astype(np.float64), (2, 1))
+    given = np.zeros_like(totals)
     for start in range(0, len(pair_keys), _PAIRS_PER_SLICE):
         some = slice(start, min(start + _PAIRS_PER_SLICE, len(pair_keys)))
-        context[some] = word_index.get_indexer(pair_keys[some] >> _WORD_BITS & _WORD_MASK)
+        context = word_index.get_indexer(pair_keys[some] >> _WORD_BITS & _WORD_MASK)
         telling_pairs = _evidence(_by_class(pairs[some], "docs"), class_shares) >= min_evidence
         telling_pairs |= telling_words[word_index.get_indexer(pair_keys[some] & _WORD_MASK)]
         own = _by_class(pairs[some], "n")
         shared = own.sum(axis=0)
         counts = np.where(telling_pairs, own / class_shares, shared)
-        discounted[:, some] = np.maximum(counts - DISCOUNT, 0)
-        totals += _sum_by(context[some], counts - shared, len(word_index))
+        totals += _sum_by(context, counts - shared, len(word_index))
+        discounted = np.maximum(counts - DISCOUNT, 0)
+        for total, of_class in zip(given, discounted, strict=True):
+            np.add.at(total, context, of_class)
+        columns, both = pd.factorize(discounted[0] + 1j * discounted[1])
+        pair_column[some] = distinct.shape[1] + columns
+        distinct = np.hstack([distinct, [both.real, both.imag]])
 
     # What is not given to listed pairs is handed down; an unused context hands down everything.
     totals = np.maximum(totals, 1)
-    handed_down = 1 - _sum_by(context, discounted[:, :-1], len(word_index)) / totals
-    for of_class, total in zip(discounted, totals, strict=True):
-        of_class[:-1] /= total[context]
     return ClassModels(
         words=word_index,
         word_probability=word_probability,
         stems=stems,
         stem_weight=stem_weight,
-        backoff_weight=_with_unlisted(handed_down, 1),
-        pairs=pd.Index(pair_keys, copy=False),
-        pair_probability=discounted,
+        backoff_weight=_with_unlisted(1 - given / totals, 1),
+        context_total=_with_unlisted(totals, 1),
+        pairs=pair_keys,
+        pair_column=pair_column.astype(np.min_scalar_type(distinct.shape[1])),
+        discounted=distinct,
     )
 
 
@@ -411,6 +427,15 @@ def _pair(previous: np.ndarray, words: np.ndarray) -> np.ndarray:
     return previous << _WORD_BITS | words
 
 
+def _places_in(listed: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where a sorted array has each key, or -1. Asking in order keeps the search in the cache."""
+    if len(listed) == 0:
+        return np.full(len(keys), -1)
+    distinct, of_key = np.unique(keys, return_inverse=True)
+    places = np.searchsorted(listed, distinct)
+    return np.where(listed.take(places, mode="clip") == distinct, places, -1)[of_key]
+
+
 def _count_within_rows(rows: Ragged) -> np.ndarray:
     """For each value, how often its row holds it."""
     codes, distinct = pd.factorize(rows.values)
