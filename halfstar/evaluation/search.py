@@ -29,6 +29,7 @@ from halfstar.operators.blocks import (
     with_user_block,
 )
 from halfstar.operators.joins import HotKeys, lookup
+from halfstar.operators.packing import PackedBlocks
 from halfstar.operators.sampling import fold_of
 from halfstar.storage.scratch import materialize, scratch_scope, small_frame, to_scratch
 
@@ -129,14 +130,12 @@ def _score_in_one_pass(
 
     n_blocks = count_blocks(rows.sparkSession, items.stats["n_ratings"] or 0, ROWS_PER_BLOCK)
     with_sums = lookup(rows, items, how="inner").drop("item_id").dropna(subset="user_id")
-    dealt = with_user_block(with_sums, hot, n_blocks)
-    blocks = dealt.repartitionById(n_blocks, "block").groupBy("block")
+    blocks = PackedBlocks(with_user_block(with_sums, hot, n_blocks), n_blocks)
     split: SplitSums = {}
     if hot.hashes:
-        parts = blocks.applyInArrow(lambda block: fits.partial_sums(block), PARTIAL_SUMS_SCHEMA)
-        split = collect_split_sums(parts)
+        split = collect_split_sums(blocks.apply(fits.partial_sums, PARTIAL_SUMS_SCHEMA))
     days = (
-        blocks.applyInArrow(lambda block: fits.day_sums(block, split), _DAY_SCHEMA)
+        blocks.apply(lambda block: fits.day_sums(block, split), _DAY_SCHEMA)
         .groupBy("fold", "fit", "day")
         .agg(*(F.sum(name).alias(name) for name in _DAY_SUMS))
     )

@@ -38,3 +38,11 @@ def test_a_search_on_one_split_stores_only_the_item_sums(spark):
         found = score_candidates(train, test, [Candidate.shared(1.0)]).rmse
     assert counted.written == 30
     assert found == pytest.approx([error_by_pandas(train.toPandas(), test.toPandas(), 1.0)])
+
+
+def test_a_search_does_not_shuffle_the_ratings_one_by_one(spark):
+    train, test = random_ratings(spark, 20_000), random_ratings(spark, 5_000)
+    with counting_rows(spark) as counted:
+        found = score_candidates(train, test, [Candidate.shared(1.0)]).rmse
+    assert counted.shuffled < 10_000
+    assert found == pytest.approx([error_by_pandas(train.toPandas(), test.toPandas(), 1.0)])
