@@ -2,7 +2,8 @@
 
 Effects are fitted once each, in order, every one on what the earlier ones leave unexplained. An
 effect is the sum of those residuals divided by `n + lam`, so `lam` pulls thinly supported effects
-towards zero. Each costs one scan of the ratings and one shuffle of partial sums.
+towards zero. Each costs one scan of the ratings and one shuffle of partial sums. A log that may have
+too many users to broadcast is instead dealt into blocks of users, once for users and days.
 """
 
 from __future__ import annotations
@@ -10,20 +11,29 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import StrEnum
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import shrunk_mean
+from halfstar.operators.blocks import count_blocks, with_user_block
 from halfstar.operators.entities import stack_entities
 from halfstar.operators.joins import HotKeys, fits_broadcast, lookup
+from halfstar.operators.packing import PackedBlocks
 from halfstar.operators.profiles import rating_sums
 from halfstar.storage.scratch import SizedTable, materialize
 
 # The shrinkage used wherever it is not tuned.
 DEFAULT_LAM = 5.0
 
+_ROWS_PER_BLOCK = 1_000_000
+_BLOCK_KEYS = {("user_id", "bigint"), ("day", "date")}
+_BLOCK_SCHEMA = "user_id long, n long, b_u double, day date, total double, is_day boolean"
+
 
 class Effect(NamedTuple):
     """A term of the model. A row without an `optional` effect is still predicted, by the others."""
@@ -132,6 +142,46 @@ def fit_bias_model(
     if not fits_broadcast(model.tables[first]):
         # One scan finds the hot keys of all the joins to come.
         HotKeys.find_each(ratings, [effect.key for effect in effects[:-1]])
+    n_ratings = sums.stats["n_ratings"]
+    one_per_rating = sums.where(F.lit(True), n_ratings)
+    if (
+        later == [USER, DAY]
+        and not fits_broadcast(one_per_rating)
+        and _BLOCK_KEYS <= set(ratings.dtypes)
+        and not HotKeys.find(ratings, *USER.key).hashes
+    ):
+        return _extend_in_blocks(model, ratings, n_ratings)
     for effect in later:
         model = model.extend(ratings, effect)
     return model
+
+
+def _extend_in_blocks(model: BiasModel, ratings: DataFrame, n_ratings: int) -> BiasModel:
+    """Extend by user and by day in one pass, for a log without a user too hot for a block."""
+    n_blocks = count_blocks(ratings.sparkSession, n_ratings, _ROWS_PER_BLOCK)
+    residuals = model.score(ratings).select("user_id", "day", "residual")
+    dealt = with_user_block(residuals, HotKeys.find(ratings, *USER.key), n_blocks)
+    fitted = PackedBlocks(dealt, n_blocks).apply(partial(_fit_block, model.lam), _BLOCK_SCHEMA)
+    is_user = F.isnull("is_day")
+    stored = materialize(fitted, *USER.key, n_users=F.count_if(is_user))
+    users = stored.where(is_user, stored.stats["n_users"]).select("n", USER.column)
+    b_t = shrunk_mean(F.sum("total"), F.sum("n"), model.lam).alias(DAY.column)
+    days = stored.frame.where("is_day").groupBy("day").agg(F.sum("n").alias("n"), b_t)
+    return replace(model, tables={**model.tables, USER: users, DAY: materialize(days, "day")})
+
+
+def _fit_block(lam: float, block: pa.Table) -> pa.Table:
+    """The effects of a block's users, and then per day the sum of what those leave unexplained."""
+
+    def sums_by(key: str, rows: pa.Table) -> tuple[pa.ChunkedArray, ...]:
+        aggregates = [([], "count_all"), ("residual", "sum")]
+        sums = rows.group_by(key, use_threads=False).aggregate(aggregates)
+        return sums[key], sums["count_all"], sums["residual_sum"]
+
+    ids, n, total = sums_by("user_id", block)
+    users = pa.table({"user_id": ids, "n": n, "b_u": pc.divide(total, pc.add(n, lam))})
+    b_u = users["b_u"].take(pc.index_in(block["user_id"], ids, skip_nulls=True))
+    left = pa.table({"day": block["day"], "residual": pc.subtract(block["residual"], b_u)})
+    day, n, total = sums_by("day", left.filter(b_u.is_valid()))
+    days = pa.table({"day": day, "n": n, "total": total, "is_day": pa.repeat(True, len(day))})
+    return pa.concat_tables([users, days], promote_options="default")

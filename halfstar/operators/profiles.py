@@ -54,10 +54,11 @@ def entity_means(ratings: DataFrame, kinds: Sequence[str] = tuple(ENTITY_KEYS))
 def rating_sums(ratings: DataFrame, key: Sequence[str], *extra: Column) -> SizedTable:
     """Per key: `n`, the ratings' `total` and any further aggregates.
 
-    The overall mean comes with them as the statistic `mu`, without a scan of its own.
+    The statistics `mu`, the overall mean, and `n_ratings` come without a scan of their own.
     """
     sums = F.count("*").alias("n"), F.sum("rating").alias("total"), *extra
-    return materialize(ratings.groupBy(*key).agg(*sums), *key, mu=F.expr("sum(total) / sum(n)"))
+    overall = {"mu": F.expr("sum(total) / sum(n)"), "n_ratings": F.zeroifnull(F.sum("n"))}
+    return materialize(ratings.groupBy(*key).agg(*sums), *key, **overall)
 
 
 def rank_by(
