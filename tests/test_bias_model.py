@@ -182,7 +182,7 @@ def test_a_search_shuffles_its_training_rows_once_by_item_and_once_by_user(spark
     with counting_rows(spark) as searched:
         score_candidates(ratings, ratings.where("item_id = 1"), [Candidate.shared(1)])
     assert 100_000 <= searched.shuffled < 1.1 * 100_000
-    # Every row is also tested once, which takes a join by item, by user and by day.
+    # Here too only the join by item moves single rows; they reach their users in packed pieces.
     with counting_rows(spark) as cross_validated:
         search.cross_validate(ratings, [Candidate.shared(1)])
-    assert 2 * 100_000 <= cross_validated.shuffled < 5.3 * 100_000
+    assert 100_000 <= cross_validated.shuffled < 1.1 * 100_000
