@@ -118,6 +118,7 @@ def counting_rows(spark):
     counts.read = sum(stage.inputRecords() for stage in stages)
     counts.written = sum(stage.outputRecords() for stage in stages)
     counts.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    counts.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
 
 
 class SimulatedStop(Exception):
