@@ -119,6 +119,7 @@ def counting_rows(spark):
     counts.written = sum(stage.outputRecords() for stage in stages)
     counts.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     counts.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    counts.tasks = sum(stage.numCompleteTasks() for stage in stages)
 
 
 class SimulatedStop(Exception):
