@@ -152,7 +152,9 @@ def hold_lottery(entrants: DataFrame, draw: Draw) -> Sample:
     last_ticket = _per_stratum(stratum, {row.stratum: row.ticket for row in last_drawn})
     drawn = F.when(bucket == deciding_bucket, ticket <= last_ticket)
     drawn = drawn.otherwise(bucket < deciding_bucket)
-    return Sample(stratum, may_be_drawn & drawn, may_be_left & ~drawn)
+    # They also settle nearly every row before its stratum is worked out, which is far slower.
+    is_drawn = may_be_drawn & (~may_be_left | drawn)
+    return Sample(stratum, is_drawn, may_be_left & (~may_be_drawn | ~drawn))
 
 
 def _where_quotas_run_out(counts: DataFrame, share: Fraction) -> tuple[dict[int, int], list[int]]:
