@@ -28,7 +28,8 @@ from halfstar.operators.blocks import (
     count_blocks,
     with_user_block,
 )
-from halfstar.operators.joins import HotKeys, lookup
+from halfstar.operators.cleaning import PAIR
+from halfstar.operators.joins import HotKeys, lookup, lookup_skewed
 from halfstar.operators.packing import PackedBlocks
 from halfstar.operators.sampling import fold_of
 from halfstar.storage.scratch import materialize, scratch_scope, small_frame, to_scratch
@@ -124,12 +125,13 @@ def _score_in_one_pass(
 ) -> list[tuple]:
     """Follow each candidate's residuals through the item, user and day effects."""
     hot = HotKeys.find_each(rows, [("user_id",), ("item_id",), ("day",)])["user_id",]
-    items = _ItemSums(rows, n_folds, any(candidate.frequency for candidate in candidates)).table
+    sums = _ItemSums(rows, n_folds, any(candidate.frequency for candidate in candidates))
+    items = sums.table
     before_days = [candidate._replace(lam_day=None) for candidate in candidates]
     fits = _UserFits(list(dict.fromkeys(before_days)), items.stats["means"])
 
     n_blocks = count_blocks(rows.sparkSession, items.stats["n_ratings"] or 0, ROWS_PER_BLOCK)
-    with_sums = lookup(rows, items, how="inner").drop("item_id").dropna(subset="user_id")
+    with_sums = lookup_skewed(rows, sums.counts, items).dropna(subset=PAIR).drop("item_id")
     blocks = PackedBlocks(with_user_block(with_sums, hot, n_blocks), n_blocks)
     split: SplitSums = {}
     if hot.hashes:
@@ -172,6 +174,7 @@ class _ItemSums:
         )
         by_item = rows.groupBy("item_id").agg(F.count("*").alias("n"), *self._per_fold(sums))
         stored = materialize(by_item, "item_id", means=means, n_ratings=F.sum("n"))
+        self.counts = stored.select("n")
         self.table = stored.select(*(f"{name}_{fold}" for name in sums for fold in self._folds))
 
     def _per_fold(self, aggregates: dict[str, str]) -> list[Column]:
